@@ -1,0 +1,7 @@
+"""Python text as a Spark SQL literal."""
+
+
+def sql_text(text: str) -> str:
+    """Quote ``text``, such as a regular expression, for use inside a SQL expression."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
