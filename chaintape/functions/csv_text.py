@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chaintape.functions.literals import sql_text
 
 _FIELD = sql_text(r',((?:[^,"]++|"[^"]*+")*+)')
+_ENCLOSED = sql_text(r'^"((?:[^"]++|"")*+)"')
 
 
 def has_closed_quotes(line: str) -> Column:
@@ -22,7 +23,7 @@ def fields(line: str) -> Column:
         f"""transform(
             regexp_extract_all(concat(',', {line}), {_FIELD}),
             field -> if(
-                startswith(field, '"') AND endswith(field, '"'),
-                replace(substring(field, 2, length(field) - 2), '""', '"'),
+                startswith(field, '"'),
+                replace(regexp_replace(field, {_ENCLOSED}, '$1'), '""', '"'),
                 field))"""
     )

@@ -42,8 +42,10 @@ def cluster_profiles(
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return assign_clusters(profiles, []), []
-    distinct = profiles.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
-    fitted = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=200, tol=1e-5).fit(distinct)
+    distinct = profiles.groupBy("profile").count()
+    # The row solver copes with fewer different profiles than clusters; the block solver fails.
+    means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=200, tol=1e-4, solver="row")
+    fitted = means.fit(distinct.withColumn("features", array_to_vector("profile")))
     seeds = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         assigned = _with_nearest(profiles, seeds)

@@ -152,9 +152,10 @@ def overcounted_pulls(
 def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
     """Per pull, the evidence that it repeats its contracts' ``earlier`` volume.
 
-    Repeating is no surprise while volume grows fast anyway, as just after the open or an outage. So
-    it is weighed against the ``growth`` that the elapsed time or the pull's other volume suggests,
-    taking a contract's trades as geometrically distributed. Exact repeats count extra.
+    A repeat is weighed against the ``growth`` that the elapsed time or the pull's other volume
+    suggests, taking a contract's trades as geometrically distributed; exact repeats count extra.
+    It proves nothing when the pull covers as much time as all before it, as just after the open or
+    an outage.
     """
     pulls = (
         readings.where("is_open AND earlier > 0 AND volume IS NOT NULL")
@@ -170,8 +171,10 @@ def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
         )
         .withColumns({"offset": grid.offset(), "previous_offset": grid.offset("previous_ts")})
     )
-    growth = "greatest((offset - previous_offset) / greatest(previous_offset, 1), other_growth)"
+    elapsed = "(offset - previous_offset) / greatest(previous_offset, 1)"
+    growth = f"greatest({elapsed}, other_growth)"
     surprise = f"least(typical * log1p(1 / (typical * {growth} + 0.2)), {_CONTRACT_EVIDENCE})"
+    in_favour = f"(repeating * {surprise} + exactness) * greatest(1 - {elapsed}, 0)"
     against = f"(traded_before - repeating) * {_CONTRACT_EVIDENCE}"
     return pulls.where("repeating >= 0.7 * traded_before").selectExpr(
         *PULL,
@@ -179,5 +182,5 @@ def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
         "traded_before",
         "repeating",
         "excess_volume",
-        f"repeating * {surprise} + exactness - {against} AS evidence",
+        f"{in_favour} - {against} AS evidence",
     )

@@ -29,8 +29,10 @@ def start_bucket_totals(
     disorder: str = DISORDER,
 ) -> StreamingQuery:
     """Keep volume and row count per symbol and bucket current while the history grows."""
+    # The files of a table that is partitioned by day do not hold the day themselves.
+    dated = snapshots.withColumn("download_date", F.col("download_ts").cast("date"))
     totals = (
-        _with_event_time(in_buckets(snapshots, grid), disorder)
+        _with_event_time(in_buckets(dated, grid), disorder)
         .groupBy(F.window("event_time", "1 day"), *SYMBOL_DAY, "bucket")
         .agg(F.sum("volume").alias("volume"), F.count("*").alias("row_count"))
         .drop("window")
