@@ -42,18 +42,23 @@ def seconds_between(start: str, end: str) -> Column:
 
 def time_of_day(ts: str) -> Column:
     """Microseconds since midnight."""
-    return micros_between(_midnight(ts), ts)
+    return F.expr(_time_of_day(ts))
+
+
+def time_is_between(ts: str, start: time, end: time) -> Column:
+    """Whether the time of day lies strictly between two others."""
+    return F.expr(f"{_time_of_day(ts)} BETWEEN {micros(start) + 1} AND {micros(end) - 1}")
 
 
 def slot_of_day(ts: str, width: timedelta) -> Column:
     """The number of whole ``width`` periods since midnight."""
-    return F.expr(f"(({ts}) - {_midnight(ts)}) div ({_MICROSECOND} * {micros(width)})")
+    return F.expr(f"{_time_of_day(ts)} div {micros(width)}")
 
 
 def at_time(day: str, moment: time | timedelta | str) -> Column:
     """The local timestamp on ``day`` at a time of day, or after an expression of microseconds."""
     offset = moment if isinstance(moment, str) else micros(moment)
-    return F.expr(f"{_midnight(day)} + {_MICROSECOND} * ({offset})")
+    return F.expr(f"CAST({day} AS TIMESTAMP_NTZ) + {_MICROSECOND} * ({offset})")
 
 
 def time_text(ts: str) -> Column:
@@ -82,5 +87,5 @@ def from_event_time(instant: str) -> Column:
     return from_epoch_micros(f"unix_micros({instant})")
 
 
-def _midnight(ts: str) -> str:
-    return f"CAST(CAST({ts} AS DATE) AS TIMESTAMP_NTZ)"
+def _time_of_day(ts: str) -> str:
+    return f"pmod((({ts}) - {_EPOCH}) div {_MICROSECOND}, {micros(timedelta(days=1))})"

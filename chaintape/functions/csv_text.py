@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chaintape.functions.literals import sql_text
+from chaintape.functions.expressions import sql_text
 
 _FIELD = sql_text(r',((?:[^,"]++|"[^"]*+")*+)')
 _ENCLOSED = sql_text(r'^"((?:[^"]++|"")*+)"')

@@ -13,11 +13,14 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chaintape.functions.literals import sql_text
+from chaintape.functions.expressions import sql_text
 
 # How deeply an element may be nested inside and still be stepped over on the way to another one.
 MAX_SIBLING_DEPTH = 12
 
+# How many characters into its start tag an element's id may stand.
+MAX_START_TAG = 10_000
+
 # Elements that have no end tag, or may leave it out, and so do not count as a level of nesting.
 _UNNESTED = (
     "area|base|br|col|dd|dt|embed|hr|img|input|li|link|meta|option|p|source|td|th|tr|track|wbr"
@@ -26,8 +29,9 @@ _UNNESTED = (
 # Unicode white space, which includes the no-break spaces.
 _SPACE = r"\p{IsWhite_Space}"
 
-# What follows a tag's name. Quoted attribute values may hold ">".
-_TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# What follows a tag's name. Quoted attribute values may hold ">". Here and below, groups repeat
+# possessively: Java then loops instead of recursing, so no page is too long for the stack.
+_TAG_REST = r"""(?=[\s/>])(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 _ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}"
@@ -62,9 +66,9 @@ def table_shapes(page: str) -> Column:
 
 def menu_options(page: str, element_id: str) -> Column:
     """``url_value`` and ``label`` of the options with text in the first menu inside an element."""
-    menu = _first_match(page, _descendant(element_id, "select") + r"(.*?)</select\s*>", 2)
+    menu = _first_match(page, _descendant(element_id, "select") + r"(<select.*?)</select\s*>")
     option = sql_text(rf"(?is)<option{_TAG_REST}.*?(?=</?option[\s/>]|\z)")
-    value = _first_match("option", _VALUE_ATTRIBUTE, 1)
+    value = f"get(regexp_extract_all(option, {sql_text(_VALUE_ATTRIBUTE)}), 0)"
     return F.expr(
         f"""filter(
             transform(
@@ -78,8 +82,8 @@ def has_row_after_menu(page: str, element_id: str) -> Column:
     """Whether the first ``section`` after the menu inside an element holds a data row."""
     pattern = (
         _descendant(element_id, "select")
-        + r"(?:[^<]++|<(?!section[\s/>]))*+<section"
-        + r"(?:[^<]++|<(?!/section[\s>]|td[\s/>]))*+<td"
+        + r"(?:[^<]+|<(?!section[\s/>]))*+<section"
+        + r"(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td"
     )
     return F.coalesce(F.col(page).rlike(pattern), F.lit(False))
 
@@ -92,33 +96,38 @@ def text_inside(page: str, element_id: str, tag: str) -> Column:
 def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]]) -> Column:
     """The text reached from an element through its children; null if the path leads nowhere.
 
-    Each step is a tag and its place, from 1, among the children with that tag, or ``None`` for any.
+    Each step is a tag and its place, from 1, among the children with that tag; ``None`` is any.
     """
     child = _any_node()
-    pattern = _opening_with_id(element_id)
+    pattern, entered = _opening_with_id(element_id), ""
     for tag, place in path:
         others = rf"(?:(?!<{tag}[\s/>]){child})*+"
-        before = f"{child}*?" if place is None else f"(?:{others}{child}){{{place - 1}}}{others}"
-        pattern += f"{others if place == 1 else before}<{tag}{_TAG_REST}"
+        skipped = f"{child}*?" if place is None else (others + child) * (place - 1) + others
+        pattern += entered + skipped
+        entered = f"<{tag}{_TAG_REST}"
     return _element_text(page, pattern, path[-1][0])
 
 
 def _opening_with_id(element_id: str) -> str:
-    """Pattern of an element's start tag. Group 1 is the tag's name."""
-    name = f"(?-i:{re.escape(element_id)})"
-    has_id = rf"""(?=[^<>]*?\sid\s*=\s*(?:"{name}"|'{name}'|{name}[\s>]))"""
-    return rf"(?is)<([a-z][a-z0-9]*+){has_id}{_TAG_REST}"
+    """Pattern that ends after an element's start tag. Group 1 is the tag's name.
+
+    It begins with the id and looks back from there, because Java finds literal text by skipping.
+    """
+    name = re.escape(element_id)
+    is_an_id = rf"""(?=["'\s>])(?<=\sid\s?=\s?["']?{name})"""
+    tag = rf"(?<=<([a-z][a-z0-9]{{0,30}})\s[^<]{{0,{MAX_START_TAG}}})"
+    return rf"""{name}(?is){is_an_id}{tag}["']?{_TAG_REST}"""
 
 
 def _descendant(element_id: str, tag: str) -> str:
-    """Pattern up to and including the first start ``tag`` inside an element, never beyond it."""
+    """Pattern that ends before the first start ``tag`` inside an element, never beyond it."""
     closed_child = _balanced(r"\1", stop=tag)
-    return rf"{_opening_with_id(element_id)}(?:{closed_child}|<\1\b)*+<{tag}{_TAG_REST}"
+    return rf"{_opening_with_id(element_id)}(?:{closed_child}|<\1\b)*+(?=<{tag}[\s/>])"
 
 
 def _balanced(tag: str, stop: str | None = None) -> str:
     """Pattern of text, another tag or a whole ``tag`` element, holding no ``stop`` tag."""
-    plain = rf"[^<]++|<(?!/?{tag}\b" + (rf"|{stop}\b)" if stop else ")")
+    plain = rf"[^<]+|<(?!/?{tag}\b" + (rf"|{stop}\b)" if stop else ")")
     node = f"(?>{plain})"
     for _ in range(MAX_SIBLING_DEPTH):
         node = rf"(?>{plain}|<{tag}\b{node}*+</{tag}\b)"
@@ -127,25 +136,25 @@ def _balanced(tag: str, stop: str | None = None) -> str:
 
 def _any_node() -> str:
     """Pattern of text or one whole element of any kind."""
-    plain = rf"[^<]++|<(?![a-z/])|</?(?:{_UNNESTED})\b|<[^>]*+(?<=/)>"
+    plain = rf"[^<]+|<(?![a-z/])|</?(?:{_UNNESTED})\b|<[^>]*+(?<=/)>"
     node = f"(?>{plain})"
     for _ in range(MAX_SIBLING_DEPTH):
         node = f"(?>{plain}|<[a-z]{node}*+</)"
     return node
 
 
-def _element_text(page: str, opening: str, tag: str) -> Column:
-    content = _first_match(page, f"{opening}({_balanced(tag)}*+)</{tag}", 2)
-    return F.expr(f"transform(array({content}), content -> {_text('content')})[0]")
+def _element_text(page: str, approach: str, tag: str) -> Column:
+    element = _first_match(page, f"{approach}(<{tag}{_TAG_REST}{_balanced(tag)}*+)</{tag}")
+    return F.expr(f"transform(array({element}), element -> {_text('element')})[0]")
 
 
-def _first_match(text: str, pattern: str, group: int) -> str:
-    """Unlike ``regexp_extract``, tells an empty match from none."""
-    return f"get(regexp_extract_all({text}, {sql_text(pattern + '.*+')}, {group}), 0)"
+def _first_match(page: str, pattern: str) -> str:
+    """SQL for the group that follows ``_opening_with_id`` in a pattern; null without a match."""
+    return f"nullif(regexp_extract({page}, {sql_text(pattern)}, 2), '')"
 
 
 def _contents(markup: str, tag: str) -> str:
-    pattern = rf"(?is)<{tag}{_TAG_REST}((?:[^<]++|<(?!/{tag}\s*>))*+)</"
+    pattern = rf"(?i)<{tag}{_TAG_REST}((?:[^<]+|<(?!/{tag}\s*>))*+)</"
     return f"regexp_extract_all({markup}, {sql_text(pattern)})"
 
 
@@ -160,7 +169,15 @@ def _data_rows(table: str) -> str:
 
 
 def _texts(markup: str, tag: str) -> str:
-    return f"transform({_contents(markup, tag)}, cell -> {_text('cell')})"
+    """SQL for the text of every ``tag`` cell.
+
+    The pattern already leaves out the space and tags at both ends, which is all most cells have.
+    """
+    wrapping = rf"(?:{_SPACE}+|&nbsp;|(?!</{tag}\s*>){_ANY_TAG})*+"
+    word = rf"(?:[^<&{_SPACE}]+|&|<(?!/{tag}\s*>))"
+    cell = rf"(?i)<{tag}{_TAG_REST}{wrapping}((?:{wrapping}{word})*+){wrapping}</"
+    cleaned = f"if(contains(cell, '<') OR contains(cell, '&'), {_text('cell')}, cell)"
+    return f"transform(regexp_extract_all({markup}, {sql_text(cell)}), cell -> {cleaned})"
 
 
 def _text(markup: str) -> str:

@@ -5,14 +5,14 @@ Each feature of an example comes from rows that were pulled before the moment it
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock
 from chaintape.models.linear import LinearModel
-from chaintape.operators.activity import TRADED, traded_by_pull
+from chaintape.operators.activity import traded_by_pull
 from chaintape.operators.market import daily_flow
 from chaintape.schemas import PULL, SYMBOL_DAY
 from chaintape.settings import GRID
@@ -53,7 +53,8 @@ class Forecast:
 
     def score(self, prepared: DataFrame, model: LinearModel) -> DataFrame:
         """Answer for every example, also those whose outcome is still open."""
-        return prepared.withColumn("prediction", model.predict()).selectExpr(*self.shown, self.answer)
+        predicted = prepared.withColumn("prediction", model.predict())
+        return predicted.selectExpr(*self.shown, self.answer)
 
     def backtest(self, snapshots: DataFrame, model_path: str, test_days: int = 3) -> DataFrame:
         """Train on all but the last days, save the model, and score those days' known outcomes."""
@@ -64,16 +65,22 @@ class Forecast:
         return self.score(prepared.where(F.col("download_date") >= first_test_day), model)
 
 
+def _trading_hours() -> Column:
+    """How many hours of the day's trading a pull can show."""
+    whole_day = F.lit(clock.micros(GRID.size * GRID.width))
+    elapsed = F.least(F.greatest(GRID.offset(), F.lit(0)), whole_day)
+    return elapsed / clock.micros(timedelta(hours=1))
+
+
 def _pull_examples(snapshots: DataFrame) -> DataFrame:
     """Every pull but a symbol's first of the day, with the trading hours since the one before."""
-    hours = F.least(F.greatest(GRID.offset(), F.lit(0)), F.lit(GRID.size * clock.micros(GRID.width)))
     pulls = (
         snapshots.groupBy(*PULL)
         .agg(
             F.expr("bool_or(volume > 0) IS TRUE AS traded"),
             F.expr("bool_or(endswith(source_time, 'market closed')) IS TRUE AS is_closed"),
         )
-        .withColumn("hours", hours / 3.6e9)
+        .withColumn("hours", _trading_hours())
         .selectExpr(
             *PULL,
             "traded",
@@ -91,7 +98,9 @@ def _pull_examples(snapshots: DataFrame) -> DataFrame:
     )
     pulls = materialize(pulls)
     days = pulls.groupBy(*SYMBOL_DAY).agg(
-        F.expr("count_if(traded) AS hits"), F.expr("count_if(NOT traded AND exposure > 0) AS misses")
+        F.expr("count_if(traded) AS hits"), F.expr(
+            "count_if(NOT traded AND exposure > 0) AS misses"
+        )
     )
     record = days.selectExpr(
         *SYMBOL_DAY,
@@ -108,11 +117,11 @@ def _afternoon_examples(snapshots: DataFrame) -> DataFrame:
         traded_by_pull(snapshots)
         .withColumn("since_noon", since_noon)
         .withColumn("is_morning", F.expr("since_noon <= INTERVAL 0 HOURS"))
-        .withColumn("hours", GRID.offset() / 3.6e9)
+        .withColumn("hours", _trading_hours())
         .groupBy(*SYMBOL_DAY)
         .agg(
             F.expr("log1p(sum(if(is_morning, volume, NULL))) AS morning"),
-            F.expr("greatest(max(if(is_morning, hours, 0)), 0) AS hours_seen"),
+            F.expr("max(if(is_morning, hours, 0)) AS hours_seen"),
             F.expr("count_if(is_morning AND volume > 0) AS hits"),
             F.expr("count_if(is_morning AND volume = 0) AS misses"),
             F.expr("max(if(is_morning, volume, 0)) AS largest"),

@@ -52,9 +52,9 @@ def cluster_profiles(
         centres = _member_means(assigned)
         if len(centres) == clusters:
             break
-        # A cluster is empty: the profile that is served worst starts a new one, if any is off at all.
-        worst = _with_nearest(profiles, centres).where("distance > 1e-9").orderBy(F.desc("distance"))
-        outliers = [row.profile for row in worst.take(1)]
+        # A cluster is empty. The profile farthest from its centre, if any, starts a new one.
+        off_centre = _with_nearest(profiles, centres).where("distance > 1e-9")
+        outliers = [row.profile for row in off_centre.orderBy(F.desc("distance")).take(1)]
         if not outliers and len(centres) == len(seeds):
             break
         seeds = centres + outliers
@@ -69,8 +69,8 @@ def assign_clusters(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 def save_centres(spark: SparkSession, centres: Centres, path: str) -> None:
     """Write one row per cluster to a new folder."""
-    one_row = spark.range(1, numPartitions=1)
-    one_row.selectExpr(f"posexplode({_literal(centres)}) AS (cluster_no, centre)").write.parquet(path)
+    each_centre = f"posexplode({_literal(centres)}) AS (cluster_no, centre)"
+    spark.range(1, numPartitions=1).selectExpr(each_centre).write.parquet(path)
 
 
 def load_centres(spark: SparkSession, path: str) -> Centres:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock
+from chaintape.functions.expressions import once
 from chaintape.operators.numbering import number_rows
 from chaintape.operators.quotes import select_rows
 from chaintape.operators.shards import attach_shards
@@ -36,7 +37,8 @@ def traded_by_pull(snapshots: DataFrame) -> DataFrame:
 
 def in_buckets(rows: DataFrame, grid: BucketGrid = GRID) -> DataFrame:
     """Keep the rows that fall in the grid and add their ``bucket`` number."""
-    return rows.withColumn("bucket", grid.index()).where(f"bucket BETWEEN 0 AND {grid.size - 1}")
+    numbered = rows.withColumn("bucket", once(grid.index()))
+    return numbered.where(f"bucket BETWEEN 0 AND {grid.size - 1}")
 
 
 def label_buckets(rows: DataFrame, grid: BucketGrid = GRID) -> DataFrame:
@@ -96,7 +98,7 @@ def feed_activity_scores(quotes: DataFrame, grid: BucketGrid = GRID) -> DataFram
     Only a contract's highest total per bucket matters. Quotes before the grid set its first mark.
     """
     highs = (
-        quotes.withColumn("bucket", F.greatest(grid.index(), F.lit(-1)))
+        quotes.withColumn("bucket", once(F.greatest(grid.index(), F.lit(-1))))
         .where(f"bucket < {grid.size}")
         .groupBy(*CONTRACT_DAY, "bucket")
         .agg(F.max("cum_volume").alias("high"))

@@ -1,17 +1,17 @@
 """Audits of the stored history: the site's delay, frozen feeds, gaps, wrong terms, overcounts."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock, contracts
-from chaintape.functions.literals import sql_text
-from chaintape.operators.quotes import greatest_per_key
+from chaintape.functions.expressions import sql_text
+from chaintape.operators.joins import lookup
+from chaintape.operators.quotes import greatest_per_key, union_quotes
 from chaintape.schemas import CONTRACT_DAY, PULL, SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
-from chaintape.sources.scratch import materialize
+from chaintape.sources.scratch import materialize, stage
 
 _OPEN_NOTICE = sql_text(r"^Priced at (1[0-2]|[1-9]):([0-5][0-9]) ([AP])M, market open\z")
 
@@ -117,36 +117,41 @@ def overcounted_pulls(
     """Pulls that were stored with the day's totals instead of increments, and their excess.
 
     Such a pull repeats, for nearly every contract that traded before, all of its earlier volume.
-    ``evidence`` is roughly the log odds of that against real trading. An overcount inflates the sums
-    by which later pulls are judged, so the few days that have one are corrected and searched again.
+    ``evidence`` is roughly the log odds of that against real trading. An overcount inflates the
+    sums by which later pulls are judged, so the few days that have one are corrected and searched
+    again.
     """
-    readings = (
-        snapshots.groupBy(*CONTRACT_DAY, "download_ts")
-        .agg(F.max("volume").alias("volume"))
-        .selectExpr("*", "true AS is_open")
-    )
-    in_order = Window.partitionBy(*CONTRACT_DAY).orderBy("download_ts")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    context = {
-        "earlier": F.sum("volume").over(before),
-        "previous_ts": F.lag("download_ts").over(in_order),
-    }
+    rows = snapshots.selectExpr(*CONTRACT_DAY, "download_ts", "volume", "true AS is_open")
     found = []
     while True:
-        readings = readings.withColumns(context)
-        suspects = _weigh_pulls(readings, grid).where(F.col("evidence") >= min_evidence)
-        first = materialize(greatest_per_key(suspects, SYMBOL_DAY, ["-offset"]).drop("offset"))
+        suspects = _weigh_pulls(_with_earlier(rows), grid).where(F.col("evidence") >= min_evidence)
+        first = stage(greatest_per_key(suspects, SYMBOL_DAY, ["-offset"]).drop("offset"))
         found.append(first)
         if first.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        affected = readings.join(first.selectExpr(*SYMBOL_DAY, "download_ts AS at"), SYMBOL_DAY)
-        corrected = affected.selectExpr(
-            *CONTRACT_DAY,
-            "download_ts",
-            "if(download_ts = at, greatest(volume - coalesce(earlier, 0), 0), volume) AS volume",
-            "download_ts > at AS is_open",
+            return union_quotes(*found)
+        affected = _with_earlier(lookup(rows, first, SYMBOL_DAY, "left_semi"))
+        corrected = lookup(affected, first.selectExpr(*SYMBOL_DAY, "download_ts AS at"), SYMBOL_DAY)
+        rows = materialize(
+            corrected.selectExpr(
+                *CONTRACT_DAY,
+                "download_ts",
+                "volume - if(download_ts = at, greatest(least(volume, earlier), 0), 0) AS volume",
+                "download_ts > at AS is_open",
+            )
         )
-        readings = materialize(corrected)
+
+
+def _with_earlier(rows: DataFrame) -> DataFrame:
+    """One row per reading, with its contract's ``earlier`` volume and previous pull that day."""
+    readings = rows.groupBy(*CONTRACT_DAY, "download_ts", "is_open")
+    in_order = Window.partitionBy(*CONTRACT_DAY).orderBy("download_ts")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return readings.agg(F.max("volume").alias("volume")).withColumns(
+        {
+            "earlier": F.coalesce(F.sum("volume").over(before), F.lit(0)),
+            "previous_ts": F.lag("download_ts").over(in_order),
+        }
+    )
 
 
 def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:

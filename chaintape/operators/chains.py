@@ -13,7 +13,7 @@ ROW_PLACE = ["expiry_idx", "table_idx", "row_idx"]
 
 
 def build_chain_quotes(loads: DataFrame, site: Site = SITE) -> DataFrame:
-    """Every contract row on the usable chain pages. A failed pull only loses its own later pages."""
+    """Every contract row on the usable pages. A failure costs only its pull's later pages."""
     return (
         settle_expirations(loads, site, with_tables=True)
         .transform(truncate_failed_pulls)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock, csv_text
+from chaintape.functions.expressions import once
 from chaintape.operators.chains import type_quote_cells
+from chaintape.operators.joins import lookup
 from chaintape.schemas import CONTRACT_DAY, EXPORT_HEADERS, SYMBOL_DAY
-from chaintape.sources.scratch import materialize
+from chaintape.sources.scratch import materialize, stage
 from chaintape.sources.tables import partitions_of
 
 LINE = ["file_name", "line_no"]
@@ -24,20 +26,17 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     The quote columns only mean something where the status is ``ok``.
     """
+    is_closed, fields = csv_text.has_closed_quotes("line_text"), csv_text.fields("line_text")
     headers = lines.where("line_no = 1").select(
         "file_name",
         F.col("line_text").alias("header_text"),
-        F.when(csv_text.has_closed_quotes("line_text"), csv_text.fields("line_text")).alias(
-            "headers"
-        ),
+        F.when(is_closed, fields).alias("headers"),
     )
-    is_whole = csv_text.has_closed_quotes("line_text") & F.expr("size(cells) = size(headers)")
     return (
         lines.where("line_no > 1")
-        .join(headers, "file_name", "left")
-        # A generator keeps later filters from being pushed down with their own copy of the split.
-        .withColumn("cells", F.explode(F.array(csv_text.fields("line_text"))))
-        .withColumn("is_whole", is_whole)
+        .transform(lookup, stage(headers), ["file_name"], "left")
+        .withColumn("cells", once(fields))
+        .withColumn("is_whole", is_closed & F.expr("size(cells) = size(headers)"))
         .transform(type_quote_cells, EXPORT_HEADERS)
         .withColumns(
             {
@@ -60,17 +59,18 @@ def reconcile_with_exports(snapshots: DataFrame, readings: DataFrame) -> DataFra
 
     Only symbols and days that both sides hold are compared.
     """
-    exported = readings.groupBy(*CONTRACT_DAY).agg(F.max("cum_volume").alias("eod_volume"))
-    exported = materialize(exported)
-    stored = (
+    totals = readings.groupBy(*CONTRACT_DAY).agg(F.max("cum_volume").alias("eod_volume"))
+    exported = materialize(totals)
+    stored = materialize(
         snapshots.where(F.col("download_date").isin(partitions_of(exported)))
         .groupBy(*CONTRACT_DAY)
         .agg(F.sum("volume").alias("stored_volume"))
     )
-    shared = exported.select(*SYMBOL_DAY).distinct().join(stored.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY)
+    days = [side.select(*SYMBOL_DAY).distinct() for side in (exported, stored)]
+    shared_days = days[0].join(days[1], SYMBOL_DAY)
     return (
         exported.join(stored, CONTRACT_DAY, "full")
-        .join(shared, SYMBOL_DAY, "left_semi")
+        .transform(lookup, shared_days, SYMBOL_DAY, "left_semi")
         .selectExpr(
             *CONTRACT_DAY,
             "eod_volume",

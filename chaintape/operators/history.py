@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import contracts
+from chaintape.operators.joins import lookup
 from chaintape.schemas import CONTRACT, CONTRACT_DAY, READING
+from chaintape.sources.scratch import stage
 
 # A row says something new if it traded or differs from the row before in one of these.
 QUOTED_VALUES = ["last_price", "bid", "ask", "open_interest", "implied_volatility"]
@@ -18,14 +20,16 @@ _STORED_ORDER = ["download_ts", "row_id"]
 def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
     """The surplus rows of readings stored more than once, each with the ``kept_row_id``.
 
-    The row with the highest volume stays, and of equals the one with the lowest id.
+    The row with the highest volume stays, and of equals the one with the lowest id. Repeats are
+    rare, so only hashes of the keys are shuffled to find the rows that are worth comparing.
     """
-    kept = (
-        snapshots.groupBy("download_date", *READING)
-        .agg(F.expr("max_by(row_id, struct(volume, ~row_id)) AS kept_row_id"), F.count("*").alias("n"))
-        .where("n > 1")
+    hashed = snapshots.select("row_id", *READING, "volume", F.xxhash64(*READING).alias("digest"))
+    shared = stage(hashed.groupBy("digest").count().where("count > 1").drop("count"))
+    suspects = hashed.join(shared, "digest", "left_semi").drop("digest")
+    kept = suspects.groupBy(*READING).agg(
+        F.expr("max_by(row_id, struct(volume, ~row_id)) AS kept_row_id")
     )
-    surplus = snapshots.join(kept, READING).where("row_id != kept_row_id")
+    surplus = lookup(snapshots, stage(kept), READING).where("row_id != kept_row_id")
     return surplus.select("row_id", *READING, "volume", "kept_row_id")
 
 

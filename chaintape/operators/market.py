@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock, contracts
+from chaintape.functions.expressions import once
 from chaintape.operators.activity import SYMBOL_BUCKET, TRADED, in_buckets, label_buckets
+from chaintape.operators.joins import lookup
 from chaintape.operators.numbering import number_days
 from chaintape.schemas import CONTRACT, CONTRACT_DAY, PULL, SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
+from chaintape.sources.scratch import materialize
 
 _STORED_ORDER = "struct(download_ts, row_id)"
 
@@ -125,12 +128,10 @@ def flow_return_correlation(snapshots: DataFrame, horizons: Sequence[int] = (1,
         )
     )
     by_day = Window.partitionBy("symbol").orderBy("day_no")
+    later_closes = {days: F.max("close").over(by_day.rangeBetween(days, days)) for days in horizons}
     outlooks = [
-        F.struct(
-            F.lit(days).alias("horizon"),
-            (F.max("close").over(by_day.rangeBetween(days, days)) / F.col("close") - 1).alias("gain"),
-        )
-        for days in horizons
+        F.struct(F.lit(days).alias("horizon"), (later / F.col("close") - 1).alias("gain"))
+        for days, later in later_closes.items()
     ]
     correlation = """CASE WHEN count(*) >= 3 AND min(imbalance) < max(imbalance)
                                              AND min(gain) < max(gain)
@@ -187,7 +188,7 @@ def chain_as_of_buckets(snapshots: DataFrame, grid: BucketGrid = GRID) -> DataFr
     match needs no join and a window of at most one row per bucket.
     """
     last_seen = (
-        snapshots.withColumn("bucket", F.greatest(grid.index(), F.lit(0)))
+        snapshots.withColumn("bucket", once(F.greatest(grid.index(), F.lit(0))))
         .where(f"bucket < {grid.size}")
         .groupBy(*CONTRACT_DAY, "bucket")
         .agg(
@@ -229,19 +230,23 @@ def open_interest_change(snapshots: DataFrame) -> DataFrame:
 
 def atm_term_structure(snapshots: DataFrame) -> DataFrame:
     """Call and put implied volatility at the strike nearest the price, per closing expiration."""
-    quoted = (
-        snapshots.withColumn("side", contracts.option_type())
+    expiration = [*SYMBOL_DAY, "expiration_date"]
+    latest = "struct(download_ts, ~row_id AS precedence, underlying_price, implied_volatility)"
+    strikes = (
+        snapshots.withColumn("side", once(contracts.option_type()))
         .where("implied_volatility > 0")
         .dropna(subset=["side", "strike", "underlying_price", "expiration_date"])
+        .groupBy(*expiration, "strike", "side")
+        .agg(F.expr(f"max({latest}) AS quote"))
     )
-    expiration = [*SYMBOL_DAY, "expiration_date"]
-    closing = quoted.groupBy(*expiration).agg(
-        F.max("download_ts").alias("download_ts"),
-        F.expr("max_by(underlying_price, struct(download_ts, ~row_id)) AS price"),
+    strikes = materialize(strikes).withColumn("download_ts", F.col("quote.download_ts"))
+    closing = strikes.groupBy(*expiration).agg(F.max("quote").alias("quote"))
+    prices = closing.selectExpr(
+        "symbol", "expiration_date", "quote.download_ts", "quote.underlying_price AS price"
     )
-    nearness = "struct(abs(strike - price) AS distance, strike, row_id, implied_volatility)"
+    nearness = "struct(abs(strike - price) AS distance, strike, quote.implied_volatility)"
     nearest = (
-        quoted.join(closing.drop("download_date"), ["symbol", "expiration_date", "download_ts"])
+        lookup(strikes, prices, ["symbol", "expiration_date", "download_ts"])
         .groupBy(*expiration)
         .agg(
             F.max("download_ts").alias("download_ts"),

@@ -46,6 +46,7 @@ def slower_polling_cost(snapshots: DataFrame, minutes: Sequence[int] = (15, 30,
     in_day = Window.partitionBy(*SYMBOL_DAY, "interval_min")
     slot = F.expr("(hour(download_ts) * 60 + minute(download_ts)) div interval_min")
     opens_slot = ~slot.eqNullSafe(F.lag(slot).over(in_day.orderBy("download_ts")))
+    seen_volume = "sum(if(delay_s >= 0, volume, 0))"
     return (
         traded_by_pull(snapshots)
         .withColumn("interval_min", F.explode(F.lit(list(minutes))))
@@ -58,9 +59,7 @@ def slower_polling_cost(snapshots: DataFrame, minutes: Sequence[int] = (15, 30,
             F.count("kept_ts").alias("kept_pulls"),
             F.expr("sum(if(delay_s > 0, volume, 0)) AS delayed_volume"),
             F.expr("sum(if(delay_s IS NULL, volume, 0)) AS missed_volume"),
-            F.expr(
-                "try_divide(sum(volume * delay_s), sum(if(delay_s >= 0, volume, 0))) AS mean_delay_s"
-            ),
+            F.expr(f"try_divide(sum(volume * delay_s), {seen_volume}) AS mean_delay_s"),
         )
     )
 

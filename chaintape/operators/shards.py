@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chaintape.functions import clock
 from chaintape.operators import symbol_lists
 from chaintape.operators.crawl import IS_PULL_TIMER
+from chaintape.operators.joins import lookup
 from chaintape.operators.numbering import number_rows
-from chaintape.schemas import SYMBOL_DAY
+from chaintape.schemas import PULL, SYMBOL_DAY
 from chaintape.settings import GRID, SESSION, SHARD_SIZE, BucketGrid, TradingSession
 
 SHARD_DAY = ["download_date", "shard"]
@@ -24,16 +25,16 @@ def assign_shards(
     and not put first as by ``ntile``: ten symbols in shards of three give 3, 2, 2, 3.
     """
     count = _shard_count("list_size", shard_size)
-    bin_of_position = f"if(list_pos = 0, 0, (list_pos * {count} - 1) div greatest(list_size - 1, 1))"
+    bin_number = f"if(list_pos = 0, 0, (list_pos * {count} - 1) div greatest(list_size - 1, 1))"
     positions = symbol_lists.with_positions(symbol_lists.members(lists))
-    shards = positions.selectExpr("list_date", "symbol", "list_pos", f"{bin_of_position} AS shard")
+    shards = positions.selectExpr("list_date", "symbol", "list_pos", f"{bin_number} AS shard")
     return shards if shard is None else shards.where(F.col("shard") == shard)
 
 
 def attach_shards(rows: DataFrame, lists: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Add each row's ``shard`` in the newest list. Unlisted symbols stay, with null."""
     shards = assign_shards(symbol_lists.latest_list(lists), shard_size)
-    return rows.join(shards.select("symbol", "shard"), "symbol", "left")
+    return lookup(rows, shards.select("symbol", "shard"), ["symbol"], "left")
 
 
 def daily_shards(
@@ -50,7 +51,7 @@ def shard_load(snapshots: DataFrame, lists: DataFrame, shard_size: int = SHARD_S
     counts = snapshots.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("row_count"))
     loads = attach_shards(counts, lists, shard_size).fillna({"shard": -1})
     totals = loads.groupBy(*SHARD_DAY).agg(F.sum("row_count").alias("shard_rows"))
-    return loads.join(totals, SHARD_DAY).selectExpr(
+    return lookup(loads, totals, SHARD_DAY).selectExpr(
         *SYMBOL_DAY,
         "nullif(shard, -1) AS shard",
         "row_count",
@@ -66,7 +67,8 @@ def shard_liveness(
 
     Pulls count whatever their volume, which tells a dead worker from quiet symbols.
     """
-    seen = snapshots.groupBy(*SYMBOL_DAY).agg(F.collect_set(grid.index()).alias("seen"))
+    pulls = snapshots.select(*PULL).distinct()
+    seen = pulls.groupBy(*SYMBOL_DAY).agg(F.collect_set(grid.index()).alias("seen"))
     return (
         daily_shards(snapshots, lists, shard_size)
         .join(seen, SYMBOL_DAY, "left")
@@ -85,7 +87,7 @@ def shard_outages(
     tolerance: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
     """Stretches of session hours longer than ``tolerance`` in which a shard made no pull."""
-    # No outage fits inside a slot as long as the tolerance, so a slot's first and last pull suffice.
+    # No outage fits inside a slot as long as the tolerance, so its first and last pull suffice.
     slots = (
         snapshots.where(session.within_hours())
         .groupBy(*SYMBOL_DAY, clock.slot_of_day("download_ts", tolerance).alias("slot"))
@@ -125,7 +127,8 @@ def balance_shards(lists: DataFrame, timings: DataFrame, shard_size: int = SHARD
     ranked = number_rows(costs, ["list_date"], [F.desc("cost_s"), "symbol"])
     count = _shard_count("group_size", shard_size)
     step = f"position % (2 * {count})"
-    return ranked.selectExpr("symbol", "cost_s", f"least({step}, 2 * {count} - 1 - {step}) AS shard")
+    back_and_forth = f"least({step}, 2 * {count} - 1 - {step})"
+    return ranked.selectExpr("symbol", "cost_s", f"{back_and_forth} AS shard")
 
 
 def _shard_count(symbols: str, shard_size: int) -> str:

@@ -86,14 +86,10 @@ def lists_in_force(rows: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def keep_listed(rows: DataFrame, lists: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Keep the rows whose symbol is in the list in force on their day, and add its ``list_date``.
-
-    If ``rows`` are costly to compute, pass as ``days`` the ``lists_in_force`` for a cheaper input.
-    """
-    days = lists_in_force(rows, lists) if days is None else days
-    dated = rows.join(F.broadcast(days), "download_date")
-    return dated.join(lists, ["list_date", "symbol"], "left_semi")
+def daily_symbols(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each ``download_date`` in ``rows``, every ``symbol`` of the ``list_date`` in force."""
+    listed = lists.join(F.broadcast(lists_in_force(rows, lists)), "list_date")
+    return listed.select(*SYMBOL_DAY, "list_date").dropna().distinct()
 
 
 def list_freshness(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -128,8 +124,7 @@ def membership_periods(lists: DataFrame) -> DataFrame:
 def list_coverage(snapshots: DataFrame, lists: DataFrame) -> DataFrame:
     """Per day, whether each symbol was ``covered``, ``missing`` from the data or ``unlisted``."""
     pulled = snapshots.groupBy(*SYMBOL_DAY).agg(F.count_distinct("download_ts").alias("pulls"))
-    listed = members(lists).join(F.broadcast(lists_in_force(snapshots, lists)), "list_date")
-    return pulled.join(listed, SYMBOL_DAY, "full").selectExpr(
+    return pulled.join(daily_symbols(snapshots, lists), SYMBOL_DAY, "full").selectExpr(
         *SYMBOL_DAY,
         """CASE WHEN pulls IS NULL THEN 'missing'
                 WHEN list_date IS NULL THEN 'unlisted'

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from chaintape import schemas
 from chaintape.operators import exports, quotes
-from chaintape.operators.increments import QUOTE_ID
+from chaintape.operators.joins import lookup
 from chaintape.plans import collect
-from chaintape.schemas import SYMBOL_DAY
+from chaintape.schemas import QUOTE_ID, SYMBOL_DAY
 from chaintape.settings import SITE, Site
 from chaintape.sources import catalog, csv_files
-from chaintape.sources.scratch import materialize
+from chaintape.sources.scratch import own_folder, stage
 from chaintape.sources.tables import PullSpan, Table, partitions_of
 
 
@@ -22,11 +22,10 @@ def validate_quotes(feed: DataFrame, accepted_path: str, rejected_path: str) ->
     schemas.require_schema(feed.schema, schemas.QUOTES)
     accepted = catalog.quotes(feed.sparkSession, accepted_path)
     rejected = catalog.rejected_quotes(feed.sparkSession, rejected_path)
-    judged = quotes.with_reasons(feed)
-    scope = PullSpan.of(feed).same_times
-    sound = judged.where("size(reasons) = 0").drop("reasons")
-    accepted.append_new(sound.dropDuplicates(QUOTE_ID), QUOTE_ID, scope)
-    rejected.append_new(judged.where("size(reasons) > 0").dropDuplicates(QUOTE_ID), QUOTE_ID, scope)
+    judged, is_sound = quotes.with_reasons(feed), F.size("reasons") == 0
+    span = PullSpan.of(feed)
+    accepted.append_new(quotes.drop_copies(judged.where(is_sound).drop("reasons")), QUOTE_ID, span)
+    rejected.append_new(quotes.drop_copies(judged.where(~is_sound)), QUOTE_ID, span)
     return accepted, rejected
 
 
@@ -39,9 +38,9 @@ def merge_delivery(delivery: DataFrame, current_path: str, versions_path: str) -
     versions = catalog.quotes(delivery.sparkSession, versions_path)
     current = catalog.current_quotes(delivery.sparkSession, current_path)
     span = PullSpan.of(delivery)
-    versions.append_new(delivery.dropDuplicates(QUOTE_ID), QUOTE_ID, span.same_times)
-    newest = quotes.current_readings(versions.read().where(span.same_times))
-    current.rewrite(span.days, lambda stored: stored.where(~span.same_times).unionByName(newest))
+    versions.append_new(quotes.drop_copies(delivery), QUOTE_ID, span)
+    newest = quotes.current_readings(versions.read_span(span))
+    current.rewrite(span.days, lambda stored: stored.where(~span.times).unionByName(newest))
     return current
 
 
@@ -56,29 +55,29 @@ def import_exports(lines: DataFrame, table_path: str, rejected_path: str) -> tup
     imported = catalog.imported_quotes(lines.sparkSession, table_path)
     rejected = catalog.rejected_lines(lines.sparkSession, rejected_path)
     parsed = exports.parse_export_lines(lines)
-    parsed = materialize(parsed.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)")))
-    sound = parsed.where("status = 'ok'").drop("status", "line_text")
-    scope = PullSpan.of(sound).same_times if imported.exists() else None
-    imported.append_new(sound, exports.LINE, scope)
-    rejected.append_new(parsed.where("status != 'ok'").select(*rejected.schema.names), exports.LINE)
+    with own_folder(lines.sparkSession, "lines") as folder:
+        text_if_rejected = F.expr("if(status = 'ok', NULL, line_text)")
+        parsed = stage(parsed.withColumn("line_text", text_if_rejected), folder)
+        sound = parsed.where("status = 'ok'").select(*imported.schema.names)
+        unsound = parsed.where("status != 'ok'").select(*rejected.schema.names)
+        imported.append_new(sound, exports.LINE, PullSpan.of(sound) if imported.exists() else None)
+        rejected.append_new(unsound, exports.LINE)
     return imported, rejected
 
 
 def backfill_from_exports(lines: DataFrame, history_path: str, site: Site = SITE) -> Table:
     """Add CSV downloads to the history, for the symbols and days on which nothing was collected."""
-    readings = materialize(quotes.highest_readings(exports.export_readings(lines), exports.LINE))
-    collected = (
-        catalog.history(lines.sparkSession, history_path)
-        .read()
-        .where(F.col("download_date").isin(partitions_of(readings)))
-        .where(~F.col("origin").eqNullSafe(collect.EXPORTS.name))
-        .select(*SYMBOL_DAY)
-        .distinct()
-    )
-    lacking = readings.join(collected, SYMBOL_DAY, "left_anti").withColumns(
-        {
-            "source_name": F.coalesce("source_name", F.lit(site.name)),
-            "source_symbol": F.coalesce("source_symbol", "symbol"),
-        }
-    )
-    return collect.append_increments(lacking, history_path, collect.EXPORTS)
+    defaults = {
+        "source_name": F.coalesce("source_name", F.lit(site.name)),
+        "source_symbol": F.coalesce("source_symbol", "symbol"),
+    }
+    readings = quotes.highest_readings(exports.export_readings(lines), exports.LINE)
+    history = catalog.history(lines.sparkSession, history_path)
+    history.recover()
+    with own_folder(lines.sparkSession, "readings") as folder:
+        readings = stage(readings.withColumns(defaults), folder)
+        stored = history.read(partitions_of(readings))
+        collected = stored.where(~F.col("origin").eqNullSafe(collect.EXPORTS.name))
+        held = stage(collected.select(*SYMBOL_DAY).distinct(), folder)
+        lacking = lookup(readings, held, SYMBOL_DAY, "left_anti")
+        return collect.append_increments(lacking, history_path, collect.EXPORTS)

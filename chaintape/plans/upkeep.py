@@ -9,14 +9,15 @@ from chaintape.operators import history, increments, quotes, sketches
 from chaintape.plans import collect
 from chaintape.schemas import READING
 from chaintape.sources import catalog
-from chaintape.sources.scratch import materialize
+from chaintape.sources.scratch import materialize, stage
 from chaintape.sources.tables import Table, partitions_of
 
 
 def rebuild_history(feed: DataFrame, history_path: str) -> Table:
     """Compute the feed's days afresh from cumulative quotes and replace those days only."""
     table = catalog.history(feed.sparkSession, history_path)
-    table.replace_partitions(collect.as_history(increments.volume_deltas(feed), collect.FEED))
+    table.recover()
+    table.replace_partitions(collect.FEED.stamp(increments.volume_deltas(feed)))
     return table
 
 
@@ -27,7 +28,7 @@ def repair_increments(spark: SparkSession, history_path: str, day: date | None =
     """
     table = catalog.history(spark, history_path)
     table.recover()
-    corrections = materialize(increments.late_corrections(quotes.select_rows(table.read(), day)))
+    corrections = stage(increments.late_corrections(quotes.select_rows(table.read(), day)))
 
     def corrected(stored: DataFrame) -> DataFrame:
         joined = stored.join(corrections.drop("download_date"), ["quote_id", *READING], "left")
@@ -40,7 +41,7 @@ def repair_increments(spark: SparkSession, history_path: str, day: date | None =
 
 def dedupe_history(snapshots: DataFrame, cleaned_path: str) -> DataFrame:
     """Write a new history with each reading once, and return the rows that were left out."""
-    removed = materialize(history.repeated_snapshots(snapshots))
+    removed = stage(history.repeated_snapshots(snapshots))
     cleaned = snapshots.join(removed, ["row_id", *READING], "left_anti")
     catalog.history(snapshots.sparkSession, cleaned_path).write(cleaned, if_exists="fail")
     return removed

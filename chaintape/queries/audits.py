@@ -39,4 +39,5 @@ def overcounted_pull_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_with_eod_download(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the stored increments add up to the totals of the end-of-day downloads."""
     data = Dataset(spark, sf_dir)
-    return exports.reconcile_with_exports(data.snapshots, exports.export_readings(data.export_lines))
+    readings = exports.export_readings(data.export_lines)
+    return exports.reconcile_with_exports(data.snapshots, readings)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaintape.operators import increments, quotes, sketches, symbol_lists
 from chaintape.plans import collect, upkeep
 from chaintape.schemas import READING
+from chaintape.sources import scans
 from chaintape.sources.dataset import Dataset
 from chaintape.sources.scratch import new_path
 
@@ -14,7 +15,8 @@ def scan_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest stored day, for the symbols of the newest list."""
     data = Dataset(spark, sf_dir)
     (day,) = data.snapshots.agg(F.max("download_date")).first()
-    rows = quotes.select_rows(data.snapshots, day, symbol_lists.latest_list(data.lists))
+    listed = symbol_lists.latest_list(data.lists)
+    rows = scans.scan_snapshots(spark, data.path("option_snapshots"), day, listed)
     terms = ["expiration_date", "option_type", "strike"]
     values = ["last_price", "volume", "underlying_price", "source_time"]
     return rows.select("row_id", "download_date", *READING, *terms, *values)

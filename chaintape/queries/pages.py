@@ -22,7 +22,9 @@ def extract_html_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every table row on every page load and member page."""
     data = Dataset(spark, sf_dir)
     loads = data.pages.selectExpr("'page_loads' AS origin", "load_id AS page_id", "html")
-    listings = data.listings.selectExpr("'listing_pages' AS origin", "listing_id AS page_id", "html")
+    listings = data.listings.selectExpr(
+        "'listing_pages' AS origin", "listing_id AS page_id", "html"
+    )
     return pages.extract_html_tables(loads.unionByName(listings), ["origin", "page_id"])
 
 
@@ -43,7 +45,7 @@ def classify_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def type_quote_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typed rows of all ten-column tables, also on index pages and on loads that do not count."""
+    """The typed rows of all ten-column tables, whether or not their load counts."""
     rows = pages.extract_html_tables(Dataset(spark, sf_dir).pages, ["load_id"])
     return chains.classify_option_type(chains.type_quote_cells(chains.select_chain_tables(rows)))
 

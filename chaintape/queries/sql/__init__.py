@@ -21,5 +21,6 @@ def _statement(path: Path) -> str:
     if not first_line.startswith(_WITH):
         return text
     names = first_line.removeprefix(_WITH).replace(",", " ").split()
-    shared = ",\n".join(f"{name} AS (\n{_statement(_FOLDER / 'shared' / f'{name}.sql')})" for name in names)
+    definitions = {name: _statement(_FOLDER / "shared" / f"{name}.sql") for name in names}
+    shared = ",\n".join(f"{name} AS (\n{sql})" for name, sql in definitions.items())
     return f"WITH {shared}\nSELECT * FROM (\n{body})\n"

@@ -17,8 +17,8 @@ from chaintape.streaming.replay import replay
 def live_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the live collector into a copy of the history, and return the appended rows."""
     data = Dataset(spark, sf_dir)
-    path = data.copy_of_history()
-    start = partial(collector.start_collector, lists_path=data.path("symbol_lists"), history_path=path)
+    lists_path, path = data.path("symbol_lists"), data.copy_of_history()
+    start = partial(collector.start_collector, lists_path=lists_path, history_path=path)
     replay(start, "landed_ts", data.quotes)
     appended = catalog.history(spark, path).read().where("quote_id IS NOT NULL")
     return appended.select("quote_id", "download_date", *READING, "volume")
@@ -36,8 +36,9 @@ def stream_volume_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_symbol_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quotes whose symbol is in the list in force on their day."""
-    data, path = Dataset(spark, sf_dir), new_path(spark, "quotes")
-    start = partial(routing.start_symbol_filter, lists_path=data.path("symbol_lists"), table_path=path)
+    data = Dataset(spark, sf_dir)
+    lists_path, path = data.path("symbol_lists"), new_path(spark, "quotes")
+    start = partial(routing.start_symbol_filter, lists_path=lists_path, table_path=path)
     replay(start, "landed_ts", data.quotes)
     kept = catalog.listed_quotes(spark, path).read()
     return kept.select("quote_id", *READING, "cum_volume", "list_date")
@@ -59,14 +60,16 @@ def stream_latest_board(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silence alerts that stand once the feed has ended."""
-    pulls, path = Dataset(spark, sf_dir).quotes.select(*PULL, "landed_ts"), new_path(spark, "alerts")
+    pulls = Dataset(spark, sf_dir).quotes.select(*PULL, "landed_ts")
+    path = new_path(spark, "alerts")
     replay(partial(silence.start_silence_watch, table_path=path), "landed_ts", pulls)
     return silence.read_alerts(spark, path, as_of=datetime.max)
 
 
 def stream_volume_by_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarter-hour volume per symbol, kept up while the history is appended to."""
-    rows, path = Dataset(spark, sf_dir).snapshots.select(*PULL, "volume"), new_path(spark, "buckets")
+    rows = Dataset(spark, sf_dir).snapshots.select(*PULL, "volume")
+    path = new_path(spark, "buckets")
     replay(partial(monitors.start_bucket_totals, table_path=path), "download_ts", rows)
     return catalog.bucket_totals(spark, path).read()
 

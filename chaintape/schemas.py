@@ -19,6 +19,7 @@ SYMBOL_DAY = ["download_date", "symbol"]
 PULL = ["download_date", "symbol", "download_ts"]
 CONTRACT = ["symbol", "contract_name"]
 CONTRACT_DAY = ["download_date", "symbol", "contract_name"]
+QUOTE_ID = ["quote_id"]
 READING = ["symbol", "contract_name", "download_ts"]
 
 

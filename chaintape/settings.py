@@ -31,8 +31,7 @@ class TradingSession:
 
     def within_hours(self, ts: str = "download_ts") -> Column:
         """Whether the time of day lies in the session, whatever the weekday."""
-        first, last = clock.micros(self.start) + 1, clock.micros(self.end) - 1
-        return clock.time_of_day(ts).between(first, last)
+        return clock.time_is_between(ts, self.start, self.end)
 
     def contains(self, ts: str = "download_ts") -> Column:
         """Whether the timestamp lies in a session."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaintape.operators.numbering import number_rows
+from chaintape.sources import files
 
 # A field can span lines, which makes a file unsplittable, so files are kept to a task's worth.
 ROWS_PER_FILE = 1_000_000
@@ -26,6 +27,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
     Null is an empty field and empty text is ``""``.
     """
+    files.require_only(rows.sparkSession, path, "part-*.csv")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintape import schemas
 from chaintape.sources import catalog
+from chaintape.sources.scans import scan_page_loads, spread
 from chaintape.sources.scratch import new_path
 
 TABLES = {
@@ -53,7 +54,7 @@ class Dataset:
     @property
     def pages(self) -> DataFrame:
         """Every page load, spread over the cores for parsing."""
-        return spread(self.loads)
+        return scan_page_loads(self.spark, self.path("page_loads"))
 
     @property
     def timings(self) -> DataFrame:
@@ -83,7 +84,7 @@ class Dataset:
     def copy_of_history(self) -> str:
         """Write the snapshots as a scratch history table that jobs may change; return its path."""
         copy = catalog.history(self.spark, new_path(self.spark, "history"))
-        copy.write(self.snapshots)
+        copy.write(spread(self.snapshots, "download_ts"))
         return copy.path
 
     def copy_of_lists(self) -> str:
@@ -91,12 +92,3 @@ class Dataset:
         copy = catalog.symbol_lists(self.spark, new_path(self.spark, "lists"))
         copy.write(self.lists)
         return copy.path
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; leave a larger one as it is.
-
-    Markup compresses so well that one small file can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -1,6 +1,7 @@
 """The few file operations that Spark's API lacks, on whatever file system a path names."""
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Guard an overwrite against a mistaken path: all visible names must fit ``pattern``."""
+    names = [path.rpartition("/")[2] for path in matching(spark, f"{folder}/[^_.]*")]
+    if is_file(spark, folder) or not all(fnmatchcase(name, pattern) for name in names):
+        raise FileExistsError(f"{folder} is not replaced, because it holds more than {pattern}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _resolve(spark, path)
@@ -31,13 +45,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder with a fresh name. Only the object that created it can remove it."""
+    """A folder with a fresh name, which only its creator removes, as at the end of a ``with``."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
         self._path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         make_folder(spark, self._path)
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.remove()
+
     @property
     def path(self) -> str:
         """Where the folder is."""

@@ -1,6 +1,7 @@
 """Scratch space in ``spark.checkpoint.dir``, which every executor can reach and none can lose."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and keep them on shared storage without their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet in ``folder``, or in a new one that is left in place.
+
+    Spark can then read single columns and knows the true size before it plans a join. If that is
+    small, the rows are broadcast and the other side is not shuffled at all.
+    """
+    path = f"{(folder or own_folder(rows.sparkSession, 'stage')).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

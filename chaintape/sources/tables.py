@@ -3,8 +3,10 @@
 A table is a plain folder that any Parquet reader can open. It takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,31 @@ class TableExists(FileExistsError):
     """A write with ``if_exists="fail"`` met a table."""
 
 
+@dataclass(frozen=True)
+class PullSpan:
+    """The days on which some rows were pulled, and a filter for the times that they cover."""
+
+    days: list[date]
+    times: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "PullSpan":
+        """Measure rows that have a ``download_ts``. One summary row per day is collected."""
+        by_day = rows.groupBy(F.col("download_ts").cast("date"))
+        spans = sorted(by_day.agg(F.min("download_ts"), F.max("download_ts")).collect())
+        # The newest day has its own range, so one straggler does not widen it to the whole day.
+        times = F.lit(False)
+        for part in filter(None, (spans[:-1], spans[-1:])):
+            first, last = clock.local_literal(part[0][1]), clock.local_literal(part[-1][2])
+            times |= F.col("download_ts").between(first, last)
+        return cls([span[0] for span in spans], times)
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """The days as a ``download_date`` column."""
+        days = ", ".join(f"DATE '{day}'" for day in self.days)
+        return spark.sql(f"SELECT explode(CAST(array({days}) AS ARRAY<DATE>)) AS download_date")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder at ``path`` with one subfolder per value of ``partition_by``."""
@@ -34,9 +61,26 @@ class Table:
         """Whether the table has been created."""
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now. A missing table is empty; any other read error is raised."""
-        return self._read_folder(self.path) if self.exists() else self._no_rows()
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows stored now. A missing table is empty; any other read error is raised.
+
+        Given ``partitions``, the files of the others are not even listed. Plain Parquet files that
+        hold the partition column themselves can be read, but not written to.
+        """
+        reader = self.spark.read.schema(self.schema)
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        elif self._is_unpartitioned():
+            return self.read().where(F.col(self.partition_by).isin(list(partitions)))
+        else:
+            reader, paths = reader.option("basePath", self.path), self._folders_of(partitions)
+        if not paths:
+            return self._conform(self.spark.range(0).select()).limit(0)
+        return self._conform(reader.parquet(*paths))
+
+    def read_span(self, span: PullSpan) -> DataFrame:
+        """The rows pulled within ``span``. Parquet statistics skip the files of other times."""
+        return self.read(span.days).where(span.times)
 
     def write(self, rows: DataFrame, if_exists: str = "append") -> None:
         """Create the table, or else ``append`` to it, ``replace`` it or ``fail``.
@@ -47,14 +91,16 @@ class Table:
             raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}")
         if if_exists == "fail" and self.exists():
             raise TableExists(self.path)
+        if if_exists == "replace":
+            files.require_only(self.spark, self.path, f"{self.partition_by}=*")
         self._writer(rows, "static").mode(_SAVE_MODES[if_exists]).parquet(self.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], scope: Column | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], span: PullSpan | None = None) -> None:
         """Append the rows whose ``key`` is not stored yet, so a retry adds just what is missing.
 
-        ``scope`` selects the stored rows that could match, to keep the rest from being read.
+        With the ``span`` of ``rows``, only that part of the table is searched for their keys.
         """
-        stored = self.read() if scope is None else self.read().where(scope)
+        stored = self.read() if span is None else self.read_span(span)
         self.write(rows.join(stored.select(*key), list(key), "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -73,12 +119,12 @@ class Table:
         if not partitions:
             return
         self.recover()
-        if not any(map(self._has_partition, partitions)):
-            self.replace_partitions(change(self._no_rows()))
+        changed = change(self.read(partitions))
+        if not self._folders_of(partitions):
+            self.replace_partitions(changed)
             return
-        stored = self.read().where(F.col(self.partition_by).isin(list(partitions)))
         pending = files.OwnFolder(self.spark, self.path, "_pending")
-        self._conform(change(stored)).write.parquet(f"{pending.path}/rows")
+        self._conform(changed).write.parquet(f"{pending.path}/rows")
         files.make_folder(self.spark, f"{pending.path}/ready")
         self._publish(pending.path)
         pending.remove()
@@ -101,24 +147,29 @@ class Table:
             changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new)
         )
 
-    def _has_partition(self, value: object) -> bool:
-        return files.exists(self.spark, f"{self.path}/{self.partition_by}={value}")
+    def _is_unpartitioned(self) -> bool:
+        return files.is_file(self.spark, self.path) or bool(
+            files.matching(self.spark, f"{self.path}/*.parquet")
+        )
 
-    def _no_rows(self) -> DataFrame:
-        return self._conform(self.spark.range(0).select()).limit(0)
+    def _folders_of(self, partitions: Collection) -> list[str]:
+        folders = (f"{self.path}/{self.partition_by}={value}" for value in partitions)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _publish(self, pending: str) -> None:
-        self.replace_partitions(self._read_folder(f"{pending}/rows"))
+        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{pending}/rows"))
         files.move(self.spark, f"{pending}/ready", f"{pending}/published")
 
-    def _read_folder(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
-
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        if files.matching(self.spark, f"{self.path}/*.parquet"):
+        if self._is_unpartitioned():
             raise SchemaMismatch(f"{self.path} is not partitioned by {self.partition_by}")
-        writer = self._conform(rows).write.partitionBy(self.partition_by)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        return (
+            self._conform(rows)
+            .write.partitionBy(self.partition_by)
+            .option("partitionOverwriteMode", overwrite_mode)
+            # Under the default id, a write also commits the files that a killed one left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -136,26 +187,3 @@ class Table:
 def partitions_of(rows: DataFrame, column: str = "download_date") -> list:
     """The distinct days or months in a partition column; the calendar bounds their number."""
     return [row[0] for row in rows.select(column).distinct().collect()]
-
-
-@dataclass(frozen=True)
-class PullSpan:
-    """The days and times that some rows were pulled at, as filters that reach the Parquet scan."""
-
-    days: list
-    same_days: Column
-    same_times: Column
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "PullSpan":
-        """Measure ``rows``. One summary row per day is collected."""
-        extremes = rows.groupBy("download_date").agg(F.min("download_ts"), F.max("download_ts"))
-        spans = sorted(extremes.collect())
-        days = [span[0] for span in spans]
-        same_days = F.col("download_date").isin(days)
-        # The newest day has its own range, so one straggler does not widen it to the whole day.
-        times = F.lit(False)
-        for part in filter(None, (spans[:-1], spans[-1:])):
-            first, last = clock.local_literal(part[0][1]), clock.local_literal(part[-1][2])
-            times |= F.col("download_ts").between(first, last)
-        return cls(days, same_days, same_days & times)

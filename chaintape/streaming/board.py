@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.functions import contracts
-from chaintape.operators.quotes import NEWEST_VERSION, greatest_per_key
+from chaintape.operators.quotes import NEWEST_VERSION, summarize_per_key
 from chaintape.schemas import CONTRACT
 from chaintape.sources import catalog
-from chaintape.streaming.runtime import StreamRun
+from chaintape.streaming.runtime import StreamRun, cached
 
 
 def start_board(feed: DataFrame, board_path: str, run: StreamRun) -> StreamingQuery:
@@ -24,14 +24,15 @@ def start_board(feed: DataFrame, board_path: str, run: StreamRun) -> StreamingQu
             "expiration_month": contracts.expiration_month(),
         }
     )
-    return run.each_batch(
-        entries.selectExpr(*board.schema.names), lambda batch: board.merge(batch, _latest_entries)
-    )
 
+    def upsert(batch: DataFrame) -> None:
+        with cached(_latest_entries(batch)) as latest:
+            board.merge(latest, lambda stored, new: _latest_entries(stored.unionByName(new)))
+
+    return run.each_batch(entries.selectExpr(*board.schema.names), upsert)
 
-def _latest_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
     latest_day_high = "max(struct(download_date, day_volume)).day_volume AS high"
-    latest = greatest_per_key(
-        stored.unionByName(new), CONTRACT, ["download_ts", *NEWEST_VERSION], latest_day_high
-    )
+    latest = summarize_per_key(entries, CONTRACT, ["download_ts", *NEWEST_VERSION], latest_day_high)
     return latest.drop("day_volume").withColumnRenamed("high", "day_volume")

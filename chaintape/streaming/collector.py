@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.operators import quotes, symbol_lists
-from chaintape.operators.increments import ARRIVAL_ORDER
-from chaintape.plans.collect import FEED, marks_before, store_increments
-from chaintape.schemas import CONTRACT_DAY, DATE, LONG, READING, TEXT, schema
+from chaintape.operators.increments import ARRIVAL_ORDER, volume_deltas
+from chaintape.operators.joins import lookup
+from chaintape.plans.collect import FEED, marks_before
+from chaintape.schemas import CONTRACT_DAY, DATE, LONG, READING, SYMBOL_DAY, TEXT, schema
 from chaintape.settings import SESSION, TradingSession
-from chaintape.sources import catalog, scratch
+from chaintape.sources import catalog
+from chaintape.sources.scratch import new_path, own_folder, stage
 from chaintape.sources.tables import PullSpan, Table
 from chaintape.streaming.runtime import StreamRun
 
@@ -40,33 +42,32 @@ class _Collector:
     """
 
     def __init__(self, spark: SparkSession, lists_path: str, history_path: str):
-        self.lists = catalog.symbol_lists(spark, lists_path)
-        self.history = catalog.history(spark, history_path)
-        self.marks = Table(spark, scratch.new_path(spark, "marks"), _MARKS)
-        self.marked_days = set()
+        self._spark = spark
+        self._lists = catalog.symbol_lists(spark, lists_path)
+        self._history = catalog.history(spark, history_path)
+        self._marks = Table(spark, new_path(spark, "marks"), _MARKS)
+        self._marked_days = set()
+        self._history.recover()
 
     def collect(self, batch: DataFrame) -> None:
+        """Store one batch. Repeating it, whole or after a stop, stores only what is missing."""
         span = PullSpan.of(batch)
         if not span.days:
             return
-        stored = self.history.read()
-        from_elsewhere = stored.where(span.same_times & F.col("quote_id").isNull())
-        listed = symbol_lists.keep_listed(batch, self.lists.read()).drop("list_date")
-        kept = listed.join(from_elsewhere, READING, "left_anti").persist()
-        try:
-            marks = self._marks_for(kept, stored, span)
-            store_increments(kept, marks, self.history, FEED, span, ARRIVAL_ORDER)
+        with own_folder(self._spark, "batch") as folder:
+            roster = symbol_lists.daily_symbols(span.calendar(self._spark), self._lists.read())
+            listed = lookup(batch, stage(roster, folder), SYMBOL_DAY, "left_semi")
+            known = self._history.read_span(span).where("quote_id IS NULL").select(*READING)
+            kept = stage(lookup(listed, known.distinct(), READING, "left_anti"), folder)
+
+            marks = self._marks.read(span.days)
+            if new_days := set(span.days) - self._marked_days:
+                from_history = marks_before(kept, self._history.read(new_days), FEED, span)
+                marks = marks.unionByName(stage(from_history, folder))
+            rows = FEED.stamp(volume_deltas(kept, marks, ARRIVAL_ORDER))
+            self._history.append_new(rows, FEED.identity, span)
+
             reached = marks.unionByName(kept.selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
             highest = reached.groupBy(*CONTRACT_DAY).agg(F.max("mark").alias("mark"))
-            self.marks.replace_partitions(highest)
-            self.marked_days.update(span.days)
-        finally:
-            kept.unpersist()
-
-    def _marks_for(self, kept: DataFrame, stored: DataFrame, span: PullSpan) -> DataFrame:
-        marks = self.marks.read().where(span.same_days)
-        new_days = [day for day in span.days if day not in self.marked_days]
-        if not new_days:
-            return marks
-        on_new_days = stored.where(F.col("download_date").isin(new_days))
-        return marks.unionByName(marks_before(kept, on_new_days, FEED, span))
+            self._marks.replace_partitions(highest)
+            self._marked_days |= new_days

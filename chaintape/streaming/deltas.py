@@ -97,7 +97,7 @@ def volume_changes(feed: DataFrame, lateness: timedelta, lanes: int) -> DataFram
 
 
 def _zero_local_non_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop copies and clear the totals that are no step even among their chunk."""
+    """Before the shuffle, drop copies and clear totals that are no step even in their chunk."""
     for batch in batches:
         rows = _with_rises(batch.drop_duplicates("quote_id"), ["download_date", *CONTRACT])
         yield rows.assign(cum_volume=rows.cum_volume.where(rows.rise > 0, 0)).drop(columns="rise")

@@ -16,7 +16,7 @@ from chaintape.schemas import SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
 from chaintape.sources import catalog
 from chaintape.sources.tables import Table
-from chaintape.streaming.runtime import StreamRun
+from chaintape.streaming.runtime import StreamRun, cached
 
 DISORDER = "1 day"
 
@@ -110,5 +110,11 @@ def _with_event_time(stream: DataFrame, disorder: str) -> DataFrame:
     return stamped.withWatermark("event_time", disorder)
 
 
-def _keep_current(totals: DataFrame, table: Table, key: list[str], run: StreamRun) -> StreamingQuery:
-    return run.each_batch(totals, lambda changed: table.upsert(changed, key), mode="update")
+def _keep_current(
+    totals: DataFrame, table: Table, key: list[str], run: StreamRun
+) -> StreamingQuery:
+    def upsert(batch: DataFrame) -> None:
+        with cached(batch) as changed:
+            table.upsert(changed, key)
+
+    return run.each_batch(totals, upsert, mode="update")

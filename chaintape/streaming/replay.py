@@ -33,24 +33,24 @@ def replay(
     whole, and the job catches up before the next one lands.
     """
     spark = tables[0].sparkSession
-    folder = scratch.own_folder(spark, "replay")
     delivery = delivery_number(tables[0], time_column, deliveries)
-    sources = [f"{folder.path}/{number}" for number in range(len(tables))]
-    streams = []
-    for source, rows in zip(sources, tables, strict=True):
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{source}/due")
-        files.make_folder(spark, f"{source}/landed")
-        streams.append(watch_folder(spark, f"{source}/landed", rows.schema))
-
-    query = start(*streams, run=StreamRun(scratch.new_path(spark, "progress"), "0 seconds"))
-    try:
-        for number in range(deliveries):
-            for source in sources:
-                if files.exists(spark, due := f"{source}/due/delivery={number}"):
-                    files.move(spark, due, f"{source}/landed/{number}")
-            # The first wait can be ended by a listing that began before the move.
-            query.processAllAvailable()
-            query.processAllAvailable()
-    finally:
-        query.stop()
-        folder.remove()
+    with scratch.own_folder(spark, "replay") as folder:
+        sources = [f"{folder.path}/{number}" for number in range(len(tables))]
+        streams = []
+        for source, rows in zip(sources, tables, strict=True):
+            numbered = rows.withColumn("delivery", delivery)
+            numbered.write.partitionBy("delivery").parquet(f"{source}/due")
+            files.make_folder(spark, f"{source}/landed")
+            streams.append(watch_folder(spark, f"{source}/landed", rows.schema))
+
+        query = start(*streams, run=StreamRun(scratch.new_path(spark, "progress"), "0 seconds"))
+        try:
+            for number in range(deliveries):
+                for source in sources:
+                    if files.exists(spark, due := f"{source}/due/delivery={number}"):
+                        files.move(spark, due, f"{source}/landed/{number}")
+                # The first wait can be ended by a listing that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()

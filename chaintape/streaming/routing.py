@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.functions import clock
 from chaintape.operators import quotes, symbol_lists
-from chaintape.operators.increments import QUOTE_ID
-from chaintape.schemas import READING
+from chaintape.operators.joins import lookup
+from chaintape.schemas import QUOTE_ID, READING, SYMBOL_DAY
 from chaintape.sources import catalog
+from chaintape.sources.scratch import own_folder, stage
 from chaintape.sources.tables import PullSpan, Table
 from chaintape.streaming.runtime import StreamRun
 
@@ -30,13 +31,16 @@ def is_late(lateness: timedelta = LATENESS) -> Column:
 def start_symbol_filter(
     feed: DataFrame, lists_path: str, table_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Store the quotes whose symbol is in the list in force. New lists apply from the next batch."""
+    """Store the quotes of symbols in the list in force. New lists apply from the next batch."""
     lists = catalog.symbol_lists(feed.sparkSession, lists_path)
     table = catalog.listed_quotes(feed.sparkSession, table_path)
 
     def store_listed(batch: DataFrame) -> None:
-        listed = symbol_lists.keep_listed(batch, lists.read()).dropDuplicates(QUOTE_ID)
-        table.append_new(listed, QUOTE_ID, PullSpan.of(batch).same_times)
+        span = PullSpan.of(batch)
+        roster = symbol_lists.daily_symbols(span.calendar(table.spark), lists.read())
+        with own_folder(table.spark, "batch") as folder:
+            listed = lookup(batch, stage(roster, folder), SYMBOL_DAY)
+            table.append_new(quotes.drop_copies(listed), QUOTE_ID, span)
 
     return run.each_batch(feed, store_listed)
 
@@ -56,14 +60,13 @@ def start_routing(
         if (span := PullSpan.of(timely)).days:
             first = ["download_ts - landed_ts", "cum_volume", "~quote_id"]
             firsts = quotes.greatest_per_key(timely, READING, first)
-            accepted.append_new(firsts, READING, span.same_times)
-            others = timely.dropDuplicates(QUOTE_ID).join(
-                accepted.read().where(span.same_times), "quote_id", "left_anti"
-            )
-            repeated.append_new(others, QUOTE_ID, span.same_times)
+            accepted.append_new(firsts, READING, span)
+            winners = accepted.read_span(span)
+            others = quotes.drop_copies(timely).join(winners, QUOTE_ID, "left_anti")
+            repeated.append_new(others, QUOTE_ID, span)
         overdue = batch.where(is_late(lateness))
         if (span := PullSpan.of(overdue)).days:
-            late.append_new(overdue.dropDuplicates(QUOTE_ID), QUOTE_ID, span.same_times)
+            late.append_new(quotes.drop_copies(overdue), QUOTE_ID, span)
 
     return run.each_batch(feed, route)
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the file source, the checkpoint and the trigger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,15 @@ class StreamRun:
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start the stream and pass every batch, computed once, to ``handle``."""
-
-        def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                handle(batch)
-            finally:
-                batch.unpersist()
-
-        return self.writer(stream).outputMode(mode).foreachBatch(handle_cached).start()
+        """Start the stream and pass every batch to ``handle``."""
+        writer = self.writer(stream).outputMode(mode)
+        return writer.foreachBatch(lambda batch, _batch_id: handle(batch)).start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times. Their lineage stays, so they can be rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -5,9 +5,9 @@ day. Each row also describes the silence after its stretch. A late pull extends
 which shortens or withdraws an alert, however late it comes.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,6 @@ from chaintape.streaming.runtime import StreamRun
 
 PATIENCE = timedelta(minutes=45)
 
-_STRETCH = [*SYMBOL_DAY, "first_pull_ts", "last_pull_ts"]
-
 
 def start_silence_watch(
     feed: DataFrame,
@@ -33,25 +31,23 @@ def start_silence_watch(
 ) -> StreamingQuery:
     """Keep the alerts current. The latest arrival of any symbol is the clock that raises them."""
     table = catalog.silence_watch(feed.sparkSession, table_path)
+    checked_through = date.min
 
     def update(batch: DataFrame) -> None:
+        nonlocal checked_through
         now, days = batch.agg(F.max("landed_ts"), F.collect_set("download_date")).first()
         if not days:
             return
-        overdue = table.read().where(~F.col("is_raised") & _is_due(now))
-        slot = clock.slot_of_day("download_ts", patience)
-        new = (
-            filter_trading_session(batch, session)
-            .groupBy(*SYMBOL_DAY, slot)
-            .agg(F.min("download_ts").alias("first_pull_ts"), F.max("download_ts").alias("last_pull_ts"))
-            .select(*_STRETCH)
-        )
+        watched = table.read().where(f"download_date >= DATE '{checked_through}'")
+        overdue = watched.where(~F.col("is_raised") & _is_due(now))
+        new = _slot_stretches(filter_trading_session(batch, session), patience)
 
         def merged(stored: DataFrame) -> DataFrame:
             stretches = _join_stretches(stored.unionByName(new, allowMissingColumns=True), patience)
             return _with_silences(stretches, now, session, patience)
 
         table.rewrite({*days, *partitions_of(overdue)}, merged)
+        checked_through = now.date()
 
     return run.each_batch(feed.select(*SYMBOL_DAY, "download_ts", "landed_ts"), update)
 
@@ -59,18 +55,26 @@ def start_silence_watch(
 def read_alerts(spark: SparkSession, table_path: str, as_of: datetime | None = None) -> DataFrame:
     """The raised alerts, and those that fall due before ``as_of`` if nothing more arrives.
 
-    Pass the wall clock to notice a feed that has stopped altogether, or ``datetime.max`` for one that
-    has ended. A silence that has not ended has no ``resumed_ts`` and is measured to the close.
+    Pass the wall clock to notice a feed that has stopped altogether, or ``datetime.max`` for one
+    that has ended. A silence that still lasts has no ``resumed_ts`` and is measured to the close.
     """
     is_alert = F.col("is_raised") if as_of is None else F.col("is_raised") | _is_due(as_of)
     alerts = catalog.silence_watch(spark, table_path).read().where(is_alert)
     return alerts.select(*SYMBOL_DAY, "last_pull_ts", "resumed_ts", "silent_s")
 
 
-def _is_due(now: datetime):
+def _is_due(now: datetime) -> Column:
     return F.col("due_ts") < clock.local_literal(now)
 
 
+def _slot_stretches(pulls: DataFrame, patience: timedelta) -> DataFrame:
+    """No silence fits inside a slot as long as ``patience``, so each slot is one stretch."""
+    slots = pulls.groupBy(*SYMBOL_DAY, clock.slot_of_day("download_ts", patience).alias("slot"))
+    return slots.agg(
+        F.min("download_ts").alias("first_pull_ts"), F.max("download_ts").alias("last_pull_ts")
+    )
+
+
 def _join_stretches(stretches: DataFrame, patience: timedelta) -> DataFrame:
     """Merge the stretches that overlap or lie no more than ``patience`` apart."""
     in_order = Window.partitionBy(*SYMBOL_DAY).orderBy("first_pull_ts")

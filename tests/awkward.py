@@ -6,7 +6,7 @@ Values are drawn from short lists, so that nearly every tie-break and boundary r
 import csv
 import io
 import random
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -32,6 +32,7 @@ NAMES = [rows.CALL] * 4 + [rows.PUT] * 2 + [
     rows.CALL.lower(),
     rows.PUT + "\n",
 ]
+EXPIRATIONS = [None, date(2024, 3, 8), date(2024, 3, 15), date(2024, 4, 7)]
 PRICES = [None, *map(Decimal, ["0", "10", "10", "11", "12", "1234.5678"])]
 NOTICES = ["Priced at 9:45 AM, market open"] * 9 + [
     "Priced at 12:05 PM, market open",
@@ -88,7 +89,7 @@ def _values(draw):
         "pct_change": draw.choice([None, 0.1 + 0.2, -1e-7]),
         "open_interest": draw.choice([None, 9, *[5] * 8]),
         "implied_volatility": draw.choice([None, 0.0, 41.5, *[30.25] * 7]),
-        "expiration_date": draw.choice([None, date(2024, 3, 8), date(2024, 3, 15), date(2024, 4, 7)]),
+        "expiration_date": draw.choice(EXPIRATIONS),
         "underlying_price": draw.choice(PRICES),
         "source_time": draw.choice(NOTICES),
         "option_type": draw.choice([None, "Call", "Put", "call"]),
@@ -187,13 +188,14 @@ def _page(draw):
         "<option>Next week</option>",
     ]
     hidden = rows.page(price="1", notice="ghost")
+    decoys = ["", f"<!--{hidden}-->", f"<script>'{hidden}'</script>", "<table></table>"]
     return rows.page(
         calls=_chain_table(draw),
         puts=_chain_table(draw),
         price=_or_none(draw, _dressed(draw, draw.choice(NUMBERS))),
         notice=_or_none(draw, _dressed(draw, draw.choice(["Priced, open", "", "a &amp;lt; b"]))),
         menu="".join(draw.choices(options, k=draw.randrange(5))),
-        before=draw.choice(["", f"<!--{hidden}-->", f"<script>'{hidden}'</script>", "<table></table>"]),
+        before=draw.choice(decoys),
     )
 
 
@@ -207,7 +209,9 @@ def _loads(draw):
         html = _or_none(draw, _page(draw))
         load = rows.load(load_id, html, expiry_idx, attempt, kind, symbol, download_ts=ts)
         if draw.random() < 0.15:
-            load["final_url"] = draw.choice([None, "http://q.example/lookup", "http://q.example/404"])
+            load["final_url"] = draw.choice(
+                [None, "http://q.example/lookup", "http://q.example/404"]
+            )
         loads.append(load)
     return loads + draw.sample(loads, 30)
 
@@ -227,7 +231,9 @@ def _timings(draw, loads):
 
 def _listings(draw):
     def members():
-        headers = draw.choice([["Symbol", "Name"], ["Name", "Symbol"], ["Symbol"] * 2] * 3 + [["X"]])
+        headers = draw.choice(
+            [["Symbol", "Name"], ["Name", "Symbol"], ["Symbol"] * 2] * 3 + [["X"]]
+        )
         texts = [_dressed(draw, symbol) for symbol in SYMBOLS]
         body = [draw.choices(texts, k=draw.choice([1, 2, 2])) for _ in range(draw.randrange(4))]
         return rows.table(body, headers)
@@ -273,5 +279,7 @@ def _export_lines(draw):
             broken = ["", texts[0], text[:40], f"{text},", f'{text[: text.rindex(",")]},"cut']
             texts.append(draw.choice([text] * 25 + broken + ["," * (len(headers) - 1), texts[-1]]))
         numbered = list(enumerate(texts, 1))[file_no == 0 :]
-        lines += [{"file_name": f"{file_no}.csv", "line_no": n, "line_text": t} for n, t in numbered]
+        lines += [
+            {"file_name": f"{file_no}.csv", "line_no": n, "line_text": t} for n, t in numbered
+        ]
     return lines

@@ -1,4 +1,4 @@
-"""Slow, direct versions of the page and CSV jobs, on Python's own parsers, to compare results with."""
+"""Slow, direct versions of the page and CSV jobs on Python's own parsers, to compare with."""
 
 import csv
 import re
@@ -76,7 +76,9 @@ class Page:
             for inner in first.own("div")
             for span in inner.own("span")[:1]
         ]
-        notices = [s.text() for box in root.with_id("quote-market-notice") for s in box.below("span")]
+        notices = [
+            s.text() for box in root.with_id("quote-market-notice") for s in box.below("span")
+        ]
         self.price, self.notice = next(iter(prices), None), next(iter(notices), None)
         self.is_complete = bool(prices and notices)
         self.options, self.has_calls = [], False
@@ -136,7 +138,9 @@ def number(text, kind):
     text = (text or "").replace(",", "").replace("%", "")
     if not re.fullmatch(r"[+-]?[0-9]+" + ("" if kind is int else r"(\.[0-9]+)?"), text):
         return None
-    return Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP) if kind is Decimal else kind(text)
+    if kind is Decimal:
+        return Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+    return kind(text)
 
 
 def parsed_time(text, *patterns):
@@ -216,8 +220,12 @@ def is_wanted(lists: dict, symbol: str, ts: datetime) -> bool:
 def stored_sums(folder: str) -> dict:
     """Summed volume per day, symbol and contract; None where all of it is null."""
     snapshots = rows.read(folder, "option_snapshots")
-    days = grouped(snapshots, lambda row: (row["download_date"], row["symbol"], row["contract_name"]))
-    known = {key: [r["volume"] for r in day if r["volume"] is not None] for key, day in days.items()}
+    days = grouped(
+        snapshots, lambda row: (row["download_date"], row["symbol"], row["contract_name"])
+    )
+    known = {
+        key: [r["volume"] for r in day if r["volume"] is not None] for key, day in days.items()
+    }
     return {key: sum(volumes) if volumes else None for key, volumes in known.items()}
 
 

@@ -43,7 +43,9 @@ def test_session_follows_its_settings_through_a_clock_change(check):
 
 
 def test_buckets_are_closed_on_the_right(check):
-    clocks = {"09:45": -1, "09:50": 0, "10:00": 0, "10:00:00.000001": 1, "16:15": 25, "16:15:01": 26}
+    clocks = {
+        "09:45": -1, "09:50": 0, "10:00": 0, "10:00:00.000001": 1, "16:15": 25, "16:15:01": 26
+    }
     check(GRID.index("x"), {at(text): index for text, index in clocks.items()}, LOCAL_TIME)
     assert (GRID.size, GRID.column_names[0], GRID.column_names[-1]) == (26, "b0945", "b1600")
 
@@ -62,7 +64,9 @@ def test_impossible_settings_are_refused(build):
 
 
 def test_time_text_always_has_six_decimals(check):
-    cases = {at("09:05"): "09:05:00.000000", datetime(2024, 3, 10, 2, 30, 1, 5000): "02:30:01.005000"}
+    cases = {
+        at("09:05"): "09:05:00.000000", datetime(2024, 3, 10, 2, 30, 1, 5000): "02:30:01.005000"
+    }
     check(clock.time_text("x"), cases, LOCAL_TIME)
 
 
@@ -80,8 +84,12 @@ def test_contract_terms_are_read_from_the_end_of_the_name(check):
 
 
 def test_printed_numbers(check):
-    check(values.number("x", LONG), {"1,234": 1234, "+7": 7, "1.0": None, "-": None, "9" * 30: None})
-    check(values.number("x", DOUBLE), {"12.5%": 12.5, "NaN": None, "1e3": None, " 1": None, "": None})
+    check(
+        values.number("x", LONG), {"1,234": 1234, "+7": 7, "1.0": None, "-": None, "9" * 30: None}
+    )
+    check(
+        values.number("x", DOUBLE), {"12.5%": 12.5, "NaN": None, "1e3": None, " 1": None, "": None}
+    )
     check(values.number("x", PRICE), {"1,010.25": Decimal("1010.25"), "9" * 15: None, None: None})
 
 
@@ -111,7 +119,7 @@ def test_cell_texts(check):
         "&nbsp; <b>1&#44;5</b><br>\r\n": "1,5",
         "&lt;b&gt; &amp;amp; &apos;&euro;&percnt;&Uuml;&mdash;": "<b> &amp; '€%Ü—",
         "&#x1F600;&#X2b;&#0000065;": "\U0001f600+A",
-        "&#0;&#xD800;&#9999999;": "�" * 3,
+        "&#0;&#xD800;&#9999999;": "\ufffd" * 3,
         "AT&T; &unknown; & a < b &#;": "AT&T; &unknown; & a < b &#;",
         "inner&nbsp;space": "inner\xa0space",
         "x" + " " * 200_000 + "y": "x" + " " * 200_000 + "y",
@@ -124,7 +132,9 @@ def test_a_long_page_is_read_to_its_end(check):
     filler = "<div><p>text<br><span>more</span></div>" * 20_000
     long_page = rows.page(rows.table([rows.cells()] * 3000), before=filler)
     long_page = long_page.replace("<span>Options</span>", filler)
-    sizes = F.array(F.size(markup.tables("x")[0]["rows"]), F.size(markup.menu_options("x", SITE.menu_id)))
+    sizes = F.array(
+        F.size(markup.tables("x")[0]["rows"]), F.size(markup.menu_options("x", SITE.menu_id))
+    )
     check(sizes, {long_page: [3000, 1]})
 
 

@@ -17,21 +17,23 @@ from chaintape.sources.dataset import Dataset
 from tests import plain, rows
 from tests.compare import assert_same_rows, connect, rows_of
 
-FIRST_TEST_DAY = "(SELECT DISTINCT download_date FROM option_snapshots ORDER BY 1 DESC OFFSET 2 LIMIT 1)"
+FIRST_TEST_DAY = """
+    (SELECT DISTINCT download_date FROM option_snapshots ORDER BY 1 DESC OFFSET 2 LIMIT 1)"""
 EXAMPLES = {
     "next_pull_trades_model": """
-        SELECT download_date AS day, symbol, download_ts, coalesce(max(volume) > 0, false) AS outcome
+        SELECT download_date AS day, symbol, download_ts, coalesce(max(volume), 0) > 0 AS outcome
         FROM option_snapshots GROUP BY download_date, symbol, download_ts
         QUALIFY download_ts > min(download_ts) OVER (PARTITION BY download_date, symbol)""",
     "afternoon_volume_forecast": """
         SELECT download_date AS day, download_date, symbol,
-               coalesce(sum(volume) FILTER (volume > 0 AND download_ts::TIME > '12:00'), 0) AS outcome
+               sum(if(volume > 0 AND download_ts::TIME > '12:00', volume, 0)) AS outcome
         FROM option_snapshots GROUP BY ALL
         HAVING min(download_ts)::TIME <= '12:00' AND max(download_ts)::TIME > '15:30'""",
     "underlying_direction_model": """
         SELECT download_date AS day, download_date, symbol,
                lead(close) OVER (PARTITION BY symbol ORDER BY download_date) > close AS outcome
-        FROM (SELECT download_date, symbol, last(underlying_price ORDER BY download_ts, row_id) AS close
+        FROM (SELECT download_date, symbol,
+                     last(underlying_price ORDER BY download_ts, row_id) AS close
               FROM option_snapshots WHERE underlying_price > 0 GROUP BY ALL)
         QUALIFY outcome IS NOT NULL""",
 }
@@ -63,7 +65,9 @@ def test_next_pull_model_beats_the_base_rate(spark, data_root):
 
 
 def test_afternoon_forecast_beats_the_median(spark, data_root):
-    trained, actual, forecast = map(np.log1p, held_out(spark, data_root, "afternoon_volume_forecast"))
+    trained, actual, forecast = map(
+        np.log1p, held_out(spark, data_root, "afternoon_volume_forecast")
+    )
     assert np.abs(actual - forecast).mean() <= 0.92 * np.abs(actual - np.median(trained)).mean()
 
 
@@ -84,7 +88,9 @@ def test_direction_model_ranks_rises_above_falls(spark, data_root):
 def test_later_rows_change_neither_model_nor_answers(spark, data_root, path, forecast, moment):
     snapshots = Dataset(spark, data_root / "sf0.01").snapshots
     (day,) = rows_of(snapshots.select("download_date").distinct())[-3]
-    with_hindsight = {row[:2]: row[-1] for row in rows_of(forecast.backtest(snapshots, path("model")))}
+    with_hindsight = {
+        row[:2]: row[-1] for row in rows_of(forecast.backtest(snapshots, path("model")))
+    }
     now = datetime.combine(day, moment)
     known = forecast.prepare(snapshots.where(F.col("download_ts") <= clock.local_literal(now)))
     saved = LinearModel.load(spark, path("model"))
@@ -100,7 +106,9 @@ def test_a_pulls_own_rows_do_not_change_its_features(spark, data_root):
 
     def features(volume, notice):
         changes = {"volume": volume, "source_time": notice}
-        changed = {name: F.when(is_last, new).otherwise(F.col(name)) for name, new in changes.items()}
+        changed = {
+            name: F.when(is_last, new).otherwise(F.col(name)) for name, new in changes.items()
+        }
         return forecasts.NEXT_PULL_TRADES.prepare(snapshots.withColumns(changed)).drop("traded")
 
     assert_same_rows(features(0, "market closed"), features(9, "market open"))
@@ -126,7 +134,9 @@ def test_crawl_time_has_no_fit_when_the_counts_move_together(spark):
         pull = {"symbol": f"S{size}", "download_ts": rows.at("10:30")}
         timers.append(pull | {"timing_id": size, "stage": "Total Time", "elapsed_s": size**2 / 3})
         loads += [rows.load(len(loads) + n, None, **pull) for n in range(size)]
-        loads += [rows.load(len(loads) + n, None, final_url=None, **pull) for n in range(3 * size + 1)]
+        loads += [
+            rows.load(len(loads) + n, None, final_url=None, **pull) for n in range(3 * size + 1)
+        ]
     inputs = rows.frame(spark, PAGE_LOADS, loads), rows.frame(spark, CRAWL_TIMINGS, timers)
     assert rows_of(crawl_time.fit_crawl_time(*inputs)) == [(4, None, None, None, None)]
 
@@ -136,7 +146,8 @@ def bucket_volumes(folder):
     volumes, covered = defaultdict(lambda: np.zeros(26)), defaultdict(int)
     for row in rows.read(folder, "option_snapshots"):
         since_start = row["download_ts"] - rows.at("09:45", row["download_date"])
-        bucket, key = math.ceil(since_start.total_seconds() / 900), (row["download_date"], row["symbol"])
+        bucket = math.ceil(since_start.total_seconds() / 900)
+        key = row["download_date"], row["symbol"]
         if 1 <= bucket <= 26:
             volumes[key][bucket - 1] += max(row["volume"] or 0, 0)
             covered[key] = max(covered[key], bucket)
@@ -147,16 +158,23 @@ def test_lost_volume_equals_a_fit_over_the_single_days(spark, dataset):
     volumes, covered = bucket_volumes(dataset)
 
     def levels(weights):
-        return {key: day.sum() / (weights[: covered[key]].sum() or np.inf) for key, day in volumes.items()}
+        return {
+            key: day.sum() / (weights[: covered[key]].sum() or np.inf)
+            for key, day in volumes.items()
+        }
 
     weights = np.full(26, 1 / 26)
     for _ in range(100):
-        covering = sum(level * (np.arange(26) < covered[key]) for key, level in levels(weights).items())
+        covering = sum(
+            level * (np.arange(26) < covered[key]) for key, level in levels(weights).items()
+        )
         unscaled = sum(volumes.values()) / np.where(covering, covering, np.inf)
         previous, weights = weights, unscaled / unscaled.sum()
         if np.abs(weights - previous).max() <= 1e-9:
             break
-    expected = [(*key, covered[key], volumes[key].sum(), level) for key, level in levels(weights).items()]
+    expected = [
+        (*key, covered[key], volumes[key].sum(), level) for key, level in levels(weights).items()
+    ]
     assert_same_rows(models.estimate_lost_volume(spark, dataset), expected)
 
 
@@ -178,7 +196,8 @@ def recall(found, profiles: dict) -> float:
     by_symbol, hits = plain.grouped(rows_of(found), lambda row: row[0]), []
     for place, (symbol, profile) in enumerate(profiles.items()):
         fifth = np.sort(np.delete(matrix @ profile, place))[-wanted]
-        assert len({row[1] for row in by_symbol[symbol]} - {symbol}) == len(by_symbol[symbol]) == wanted
+        others = {row[1] for row in by_symbol[symbol]} - {symbol}
+        assert len(others) == len(by_symbol[symbol]) == wanted
         for _, neighbour, similarity in by_symbol[symbol]:
             assert math.isclose(similarity, profile @ profiles[neighbour], abs_tol=1e-12)
             hits.append(similarity >= fifth - 1e-9)
@@ -195,13 +214,17 @@ def test_neighbours_when_a_third_of_the_profiles_are_the_same(spark, monkeypatch
     profiles = {f"S{n}": np.sqrt(share) for n, share in enumerate(shares)}
     monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 800)
     for reach, least in {1.0: 1, 0.3: 0.95}.items():
-        found = neighbours.nearest_neighbours(profile_frame(spark, profiles), 5, reach, block_size=64)
+        found = neighbours.nearest_neighbours(
+            profile_frame(spark, profiles), 5, reach, block_size=64
+        )
         assert recall(found, profiles) >= least
 
 
 def test_clusters_are_tight_and_their_centres_can_be_used_again(spark, dataset, path):
     profiles = profiles_of(dataset)
-    clustered, centres = patterns.cluster_profiles(patterns.volume_profiles(Dataset(spark, dataset).snapshots))
+    clustered, centres = patterns.cluster_profiles(
+        patterns.volume_profiles(Dataset(spark, dataset).snapshots)
+    )
     symbols, numbers, distances = map(np.array, zip(*rows_of(clustered), strict=True))
     matrix = np.array([profiles[symbol] for symbol in symbols])
     means = np.array([matrix[numbers == number].mean(axis=0) for number in range(4)])
@@ -227,17 +250,22 @@ def test_balanced_shards_differ_by_at_most_one_symbol(spark, dataset):
     timers = [t for t in rows.read(dataset, "crawl_timings") if t["stage"] == "Total Time"]
     own = plain.grouped(timers, lambda timer: timer["symbol"])
     listed = set(stored[max(stored)]) - {None}
-    costs = [(symbol, np.mean([t["elapsed_s"] for t in own[symbol] or timers])) for symbol in listed]
+    costs = [
+        (symbol, np.mean([t["elapsed_s"] for t in own[symbol] or timers])) for symbol in listed
+    ]
     assert_same_rows([row[:2] for row in assigned], costs)
     shards = plain.grouped(assigned, lambda row: row[2])
     loads = [[row[1] for row in shard] for shard in shards.values()]
     assert sorted(shards) == list(range(math.ceil(len(listed) / 15)))
-    assert all(len(load) <= 15 and sum(load) - max(load) <= min(map(sum, loads)) + 1e-9 for load in loads)
+    assert all(
+        len(load) <= 15 and sum(load) - max(load) <= min(map(sum, loads)) + 1e-9 for load in loads
+    )
 
 
 def test_the_polling_plan_fits_the_workers_and_favours_busy_symbols(spark, data_root):
     folder = str(data_root / "sf0.01")
-    plan, stored = activity.plan_update_frequency(spark, folder).toPandas(), plain.stored_lists(folder)
+    plan = activity.plan_update_frequency(spark, folder).toPandas()
+    stored = plain.stored_lists(folder)
     assert len(plan) == 13 * len(set(stored[max(stored)]) - {None})
     assert plan.interval_s.between(60, 1800).all()
     assert plan.groupby(["shard", "period_start"]).worker_share.sum().max() <= 0.8 + 1e-9
@@ -255,14 +283,17 @@ def assert_quantiles(values, fractions, answers):
 
 def test_quantiles_are_within_their_rank_error(spark, dataset):
     def groups(sql):
-        return {row[:2]: row[2] for row in connect(dataset).execute(f"{sql} GROUP BY ALL").fetchall()}
+        return {
+            row[:2]: row[2] for row in connect(dataset).execute(f"{sql} GROUP BY ALL").fetchall()
+        }
 
     timers = groups("SELECT stage, hour(download_ts), list(elapsed_s) FROM crawl_timings")
     for row in rows_of(pages.approx_stage_percentiles(spark, dataset)):
         assert row[2] == len(timers[row[:2]])
         assert_quantiles(timers.pop(row[:2]), [0.5, 0.95, 0.99], row[3:])
     trades = groups(
-        "SELECT download_date, hour(download_ts), list(volume) FROM option_snapshots WHERE volume > 0"
+        "SELECT download_date, hour(download_ts), list(volume) "
+        "FROM option_snapshots WHERE volume > 0"
     )
     for row in rows_of(market.approx_volume_distribution(spark, dataset)):
         assert row[2:4] == (len(trades[row[:2]]), max(trades[row[:2]]))
@@ -275,7 +306,9 @@ def test_contract_counts_are_close(spark, dataset):
     to_date = set()
     for day, *estimates in rows_of(history.approx_traded_contracts(spark, dataset)):
         quoted = plain.grouped(days.pop(day), lambda row: (row["symbol"], row["contract_name"]))
-        traded = {key for key, seen in quoted.items() if any((row["volume"] or 0) > 0 for row in seen)}
+        traded = {
+            key for key, seen in quoted.items() if any((row["volume"] or 0) > 0 for row in seen)
+        }
         to_date |= traded
         assert estimates == pytest.approx([len(quoted), len(traded), len(to_date)], rel=0.05, abs=2)
     assert not days

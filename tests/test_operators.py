@@ -104,7 +104,9 @@ def test_shards_are_equal_width_bins(spark):
         (107, 15): [14, 13, 13, 14, 13, 13, 13, 14],
     }
     for (count, shard_size), expected in cases.items():
-        lists = frame(spark, SYMBOL_LISTS, rows.symbol_list(map(str, range(count)), first_id=65_530))
+        lists = frame(
+            spark, SYMBOL_LISTS, rows.symbol_list(map(str, range(count)), first_id=65_530)
+        )
         sizes = Counter(rows_of(shards.assign_shards(lists, shard_size), "shard"))
         assert list(sizes.values()) == expected
     assert shards.assign_shards(lists, shard=3).count() == 14
@@ -114,7 +116,9 @@ def test_latest_list_as_of_a_day(spark):
     entries = rows.symbol_list(["B", "A", "B", None]) + rows.symbol_list(["C"], WEDNESDAY, 9)
     lists = frame(spark, SYMBOL_LISTS, entries)
     assert rows_of(symbol_lists.latest_list(lists), "symbol") == [("C",)]
-    assert rows_of(symbol_lists.latest_list(lists, TUESDAY), "entry_id", "symbol") == [(1, "B"), (2, "A")]
+    assert rows_of(symbol_lists.latest_list(lists, TUESDAY), "entry_id", "symbol") == [
+        (1, "B"), (2, "A")
+    ]
     assert symbol_lists.latest_list_date(lists, TUESDAY - timedelta(1)).isEmpty()
 
 
@@ -163,9 +167,13 @@ def test_union_takes_any_number_of_inputs(spark):
 
 
 def test_a_chain_page_gets_one_load_more_than_the_tries(spark):
-    loads = [rows.load(n, rows.page(), expiry_idx=n, attempt=tries) for n, tries in enumerate([4, 5, 1])]
+    loads = [
+        rows.load(n, rows.page(), expiry_idx=n, attempt=tries) for n, tries in enumerate([4, 5, 1])
+    ]
     for max_tries, expected in {2: [], 3: [0], 4: [0, 1, 2]}.items():
-        built = chains.build_chain_quotes(frame(spark, PAGE_LOADS, loads), Site(max_tries=max_tries))
+        built = chains.build_chain_quotes(
+            frame(spark, PAGE_LOADS, loads), Site(max_tries=max_tries)
+        )
         assert [row[0] for row in rows_of(built, "expiry_idx")] == expected
 
 

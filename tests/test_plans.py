@@ -74,7 +74,8 @@ def test_scraping_stamps_rows_and_stores_them_once(spark, path):
     twice = rows.page(rows.table([rows.cells()] * 2))
     loads = [rows.load(n, twice, symbol=symbol) for n, symbol in enumerate(["AAA", "BBB", "CCC"])]
     pages_path = rows.land(path("pages"), PAGE_LOADS, loads)
-    for symbols, day, count in [(None, WEDNESDAY, 0), ("AAA", None, 2), (["AAA", "BBB"], TUESDAY, 4)]:
+    runs = [(None, WEDNESDAY, 0), ("AAA", None, 2), (["AAA", "BBB"], TUESDAY, 4)]
+    for symbols, day, count in runs:
         stored = collect.scrape_chains(spark, pages_path, path("quotes"), symbols, day).read()
         stamps = rows_of(stored, "download_date", "download_time", "source_name")
         assert stamps == [(TUESDAY, "10:30:00.000000", "Example Quotes")] * count
@@ -84,7 +85,8 @@ def test_the_daily_run_ends_the_same_after_a_stop_at_any_stage(spark, data):
     def run(lists_path, history_path):
         inputs = data.path("listing_pages"), data.path("option_quotes")
         report = daily.run_daily(spark, *inputs, lists_path, history_path)
-        lists, history = catalog.symbol_lists(spark, lists_path), catalog.history(spark, history_path)
+        lists = catalog.symbol_lists(spark, lists_path)
+        history = catalog.history(spark, history_path)
         return [rows_of(result) for result in (report, lists.read(), history.read())]
 
     paths = data.copy_of_lists(), data.copy_of_history()
@@ -104,7 +106,8 @@ def test_the_daily_run_goes_on_when_the_refresh_fails(spark, data, path):
 
 def test_the_first_refresh_creates_the_list_table(data, path):
     first = rows_of(daily.refresh_lists(data.listings, path("lists")).read())
-    assert first and rows_of(daily.refresh_lists(data.listings, path("lists"), ["X"]).read()) == first
+    second = rows_of(daily.refresh_lists(data.listings, path("lists"), ["X"]).read())
+    assert first and second == first
 
 
 def test_validation_stores_each_quote_once_and_checks_the_schema(data, path):
@@ -142,7 +145,9 @@ def test_a_rebuild_replaces_only_its_days(spark, path):
     both_days = [quote(1, "10:00", 5), quote(2, at("10:00", WEDNESDAY), 6)]
     upkeep.rebuild_history(frame(spark, QUOTES, both_days), path("history"))
     for _ in range(2):
-        table = upkeep.rebuild_history(frame(spark, QUOTES, [quote(3, "11:00", 9)]), path("history"))
+        table = upkeep.rebuild_history(
+            frame(spark, QUOTES, [quote(3, "11:00", 9)]), path("history")
+        )
         assert rows_of(table.read(), "quote_id", "volume") == [(2, 6), (3, 9)]
 
 
@@ -150,7 +155,9 @@ def test_a_repair_gives_the_increments_of_pull_order(spark, data):
     arrived = data.copy_of_history()
     table = collect.append_increments(data.quotes, arrived, order=increments.ARRIVAL_ORDER)
     assert not upkeep.repair_increments(spark, arrived).isEmpty()
-    assert_same_rows(table.read(), collect.append_increments(data.quotes, data.copy_of_history()).read())
+    assert_same_rows(
+        table.read(), collect.append_increments(data.quotes, data.copy_of_history()).read()
+    )
     assert upkeep.repair_increments(spark, arrived).isEmpty()
 
 
@@ -165,7 +172,8 @@ def test_cleaning_splits_the_history_and_leaves_nothing_to_clean(spark, data, pa
 def test_merging_the_feed_into_the_contracts_again_changes_nothing(data, path):
     upkeep.merge_contracts(data.snapshots, path("contracts"), is_new=False)
     once = rows_of(upkeep.merge_contracts(data.quotes, path("contracts"), is_new=True).read())
-    assert rows_of(upkeep.merge_contracts(data.quotes, path("contracts"), is_new=True).read()) == once
+    twice = rows_of(upkeep.merge_contracts(data.quotes, path("contracts"), is_new=True).read())
+    assert twice == once
 
 
 def test_ranges_of_days_are_counted_from_stored_sketches(spark, path):

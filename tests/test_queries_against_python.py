@@ -36,11 +36,11 @@ def test_type_quote_cells(spark, dataset):
 
 
 def test_extract_expirations(spark, dataset):
-    expected = [
-        (load["load_id"], n, load["symbol"], load["download_ts"], value, text, plain.long_date(text))
-        for load in plain.loaded(dataset, "index")
-        for n, (value, text) in enumerate(load["page"].options)
-    ]
+    expected = []
+    for load in plain.loaded(dataset, "index"):
+        pull = load["symbol"], load["download_ts"]
+        for number, (value, text) in enumerate(load["page"].options):
+            expected.append((load["load_id"], number, *pull, value, text, plain.long_date(text)))
     assert_same_rows(pages.extract_expirations(spark, dataset), expected)
 
 
@@ -111,7 +111,9 @@ def test_refetch_work_list(spark, dataset):
 def test_build_request_urls(spark, dataset):
     stored = plain.stored_lists(dataset)
     offers = [load for load in plain.loaded(dataset, "index") if load["page"].options]
-    latest = {x["symbol"]: x for x in sorted(offers, key=lambda x: (x["download_ts"], x["load_id"]))}
+    latest = {
+        x["symbol"]: x for x in sorted(offers, key=lambda x: (x["download_ts"], x["load_id"]))
+    }
     expected = []
     for symbol in set(stored[max(stored)]) - {None}:
         urls = [f"http://quotes.example/quote/{symbol}/options?p={symbol}"]

@@ -79,7 +79,8 @@ def test_the_symbol_filter_picks_up_a_new_list_while_it_runs(spark, path, store_
         query.processAllAvailable()
         store_list(["BBB"], WEDNESDAY)
         tomorrow = at("10:00", WEDNESDAY)
-        land(path("landed"), QUOTES, [quote(1, "10:00", 1), quote(2, tomorrow, 1, "BBB"), quote(3, tomorrow, 1)])
+        delivery = [quote(1, "10:00", 1), quote(2, tomorrow, 1, "BBB"), quote(3, tomorrow, 1)]
+        land(path("landed"), QUOTES, delivery)
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
@@ -93,7 +94,8 @@ def test_routes_survive_a_stop_between_their_writes(spark, path, deliver):
     first = [quote(1, "10:00", 5), quote(2, "10:00", 6)]
     with stop_halfway(written="true"), pytest.raises(StreamingQueryException):
         deliver(start, first)
-    deliver(start, [*first, quote(3, "10:00", 9, minutes_late=60), quote(4, "10:00", 9, minutes_late=61)])
+    resent = [quote(3, "10:00", 9, minutes_late=60), quote(4, "10:00", 9, minutes_late=61)]
+    deliver(start, first + resent)
     routes = rows_of(routing.read_routes(spark, path("routes")), "quote_id", "route")
     assert routes == [(1, "repeat"), (2, "accepted"), (3, "repeat"), (4, "late")]
 
@@ -124,14 +126,17 @@ def test_an_alert_is_raised_by_other_symbols_and_withdrawn_by_late_rows(spark, p
     deliver(start, [quote(5, at("08:00", WEDNESDAY), 0)])
     assert len(alerts()) == 3
     deliver(start, [quote(6, "10:45", 0, minutes_late=9000)])
-    assert alerts() == alerts(datetime.max) == [("AAA", at("11:20"), None), ("BBB", at("11:00"), None)]
+    assert alerts() == alerts(datetime.max) == [
+        ("AAA", at("11:20"), None), ("BBB", at("11:00"), None)
+    ]
 
 
 def test_bucket_totals_follow_a_growing_history(spark, path):
     def append_and_total(*delivery):
         collect.append_increments(frame(spark, QUOTES, list(delivery)), path("history"))
         stream = watch_folder(spark, path("history"), SNAPSHOTS)
-        monitors.start_bucket_totals(stream, path("totals"), StreamRun(path("progress"))).awaitTermination()
+        query = monitors.start_bucket_totals(stream, path("totals"), StreamRun(path("progress")))
+        query.awaitTermination()
         return [row[2:] for row in rows_of(catalog.bucket_totals(spark, path("totals")).read())]
 
     assert append_and_total(quote(1, "10:00", 5), quote(2, "16:15", 6)) == [
@@ -148,22 +153,33 @@ def test_failure_rates_count_a_load_once_across_restarts(spark, path, deliver):
     with stop_halfway("replace_partitions", "loads = 1"), pytest.raises(StreamingQueryException):
         deliver(start, [good, failed], PAGE_LOADS)
     deliver(start, [failed], PAGE_LOADS)
-    rates = rows_of(catalog.failure_rates(spark, path("rates")).read(), "period_start", "failure_rate")
-    starts = [[at(first) + timedelta(minutes=15 * n) for n in range(4)] for first in ("09:45", "23:00")]
+    rates = rows_of(
+        catalog.failure_rates(spark, path("rates")).read(), "period_start", "failure_rate"
+    )
+    starts = [
+        [at(first) + timedelta(minutes=15 * n) for n in range(4)] for first in ("09:45", "23:00")
+    ]
     assert rates == [(start, 0.5) for start in starts[0]] + [(start, 0) for start in starts[1]]
 
 
 def test_the_ledger_shows_a_pull_before_its_other_side_arrives(spark, path):
     def run(loads, timers):
         load_stream = watch_folder(spark, land(path("loads"), PAGE_LOADS, loads), PAGE_LOADS)
-        timer_stream = watch_folder(spark, land(path("timers"), CRAWL_TIMINGS, timers), CRAWL_TIMINGS)
+        timer_stream = watch_folder(
+            spark, land(path("timers"), CRAWL_TIMINGS, timers), CRAWL_TIMINGS
+        )
         progress = StreamRun(path("progress"))
-        monitors.start_pull_ledger(load_stream, timer_stream, path("ledger"), progress).awaitTermination()
-        return rows_of(catalog.pull_ledger(spark, path("ledger")).read(), "symbol", "loads", "finished")
+        query = monitors.start_pull_ledger(load_stream, timer_stream, path("ledger"), progress)
+        query.awaitTermination()
+        return rows_of(
+            catalog.pull_ledger(spark, path("ledger")).read(), "symbol", "loads", "finished"
+        )
 
     def timer(timing_id, symbol):
         pull = {"symbol": symbol, "download_ts": at("10:30")}
         return pull | {"timing_id": timing_id, "stage": "Total Time", "elapsed_s": 2.0}
 
     assert run([rows.load(1, None)], [timer(1, "BBB")]) == [("AAA", 1, False), ("BBB", 0, True)]
-    assert run([rows.load(2, None, symbol="BBB")], [timer(2, "AAA")]) == [("AAA", 1, True), ("BBB", 1, True)]
+    assert run([rows.load(2, None, symbol="BBB")], [timer(2, "AAA")]) == [
+        ("AAA", 1, True), ("BBB", 1, True)
+    ]
