@@ -9,13 +9,14 @@ from datetime import date, time
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chaintape import queries, schemas
 from chaintape.operators import activity, quotes
 from chaintape.plans import collect, daily, intake, upkeep
 from chaintape.session import build_session
 from chaintape.settings import SESSION, SHARD_SIZE, SITE, Site, TradingSession
-from chaintape.sources import catalog, csv_files
+from chaintape.sources import catalog, csv_files, scans
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
 from chaintape.streaming.runtime import StreamRun, watch_folder
 
@@ -116,7 +117,7 @@ def _refresh_lists(spark: SparkSession, args: Arguments) -> None:
 @command("--lists --pages --table --base-url")
 def _plan_requests(spark: SparkSession, args: Arguments) -> None:
     """Write the URLs of the next crawl."""
-    loads = collect.read_page_loads(spark, args.pages)
+    loads = scans.scan_page_loads(spark, args.pages)
     daily.plan_requests(_lists(spark, args), loads, args.table, Site(base_url=args.base_url))
 
 
@@ -309,7 +310,7 @@ def _hours(args: Arguments) -> TradingSession:
     return TradingSession(args.start, args.end, tuple(args.weekdays))
 
 
-def _watch(spark: SparkSession, args: Arguments, path: str, schema) -> DataFrame:
+def _watch(spark: SparkSession, args: Arguments, path: str, schema: StructType) -> DataFrame:
     return watch_folder(spark, path, schema, args.max_files)
 
 

@@ -55,6 +55,11 @@ def slot_of_day(ts: str, width: timedelta) -> Column:
     return F.expr(f"{_time_of_day(ts)} div {micros(width)}")
 
 
+def hour_number(ts: str) -> Column:
+    """The date and hour as the number YYYYMMDDHH."""
+    return F.expr(f"year({ts}) * 1000000L + month({ts}) * 10000 + day({ts}) * 100 + hour({ts})")
+
+
 def at_time(day: str, moment: time | timedelta | str) -> Column:
     """The local timestamp on ``day`` at a time of day, or after an expression of microseconds."""
     offset = moment if isinstance(moment, str) else micros(moment)

@@ -3,17 +3,19 @@
 Pages never leave the JVM. The patterns expect closed rows and cells and no nested tables. They
 accept any case of tag names, unquoted attributes and unclosed tags such as ``<br>``, on which
 Spark's ``xpath`` fails. Arguments named ``page`` are columns that went through ``visible``.
+
+Groups repeat possessively (``*+``). Java then loops instead of recursing, so no page is too long
+for the stack.
 """
 
-import json
 import re
 from collections.abc import Sequence
-from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chaintape.functions.expressions import sql_text
+from chaintape.functions.page_text import TAG_REST, text_of
 
 # How deeply an element may be nested inside and still be stepped over on the way to another one.
 MAX_SIBLING_DEPTH = 12
@@ -26,27 +28,12 @@ _UNNESTED = (
     "area|base|br|col|dd|dt|embed|hr|img|input|li|link|meta|option|p|source|td|th|tr|track|wbr"
 )
 
-# Unicode white space, which includes the no-break spaces.
-_SPACE = r"\p{IsWhite_Space}"
-
-# What follows a tag's name. Quoted attribute values may hold ">". Here and below, groups repeat
-# possessively: Java then loops instead of recursing, so no page is too long for the stack.
-_TAG_REST = r"""(?=[\s/>])(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
-
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
-_ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}"
-_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-_VALUE_ATTRIBUTE = (
-    r"""(?is)^<option(?:\s++(?!value[\s=>])[^\s=>]++(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?+)*+"""
-    r"""\s*value(?=[\s=>])(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-)
 
-# The named entities of HTML 4, and the later names for Latin-1 characters such as "&percnt;".
-_ENTITIES = {
-    name.rstrip(";"): character
-    for name, character in sorted(html5.items(), key=lambda entity: entity[1])
-    if name.endswith(";") and (name[:-1] in name2codepoint or max(character) <= "\xff")
-}
+# An option's start tag up to its value, which is group 1 whether it is quoted or not.
+_OTHER_ATTRIBUTE = r"""\s++(?!value[\s=>])[^\s=>]++(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
+_ATTRIBUTE_VALUE = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+_OPTION_VALUE = rf"(?i)^<option(?:{_OTHER_ATTRIBUTE})*+\s*value(?=[\s=>]){_ATTRIBUTE_VALUE}"
 
 
 def visible(html: str) -> Column:
@@ -67,13 +54,13 @@ def table_shapes(page: str) -> Column:
 def menu_options(page: str, element_id: str) -> Column:
     """``url_value`` and ``label`` of the options with text in the first menu inside an element."""
     menu = _first_match(page, _descendant(element_id, "select") + r"(<select.*?)</select\s*>")
-    option = sql_text(rf"(?is)<option{_TAG_REST}.*?(?=</?option[\s/>]|\z)")
-    value = f"get(regexp_extract_all(option, {sql_text(_VALUE_ATTRIBUTE)}), 0)"
+    option = sql_text(rf"(?is)<option{TAG_REST}.*?(?=</?option[\s/>]|\z)")
+    value = f"get(regexp_extract_all(option, {sql_text(_OPTION_VALUE)}), 0)"
     return F.expr(
         f"""filter(
             transform(
                 regexp_extract_all({menu}, {option}, 0),
-                option -> named_struct('url_value', {value}, 'label', {_text("option")})),
+                option -> named_struct('url_value', {value}, 'label', {text_of("option")})),
             option -> option.label != '')"""
     )
 
@@ -104,7 +91,7 @@ def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]])
         others = rf"(?:(?!<{tag}[\s/>]){child})*+"
         skipped = f"{child}*?" if place is None else (others + child) * (place - 1) + others
         pattern += entered + skipped
-        entered = f"<{tag}{_TAG_REST}"
+        entered = f"<{tag}{TAG_REST}"
     return _element_text(page, pattern, path[-1][0])
 
 
@@ -116,7 +103,7 @@ def _opening_with_id(element_id: str) -> str:
     name = re.escape(element_id)
     is_an_id = rf"""(?=["'\s>])(?<=\sid\s?=\s?["']?{name})"""
     tag = rf"(?<=<([a-z][a-z0-9]{{0,30}})\s[^<]{{0,{MAX_START_TAG}}})"
-    return rf"""{name}(?is){is_an_id}{tag}["']?{_TAG_REST}"""
+    return rf"""{name}(?is){is_an_id}{tag}["']?{TAG_REST}"""
 
 
 def _descendant(element_id: str, tag: str) -> str:
@@ -144,8 +131,9 @@ def _any_node() -> str:
 
 
 def _element_text(page: str, approach: str, tag: str) -> Column:
-    element = _first_match(page, f"{approach}(<{tag}{_TAG_REST}{_balanced(tag)}*+)</{tag}")
-    return F.expr(f"transform(array({element}), element -> {_text('element')})[0]")
+    """The text of the ``tag`` element after a pattern. The lambda has the page searched once."""
+    element = _first_match(page, f"{approach}(<{tag}{TAG_REST}{_balanced(tag)}*+)</{tag}")
+    return F.expr(f"transform(array({element}), element -> {text_of('element')})[0]")
 
 
 def _first_match(page: str, pattern: str) -> str:
@@ -154,7 +142,8 @@ def _first_match(page: str, pattern: str) -> str:
 
 
 def _contents(markup: str, tag: str) -> str:
-    pattern = rf"(?i)<{tag}{_TAG_REST}((?:[^<]+|<(?!/{tag}\s*>))*+)</"
+    """SQL for the inner markup of every ``tag`` element."""
+    pattern = rf"(?i)<{tag}{TAG_REST}((?:[^<]+|<(?!/{tag}\s*>))*+)</"
     return f"regexp_extract_all({markup}, {sql_text(pattern)})"
 
 
@@ -169,39 +158,4 @@ def _data_rows(table: str) -> str:
 
 
 def _texts(markup: str, tag: str) -> str:
-    """SQL for the text of every ``tag`` cell.
-
-    The pattern already leaves out the space and tags at both ends, which is all most cells have.
-    """
-    wrapping = rf"(?:{_SPACE}+|&nbsp;|(?!</{tag}\s*>){_ANY_TAG})*+"
-    word = rf"(?:[^<&{_SPACE}]+|&|<(?!/{tag}\s*>))"
-    cell = rf"(?i)<{tag}{_TAG_REST}{wrapping}((?:{wrapping}{word})*+){wrapping}</"
-    cleaned = f"if(contains(cell, '<') OR contains(cell, '&'), {_text('cell')}, cell)"
-    return f"transform(regexp_extract_all({markup}, {sql_text(cell)}), cell -> {cleaned})"
-
-
-def _text(markup: str) -> str:
-    """SQL that removes tags, then decodes entities, then trims white space."""
-    bare = f"regexp_replace({markup}, {sql_text(_ANY_TAG)}, '')"
-    decoded = f"array_join(transform(split({bare}, '(?=&)|(?<=;)'), part -> {_entity('part')}), '')"
-    plain = f"""CASE WHEN contains({markup}, '&') THEN {decoded}
-                     WHEN contains({markup}, '<') THEN {bare}
-                     ELSE {markup} END"""
-    return f"regexp_replace({plain}, {sql_text(_PADDING)}, '')"
-
-
-def _entity(part: str) -> str:
-    """SQL for the character that ``part`` stands for if it is an entity, else ``part`` itself."""
-    body = f"substring({part}, 2, length({part}) - 2)"
-    named = f"from_json({sql_text(json.dumps(_ENTITIES))}, 'MAP<STRING, STRING>')"
-    code_point = f"""CASE
-        WHEN {part} RLIKE '^&#0*[0-9]{{1,7}};' THEN CAST(substring({body}, 2) AS INT)
-        WHEN {part} RLIKE '(?i)^&#x0*[0-9a-f]{{1,6}};'
-            THEN CAST(conv(substring({body}, 3), 16, 10) AS INT) END"""
-    numbered = f"""transform(array({code_point}), code -> CASE
-        WHEN code BETWEEN 1 AND {0x10FFFF} AND code NOT BETWEEN {0xD800} AND {0xDFFF}
-            THEN decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32')
-        WHEN code IS NOT NULL THEN '\ufffd' END)[0]"""
-    return f"""if(startswith({part}, '&') AND endswith({part}, ';'),
-                  coalesce(try_element_at({named}, {body}), {numbered}, {part}),
-                  {part})"""
+    return f"transform({_contents(markup, tag)}, cell -> {text_of('cell')})"

@@ -112,7 +112,8 @@ def crawl_costs(symbols: DataFrame, timings: DataFrame) -> DataFrame:
     """Add ``cost_s``, a symbol's mean seconds per pull; one never timed gets the overall mean."""
     timers = timings.where(IS_PULL_TIMER)
     # Decimal sums do not depend on the order of addition, so equal costs stay equal between runs.
-    mean = F.expr("CAST(sum(CAST(elapsed_s AS DECIMAL(28, 12))) AS DOUBLE) / nullif(count(*), 0)")
+    exact_sum = "CAST(try_sum(try_cast(elapsed_s AS DECIMAL(28, 15))) AS DOUBLE)"
+    mean = F.expr(f"if(max(elapsed_s) < 1e12, {exact_sum} / count(*), avg(elapsed_s))")
     timed = symbols.join(timers.groupBy("symbol").agg(mean.alias("cost_s")), "symbol", "left")
     return timed.withColumn("cost_s", F.coalesce("cost_s", timers.agg(mean).scalar(), F.lit(0.0)))
 

@@ -1,9 +1,12 @@
 """Taking quotes in: validation, amended deliveries and CSV downloads."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintape import schemas
+from chaintape.functions import clock
 from chaintape.operators import exports, quotes
 from chaintape.operators.joins import lookup
 from chaintape.plans import collect
@@ -32,15 +35,18 @@ def validate_quotes(feed: DataFrame, accepted_path: str, rejected_path: str) ->
 def merge_delivery(delivery: DataFrame, current_path: str, versions_path: str) -> Table:
     """Merge quotes into a table of one current row per reading; amended pulls replace earlier ones.
 
-    Every version is first added to a log, and the delivery's readings are then taken from the log.
+    Every version is first added to a log, and the hours that it touches are rebuilt from the log.
     So deliveries may come in any order or twice, and a stopped merge can simply be run again.
     """
     versions = catalog.quotes(delivery.sparkSession, versions_path)
     current = catalog.current_quotes(delivery.sparkSession, current_path)
-    span = PullSpan.of(delivery)
+    span = PullSpan.of(delivery, margin=timedelta(hours=1))
     versions.append_new(quotes.drop_copies(delivery), QUOTE_ID, span)
-    newest = quotes.current_readings(versions.read_span(span))
-    current.rewrite(span.days, lambda stored: stored.where(~span.times).unionByName(newest))
+    hour = {current.partition_by: clock.hour_number("download_ts")}
+    touched = partitions_of(delivery.withColumns(hour), current.partition_by)
+    logged = versions.read_span(span).withColumns(hour)
+    in_touched_hours = logged.where(F.col(current.partition_by).isin(touched))
+    current.replace_partitions(quotes.current_readings(in_touched_hours))
     return current
 
 

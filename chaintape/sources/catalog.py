@@ -22,7 +22,12 @@ listed_quotes = partial(Table, schema=schema(schemas.QUOTES, list_date=DATE))
 
 rejected_quotes = partial(Table, schema=schema(schemas.QUOTES, reasons=ArrayType(TEXT)))
 
-current_quotes = partial(Table, schema=schema(schemas.QUOTES, versions=LONG))
+# Partitioned by hour, so that merging a delivery does not rewrite its whole day.
+current_quotes = partial(
+    Table,
+    schema=schema(schemas.QUOTES, versions=LONG, download_hour=LONG),
+    partition_by="download_hour",
+)
 
 scraped_quotes = partial(
     Table, schema=schema(schemas.CHAIN_ROW, expiry_idx=INT, table_idx=INT, row_idx=INT)

@@ -6,7 +6,7 @@ A table is a plain folder that any Parquet reader can open. It takes one writer
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,14 @@ class PullSpan:
     times: Column
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "PullSpan":
-        """Measure rows that have a ``download_ts``. One summary row per day is collected."""
+    def of(cls, rows: DataFrame, margin: timedelta = timedelta(0)) -> "PullSpan":
+        """Measure ``download_ts``, give or take ``margin``. One summary per day is collected."""
         by_day = rows.groupBy(F.col("download_ts").cast("date"))
         spans = sorted(by_day.agg(F.min("download_ts"), F.max("download_ts")).collect())
         # The newest day has its own range, so one straggler does not widen it to the whole day.
         times = F.lit(False)
         for part in filter(None, (spans[:-1], spans[-1:])):
-            first, last = clock.local_literal(part[0][1]), clock.local_literal(part[-1][2])
+            first, last = map(clock.local_literal, (part[0][1] - margin, part[-1][2] + margin))
             times |= F.col("download_ts").between(first, last)
         return cls([span[0] for span in spans], times)
 
@@ -185,5 +185,5 @@ class Table:
 
 
 def partitions_of(rows: DataFrame, column: str = "download_date") -> list:
-    """The distinct days or months in a partition column; the calendar bounds their number."""
+    """The distinct hours, days or months in a partition column, which the calendar bounds."""
     return [row[0] for row in rows.select(column).distinct().collect()]

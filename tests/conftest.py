@@ -12,7 +12,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that depends on the zone.
