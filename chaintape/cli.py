@@ -17,6 +17,7 @@ from chaintape.plans import collect, daily, intake, upkeep
 from chaintape.session import build_session
 from chaintape.settings import SESSION, SHARD_SIZE, SITE, Site, TradingSession
 from chaintape.sources import catalog, csv_files, scans
+from chaintape.sources.dataset import Dataset
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
 from chaintape.streaming.runtime import StreamRun, watch_folder
 
@@ -108,6 +109,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(known[args.name](spark, args.data), args)
 
 
+@command("--data --lists --history")
+def _init(spark: SparkSession, args: Arguments) -> None:
+    """Create the list and history tables from those of a dataset."""
+    data = Dataset(spark, args.data)
+    data.copy_of_lists(args.lists)
+    data.copy_of_history(args.history)
+
+
 @command("--listings --lists")
 def _refresh_lists(spark: SparkSession, args: Arguments) -> None:
     """Store a symbol list for each day that has member pages and no list yet."""
@@ -159,14 +168,14 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 def _heatmap(spark: SparkSession, args: Arguments) -> None:
     """Compute the heat map of symbols by quarter hours."""
     snapshots, lists = _history(spark, args), _lists(spark, args)
-    heatmap = activity.activity_heatmap(snapshots, lists, args.day, args.shard_size)
+    heatmap = activity.activity_heatmap(snapshots, lists, shard_size=args.shard_size)
     _deliver(heatmap.orderBy("download_date", "row_no"), args)
 
 
 @command("--history --day --out")
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Report each symbol's daily volume, pulls and gaps between trades."""
-    _deliver(activity.daily_report(_history(spark, args), args.day), args)
+    _deliver(activity.daily_report(_history(spark, args)), args)
 
 
 @command("--feed --table --if-exists")
@@ -218,15 +227,15 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     _deliver(upkeep.repair_increments(spark, args.history, args.day), args)
 
 
-@command("--history --table --out")
+@command("--history --table --day --out")
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
-    """Write a new history without repeated readings."""
+    """Copy the history to another table without repeated readings."""
     _deliver(upkeep.dedupe_history(_history(spark, args), args.table), args)
 
 
-@command("--history --table")
+@command("--history --table --day")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Write a new history without the rows that say nothing new."""
+    """Copy the history to another table without the rows that say nothing new."""
     upkeep.compact_history(_history(spark, args), args.table)
 
 
@@ -303,7 +312,7 @@ def _lists(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _history(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.HISTORY).parquet(args.history)
+    return quotes.select_rows(spark.read.schema(schemas.HISTORY).parquet(args.history), args.day)
 
 
 def _hours(args: Arguments) -> TradingSession:

@@ -40,17 +40,17 @@ def repair_increments(spark: SparkSession, history_path: str, day: date | None =
 
 
 def dedupe_history(snapshots: DataFrame, cleaned_path: str) -> DataFrame:
-    """Write a new history with each reading once, and return the rows that were left out."""
+    """Write these days to another table with each reading once; return the rows left out."""
     removed = stage(history.repeated_snapshots(snapshots))
     cleaned = snapshots.join(removed, ["row_id", *READING], "left_anti")
-    catalog.history(snapshots.sparkSession, cleaned_path).write(cleaned, if_exists="fail")
+    catalog.history(snapshots.sparkSession, cleaned_path).replace_partitions(cleaned)
     return removed
 
 
 def compact_history(snapshots: DataFrame, compacted_path: str) -> Table:
-    """Write a new history that has only the rows in which a contract traded or changed."""
+    """Write these days to another table with only the rows that traded or changed."""
     table = catalog.compacted_history(snapshots.sparkSession, compacted_path)
-    table.write(history.compact_snapshots(snapshots), if_exists="fail")
+    table.replace_partitions(history.compact_snapshots(snapshots))
     return table
 
 

@@ -81,14 +81,14 @@ class Dataset:
         """The lines of the end-of-day CSV downloads, spread over the cores for parsing."""
         return spread(self.read("export_lines"))
 
-    def copy_of_history(self) -> str:
-        """Write the snapshots as a scratch history table that jobs may change; return its path."""
-        copy = catalog.history(self.spark, new_path(self.spark, "history"))
-        copy.write(spread(self.snapshots, "download_ts"))
+    def copy_of_history(self, path: str | None = None) -> str:
+        """Create a history table from the snapshots, by default in scratch; return its path."""
+        copy = catalog.history(self.spark, path or new_path(self.spark, "history"))
+        copy.write(spread(self.snapshots, "download_ts"), if_exists="fail")
         return copy.path
 
-    def copy_of_lists(self) -> str:
-        """Write the lists as a scratch table that jobs may change; return its path."""
-        copy = catalog.symbol_lists(self.spark, new_path(self.spark, "lists"))
-        copy.write(self.lists)
+    def copy_of_lists(self, path: str | None = None) -> str:
+        """Create a list table from the lists, by default in scratch; return its path."""
+        copy = catalog.symbol_lists(self.spark, path or new_path(self.spark, "lists"))
+        copy.write(self.lists, if_exists="fail")
         return copy.path

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.sources import files, scratch
+from chaintape.sources.scans import spread
 from chaintape.sources.tables import partitions_of
 from chaintape.streaming.runtime import StreamRun, watch_folder
 
@@ -38,7 +39,7 @@ def replay(
         sources = [f"{folder.path}/{number}" for number in range(len(tables))]
         streams = []
         for source, rows in zip(sources, tables, strict=True):
-            numbered = rows.withColumn("delivery", delivery)
+            numbered = spread(rows).withColumn("delivery", delivery)
             numbered.write.partitionBy("delivery").parquet(f"{source}/due")
             files.make_folder(spark, f"{source}/landed")
             streams.append(watch_folder(spark, f"{source}/landed", rows.schema))

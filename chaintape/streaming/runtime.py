@@ -12,11 +12,18 @@ from pyspark.sql.types import StructType
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land below ``path``, oldest first, ``max_files`` to a batch."""
+    """The Parquet files that land below ``path``, oldest first, ``max_files`` to a batch.
+
+    Folder names are ignored. A ``download_date`` is taken from ``download_ts``, because the files
+    of a table that is partitioned by day do not hold it.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if "download_date" in schema.names:
+        return stream.withColumn("download_date", stream.download_ts.cast("date"))
+    return stream
 
 
 @dataclass(frozen=True)

@@ -34,12 +34,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = awkward.write_dataset(tmp_path_factory.mktemp("empty"), seed=None)
+    return {"sf0.001": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture(scope="session", params=["sf0.001", "awkward"])
-def dataset(request) -> str:
+def dataset(request, folders) -> str:
     """The folder of each dataset on which results are compared with a plain implementation."""
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    return str(request.getfixturevalue("data_root") / request.param)
+    return folders[request.param]
 
 
 @pytest.fixture
