@@ -8,13 +8,13 @@ share of its visitors, and passes on only each visitor's best few.
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.sources.scratch import materialize
@@ -33,6 +33,10 @@ EXACT_UP_TO = 1000
 
 # Rows multiplied at a time, which bounds the memory of a task.
 _CHUNK = 1024
+
+# Below any dot product of unit vectors: what a symbol has to beat while it lacks neighbours.
+_ANYTHING = -2.0
+
 _NEIGHBOURS = "symbol string, neighbour string, similarity double"
 
 
@@ -54,37 +58,25 @@ def nearest_neighbours(
     sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
     pivots = sample.take(min(MAX_PIVOTS, math.isqrt(symbols)))
     cells = _Cells(np.array([row.profile for row in pivots]), reach)
+    homes = materialize(
+        profiles.mapInPandas(cells.with_home, f"{profiles.schema.toDDL()}, cell int")
+    )
 
-    homes = profiles.mapInPandas(cells.with_home, "symbol string, profile array<double>, cell int")
-    homes = materialize(homes)
-    sizes = homes.groupBy("cell").count()
+    # Of symbols with the very same profile, one more than ``count`` are all that anyone can need.
+    candidates = _first(homes, count + 1, "profile", "symbol")
+    sizes = candidates.groupBy("cell").count()
     splits = F.broadcast(sizes.selectExpr("cell", f"ceil(count / {block_size}) AS splits"))
-    members = homes.join(splits, "cell").selectExpr(
-        "symbol", "profile", "cell", "pmod(xxhash64(symbol), splits) AS block"
-    )
-    at_home = materialize(_search(members.selectExpr("*", "-2D AS to_beat"), members, count, 1))
+    blocks, searchers = materialize(_with_block(candidates, splits)), _with_block(homes, splits)
+    shares = math.ceil(symbols / VISITORS_PER_TASK)
 
+    at_home = _search(searchers.withColumn("to_beat", F.lit(_ANYTHING)), blocks, count, shares)
+    at_home = materialize(at_home)
     worst = at_home.groupBy("symbol").agg(
         F.expr(f"if(count(*) = {count}, min(similarity), NULL) AS to_beat")
     )
-    visits = (
-        members.join(worst, "symbol", "left")
-        .fillna({"to_beat": -2.0})
-        .where("to_beat < 1 - 1e-12")
-        .withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
-    )
-    visits = (
-        visits.mapInPandas(cells.with_cells_in_reach, f"{visits.schema.toDDL()}, cells array<int>")
-        .withColumn("cell", F.explode("cells"))
-        .join(splits, "cell")
-        .withColumn("block", F.expr("explode(sequence(0L, splits - 1))"))
-        .where("cell != home_cell OR block != home_block")
-        .select(*members.columns, "to_beat")
-    )
-    away = _search(visits, members, count, math.ceil(symbols / VISITORS_PER_TASK))
-    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
-    ranked = at_home.unionByName(away).withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= count).drop("place")
+    bounded = searchers.join(worst, "symbol", "left").fillna({"to_beat": _ANYTHING})
+    away = _search(_other_blocks_in_reach(bounded, cells, splits), blocks, count, shares)
+    return _first(at_home.unionByName(away), count, "symbol", F.desc("similarity"), "neighbour")
 
 
 @dataclass
@@ -105,11 +97,37 @@ class _Cells:
             lead = closeness.max(axis=1, keepdims=True) - closeness
             pivots_apart = _distance(self.pivots[rows.home_cell] @ self.pivots.T)
             to_beat = rows.to_beat.to_numpy()[:, None]
-            radius = np.where(to_beat < -1, 2, self.reach * _distance(to_beat))
+            radius = np.where(to_beat == _ANYTHING, 2, self.reach * _distance(to_beat))
             in_reach = lead <= radius * pivots_apart + 1e-12
             yield rows.assign(cells=[np.flatnonzero(row) for row in in_reach])
 
 
+def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _with_block(homes: DataFrame, splits: DataFrame) -> DataFrame:
+    block = "pmod(xxhash64(profile), splits) AS block"
+    return homes.join(splits, "cell").selectExpr("symbol", "profile", "cell", block)
+
+
+def _other_blocks_in_reach(searchers: DataFrame, cells: _Cells, splits: DataFrame) -> DataFrame:
+    """One row per symbol and further block that could hold something better than ``to_beat``."""
+    improvable = searchers.where("to_beat < 1 - 1e-12").withColumnsRenamed(
+        {"cell": "home_cell", "block": "home_block"}
+    )
+    with_cells = f"{improvable.schema.toDDL()}, cells array<int>"
+    return (
+        improvable.mapInPandas(cells.with_cells_in_reach, with_cells)
+        .withColumn("cell", F.explode("cells"))
+        .join(splits, "cell")
+        .withColumn("block", F.expr("explode(sequence(0L, splits - 1))"))
+        .where("cell != home_cell OR block != home_block")
+        .select(*searchers.columns)
+    )
+
+
 def _search(visits: DataFrame, members: DataFrame, count: int, shares: int) -> DataFrame:
     """Each visitor's best members of the visited block that do better than its ``to_beat``."""
 
@@ -122,6 +140,7 @@ def _search(visits: DataFrame, members: DataFrame, count: int, shares: int) -> D
 
     task = ["cell", "block", "share"]
     visitors = visits.selectExpr("*", f"pmod(hash(symbol), {shares}) AS share")
+    # Both sides come from one table; fresh aliases let Spark tell their columns apart.
     copies = members.selectExpr(
         *(f"{name} AS {name}" for name in members.columns),
         f"explode(sequence(0, {shares - 1})) AS share",
@@ -130,7 +149,9 @@ def _search(visits: DataFrame, members: DataFrame, count: int, shares: int) -> D
     return pairs.applyInPandas(best_in_block, _NEIGHBOURS)
 
 
-def _best(visitors: pd.DataFrame, names: np.ndarray, vectors: np.ndarray, count: int):
+def _best(
+    visitors: pd.DataFrame, names: np.ndarray, vectors: np.ndarray, count: int
+) -> pd.DataFrame:
     similarity = np.stack(visitors.profile) @ vectors.T
     own_place = pd.Index(names).get_indexer(visitors.symbol)
     is_member = np.flatnonzero(own_place >= 0)
@@ -152,7 +173,7 @@ def _distance(dot_product: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * dot_product, 0))
 
 
-def _chunks(batches) -> Iterator[pd.DataFrame]:
+def _chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), _CHUNK):
             yield batch.iloc[start : start + _CHUNK]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from chaintape.functions import clock
 from chaintape.models import crawl_time, forecasts, neighbours, patterns
 from chaintape.models.linear import LinearModel
+from chaintape.operators import audits
 from chaintape.queries import activity, history, lists, market, models, pages
-from chaintape.schemas import CRAWL_TIMINGS, PAGE_LOADS
+from chaintape.schemas import CONTRACT_DAY, CRAWL_TIMINGS, PAGE_LOADS, PULL, READING
 from chaintape.sources.dataset import Dataset
+from chaintape.sources.scratch import materialize
 from tests import plain, rows
 from tests.compare import assert_same_rows, connect, rows_of
 
@@ -273,6 +275,27 @@ def test_the_polling_plan_fits_the_workers_and_favours_busy_symbols(spark, data_
     assert plan.interval_s.rank().corr(plan.trade_gap_s.rank()) > 0.8
 
 
+def test_planted_overcounts_are_found(spark, data_root):
+    snapshots = Dataset(spark, data_root / "sf0.01").snapshots.dropDuplicates(READING)
+    # Deliberately corrupted for the test: each symbol's first pull after 14:00 holds day totals.
+    chosen = """download_ts = min(if(hour(download_ts) = 14, download_ts, NULL))
+                OVER (PARTITION BY download_date, symbol)"""
+    total = f"sum(volume) OVER (PARTITION BY {', '.join(CONTRACT_DAY)} ORDER BY download_ts)"
+    marked = materialize(snapshots.selectExpr("*", f"if({chosen}, {total} - volume, 0) AS excess"))
+    planted = dict(rows_of(marked.where("excess > 0").groupBy(F.hash(*PULL)).sum("excess")))
+
+    def found_in(stored):
+        return dict(
+            rows_of(audits.overcounted_pulls(stored).select(F.hash(*PULL), "excess_volume"))
+        )
+
+    found = found_in(marked.withColumn("volume", F.expr("volume + excess")))
+    false_alarms = found.keys() - planted.keys() - found_in(marked).keys()
+    recovered = sum(min(found.get(pull, 0), excess) for pull, excess in planted.items())
+    assert len(false_alarms) <= 0.02 * len(found)
+    assert recovered >= 0.9 * sum(planted.values())
+
+
 def assert_quantiles(values, fractions, answers):
     values = np.array(values)
     for fraction, answer in zip(fractions, answers, strict=True):
