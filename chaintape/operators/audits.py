@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chaintape.functions import clock, contracts
 from chaintape.functions.expressions import sql_text
 from chaintape.operators.joins import lookup
-from chaintape.operators.quotes import greatest_per_key, union_quotes
 from chaintape.schemas import CONTRACT_DAY, PULL, SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
 from chaintape.sources.scratch import materialize, stage
@@ -18,6 +17,9 @@ _OPEN_NOTICE = sql_text(r"^Priced at (1[0-2]|[1-9]):([0-5][0-9]) ([AP])M, market
 # The most that one contract counts for or against a pull being cumulative, in log odds.
 _CONTRACT_EVIDENCE = 3
 
+# The share of contracts that must repeat; the others may have been revised downwards.
+_LEAST_REPEATING = 0.7
+
 
 def pull_notices(snapshots: DataFrame) -> DataFrame:
     """Each pull's market notice: the ``source_time`` of its first stored row."""
@@ -118,39 +120,37 @@ def overcounted_pulls(
 
     Such a pull repeats, for nearly every contract that traded before, all of its earlier volume.
     ``evidence`` is roughly the log odds of that against real trading. An overcount inflates the
-    sums by which later pulls are judged, so the few days that have one are corrected and searched
-    again.
+    sums by which later pulls are judged, so the few days that have one are searched again, with
+    the sums restarted there, until no more turn up.
     """
-    rows = snapshots.selectExpr(*CONTRACT_DAY, "download_ts", "volume", "true AS is_open")
-    found = []
-    while True:
-        suspects = _weigh_pulls(_with_earlier(rows), grid).where(F.col("evidence") >= min_evidence)
-        first = stage(greatest_per_key(suspects, SYMBOL_DAY, ["-offset"]).drop("offset"))
-        found.append(first)
-        if first.isEmpty():
-            return union_quotes(*found)
-        affected = _with_earlier(lookup(rows, first, SYMBOL_DAY, "left_semi"))
-        corrected = lookup(affected, first.selectExpr(*SYMBOL_DAY, "download_ts AS at"), SYMBOL_DAY)
-        rows = materialize(
-            corrected.selectExpr(
-                *CONTRACT_DAY,
-                "download_ts",
-                "volume - if(download_ts = at, greatest(least(volume, earlier), 0), 0) AS volume",
-                "download_ts > at AS is_open",
-            )
-        )
 
+    def suspects_among(readings: DataFrame) -> DataFrame:
+        pulls = _weigh_pulls(_with_earlier(readings), grid)
+        is_new = f"repeating >= {_LEAST_REPEATING} * traded_before AND evidence >= {min_evidence}"
+        return stage(pulls.where(f"is_total OR {is_new}").drop("is_total"))
+
+    found = suspects_among(_readings(snapshots).withColumn("is_total", F.lit(False)))
+    their_days = lookup(snapshots, found.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "left_semi")
+    affected, known = materialize(_readings(their_days)), 0
+    while (count := found.count()) > known:
+        totals = found.selectExpr(*PULL, "true AS is_total")
+        found, known = suspects_among(lookup(affected, totals, PULL, "left")), count
+    return found
+
+
+def _readings(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy(*CONTRACT_DAY, "download_ts").agg(F.max("volume").alias("volume"))
 
-def _with_earlier(rows: DataFrame) -> DataFrame:
-    """One row per reading, with its contract's ``earlier`` volume and previous pull that day."""
-    readings = rows.groupBy(*CONTRACT_DAY, "download_ts", "is_open")
+
+def _with_earlier(readings: DataFrame) -> DataFrame:
+    """Add the contract's previous pull and ``earlier`` volume, from its last ``is_total`` on."""
     in_order = Window.partitionBy(*CONTRACT_DAY).orderBy("download_ts")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return readings.agg(F.max("volume").alias("volume")).withColumns(
-        {
-            "earlier": F.coalesce(F.sum("volume").over(before), F.lit(0)),
-            "previous_ts": F.lag("download_ts").over(in_order),
-        }
+    counted_twice = F.expr("last(if(is_total, stored_sum, NULL), true)").over(before)
+    return (
+        readings.withColumn("stored_sum", F.sum("volume").over(before))
+        .withColumn("earlier", F.col("stored_sum") - F.coalesce(counted_twice, F.lit(0)))
+        .withColumn("previous_ts", F.lag("download_ts").over(in_order))
     )
 
 
@@ -163,7 +163,7 @@ def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
     an outage.
     """
     pulls = (
-        readings.where("is_open AND earlier > 0 AND volume IS NOT NULL")
+        readings.where("earlier > 0 AND volume IS NOT NULL")
         .groupBy(*PULL)
         .agg(
             F.count("*").alias("traded_before"),
@@ -173,6 +173,7 @@ def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
             F.expr("sum(greatest(volume - earlier, 0)) / sum(earlier) AS other_growth"),
             F.avg("earlier").alias("typical"),
             F.max("previous_ts").alias("previous_ts"),
+            F.bool_or("is_total").alias("is_total"),
         )
         .withColumns({"offset": grid.offset(), "previous_offset": grid.offset("previous_ts")})
     )
@@ -181,9 +182,9 @@ def _weigh_pulls(readings: DataFrame, grid: BucketGrid) -> DataFrame:
     surprise = f"least(typical * log1p(1 / (typical * {growth} + 0.2)), {_CONTRACT_EVIDENCE})"
     in_favour = f"(repeating * {surprise} + exactness) * greatest(1 - {elapsed}, 0)"
     against = f"(traded_before - repeating) * {_CONTRACT_EVIDENCE}"
-    return pulls.where("repeating >= 0.7 * traded_before").selectExpr(
+    return pulls.selectExpr(
         *PULL,
-        "offset",
+        "is_total",
         "traded_before",
         "repeating",
         "excess_volume",

@@ -10,6 +10,7 @@ from chaintape.plans import collect
 from chaintape.schemas import CRAWL_TIMINGS, PAGE_LOADS, QUOTES, SNAPSHOTS, SYMBOL_LISTS
 from chaintape.sources import catalog
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
+from chaintape.streaming.replay import replay
 from chaintape.streaming.runtime import StreamRun, watch_folder
 from tests import rows
 from tests.compare import rows_of
@@ -162,6 +163,20 @@ def test_failure_rates_count_a_load_once_across_restarts(spark, path, deliver):
     assert rates == [(start, 0.5) for start in starts[0]] + [(start, 0) for start in starts[1]]
 
 
+def test_a_replay_lands_whole_days_in_order_and_leaves_the_session_as_it_was(spark, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    feed = [quote(n, at("10:00", TUESDAY + timedelta(n // 2)), 1) for n in range(6)]
+    batches = []
+
+    def start(stream, run):
+        return run.each_batch(stream, lambda batch: batches.append(rows_of(batch, "quote_id")))
+
+    replay(start, "landed_ts", session.read.parquet(land(path("feed"), QUOTES, feed[::-1])))
+    assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,), (5,)]]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_the_ledger_shows_a_pull_before_its_other_side_arrives(spark, path):
     def run(loads, timers):
         load_stream = watch_folder(spark, land(path("loads"), PAGE_LOADS, loads), PAGE_LOADS)
