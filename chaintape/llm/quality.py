@@ -39,12 +39,17 @@ _GRID = 2.0**-24
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The latent axes, and the unit vectors and labels of the texts that vote."""
+    """The latent axes, and the unit vectors and labels of the texts that vote.
+
+    A vote weighs its cosine to the power ``sharpness``. Cosines between texts all lie near 1, and
+    without the power a rare kind of text would be outvoted by the common one.
+    """
 
     axes: np.ndarray
     voters: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: float
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The score of each of some non-null texts."""
@@ -58,7 +63,7 @@ class QualityModel:
             place = max(len(self.labels) - self.neighbours, 0)
             least = np.partition(cosines, place, axis=1)[:, [place]]
             text, voter = np.nonzero(cosines >= np.maximum(least, _GRID))
-            weights = cosines[text, voter]
+            weights = cosines[text, voter] ** self.sharpness
             total = np.bincount(text, weights, len(terms))
             in_favour = np.bincount(text, weights * self.labels[voter], len(terms))
             np.divide(in_favour, total, out=scores, where=total > 0)
@@ -71,6 +76,7 @@ def fit_quality(
     sample_size: int = 8192,
     dimensions: int = 64,
     neighbours: int = 9,
+    sharpness: float = 32.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -97,13 +103,13 @@ def fit_quality(
     strengths, axes = np.linalg.eigh((terms.T @ terms).astype(np.float64))
     axes = np.ascontiguousarray(axes[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:])
     votes = table["label"].to_numpy()[has_words]
-    return QualityModel(axes, project(terms, axes), votes, neighbours)
+    return QualityModel(axes, project(terms, axes), votes, neighbours, sharpness)
 
 
 def score_quality(
     docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``score``, the cosine-weighted mean label of the nearest voters, and ``predicted``.
+    """Add ``score``, the weighted mean label of the nearest voters, and ``predicted``.
 
     Every text is compared with every voter, and voters that tie for the last place all count. A
     text that is null or has no word scores 0; one that resembles no voter scores 0.5. Rows are
@@ -114,7 +120,7 @@ def score_quality(
 
 
 def term_vectors(texts: pa.Array) -> np.ndarray:
-    """One row of term weights per text, in which each kind of term has the same total weight."""
+    """One row of term weights per text. Words weigh less, as they mostly tell its language."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.not_equal(split.flatten(), "")
     owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
@@ -123,7 +129,7 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     hashes = np.fromiter(map(zlib.crc32, words.dictionary.to_numpy(False)), np.int64)
     kinds = [
         _shares(*_shape_trigrams(texts), len(texts), _SHAPE_TERMS),
-        _shares(owners, (hashes % _WORD_TERMS)[codes], len(texts), _WORD_TERMS),
+        _shares(owners, (hashes % _WORD_TERMS)[codes], len(texts), _WORD_TERMS) / 4,
         _shares(owners, _recurrences(owners, codes), len(texts), _RECURRENCE_TERMS),
     ]
     has_words = kinds[-1].any(axis=1, keepdims=True)
