@@ -42,7 +42,9 @@ class LanguageModel:
             bits = phrases * phrase_bits
             fewest = bits.min(axis=0)
             languages[known] = np.array(list(self.samples), object)[bits.argmin(axis=0)]
-            scores[known] = 1 / np.exp((fewest - bits) / phrase_bits.mean()).sum(axis=0)
+            share = 1 / np.exp((fewest - bits) / phrase_bits.mean()).sum(axis=0)
+            phrase_bytes = lanes.text_sizes / phrases.min(axis=0)
+            scores[known] = share * np.minimum(phrase_bytes - 1, 1)
             entropies[known] = fewest / lanes.text_sizes
         return [languages, scores, entropies]
 
@@ -92,6 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``entropy`` in bits per byte.
 
     The score is the winner's share if every further phrase makes a language e times less likely.
+    It falls to 0 as phrases shrink from two bytes to one, as they do in a script that no sample has.
     Ties go to the first name. A text that is null or has no letter, and every text if the model is
     empty, gets ``und`` and zeros. Rows are scored one by one, with no shuffle; columns named like
     the results are replaced.
