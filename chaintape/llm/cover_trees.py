@@ -23,7 +23,7 @@ from chaintape.llm.vector_search import (
     search_shards,
     squared_length,
 )
-from chaintape.sources.scratch import stage
+from chaintape.sources.scratch import own_folder, stage
 
 _BASE = 1.3
 _BUCKET_POINTS = 16
@@ -50,9 +50,10 @@ def exact_top_k(
     Ties go to the smaller id. Scores are exact longs for vectors of integers and doubles otherwise.
     Zero vectors take part; ``vector_search`` names the rows that do not.
     """
-    index = stage(pack_shards(vectors, CoverTree.build, shard_size, id_col, vector_col))
-    blocks = stage(pack_shards(queries, CoverTree.build, block_size, id_col, vector_col))
-    return search_shards(index, blocks, _search, k)
+    index = pack_shards(vectors, CoverTree.build, shard_size, id_col, vector_col)
+    blocks = pack_shards(queries, CoverTree.build, block_size, id_col, vector_col)
+    with own_folder(vectors.sparkSession, "trees") as folder:
+        return stage(search_shards(stage(index, folder), stage(blocks, folder), _search, k))
 
 
 @dataclass

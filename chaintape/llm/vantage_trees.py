@@ -20,7 +20,7 @@ from chaintape.llm.vector_search import (
     search_shards,
     squared_length,
 )
-from chaintape.sources.scratch import stage
+from chaintape.sources.scratch import own_folder, stage
 
 # Distances come from square roots of inner products, which keep only half of a double's digits.
 _DISTANCE_ERROR = 1e-6
@@ -56,10 +56,10 @@ def nearest_neighbours(
     if factor < 1:
         raise ValueError("factor must be at least 1")
     asked = _nonzero(queries, vector_col)
-    blocks = stage(pack_shards(asked, lambda points: points, block_size, id_col, vector_col))
-    return search_shards(index, blocks, partial(_search, factor=factor), k).withColumn(
-        "score", F.col("score").cast("double")
-    )
+    blocks = pack_shards(asked, lambda points: points, block_size, id_col, vector_col)
+    with own_folder(queries.sparkSession, "queries") as folder:
+        found = search_shards(index, stage(blocks, folder), partial(_search, factor=factor), k)
+        return stage(found.withColumn("score", F.col("score").cast("double")))
 
 
 @dataclass

@@ -103,11 +103,13 @@ class Leaders:
         ids, pair = self._data.ids_of(self._points[query, place], self._k + 1)
         query, scores = query[pair], self._scores[query, place][pair]
         order = np.lexsort((ids, -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) <= self._k]
+        best = order[_places_in_runs(query) <= self._k]
         query_ids, pair = self._queries.ids_of(query[best])
         ids, scores = ids[best][pair], scores[best][pair]
+        order = np.argsort(query_ids, kind="stable")
+        others = order[query_ids[order] != ids[order]]
         found = pa.record_batch([query_ids, ids, scores], names=["query_id", "vec_id", "score"])
-        return found.filter(query_ids != ids)
+        return found.take(others[_places_in_runs(query_ids[others]) < self._k])
 
     def _exact(self, query: np.ndarray, point: np.ndarray) -> np.ndarray:
         """Inner products summed from the first component to the last, alike on every machine."""
@@ -192,6 +194,10 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 
+def _places_in_runs(rising: np.ndarray) -> np.ndarray:
+    return np.arange(len(rising)) - np.searchsorted(rising, rising)
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
