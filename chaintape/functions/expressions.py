@@ -10,6 +10,11 @@ def sql_text(text: str) -> str:
     return f"'{escaped}'"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` in which ``name`` stands for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def once(value: Column) -> Column:
     """``value`` as a generator of one row, for a costly column that is going to be filtered on.
 

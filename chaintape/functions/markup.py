@@ -5,7 +5,7 @@ accept any case of tag names, unquoted attributes and unclosed tags such as ``<b
 Spark's ``xpath`` fails. Arguments named ``page`` are columns that went through ``visible``.
 
 Groups repeat possessively (``*+``). Java then loops instead of recursing, so no page is too long
-for the stack.
+for the stack. Patterns only cut markup at tags; nesting is counted by ``aggregate``, to any depth.
 """
 
 import re
@@ -14,14 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chaintape.functions.expressions import sql_text
-from chaintape.functions.page_text import TAG_REST, text_of
-
-# How deeply an element may be nested inside and still be stepped over on the way to another one.
-MAX_SIBLING_DEPTH = 12
-
-# How many characters into its start tag an element's id may stand.
-MAX_START_TAG = 10_000
+from chaintape.functions.expressions import let, sql_text
+from chaintape.functions.page_text import ANY_TAG, TAG_REST, text_of
 
 # Elements that have no end tag, or may leave it out, and so do not count as a level of nesting.
 _UNNESTED = (
@@ -30,10 +24,8 @@ _UNNESTED = (
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 
-# An option's start tag up to its value, which is group 1 whether it is quoted or not.
-_OTHER_ATTRIBUTE = r"""\s++(?!value[\s=>])[^\s=>]++(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
 _ATTRIBUTE_VALUE = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-_OPTION_VALUE = rf"(?i)^<option(?:{_OTHER_ATTRIBUTE})*+\s*value(?=[\s=>]){_ATTRIBUTE_VALUE}"
+_TAG_NAME = sql_text(r"^<([a-zA-Z][a-zA-Z0-9:_-]*)")
 
 
 def visible(html: str) -> Column:
@@ -53,9 +45,10 @@ def table_shapes(page: str) -> Column:
 
 def menu_options(page: str, element_id: str) -> Column:
     """``url_value`` and ``label`` of the options with text in the first menu inside an element."""
-    menu = _first_match(page, _descendant(element_id, "select") + r"(<select.*?)</select\s*>")
+    menu = _from_anchor(page, element_id, _content(_from_first(_content("anchor"), "select")))
     option = sql_text(rf"(?is)<option{TAG_REST}.*?(?=</?option[\s/>]|\z)")
-    value = f"get(regexp_extract_all(option, {sql_text(_OPTION_VALUE)}), 0)"
+    value_pattern = sql_text(f"(?i)^<option{_up_to_attribute('value')}{_ATTRIBUTE_VALUE}")
+    value = f"get(regexp_extract_all(option, {value_pattern}), 0)"
     return F.expr(
         f"""filter(
             transform(
@@ -67,17 +60,15 @@ def menu_options(page: str, element_id: str) -> Column:
 
 def has_row_after_menu(page: str, element_id: str) -> Column:
     """Whether the first ``section`` after the menu inside an element holds a data row."""
-    pattern = (
-        _descendant(element_id, "select")
-        + r"(?:[^<]+|<(?!section[\s/>]))*+<section"
-        + r"(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td"
-    )
-    return F.coalesce(F.col(page).rlike(pattern), F.lit(False))
+    is_inside = f"{_from_first(_content('anchor'), 'select')} IS NOT NULL"
+    rest = _from_anchor(page, element_id, f"if({is_inside}, {_from_first('anchor', 'select')}, NULL)")
+    reaches_cell = sql_text(r"(?i)^(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td")
+    return F.expr(f"({_from_first(rest, 'section')} RLIKE {reaches_cell}) IS TRUE")
 
 
 def text_inside(page: str, element_id: str, tag: str) -> Column:
     """The text of the first ``tag`` inside an element; null if there is none."""
-    return _element_text(page, _descendant(element_id, tag), tag)
+    return _element_text(page, element_id, _from_first(_content("anchor"), tag))
 
 
 def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]]) -> Column:
@@ -85,60 +76,95 @@ def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]])
 
     Each step is a tag and its place, from 1, among the children with that tag; ``None`` is any.
     """
-    child = _any_node()
-    pattern, entered = _opening_with_id(element_id), ""
-    for tag, place in path:
-        others = rf"(?:(?!<{tag}[\s/>]){child})*+"
-        skipped = f"{child}*?" if place is None else (others + child) * (place - 1) + others
-        pattern += entered + skipped
-        entered = f"<{tag}{TAG_REST}"
-    return _element_text(page, pattern, path[-1][0])
+    return _element_text(page, element_id, _along_path(_content("anchor"), path))
 
 
-def _opening_with_id(element_id: str) -> str:
-    """Pattern that ends after an element's start tag. Group 1 is the tag's name.
+def _element_text(page: str, element_id: str, element: str) -> Column:
+    content = _from_anchor(page, element_id, _content(element))
+    return F.expr(let("content", content, text_of("content")))
+
+
+def _up_to_attribute(name: str) -> str:
+    """Pattern from the end of a tag's name to the end of the name of one of its attributes."""
+    other = rf"""\s*+(?!{name}[\s=>])[^\s=>]++(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
+    return rf"(?:{other})*+\s*{name}(?=[\s=>])"
 
-    It begins with the id and looks back from there, because Java finds literal text by skipping.
-    """
-    name = re.escape(element_id)
-    is_an_id = rf"""(?=["'\s>])(?<=\sid\s?=\s?["']?{name})"""
-    tag = rf"(?<=<([a-z][a-z0-9]{{0,30}})\s[^<]{{0,{MAX_START_TAG}}})"
-    return rf"""{name}(?is){is_an_id}{tag}["']?{TAG_REST}"""
 
+def _from_anchor(page: str, element_id: str, wanted: str) -> str:
+    """SQL for the first ``wanted`` that is not null, of ``anchor``: the page from such an element."""
+    name = f"(?-i:{re.escape(element_id)})"
+    value = rf"""\s*=\s*(?:"{name}"|'{name}'|{name}[\s>])"""
+    start = rf"<[a-z][^\s/>]*+\s{_up_to_attribute('id')}{value}"
+    anchors = f"regexp_extract_all({page}, {sql_text(_runs(start))})"
+    return f"get(array_compact(transform({anchors}, anchor -> {wanted})), 0)"
 
-def _descendant(element_id: str, tag: str) -> str:
-    """Pattern that ends before the first start ``tag`` inside an element, never beyond it."""
-    closed_child = _balanced(r"\1", stop=tag)
-    return rf"{_opening_with_id(element_id)}(?:{closed_child}|<\1\b)*+(?=<{tag}[\s/>])"
 
+def _from_first(markup: str, tag: str) -> str:
+    """SQL for the markup from its first start ``tag`` on; null if it has none."""
+    pattern = sql_text(rf"(?is)^{_until(rf'<{tag}[\s/>]')}(.+)")
+    return f"get(regexp_extract_all({markup}, {pattern}), 0)"
 
-def _balanced(tag: str, stop: str | None = None) -> str:
-    """Pattern of text, another tag or a whole ``tag`` element, holding no ``stop`` tag."""
-    plain = rf"[^<]+|<(?!/?{tag}\b" + (rf"|{stop}\b)" if stop else ")")
-    node = f"(?>{plain})"
-    for _ in range(MAX_SIBLING_DEPTH):
-        node = rf"(?>{plain}|<{tag}\b{node}*+</{tag}\b)"
-    return node
 
+def _until(tag_start: str) -> str:
+    """Pattern of the text and the whole tags that come before a tag that starts so."""
+    return f"(?:[^<]+|(?!{tag_start})(?:{ANY_TAG}|<))*+"
 
-def _any_node() -> str:
-    """Pattern of text or one whole element of any kind."""
-    plain = rf"[^<]+|<(?![a-z/])|</?(?:{_UNNESTED})\b|<[^>]*+(?<=/)>"
-    node = f"(?>{plain})"
-    for _ in range(MAX_SIBLING_DEPTH):
-        node = f"(?>{plain}|<[a-z]{node}*+</)"
-    return node
 
+def _runs(tag_start: str) -> str:
+    """Pattern whose matches give each tag that starts so, with all that precedes the next one."""
+    return rf"(?i)\G{_until(tag_start)}({ANY_TAG}{_until(tag_start)})"
 
-def _element_text(page: str, approach: str, tag: str) -> Column:
-    """The text of the ``tag`` element after a pattern. The lambda has the page searched once."""
-    element = _first_match(page, f"{approach}(<{tag}{TAG_REST}{_balanced(tag)}*+)</{tag}")
-    return F.expr(f"transform(array({element}), element -> {text_of('element')})[0]")
 
+def _nesting_runs(name: str) -> str:
+    """``_runs`` of the start and end tags with such a name that change the depth."""
+    return _runs(f"</?{name}{TAG_REST}(?<!/>)")
 
-def _first_match(page: str, pattern: str) -> str:
-    """SQL for the group that follows ``_opening_with_id`` in a pattern; null without a match."""
-    return f"nullif(regexp_extract({page}, {sql_text(pattern)}, 2), '')"
+
+def _content(element: str) -> str:
+    """SQL for what is inside the element with which some markup starts, up to its own end tag."""
+    pattern = f"replace({sql_text(_nesting_runs('@'))}, '@', regexp_extract(markup, {_TAG_NAME}))"
+    inside = """aggregate(
+        runs,
+        named_struct('depth', 0, 'length', 0),
+        (scan, run) -> if(
+            scan.depth = 0 AND scan.length > 0,
+            scan,
+            named_struct('depth', scan.depth + if(run LIKE '</%', -1, 1), 'length', scan.length + 1)),
+        scan -> array_join(slice(runs, 1, greatest(scan.length - if(scan.depth = 0, 1, 0), 0)), ''))"""
+    outer = let("runs", f"regexp_extract_all(markup, {pattern})", inside)
+    is_empty = f"markup RLIKE {sql_text(f'^{ANY_TAG}(?<=/>)')}"
+    content = f"if({is_empty}, '', regexp_replace({outer}, {sql_text(f'^{ANY_TAG}')}, ''))"
+    return let("markup", element, content)
+
+
+def _along_path(content: str, path: Sequence[tuple[str, int | None]]) -> str:
+    """SQL for the markup from the first element on that ``path`` reaches; null if there is none.
+
+    ``seen`` has an entry for the start and for each open element on the path, which counts its
+    children so far that have the next step's tag.
+    """
+    pattern = sql_text(_nesting_runs(rf"(?!(?:{_UNNESTED})[\s/>])[a-z][^\s/>]*+"))
+    tags = ", ".join(sql_text(tag) for tag, _ in path)
+    places = ", ".join(str(place or 0) for _, place in path)
+    count = "element_at(walk.seen, -1) + 1"
+    entered = f"if(get(array({places}), walk.depth) IN (0, {count}), array(0), array())"
+    seen = f"""CASE
+        WHEN run LIKE '</%' THEN slice(walk.seen, 1, greatest(walk.depth, 1))
+        WHEN size(walk.seen) = walk.depth + 1
+            AND lower(regexp_extract(run, {_TAG_NAME})) = get(array({tags}), walk.depth)
+        THEN concat(slice(walk.seen, 1, walk.depth), array({count}), {entered})
+        ELSE walk.seen END"""
+    depth = "greatest(walk.depth + if(run LIKE '</%', -1, 1), 0)"
+    has_arrived = f"size(walk.seen) > {len(path)}"
+    reached = f"""aggregate(
+        steps,
+        named_struct('depth', 0, 'seen', array(0), 'place', 0),
+        (walk, run) -> if(
+            {has_arrived},
+            walk,
+            named_struct('depth', {depth}, 'seen', {seen}, 'place', walk.place + 1)),
+        walk -> if({has_arrived}, array_join(slice(steps, walk.place, size(steps)), ''), NULL))"""
+    return let("steps", f"regexp_extract_all({content}, {pattern})", reached)
 
 
 def _contents(markup: str, tag: str) -> str:

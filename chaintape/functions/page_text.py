@@ -1,30 +1,35 @@
-"""The text that a piece of markup shows, as SQL that can be used inside a lambda."""
+"""The text that a piece of markup shows, as SQL that can be used inside a lambda.
 
+Character references are decoded as HTML 5 prescribes and as Python's ``html.unescape`` does it.
+"""
+
+import html
 import json
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
-from chaintape.functions.expressions import sql_text
+from chaintape.functions.expressions import let, sql_text
 
 # What follows a tag's name, through its ">". Quoted attribute values may hold ">" themselves.
 TAG_REST = r"""(?=[\s/>])(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
 
-_ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{TAG_REST}"
+ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{TAG_REST}"
 
 # Unicode white space, which includes the no-break spaces, at either end of a text.
 _SPACE = r"\p{IsWhite_Space}"
 _PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
-# The named entities of HTML 4, and the later names for Latin-1 characters such as "&percnt;".
-_ENTITIES = {
-    name.rstrip(";"): character
-    for name, character in sorted(html5.items(), key=lambda entity: entity[1])
-    if name.endswith(";") and (name[:-1] in name2codepoint or max(character) <= "\xff")
-}
+# Spark searches a map from its start, so the names of the commonest characters come first.
+_NAMED = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
+# The oldest names need no semicolon. Of those, the longest that fits counts.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
+_REFERENCES = [r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;)", f"^&({_BARE_NAMES})"]
+# The numbers from 128 to 159 stand for characters of Windows-1252.
+_WINDOWS_1252 = "".join(html.unescape(f"&#{code};") for code in range(128, 160))
 
 
 def text_of(markup: str) -> str:
     """Remove tags, then decode entities, then trim. Steps with nothing to do are skipped."""
-    bare = f"regexp_replace({markup}, {sql_text(_ANY_TAG)}, '')"
+    bare = f"regexp_replace({markup}, {sql_text(ANY_TAG)}, '')"
     plain = f"""CASE WHEN contains({markup}, '&') THEN {_decoded(bare)}
                      WHEN contains({markup}, '<') THEN {bare}
                      ELSE {markup} END"""
@@ -32,22 +37,25 @@ def text_of(markup: str) -> str:
 
 
 def _decoded(text: str) -> str:
-    """Cut the text around its entities and replace each once, so "&amp;lt;" gives "&lt;"."""
-    names = f"from_json({sql_text(json.dumps(_ENTITIES))}, 'MAP<STRING, STRING>')"
-    body = "substring(part, 2, length(part) - 2)"
-    character = f"coalesce(try_element_at({names}, {body}), {_numbered(body)}, part)"
-    replaced = f"if(startswith(part, '&') AND endswith(part, ';'), {character}, part)"
-    return f"array_join(transform(split({text}, '(?=&)|(?<=;)'), part -> {replaced}), '')"
-
-
-def _numbered(body: str) -> str:
-    """The character for "#44" or "#x2C", else null. Spark's ``chr`` only reaches 255."""
-    code_point = f"""CASE
-        WHEN {body} RLIKE {sql_text(r"^#0*[0-9]{1,7}\z")}
-            THEN CAST(substring({body}, 2) AS INT)
-        WHEN {body} RLIKE {sql_text(r"(?i)^#x0*[0-9a-f]{1,6}\z")}
-            THEN CAST(conv(substring({body}, 3), 16, 10) AS INT) END"""
-    return f"""transform(array({code_point}), code -> CASE
-        WHEN code BETWEEN 1 AND {0x10FFFF} AND code NOT BETWEEN {0xD800} AND {0xDFFF}
-            THEN decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32')
-        WHEN code IS NOT NULL THEN '\N{REPLACEMENT CHARACTER}' END)[0]"""
+    """Cut the text before each "&" and replace each part's start once: "&amp;lt;" gives "&lt;"."""
+    references = ", ".join(f"regexp_extract(part, {sql_text(form)})" for form in _REFERENCES)
+    named = f"try_element_at(from_json({sql_text(_NAMED)}, 'MAP<STRING, STRING>'), name)"
+    character = f"CASE WHEN name LIKE '#%' THEN {_numbered('name')} WHEN name != '' THEN {named} END"
+    readings = f"transform(array({references}), name -> {character} || substr(part, length(name) + 2))"
+    replaced = f"coalesce(get(array_compact({readings}), 0), part)"
+    return f"array_join(transform(split({text}, '(?=&)'), part -> {replaced}), '')"
+
+
+def _numbered(name: str) -> str:
+    """The character for "#44;" or "#x2C". Control characters and noncharacters give nothing."""
+    digits = f"regexp_extract({name}, '0*([0-9a-fA-F]{{1,8}})')"
+    code = f"CAST(conv({digits}, if({name} ILIKE '#x%', 16, 10), 10) AS BIGINT)"
+    character = f"""CASE
+        WHEN code = 0 OR code > {0x10FFFF} OR code BETWEEN {0xD800} AND {0xDFFF}
+            THEN '\N{REPLACEMENT CHARACTER}'
+        WHEN code BETWEEN 128 AND 159
+            THEN substr({sql_text(_WINDOWS_1252)}, CAST(code AS INT) - 127, 1)
+        WHEN code < 32 AND code NOT IN (9, 10, 12, 13) OR code = 127
+            OR code BETWEEN {0xFDD0} AND {0xFDEF} OR code % {0x10000} >= {0xFFFE} THEN ''
+        ELSE decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32') END"""
+    return let("code", code, character)

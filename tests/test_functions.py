@@ -1,5 +1,7 @@
+import html
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +130,39 @@ def test_cell_texts(check):
     check(markup.tables("x")[0]["rows"][0][0], pages)
 
 
+def test_character_references_are_decoded_as_by_python(check):
+    codes = [*range(300), 0xD7FF, 0xDFFF, 0xFDCF, 0xFDD0, 0xFDEF, 0xFEFF, 0xFFFE, 0x2FFFF, 0x110000]
+    written = [f"[&{name}x]" for name in html5]
+    written += [f"[&#{code};&#x{code:x}]" for code in [*codes, 10**30]]
+    written += ["[&notit; &ampamp; &#49a &#xg &#-1; &nbsp&nbsp; &hyphen &&lt]"]
+    pages = {rows.table([[text]]): html.unescape(text) for text in written}
+    check(markup.tables("x")[0]["rows"][0][0], pages)
+
+
+def test_elements_are_found_at_any_depth_and_after_any_attributes(check):
+    def with_attributes(text):
+        return rows.page().replace(" id=", f" {text} id=")
+
+    nest = "<div><section>" * 200 + "<span>deep</span>" + "</section></div>" * 200
+    pages = [
+        rows.page().replace("<h1>Name</h1>", nest),
+        rows.page().replace("<span>Options</span>", nest),
+        rows.page(price="<span>" * 200 + "1,010.25" + "</span>" * 200),
+        rows.page().replace(' id="', '\nID  =  "'),
+        rows.page(before='<p id="quote-market-notice"></p><i id="quote-header-info"/>'),
+        with_attributes(f'data-state="{"x" * 50_000}"'),
+        with_attributes('title="a<b" hidden'),
+        with_attributes("title='</div><span>no</span><select>'"),
+    ]
+    facts = F.struct(
+        markup.text_at("x", SITE.header_id, SITE.price_path),
+        markup.text_inside("x", SITE.notice_id, "span"),
+        F.size(markup.menu_options("x", SITE.menu_id)),
+        markup.has_row_after_menu("x", SITE.menu_id),
+    )
+    check(facts, dict.fromkeys(pages, ("1,010.25", "market open", 1, True)))
+
+
 def test_a_long_page_is_read_to_its_end(check):
     filler = "<div><p>text<br><span>more</span></div>" * 20_000
     long_page = rows.page(rows.table([rows.cells()] * 3000), before=filler)
