@@ -24,14 +24,14 @@ class LinearModel:
     def fit(
         cls, examples: DataFrame, features: Sequence[str], label: str, is_logistic: bool
     ) -> "LinearModel":
-        """Fit the SQL expression ``label``. With too little to learn from, answer its mean."""
+        """Fit the SQL expression ``label``. One that never varies is answered as it is."""
         labelled = examples.selectExpr(*features, f"CAST({label} AS DOUBLE) AS label")
         count, mean, varies = labelled.selectExpr(
             "count(*)", "avg(label)", "min(label) < max(label)"
         ).first()
         if not count:
             return cls(0.0, {}, is_logistic)
-        if not varies or count <= len(features):
+        if not varies:
             return cls(mean, {})
         fitted = GeneralizedLinearRegression(
             family="binomial" if is_logistic else "gaussian", regParam=RIDGE, tol=1e-4

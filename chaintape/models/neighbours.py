@@ -1,179 +1,148 @@
-"""The nearest neighbours of every unit-length profile, without pairing all with all.
+"""The nearest neighbours of every unit-length profile, at a cost per symbol that stays level.
 
-Sampled pivots cut the space into cells, and a crowded cell is split into blocks of bounded size.
-A symbol first searches its own block. The worst of those neighbours gives it a radius, and it then
-visits only the blocks whose cell comes within that radius. A task holds one block and a bounded
-share of its visitors, and passes on only each visitor's best few.
+Crowded cells are split by k-means on a sample, level by level, until all are small. Each symbol
+goes down the levels too, keeping only the few cells whose centres are nearest, and is compared
+with their members alone. A task holds one cell and a bounded share of its visitors.
 """
 
-import math
 import sys
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintape.operators.joins import lookup
 from chaintape.sources.scratch import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pivots are sent to every task; this many take under a megabyte.
-MAX_PIVOTS = 4096
-BLOCK_SIZE = 4096
-VISITORS_PER_TASK = 100_000
-
-# This reach finds about 98% of the true five nearest among noisy profiles of 26 buckets.
-REACH = 0.4
-EXACT_UP_TO = 1000
+CELL_SIZE = 512
+PROBES = 48
+VISITORS_PER_TASK = 50_000
 
+_FAN_OUT, _SAMPLE_PER_CENTRE, _KMEANS_ROUNDS = 1024, 64, 8
 # Rows multiplied at a time, which bounds the memory of a task.
-_CHUNK = 1024
-
-# Below any dot product of unit vectors: what a symbol has to beat while it lacks neighbours.
-_ANYTHING = -2.0
-
-_NEIGHBOURS = "symbol string, neighbour string, similarity double"
+_CHUNK = 4096
+_MATCHES = "symbol string, target string, similarity double"
 
 
 def nearest_neighbours(
-    profiles: DataFrame, count: int = 5, reach: float | None = None, block_size: int = BLOCK_SIZE
+    profiles: DataFrame, count: int = 5, probes: int = PROBES, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """For each ``symbol``, the ``count`` others whose ``profile`` has the greatest dot product.
+    """For each ``symbol``, the ``count`` others found whose ``profile`` has the greatest dot product.
 
-    With ``reach`` 1 the result is exact. A smaller one visits only cells within that fraction of
-    the radius, which saves most of the work and misses few neighbours; similarities stay exact.
-    By default the search is exact for up to ``EXACT_UP_TO`` symbols and uses ``REACH`` beyond.
+    A symbol meets at most ``probes`` times ``cell_size`` others. Similarities are exact.
     """
-    profiles = materialize(profiles)
-    symbols = profiles.count()
-    if symbols < 2:
-        return profiles.selectExpr("symbol", "symbol AS neighbour", "1D AS similarity").limit(0)
-    if reach is None:
-        reach = 1.0 if symbols <= EXACT_UP_TO else REACH
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
-    pivots = sample.take(min(MAX_PIVOTS, math.isqrt(symbols)))
-    cells = _Cells(np.array([row.profile for row in pivots]), reach)
-    homes = materialize(
-        profiles.mapInPandas(cells.with_home, f"{profiles.schema.toDDL()}, cell int")
-    )
-
-    # Of symbols with the very same profile, one more than ``count`` are all that anyone can need.
-    candidates = _first(homes, count + 1, "profile", "symbol")
-    sizes = candidates.groupBy("cell").count()
-    splits = F.broadcast(sizes.selectExpr("cell", f"ceil(count / {block_size}) AS splits"))
-    blocks, searchers = materialize(_with_block(candidates, splits)), _with_block(homes, splits)
-    shares = math.ceil(symbols / VISITORS_PER_TASK)
-
-    at_home = _search(searchers.withColumn("to_beat", F.lit(_ANYTHING)), blocks, count, shares)
-    at_home = materialize(at_home)
-    worst = at_home.groupBy("symbol").agg(
-        F.expr(f"if(count(*) = {count}, min(similarity), NULL) AS to_beat")
-    )
-    bounded = searchers.join(worst, "symbol", "left").fillna({"to_beat": _ANYTHING})
-    away = _search(_other_blocks_in_reach(bounded, cells, splits), blocks, count, shares)
-    return _first(at_home.unionByName(away), count, "symbol", F.desc("similarity"), "neighbour")
-
-
-@dataclass
-class _Cells:
-    """The regions of space that lie nearest to each pivot."""
-
-    pivots: np.ndarray
-    reach: float
-
-    def with_home(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _chunks(batches):
-            yield rows.assign(cell=(np.stack(rows.profile) @ self.pivots.T).argmax(axis=1))
-
-    def with_cells_in_reach(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """No point of a cell is nearer than the plane halfway from the home pivot to its own."""
-        for rows in _chunks(batches):
-            closeness = np.stack(rows.profile) @ self.pivots.T
-            lead = closeness.max(axis=1, keepdims=True) - closeness
-            pivots_apart = _distance(self.pivots[rows.home_cell] @ self.pivots.T)
-            to_beat = rows.to_beat.to_numpy()[:, None]
-            radius = np.where(to_beat == _ANYTHING, 2, self.reach * _distance(to_beat))
-            in_reach = lead <= radius * pivots_apart + 1e-12
-            yield rows.assign(cells=[np.flatnonzero(row) for row in in_reach])
-
-
-def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    return search_cells(*assign_cells(profiles, count, probes, cell_size), count)
+
+
+def search_cells(members: DataFrame, visits: DataFrame, count: int = 5) -> DataFrame:
+    """Each visiting symbol's best neighbours among the members of the cells that it visits."""
+    found = _match(visits, members.withColumnRenamed("symbol", "target"), count + 1)
+    others = found.where("symbol != target").withColumnRenamed("target", "neighbour")
+    return _first(others, count, "symbol", F.desc("similarity"), "neighbour")
+
+
+def assign_cells(
+    profiles: DataFrame, count: int = 5, probes: int = PROBES, cell_size: int = CELL_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """The ``cell`` of which each candidate is a member, and the cells that each symbol visits."""
+    if not 0 < count < min(cell_size, probes):
+        raise ValueError("count must be positive and less than probes and cell_size")
+    profiles = materialize(profiles.select("symbol", "profile"))
+    visits = profiles.selectExpr("*", "'' AS cell", "1D AS similarity")
+    # Of symbols with the same profile, one more than ``count`` are all that anyone can need.
+    same_profile = F.transform("profile", lambda share: F.floor(share * 1e6))
+    members = materialize(_first(visits, count + 1, same_profile, "symbol"))
+    while not (centres := materialize(_new_centres(members, cell_size))).isEmpty():
+        members = materialize(_descend(members, centres, 1).join(profiles, "symbol"))
+        nearest = _first(_descend(visits, centres, probes), probes, "symbol", F.desc("similarity"))
+        visits = materialize(nearest.join(profiles, "symbol"))
+    return members, visits
+
+
+def _first(rows: DataFrame, count: int, group: Column | str, *order: Column | str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _with_block(homes: DataFrame, splits: DataFrame) -> DataFrame:
-    block = "pmod(xxhash64(profile), splits) AS block"
-    return homes.join(splits, "cell").selectExpr("symbol", "profile", "cell", block)
-
-
-def _other_blocks_in_reach(searchers: DataFrame, cells: _Cells, splits: DataFrame) -> DataFrame:
-    """One row per symbol and further block that could hold something better than ``to_beat``."""
-    improvable = searchers.where("to_beat < 1 - 1e-12").withColumnsRenamed(
-        {"cell": "home_cell", "block": "home_block"}
+def _new_centres(members: DataFrame, cell_size: int) -> DataFrame:
+    """For each crowded cell, the names and centres of the cells that it is split into."""
+    parts = F.least(F.ceil(3 * F.col("count") / cell_size), F.lit(_FAN_OUT))
+    crowded = members.groupBy("cell").count().where(F.col("count") > cell_size)
+    draw = F.pmod(F.xxhash64("symbol", "cell"), F.col("count"))
+    sample = lookup(members, crowded.withColumn("parts", parts), ["cell"]).where(
+        draw < F.col("parts") * _SAMPLE_PER_CENTRE
     )
-    with_cells = f"{improvable.schema.toDDL()}, cells array<int>"
-    return (
-        improvable.mapInPandas(cells.with_cells_in_reach, with_cells)
-        .withColumn("cell", F.explode("cells"))
-        .join(splits, "cell")
-        .withColumn("block", F.expr("explode(sequence(0L, splits - 1))"))
-        .where("cell != home_cell OR block != home_block")
-        .select(*searchers.columns)
+    columns = "cell string, target string, profile array<double>"
+    return sample.groupBy("cell").applyInArrow(_k_means, columns)
+
+
+def _k_means(sample: pa.Table) -> pa.Table:
+    """Unit centres of which each is nearest to some of the sample; none if it cannot be split."""
+    cell, vectors = sample["cell"][0].as_py(), np.unique(_matrix(sample), axis=0)
+    centres = np.random.default_rng(0).permutation(vectors)[: sample["parts"][0].as_py()]
+    for _ in range(_KMEANS_ROUNDS):
+        nearest = _best(vectors, centres, 1)[0].ravel()
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, vectors)
+        used, sums = centres[np.unique(nearest)], sums[np.unique(nearest)]
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    names = [f"{cell}/{number}" for number in range(len(used))]
+    found = pa.table({"cell": [cell] * len(used), "target": names, "profile": used.tolist()})
+    return found if len(used) > 1 else found[:0]
+
+
+def _descend(rows: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Replace each row in a cell that was split by rows for its ``count`` nearest parts."""
+    moved = _match(rows, centres, count).withColumnRenamed("target", "cell")
+    staying = lookup(rows, centres.select("cell").distinct(), ["cell"], "left_anti")
+    return moved.unionByName(staying.select(moved.columns))
+
+
+def _match(visits: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """Each visitor's best targets in its cell. A cell is copied once per share of its visitors."""
+    shares = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("shares"))
+    shares = shares.join(targets.select("cell").distinct(), "cell")
+    visitors = lookup(visits, shares, ["cell"]).selectExpr(
+        "cell", "pmod(xxhash64(symbol), shares) AS share", "symbol", "profile"
     )
+    # Both sides can come from one table; fresh aliases let Spark tell their columns apart.
+    copies = targets.join(shares, "cell").selectExpr(
+        "cell AS cell", "explode(sequence(0L, shares - 1)) AS share", "target", "profile AS profile"
+    )
+    pairs = visitors.groupBy("cell", "share").cogroup(copies.groupBy("cell", "share"))
+    return pairs.applyInArrow(partial(_match_in_cell, count=count), _MATCHES)
 
 
-def _search(visits: DataFrame, members: DataFrame, count: int, shares: int) -> DataFrame:
-    """Each visitor's best members of the visited block that do better than its ``to_beat``."""
-
-    def best_in_block(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or block.empty:
-            return pd.DataFrame()
-        block = block.sort_values("symbol")
-        names, vectors = block.symbol.to_numpy(), np.stack(block.profile)
-        return pd.concat(_best(rows, names, vectors, count) for rows in _chunks([visitors]))
-
-    task = ["cell", "block", "share"]
-    visitors = visits.selectExpr("*", f"pmod(hash(symbol), {shares}) AS share")
-    # Both sides come from one table; fresh aliases let Spark tell their columns apart.
-    copies = members.selectExpr(
-        *(f"{name} AS {name}" for name in members.columns),
-        f"explode(sequence(0, {shares - 1})) AS share",
-    )
-    pairs = visitors.groupBy(*task).cogroup(copies.groupBy(*task))
-    return pairs.applyInPandas(best_in_block, _NEIGHBOURS)
-
-
-def _best(
-    visitors: pd.DataFrame, names: np.ndarray, vectors: np.ndarray, count: int
-) -> pd.DataFrame:
-    similarity = np.stack(visitors.profile) @ vectors.T
-    own_place = pd.Index(names).get_indexer(visitors.symbol)
-    is_member = np.flatnonzero(own_place >= 0)
-    similarity[is_member, own_place[is_member]] = -np.inf
-    kept = min(count, len(names))
-    places = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
-    best = np.take_along_axis(similarity, places, axis=1)
-    row, column = np.nonzero(best > visitors.to_beat.to_numpy()[:, None])
-    return pd.DataFrame(
+def _match_in_cell(visitors: pa.Table, targets: pa.Table, count: int) -> pa.Table:
+    targets = targets.sort_by("target")
+    places, similarity = np.empty((0, 0), int), np.empty(0)
+    if len(visitors):
+        places, similarity = _best(_matrix(visitors), _matrix(targets), count)
+    return pa.table(
         {
-            "symbol": visitors.symbol.to_numpy()[row],
-            "neighbour": names[places[row, column]],
-            "similarity": best[row, column],
+            "symbol": visitors["symbol"].take(np.arange(len(places)).repeat(places.shape[1])),
+            "target": targets["target"].take(places.ravel()),
+            "similarity": similarity.ravel(),
         }
     )
 
 
-def _distance(dot_product: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * dot_product, 0))
+def _best(vectors: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the places of its ``count`` most similar targets and their dot products."""
+    kept, places, products = min(count, len(targets)), [], []
+    for start in range(0, len(vectors), _CHUNK):
+        similarity = vectors[start : start + _CHUNK] @ targets.T
+        places.append(np.argpartition(similarity, -kept, axis=1)[:, -kept:].copy())
+        products.append(np.take_along_axis(similarity, places[-1], axis=1))
+    return np.vstack(places), np.vstack(products)
 
 
-def _chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), _CHUNK):
-            yield batch.iloc[start : start + _CHUNK]
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["profile"]).to_numpy().reshape(len(rows), -1)

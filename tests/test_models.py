@@ -215,13 +215,32 @@ def test_neighbours_when_a_third_of_the_profiles_are_the_same(spark, monkeypatch
     shares[:500] = shares[0]
     profiles = {f"S{n}": np.sqrt(share) for n, share in enumerate(shares)}
     monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 800)
-    for reach, least in {1.0: 1, 0.3: 0.95}.items():
-        found = neighbours.nearest_neighbours(
-            profile_frame(spark, profiles), 5, reach, block_size=64
-        )
+    for probes, least in {1000: 1, 16: 0.95}.items():
+        found = neighbours.nearest_neighbours(profile_frame(spark, profiles), 5, probes, cell_size=64)
         assert recall(found, profiles) >= least
 
 
+def test_recall_holds_and_work_per_symbol_stays_level_as_symbols_grow(spark):
+    comparisons = []
+    for symbols in (10_000, 30_000):
+        matrix = np.sqrt(np.random.default_rng(1).dirichlet(np.ones(26), symbols))
+        profiles = profile_frame(spark, {str(n): profile for n, profile in enumerate(matrix)})
+        members, visits = neighbours.assign_cells(profiles)
+        met = visits.join(members.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0]
+        comparisons.append(met / symbols)
+        found = rows_of(neighbours.search_cells(members, visits.where("length(symbol) <= 3")))
+        fifth = np.partition(matrix[:1000] @ matrix.T, -6, axis=1)[:, -6]
+        assert sum(score >= fifth[int(name)] - 1e-9 for name, _, score in found) >= 0.9 * 5000
+    assert comparisons[1] < 1.15 * comparisons[0]
+
+
+def test_a_model_is_fitted_even_with_fewer_examples_than_features(spark):
+    examples = spark.createDataFrame([(0.0, 1.0, 5.0, 0), (1.0, 3.0, 5.0, 1)], ["a", "b", "c", "y"])
+    for is_logistic in (False, True):
+        model = LinearModel.fit(examples, ["a", "b", "c"], "y", is_logistic)
+        assert rows_of(examples.select("y", F.round(model.predict(), 1))) == [(0, 0), (1, 1)]
+
+
 def test_clusters_are_tight_and_their_centres_can_be_used_again(spark, dataset, path):
     profiles = profiles_of(dataset)
     clustered, centres = patterns.cluster_profiles(
