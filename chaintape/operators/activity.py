@@ -120,6 +120,19 @@ def tag_volume_runs(pulls: DataFrame) -> DataFrame:
     return pulls.withColumn("run_tag", F.expr("count_if(volume > 0)").over(so_far))
 
 
+def volume_runs(tagged: DataFrame) -> DataFrame:
+    """One row per run of tagged pulls, with the seconds from its trade to the next run's."""
+    runs = tagged.groupBy(*SYMBOL_DAY, "run_tag").agg(
+        F.count("*").alias("pulls"),
+        F.min("download_ts").alias("start_ts"),
+        F.max("download_ts").alias("end_ts"),
+        F.expr(f"sum({TRADED}) AS volume"),
+    )
+    next_start = F.lead("start_ts").over(Window.partitionBy(*SYMBOL_DAY).orderBy("run_tag"))
+    gap = F.when(F.col("run_tag") > 0, clock.seconds_between("start_ts", "next_ts"))
+    return runs.withColumn("next_ts", next_start).withColumn("gap_s", gap).drop("next_ts")
+
+
 def daily_report(snapshots: DataFrame, day: date | None = None) -> DataFrame:
     """Per symbol and day: volume, pulls, and the shortest and longest gap between traded pulls."""
     pulls = volume_by_pull(select_rows(snapshots, day))

@@ -10,7 +10,7 @@ from chaintape.functions.expressions import sql_text
 from chaintape.operators.joins import lookup
 from chaintape.schemas import CONTRACT_DAY, PULL, SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
-from chaintape.sources.scratch import materialize, stage
+from chaintape.sources.scratch import materialize, own_folder, stage
 
 _OPEN_NOTICE = sql_text(r"^Priced at (1[0-2]|[1-9]):([0-5][0-9]) ([AP])M, market open\z")
 
@@ -127,15 +127,16 @@ def overcounted_pulls(
     def suspects_among(readings: DataFrame) -> DataFrame:
         pulls = _weigh_pulls(_with_earlier(readings), grid)
         is_new = f"repeating >= {_LEAST_REPEATING} * traded_before AND evidence >= {min_evidence}"
-        return stage(pulls.where(f"is_total OR {is_new}").drop("is_total"))
-
-    found = suspects_among(_readings(snapshots).withColumn("is_total", F.lit(False)))
-    their_days = lookup(snapshots, found.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "left_semi")
-    affected, known = materialize(_readings(their_days)), 0
-    while (count := found.count()) > known:
-        totals = found.selectExpr(*PULL, "true AS is_total")
-        found, known = suspects_among(lookup(affected, totals, PULL, "left")), count
-    return found
+        return stage(pulls.where(f"is_total OR {is_new}").drop("is_total"), folder)
+
+    with own_folder(snapshots.sparkSession, "suspects") as folder:
+        found = suspects_among(_readings(snapshots).withColumn("is_total", F.lit(False)))
+        days = lookup(snapshots, found.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "left_semi")
+        affected, known = stage(_readings(days), folder), 0
+        while (count := found.count()) > known:
+            totals = found.selectExpr(*PULL, "true AS is_total")
+            found, known = suspects_among(lookup(affected, totals, PULL, "left")), count
+        return materialize(found)
 
 
 def _readings(snapshots: DataFrame) -> DataFrame:

@@ -11,12 +11,18 @@ from chaintape.settings import SITE, Site
 # Where on the site a row stood. This tells apart rows that a page repeats.
 ROW_PLACE = ["expiry_idx", "table_idx", "row_idx"]
 
+_EXPIRATION = ["symbol", "download_ts", "expiry_idx"]
+
 
 def build_chain_quotes(loads: DataFrame, site: Site = SITE) -> DataFrame:
     """Every contract row on the usable pages. A failure costs only its pull's later pages."""
+    return quotes_on_pages(settle_expirations(loads, site, with_tables=True), site)
+
+
+def quotes_on_pages(expirations: DataFrame, site: Site = SITE) -> DataFrame:
+    """The contract rows of settled expirations that have their tables."""
     return (
-        settle_expirations(loads, site, with_tables=True)
-        .transform(truncate_failed_pulls)
+        truncate_failed_pulls(expirations)
         .transform(skip_empty_expirations)
         .transform(stamp_quotes, site)
         .transform(pages.explode_tables)
@@ -34,27 +40,42 @@ def settle_expirations(loads: DataFrame, site: Site = SITE, with_tables: bool =
 
     ``fault`` is ``not_found`` without such a load and ``no_data`` if it lacks price or notice.
     """
+    return with_faults(first_good_pages(parse_chain_pages(loads, site, with_tables)))
+
+
+def parse_chain_pages(loads: DataFrame, site: Site = SITE, with_tables: bool = False) -> DataFrame:
+    """Each chain load's ``content`` and its ``precedence``, which is null unless the load is good."""
     facts = pages.header_columns(site)
     facts["has_calls"] = markup.has_row_after_menu("page", site.menu_id)
     if with_tables:
         facts["tables"] = markup.tables("page")
-    first_good = F.min_by(
-        F.struct("requested_url", *facts), F.expr("if(is_good, struct(attempt, load_id), NULL)")
-    )
-    fault = """CASE WHEN requested_url IS NULL THEN 'not_found'
-                    WHEN price_text IS NULL OR source_time IS NULL THEN 'no_data' END"""
     return (
         loads.where("kind = 'chain' AND expiry_idx IS NOT NULL")
         .withColumn("is_good", F.expr(pages.LOADED) & site.within_budget())
         .transform(pages.with_page, "is_good")
         .withColumns(facts)
-        .groupBy("symbol", "download_ts", "expiry_idx")
-        .agg(first_good.alias("chosen"))
-        .select("symbol", "download_ts", "expiry_idx", "chosen.*")
-        .withColumn("fault", F.expr(fault))
+        .select(
+            *_EXPIRATION,
+            F.expr("if(is_good, struct(attempt, load_id), NULL) AS precedence"),
+            F.struct("requested_url", *facts).alias("content"),
+        )
     )
 
 
+def first_good_pages(parsed: DataFrame) -> DataFrame:
+    """Keep one parsed page per pull and expiration. This can be applied to its own results."""
+    return parsed.groupBy(*_EXPIRATION).agg(
+        F.min("precedence").alias("precedence"), F.min_by("content", "precedence").alias("content")
+    )
+
+
+def with_faults(chosen: DataFrame) -> DataFrame:
+    """Unpack the chosen pages and add their ``fault``."""
+    fault = """CASE WHEN requested_url IS NULL THEN 'not_found'
+                    WHEN price_text IS NULL OR source_time IS NULL THEN 'no_data' END"""
+    return chosen.select(*_EXPIRATION, "content.*").withColumn("fault", F.expr(fault))
+
+
 def mark_reached(expirations: DataFrame) -> DataFrame:
     """Add ``is_reached``: whether the pull got through this expiration without a fault."""
     so_far = Window.partitionBy("symbol", "download_ts").orderBy("expiry_idx")

@@ -1,4 +1,4 @@
-"""End-of-day CSV downloads: reading each file by its own header, and checking the history by it."""
+"""End-of-day CSV downloads: their layout, reading each by its header, and checking against them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,10 @@ from chaintape.functions import clock, csv_text
 from chaintape.functions.expressions import once
 from chaintape.operators.chains import type_quote_cells
 from chaintape.operators.joins import lookup
-from chaintape.schemas import CONTRACT_DAY, EXPORT_HEADERS, SYMBOL_DAY
+from chaintape.operators.numbering import number_rows
+from chaintape.operators.quotes import drop_copies
+from chaintape.schemas import CHAIN_ROW, CONTRACT_DAY, EXPORT_HEADERS, SYMBOL_DAY
+from chaintape.sources.files import OwnFolder
 from chaintape.sources.scratch import materialize, stage
 from chaintape.sources.tables import partitions_of
 
@@ -21,10 +24,29 @@ _STATUS = """CASE WHEN line_text = '' THEN 'blank'
                   ELSE 'ok' END"""
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def as_download(quotes: DataFrame) -> DataFrame:
+    """Each quote once, with the columns and date formats of a download, in order of ``row_index``.
+
+    That counts from 0 by pull time, symbol and id.
+    """
+    numbered = number_rows(drop_copies(quotes), [], ["download_ts", "symbol", "quote_id"])
+    printed = {
+        "expiration_date": F.date_format("expiration_date", "MMMM d, yyyy"),
+        "download_ts": F.concat_ws(
+            " ",
+            F.col("download_ts").cast("date").cast("string"),
+            F.replace(clock.time_text("download_ts"), F.lit(".000000")),
+        ),
+    }
+    rows = numbered.withColumns(printed).selectExpr("position AS row_index", *CHAIN_ROW.names)
+    return rows.orderBy("row_index")
+
+
+def parse_export_lines(lines: DataFrame, folder: OwnFolder) -> DataFrame:
     """Every line after a file's first, with a ``status`` and the quote columns.
 
-    The quote columns only mean something where the status is ``ok``.
+    The quote columns only mean something where the status is ``ok``. The result reads the files'
+    headers from ``folder``.
     """
     is_closed, fields = csv_text.has_closed_quotes("line_text"), csv_text.fields("line_text")
     headers = lines.where("line_no = 1").select(
@@ -34,7 +56,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where("line_no > 1")
-        .transform(lookup, stage(headers), ["file_name"], "left")
+        .transform(lookup, stage(headers, folder), ["file_name"], "left")
         .withColumn("cells", once(fields))
         .withColumn("is_whole", is_closed & F.expr("size(cells) = size(headers)"))
         .transform(type_quote_cells, EXPORT_HEADERS)
@@ -49,9 +71,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_readings(lines: DataFrame) -> DataFrame:
+def export_readings(lines: DataFrame, folder: OwnFolder) -> DataFrame:
     """The sound lines as quote rows, with their ``file_name`` and ``line_no``."""
-    return parse_export_lines(lines).where("status = 'ok'").drop("status", "line_text")
+    return parse_export_lines(lines, folder).where("status = 'ok'").drop("status", "line_text")
 
 
 def reconcile_with_exports(snapshots: DataFrame, readings: DataFrame) -> DataFrame:

@@ -6,55 +6,45 @@ from pyspark.sql import functions as F
 from chaintape.functions import contracts
 from chaintape.operators.joins import lookup
 from chaintape.schemas import CONTRACT, CONTRACT_DAY, READING
+from chaintape.sources.files import OwnFolder
 from chaintape.sources.scratch import stage
 
 # A row says something new if it traded or differs from the row before in one of these.
 QUOTED_VALUES = ["last_price", "bid", "ask", "open_interest", "implied_volatility"]
 
-# The most rows of one contract and day that a single task is asked to sort.
-MAX_GROUP_ROWS = 200_000
-
 _STORED_ORDER = ["download_ts", "row_id"]
 
 
-def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
+def repeated_snapshots(snapshots: DataFrame, folder: OwnFolder) -> DataFrame:
     """The surplus rows of readings stored more than once, each with the ``kept_row_id``.
 
     The row with the highest volume stays, and of equals the one with the lowest id. Repeats are
     rare, so only hashes of the keys are shuffled to find the rows that are worth comparing.
+    The result reads from ``folder``.
     """
     hashed = snapshots.select("row_id", *READING, "volume", F.xxhash64(*READING).alias("digest"))
-    shared = stage(hashed.groupBy("digest").count().where("count > 1").drop("count"))
-    suspects = hashed.join(shared, "digest", "left_semi").drop("digest")
+    shared = stage(hashed.groupBy("digest").count().where("count > 1").drop("count"), folder)
+    suspects = stage(hashed.join(shared, "digest", "left_semi").drop("digest"), folder)
     kept = suspects.groupBy(*READING).agg(
         F.expr("max_by(row_id, struct(volume, ~row_id)) AS kept_row_id")
     )
-    surplus = lookup(snapshots, stage(kept), READING).where("row_id != kept_row_id")
+    surplus = lookup(suspects, kept, READING).where("row_id != kept_row_id")
     return surplus.select("row_id", *READING, "volume", "kept_row_id")
 
 
-def compact_snapshots(snapshots: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def compact_snapshots(snapshots: DataFrame) -> DataFrame:
     """Fold every row that says nothing new into the row before it.
 
     A kept row gains ``last_seen_ts`` and ``row_count`` for the rows that it stands for. Rows that
-    have them already can be compacted again. One shuffle does it unless a contract has more than
-    ``max_group_rows`` rows in a day, which a count finds out first.
+    have them already can be compacted again.
+
+    Rows are folded within evenly sized slices of their order, so a busy contract is split, and then
+    across the slices' edges. Only a slice's first run can continue a run of another slice, and only
+    that slice's last. The runs between are final, so in the second pass each is a group of its own.
     """
     runs = snapshots
     if "row_count" not in snapshots.columns:
         runs = snapshots.selectExpr("*", "download_ts AS last_seen_ts", "1L AS row_count")
-    oversized = snapshots.groupBy(*CONTRACT_DAY).count().where(F.col("count") > max_group_rows)
-    if oversized.isEmpty():
-        return _fold(runs, CONTRACT_DAY, F.lit(True))
-    return _fold_in_slices(runs)
-
-
-def _fold_in_slices(runs: DataFrame) -> DataFrame:
-    """Fold within evenly sized slices of the sorted rows, then across the slices' edges.
-
-    Only a slice's first run can continue a run of another slice, and only that slice's last. The
-    runs between are final, so in the second pass each is a group of its own.
-    """
     sliced = runs.repartitionByRange(*CONTRACT_DAY, *_STORED_ORDER)
     in_slice = [*CONTRACT_DAY, "_slice"]
     folded = _fold(sliced.withColumn("_slice", F.spark_partition_id()), in_slice, F.lit(True))

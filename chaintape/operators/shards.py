@@ -24,11 +24,7 @@ def assign_shards(
     Shards are equal-width, right-closed bins of list position, so the larger ones are spread out
     and not put first as by ``ntile``: ten symbols in shards of three give 3, 2, 2, 3.
     """
-    count = _shard_count("list_size", shard_size)
-    bin_number = f"if(list_pos = 0, 0, (list_pos * {count} - 1) div greatest(list_size - 1, 1))"
-    positions = symbol_lists.with_positions(symbol_lists.members(lists))
-    shards = positions.selectExpr("list_date", "symbol", "list_pos", f"{bin_number} AS shard")
-    return shards if shard is None else shards.where(F.col("shard") == shard)
+    return _bins(lists, _shard_count("list_size", shard_size), shard)
 
 
 def attach_shards(rows: DataFrame, lists: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -46,6 +42,14 @@ def daily_shards(
     return listed.select(*SYMBOL_DAY, "shard")
 
 
+def worker_symbols(rows: DataFrame, lists: DataFrame, worker: int, workers: int) -> DataFrame:
+    """Like ``daily_shards``, for one ``worker`` of a fixed number that share each list."""
+    if not 0 <= worker < workers:
+        raise ValueError(f"worker must be from 0 to {workers - 1}")
+    days = F.broadcast(symbol_lists.lists_in_force(rows, lists))
+    return _bins(lists, str(workers), worker).join(days, "list_date").select(*SYMBOL_DAY, "shard")
+
+
 def shard_load(snapshots: DataFrame, lists: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Each symbol's share of its shard's rows per day. Unlisted symbols form one group."""
     counts = snapshots.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("row_count"))
@@ -132,6 +136,13 @@ def balance_shards(lists: DataFrame, timings: DataFrame, shard_size: int = SHARD
     return ranked.selectExpr("symbol", "cost_s", f"{back_and_forth} AS shard")
 
 
+def _bins(lists: DataFrame, count: str, only: int | None) -> DataFrame:
+    bin_number = f"if(list_pos = 0, 0, (list_pos * {count} - 1) div greatest(list_size - 1, 1))"
+    positions = symbol_lists.with_positions(symbol_lists.members(lists))
+    shards = positions.selectExpr("list_date", "symbol", "list_pos", f"{bin_number} AS shard")
+    return shards if only is None else shards.where(F.col("shard") == only)
+
+
 def _shard_count(symbols: str, shard_size: int) -> str:
     if shard_size < 1:
         raise ValueError("shard_size must be at least 1")

@@ -56,12 +56,23 @@ def export_closing_chains(feed: DataFrame, csv_path: str) -> DataFrame:
     return csv_files.read_csv(feed.sparkSession, csv_path, schemas.CHAIN_ROW)
 
 
+def export_all_quotes(feed: DataFrame, csv_path: str) -> DataFrame:
+    """Export every quote in the layout of a download, and return the files as read back.
+
+    The first column is a running index without a name. An earlier export there is replaced.
+    """
+    rows = exports.as_download(feed)
+    headed = rows.toDF("", *schemas.DOWNLOAD_HEADERS)
+    csv_files.export_csv(headed, csv_path)
+    return csv_files.read_csv(feed.sparkSession, csv_path, headed.schema).toDF(*rows.columns)
+
+
 def import_exports(lines: DataFrame, table_path: str, rejected_path: str) -> tuple[Table, Table]:
     """Load CSV downloads into a typed table and set the other lines aside, each line once."""
     imported = catalog.imported_quotes(lines.sparkSession, table_path)
     rejected = catalog.rejected_lines(lines.sparkSession, rejected_path)
-    parsed = exports.parse_export_lines(lines)
     with own_folder(lines.sparkSession, "lines") as folder:
+        parsed = exports.parse_export_lines(lines, folder)
         text_if_rejected = F.expr("if(status = 'ok', NULL, line_text)")
         parsed = stage(parsed.withColumn("line_text", text_if_rejected), folder)
         sound = parsed.where("status = 'ok'").select(*imported.schema.names)
@@ -77,10 +88,10 @@ def backfill_from_exports(lines: DataFrame, history_path: str, site: Site = SITE
         "source_name": F.coalesce("source_name", F.lit(site.name)),
         "source_symbol": F.coalesce("source_symbol", "symbol"),
     }
-    readings = quotes.highest_readings(exports.export_readings(lines), exports.LINE)
     history = catalog.history(lines.sparkSession, history_path)
     history.recover()
     with own_folder(lines.sparkSession, "readings") as folder:
+        readings = quotes.highest_readings(exports.export_readings(lines, folder), exports.LINE)
         readings = stage(readings.withColumns(defaults), folder)
         stored = history.read(partitions_of(readings))
         collected = stored.where(~F.col("origin").eqNullSafe(collect.EXPORTS.name))

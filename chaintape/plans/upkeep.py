@@ -1,17 +1,21 @@
 """Upkeep of the history and of the tables that are derived from it."""
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintape.operators import history, increments, quotes, sketches
 from chaintape.plans import collect
 from chaintape.schemas import READING
 from chaintape.sources import catalog
-from chaintape.sources.scratch import materialize, stage
+from chaintape.sources.scratch import materialize, own_folder, stage
 from chaintape.sources.tables import Table, partitions_of
 
+# About 100 MB of Parquet.
+FILE_ROWS = 2_000_000
+
 
 def rebuild_history(feed: DataFrame, history_path: str) -> Table:
     """Compute the feed's days afresh from cumulative quotes and replace those days only."""
@@ -28,23 +32,62 @@ def repair_increments(spark: SparkSession, history_path: str, day: date | None =
     """
     table = catalog.history(spark, history_path)
     table.recover()
-    corrections = stage(increments.late_corrections(quotes.select_rows(table.read(), day)))
+    found = increments.late_corrections(quotes.select_rows(table.read(), day))
 
     def corrected(stored: DataFrame) -> DataFrame:
         joined = stored.join(corrections.drop("download_date"), ["quote_id", *READING], "left")
         volume = F.coalesce("new_volume", "volume")
         return joined.withColumn("volume", volume).drop("old_volume", "new_volume")
 
-    table.rewrite(partitions_of(corrections), corrected)
-    return corrections
+    with own_folder(spark, "corrections") as folder:
+        corrections = stage(found, folder)
+        table.rewrite(partitions_of(corrections), corrected)
+        return materialize(corrections)
 
 
 def dedupe_history(snapshots: DataFrame, cleaned_path: str) -> DataFrame:
     """Write these days to another table with each reading once; return the rows left out."""
-    removed = stage(history.repeated_snapshots(snapshots))
-    cleaned = snapshots.join(removed, ["row_id", *READING], "left_anti")
-    catalog.history(snapshots.sparkSession, cleaned_path).replace_partitions(cleaned)
-    return removed
+    with own_folder(snapshots.sparkSession, "repeats") as folder:
+        removed = stage(history.repeated_snapshots(snapshots, folder), folder)
+        cleaned = snapshots.join(removed, ["row_id", *READING], "left_anti")
+        catalog.history(snapshots.sparkSession, cleaned_path).replace_partitions(cleaned)
+        return materialize(removed)
+
+
+def merge_closed_days(
+    spark: SparkSession, history_path: str, file_rows: int = FILE_ROWS, day: date | None = None
+) -> DataFrame:
+    """Merge the files of the days before the latest into ones of ``file_rows`` rows in time order.
+
+    A day that is laid out so already is left alone, so a stopped merge can simply be run again.
+    Returns a description of the files of all those days, or of the one ``day``.
+    """
+    table = replace(catalog.history(spark, history_path), file_rows=file_rows)
+    table.recover()
+    closed = [name for name in table.partitions()[:-1] if day is None or name == day.isoformat()]
+    in_order = Window.partitionBy("download_date").orderBy("first")
+    is_misfit = F.expr(f"next IS NOT NULL AND (last > next OR row_count < {file_rows})")
+    neighbours = _file_extents(table, closed).withColumn("next", F.lead("first").over(in_order))
+    table.rewrite(partitions_of(neighbours.where(is_misfit)), lambda stored: stored)
+    return _file_extents(table, closed).select(
+        "download_date",
+        (F.row_number().over(in_order) - 1).alias("file_no"),
+        "row_count",
+        F.col("first.download_ts").alias("first_ts"),
+        F.col("last.download_ts").alias("last_ts"),
+        "volume",
+    )
+
+
+def _file_extents(table: Table, days: list[str]) -> DataFrame:
+    place = F.struct(*table.sort_by)
+    rows = table.read(days).withColumn("file", F.input_file_name())
+    return rows.groupBy("download_date", "file").agg(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.count("*").alias("row_count"),
+        F.sum("volume").alias("volume"),
+    )
 
 
 def compact_history(snapshots: DataFrame, compacted_path: str) -> Table:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintape.operators import activity, polling
+from chaintape.plans import analysis
 from chaintape.schemas import SYMBOL_DAY
 from chaintape.sources.dataset import Dataset
+from chaintape.sources.scratch import new_path
 
 
 def activity_heatmap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +31,13 @@ def daily_analysis_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.daily_report(Dataset(spark, sf_dir).snapshots)
 
 
+def publish_day_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every day's analysis as tables, and return the runs between trades as read back."""
+    data = Dataset(spark, sf_dir)
+    inputs = data.path("option_snapshots"), data.path("symbol_lists")
+    return analysis.publish_analysis(spark, *inputs, new_path(spark, "analysis"))["runs"].read()
+
+
 def eod_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every symbol's total volume per day."""
     return daily_analysis_report(spark, sf_dir).select(*SYMBOL_DAY, "volume")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintape.operators import audits, exports, increments
 from chaintape.sources.dataset import Dataset
+from chaintape.sources.scratch import own_folder
 
 
 def volume_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,5 +40,6 @@ def overcounted_pull_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_with_eod_download(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the stored increments add up to the totals of the end-of-day downloads."""
     data = Dataset(spark, sf_dir)
-    readings = exports.export_readings(data.export_lines)
-    return exports.reconcile_with_exports(data.snapshots, readings)
+    with own_folder(spark, "headers") as folder:
+        readings = exports.export_readings(data.export_lines, folder)
+        return exports.reconcile_with_exports(data.snapshots, readings)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaintape.operators import increments, quotes, sketches, symbol_lists
 from chaintape.plans import collect, upkeep
 from chaintape.schemas import READING
-from chaintape.sources import scans
+from chaintape.sources import catalog, scans
 from chaintape.sources.dataset import Dataset
 from chaintape.sources.scratch import new_path
 
@@ -66,6 +66,15 @@ def compact_unchanged_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read().select("row_id", *READING, *values, "last_seen_ts", "row_count")
 
 
+def merge_closed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the history as three workers would, merge its closed days and list their files."""
+    snapshots = Dataset(spark, sf_dir).snapshots
+    history = catalog.history(spark, new_path(spark, "history"))
+    for worker in range(3):
+        history.write(snapshots.where(F.pmod(F.hash("symbol"), F.lit(3)) == worker))
+    return upkeep.merge_closed_days(spark, history.path)
+
+
 def contract_master(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table of all contracts from the history, and merge the feed into it."""
     data, path = Dataset(spark, sf_dir), new_path(spark, "contracts")

@@ -116,3 +116,10 @@ EXPORT_HEADERS = CHAIN_HEADERS | {
     "Source Symbol": "source_symbol",
     "Option Type": "option_type",
 }
+
+# All headers of a download, in the order of ``CHAIN_ROW``. Two only repeat Download DateTime.
+_HEADER_OF = {column: header for header, column in EXPORT_HEADERS.items()} | {
+    "download_time": "Download Time",
+    "download_date": "Download Date",
+}
+DOWNLOAD_HEADERS = [_HEADER_OF[column] for column in CHAIN_ROW.names]

@@ -8,7 +8,8 @@ from chaintape import schemas
 from chaintape.schemas import BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, LONG, PRICE, TEXT, schema
 from chaintape.sources.tables import Table
 
-history = partial(Table, schema=schemas.HISTORY)
+# The row id lets even one very large pull be cut between files.
+history = partial(Table, schema=schemas.HISTORY, sort_by=("download_ts", "row_id"))
 
 compacted_history = partial(
     Table, schema=schema(schemas.HISTORY, last_seen_ts=LOCAL_TIME, row_count=LONG)
@@ -80,6 +81,19 @@ board = partial(
     partition_by="expiration_month",
 )
 
+increments = partial(
+    Table,
+    schema=schema(
+        quote_id=LONG,
+        download_date=DATE,
+        symbol=TEXT,
+        contract_name=TEXT,
+        download_ts=LOCAL_TIME,
+        cum_volume=LONG,
+        volume=LONG,
+    ),
+)
+
 bucket_totals = partial(
     Table,
     schema=schema(download_date=DATE, symbol=TEXT, bucket_start=TEXT, volume=LONG, row_count=LONG),
@@ -122,5 +136,6 @@ silence_watch = partial(
         silent_s=DOUBLE,
         due_ts=LOCAL_TIME,
         is_raised=BOOLEAN,
+        version=LONG,
     ),
 )

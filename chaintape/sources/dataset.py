@@ -84,7 +84,7 @@ class Dataset:
     def copy_of_history(self, path: str | None = None) -> str:
         """Create a history table from the snapshots, by default in scratch; return its path."""
         copy = catalog.history(self.spark, path or new_path(self.spark, "history"))
-        copy.write(spread(self.snapshots, "download_ts"), if_exists="fail")
+        copy.write(self.snapshots, if_exists="fail")
         return copy.path
 
     def copy_of_lists(self, path: str | None = None) -> str:

@@ -3,6 +3,7 @@
 import uuid
 from fnmatch import fnmatchcase
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +61,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_once(spark: SparkSession, source: str, target: str) -> None:
+    """``move`` a file that another process may be moving to the same place."""
+    try:
+        move(spark, source, target)
+    except (OSError, Py4JJavaError):
+        if not exists(spark, target):
+            raise
+
+
 class OwnFolder:
     """A folder with a fresh name, which only its creator removes, as at the end of a ``with``."""
 

@@ -26,10 +26,10 @@ def scan_page_loads(
     return select_rows(loads, symbols=symbols)
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle; leave a larger one as it is.
 
     Quotes and markup compress so well that one small file can hold a lot of work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

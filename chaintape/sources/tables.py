@@ -1,22 +1,25 @@
 """Partitioned Parquet tables with a declared schema, and ways to write them that survive a retry.
 
-A table is a plain folder that any Parquet reader can open. It takes one writer at a time.
+A table is a plain folder that any Parquet reader can open. Any number of writers may append
+to it at once. Replacing rows takes one writer at a time for the partitions concerned.
 """
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaintape.functions import clock
+from chaintape.operators.numbering import number_rows
 from chaintape.schemas import SchemaMismatch
 from chaintape.sources import files
 
-_SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+_IF_EXISTS = ("append", "replace", "fail")
 
 
 class TableExists(FileExistsError):
@@ -25,22 +28,43 @@ class TableExists(FileExistsError):
 
 @dataclass(frozen=True)
 class PullSpan:
-    """The days on which some rows were pulled, and a filter for the times that they cover."""
+    """Some ranges of pull times, in order of their starts."""
 
-    days: list[date]
-    times: Column
+    ranges: list[tuple[datetime, datetime]]
 
     @classmethod
     def of(cls, rows: DataFrame, margin: timedelta = timedelta(0)) -> "PullSpan":
-        """Measure ``download_ts``, give or take ``margin``. One summary per day is collected."""
+        """Measure ``download_ts``, give or take ``margin``. One range per day is collected."""
         by_day = rows.groupBy(F.col("download_ts").cast("date"))
-        spans = sorted(by_day.agg(F.min("download_ts"), F.max("download_ts")).collect())
-        # The newest day has its own range, so one straggler does not widen it to the whole day.
+        found = by_day.agg(F.min("download_ts"), F.max("download_ts")).collect()
+        return cls(sorted((first - margin, last + margin) for _, first, last in found))
+
+    def __or__(self, other: "PullSpan") -> "PullSpan":
+        return PullSpan(sorted(self.ranges + other.ranges))
+
+    @property
+    def first(self) -> datetime:
+        """The earliest time."""
+        return self.ranges[0][0]
+
+    @property
+    def last(self) -> datetime:
+        """The latest time."""
+        return max(last for _, last in self.ranges)
+
+    @property
+    def days(self) -> list[date]:
+        """The days that the ranges touch."""
+        numbers = (range(first.toordinal(), last.toordinal() + 1) for first, last in self.ranges)
+        return sorted(map(date.fromordinal, set().union(*numbers)))
+
+    @property
+    def times(self) -> Column:
+        """A filter that covers the ranges. The last stands alone, so no straggler widens it."""
         times = F.lit(False)
-        for part in filter(None, (spans[:-1], spans[-1:])):
-            first, last = map(clock.local_literal, (part[0][1] - margin, part[-1][2] + margin))
-            times |= F.col("download_ts").between(first, last)
-        return cls([span[0] for span in spans], times)
+        for part in map(PullSpan, filter(None, (self.ranges[:-1], self.ranges[-1:]))):
+            times |= F.col("download_ts").between(*map(clock.local_literal, (part.first, part.last)))
+        return times
 
     def calendar(self, spark: SparkSession) -> DataFrame:
         """The days as a ``download_date`` column."""
@@ -50,17 +74,28 @@ class PullSpan:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder at ``path`` with one subfolder per value of ``partition_by``."""
+    """A Parquet folder at ``path`` with one subfolder per value of ``partition_by``.
+
+    The files of one write cover separate ranges of ``sort_by``, so readers can skip most of them.
+    With ``file_rows``, all of a partition's files but the last hold exactly that many rows.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str = "download_date"
+    sort_by: tuple[str, ...] = ()
+    file_rows: int | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return files.exists(self.spark, self.path)
 
+    def partitions(self) -> list[str]:
+        """The values of ``partition_by`` that have a folder, as sorted text."""
+        folders = files.matching(self.spark, f"{self.path}/{self.partition_by}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows stored now. A missing table is empty; any other read error is raised.
 
@@ -75,7 +110,7 @@ class Table:
         else:
             reader, paths = reader.option("basePath", self.path), self._folders_of(partitions)
         if not paths:
-            return self._conform(self.spark.range(0).select()).limit(0)
+            return no_rows(self.spark, self.schema)
         return self._conform(reader.parquet(*paths))
 
     def read_span(self, span: PullSpan) -> DataFrame:
@@ -87,19 +122,35 @@ class Table:
 
         Declared columns that ``rows`` lack are stored as null.
         """
-        if if_exists not in _SAVE_MODES:
-            raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}")
+        if if_exists not in _IF_EXISTS:
+            raise ValueError(f"if_exists must be one of {_IF_EXISTS}")
         if if_exists == "fail" and self.exists():
             raise TableExists(self.path)
         if if_exists == "replace":
             files.require_only(self.spark, self.path, f"{self.partition_by}=*")
-        self._writer(rows, "static").mode(_SAVE_MODES[if_exists]).parquet(self.path)
+            self._writer(rows, "static").mode("overwrite").parquet(self.path)
+        else:
+            self.append(rows)
+
+    def append(self, rows: DataFrame, prefix: str = "") -> list[str]:
+        """Add all ``rows`` or none, as files named from ``prefix``; return their partitions.
+
+        The files are written to a hidden folder of this append's own and then moved in. If that is
+        cut short, the next ``recover`` of any writer moves in the rest.
+        """
+        writer = self._writer(rows, "static")
+        pending = self._prepare(lambda folder: writer.parquet(f"{folder}/files"), "appending", prefix)
+        folders = files.matching(self.spark, f"{pending.path}/files/*=*")
+        self._finish_append(pending.path)
+        pending.remove()
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def append_new(self, rows: DataFrame, key: Sequence[str], span: PullSpan | None = None) -> None:
         """Append the rows whose ``key`` is not stored yet, so a retry adds just what is missing.
 
         With the ``span`` of ``rows``, only that part of the table is searched for their keys.
         """
+        self.recover()
         stored = self.read() if span is None else self.read_span(span)
         self.write(rows.join(stored.select(*key), list(key), "left_anti"))
 
@@ -123,16 +174,18 @@ class Table:
         if not self._folders_of(partitions):
             self.replace_partitions(changed)
             return
-        pending = files.OwnFolder(self.spark, self.path, "_pending")
-        self._conform(changed).write.parquet(f"{pending.path}/rows")
-        files.make_folder(self.spark, f"{pending.path}/ready")
+        writer = self._conform(changed).write
+        pending = self._prepare(lambda folder: writer.parquet(f"{folder}/rows"), "ready")
         self._publish(pending.path)
         pending.remove()
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped while it swapped partitions."""
-        for marker in files.matching(self.spark, f"{self.path}/_pending-*/ready"):
-            self._publish(marker.removesuffix("/ready"))
+        """Finish the appends and the ``rewrite`` that were stopped while they changed the table."""
+        for pending in files.matching(self.spark, f"{self.path}/_pending-*"):
+            if files.exists(self.spark, f"{pending}/ready"):
+                self._publish(pending)
+            elif files.exists(self.spark, f"{pending}/appending"):
+                self._finish_append(pending)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -156,6 +209,33 @@ class Table:
         folders = (f"{self.path}/{self.partition_by}={value}" for value in partitions)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
+    def _prepare(self, save: Callable[[str], None], marker: str, tag: str = "") -> files.OwnFolder:
+        """A hidden folder that ``save`` has filled, marked as complete."""
+        pending = files.OwnFolder(self.spark, self.path, f"_pending-{tag}")
+        try:
+            save(pending.path)
+        except BaseException:
+            pending.remove()
+            raise
+        files.make_folder(self.spark, f"{pending.path}/{marker}")
+        return pending
+
+    def _move_in(self, pending: str) -> None:
+        prefix = pending.rpartition("/_pending-")[2].rpartition("-")[0]
+        for source in files.matching(self.spark, f"{pending}/files/*=*/*.parquet"):
+            partition, name = source.split("/")[-2:]
+            files.make_folder(self.spark, f"{self.path}/{partition}")
+            files.move_once(self.spark, source, f"{self.path}/{partition}/{prefix}{name}")
+
+    def _finish_append(self, pending: str) -> None:
+        try:
+            self._move_in(pending)
+            files.move(self.spark, f"{pending}/appending", f"{pending}/published")
+        except (OSError, Py4JJavaError):
+            # The append's own writer may be alive, or another may be helping too, and finish first.
+            if files.exists(self.spark, f"{pending}/appending"):
+                raise
+
     def _publish(self, pending: str) -> None:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{pending}/rows"))
         files.move(self.spark, f"{pending}/ready", f"{pending}/published")
@@ -164,13 +244,24 @@ class Table:
         if self._is_unpartitioned():
             raise SchemaMismatch(f"{self.path} is not partitioned by {self.partition_by}")
         return (
-            self._conform(rows)
+            self._clustered(self._conform(rows))
             .write.partitionBy(self.partition_by)
+            .option("maxRecordsPerFile", self.file_rows or 0)
             .option("partitionOverwriteMode", overwrite_mode)
             # Under the default id, a write also commits the files that a killed one left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         )
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_by:
+            return rows
+        order = [self.partition_by, *self.sort_by]
+        if not self.file_rows:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = number_rows(rows, [self.partition_by], self.sort_by)
+        dealt = numbered.repartition(self.partition_by, F.expr(f"position div {self.file_rows}"))
+        return dealt.select(rows.columns).sortWithinPartitions(*order)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         found = {field.name: field.dataType.simpleString() for field in rows.schema}
@@ -184,6 +275,12 @@ class Table:
         )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that joins with it are planned away."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
 def partitions_of(rows: DataFrame, column: str = "download_date") -> list:
     """The distinct hours, days or months in a partition column, which the calendar bounds."""
     return [row[0] for row in rows.select(column).distinct().collect()]

@@ -110,3 +110,8 @@ def land(folder: str, schema, rows: list[dict]) -> str:
 
 def read(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def data_files(table_path: str) -> set[Path]:
+    """The Parquet files in a table's partitions."""
+    return set(Path(table_path).glob("*=*/*.parquet"))

@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+from chaintape.sources import files
 from chaintape.sources.tables import Table
 
 
@@ -18,3 +19,15 @@ def stop_halfway(method: str = "write", written: str = "hash(download_ts) % 2 =
         raise Stop
 
     return patch.object(Table, method, write_some)
+
+
+def stop_after_first_file(below: str = ""):
+    """A context in which an append fails once it has moved one file to a path with ``below`` in it."""
+    original = files.move_once
+
+    def move_and_stop(spark, source, target):
+        original(spark, source, target)
+        if below in target:
+            raise Stop
+
+    return patch.object(files, "move_once", move_and_stop)

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import time, timedelta
 from decimal import Decimal
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +22,7 @@ from chaintape.operators import (
     shards,
     symbol_lists,
 )
+from chaintape.queries import sql
 from chaintape.schemas import PAGE_LOADS, QUOTES, SNAPSHOTS, SYMBOL_LISTS, SYMBOL_LOOKUPS
 from chaintape.settings import BucketGrid, Site
 from chaintape.sources.dataset import Dataset
@@ -151,8 +153,10 @@ def test_compacting_in_slices_equals_compacting_whole_groups(spark, awkward_dir,
         for n in range(3000)
     ]
     snapshots = Dataset(spark, awkward_dir).snapshots.unionByName(frame(spark, SNAPSHOTS, copies))
-    whole = history.compact_snapshots(snapshots)
-    assert_same_rows(history.compact_snapshots(snapshots, max_group_rows=100), whole)
+    database = duckdb.connect().register("option_snapshots", snapshots.toArrow())
+    whole = database.execute(sql.statements()["compact_unchanged_snapshots"])
+    columns = [column[0] for column in whole.description]
+    assert_same_rows(history.compact_snapshots(snapshots).select(columns), whole.fetchall())
 
 
 def test_compacting_twice_changes_nothing(spark, awkward_dir):

@@ -1,19 +1,27 @@
 """Jobs that write can be run again, also after a stop that left only some of their rows."""
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chaintape.operators import increments, sketches
-from chaintape.plans import collect, daily, intake, upkeep
-from chaintape.schemas import PAGE_LOADS, QUOTES, SchemaMismatch
+from chaintape.operators import activity, increments, sketches
+from chaintape.plans import analysis, collect, daily, intake, upkeep
+from chaintape.schemas import EXPORT_LINES, PAGE_LOADS, QUOTES, SNAPSHOTS, SYMBOL_LISTS, SchemaMismatch
 from chaintape.sources import catalog
 from chaintape.sources.dataset import Dataset
-from tests import rows
+from chaintape.sources.tables import partitions_of
+from tests import plain, rows
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import TUESDAY, WEDNESDAY, at, frame, quote
-from tests.stops import Stop, stop_halfway
+from tests.stops import Stop, stop_after_first_file, stop_halfway
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +42,7 @@ HISTORY_JOBS = {
 def test_a_retry_completes_a_half_written_append(data, origin):
     job, retried = HISTORY_JOBS[origin], data.copy_of_history()
     expected = job(data, data.copy_of_history()).read()
-    with stop_halfway(), pytest.raises(Stop):
+    with stop_after_first_file(), pytest.raises(Stop):
         job(data, retried)
     job(data, retried)
     history = job(data, retried).read()
@@ -43,6 +51,152 @@ def test_a_retry_completes_a_half_written_append(data, origin):
     assert history.select("row_id").distinct().count() == history.count() > data.snapshots.count()
 
 
+def store_totals(spark, job: str, totals: dict[str, int], path) -> None:
+    """Run a collecting job on one contract's totals at some times of Tuesday."""
+    numbered = list(enumerate(totals.items()))
+    feed = [quote(n, time, total) for n, (time, total) in numbered]
+    lists = frame(spark, SYMBOL_LISTS, rows.symbol_list(["AAA"]))
+    if job == "feed":
+        collect.append_increments(frame(spark, QUOTES, feed), path("history"))
+    elif job == "shards":
+        collect.collect_shards(frame(spark, QUOTES, feed), lists, path("history"))
+    elif job == "daily":
+        catalog.symbol_lists(spark, path("lists")).replace_partitions(lists)
+        landed = rows.land(path("feed"), QUOTES, feed)
+        daily.run_daily(spark, path("no-listings"), landed, path("lists"), path("history"))
+    elif job == "pages":
+        shown = {time: rows.page(rows.table([rows.cells(volume=n)])) for time, n in totals.items()}
+        loads = [rows.load(n, shown[time], download_ts=at(time)) for n, (time, _) in numbered]
+        landed = rows.land(path("pages"), PAGE_LOADS, loads)
+        collect.collect_pages(spark, landed, lists, path("history"))
+    else:
+        texts = [f"AAA,{rows.CALL},{at(time)},{total}" for time, total in totals.items()]
+        texts = enumerate(["Symbol,Contract Name,Download DateTime,Volume", *texts], start=1)
+        lines = [{"file_name": "a.csv", "line_no": n, "line_text": text} for n, text in texts]
+        intake.backfill_from_exports(frame(spark, EXPORT_LINES, lines), path("history"))
+
+
+@pytest.mark.parametrize("job", ["feed", "shards", "daily", "pages", "exports"])
+def test_a_rerun_on_a_grown_input_counts_no_volume_twice(spark, path, job):
+    store_totals(spark, job, {"10:00": 10, "10:40": 30}, path)
+    store_totals(spark, job, {"10:00": 10, "10:40": 30, "10:20": 25}, path)
+    stored = catalog.history(spark, path("history")).read()
+    assert rows_of(stored, "cum_volume", "volume") == [(10, 10), (25, 0), (30, 20)]
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.randoms(use_true_random=True))
+def test_days_sum_to_their_highest_total_however_inputs_overlap(spark, tmp_path_factory, chance):
+    totals = [chance.choice([None, -1, *range(40)]) for _ in range(600)]
+    feed = [quote(n, f"10:{n % 7:02}", total, name=f"C{n % 50}") for n, total in enumerate(totals)]
+    folder, seen = str(tmp_path_factory.mktemp("history")), {}
+    for _ in range(3):
+        delivery = chance.choices(feed, k=250)
+        seen |= {row["quote_id"]: row for row in delivery}
+        stored = collect.append_increments(frame(spark, QUOTES, delivery), folder).read()
+    contracts = plain.grouped(seen.values(), lambda row: row["contract_name"])
+    expected = [
+        (name, max(0, *(row["cum_volume"] or 0 for row in readings)), len(readings))
+        for name, readings in contracts.items()
+    ]
+    assert_same_rows(stored.groupBy("contract_name").agg(F.sum("volume"), F.count("*")), expected)
+
+
+def test_an_append_evaluates_its_input_once(spark, path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    feed = frame(spark, QUOTES, [quote(n, "10:00", n) for n in range(9)])
+    collect.append_increments(feed.mapInArrow(counting, QUOTES), path("history"))
+    assert evaluated.value == 9
+
+
+def extents_of(files) -> list[list[tuple]]:
+    """The pull times and row ids in each of some files, with the files in order."""
+    tables = (pq.read_table(file, columns=["download_ts", "row_id"]) for file in files)
+    return sorted(list(zip(*table.to_pydict().values(), strict=True)) for table in tables)
+
+
+@pytest.mark.parametrize("job", [collect.append_increments, upkeep.rebuild_history])
+def test_files_cover_separate_times_and_a_large_pull_is_split(spark, path, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    feed = [quote(n, f"11:{n % 60 if n % 2 else 30:02}", n, name=f"C{n}") for n in range(2000)]
+    job(frame(session, QUOTES, feed), path("history"))
+    extents = extents_of(rows.data_files(path("history")))
+    assert all(max(one) < min(other) for one, other in pairwise(extents))
+    assert max(map(len, extents)) < 800
+
+
+def test_workers_that_run_at_once_die_and_rerun_store_what_one_job_does(data):
+    def work(feed, history_path, worker, workers=4):
+        return collect.collect_as_worker(feed, data.lists, history_path, worker, workers)
+
+    shared, early = data.copy_of_history(), data.quotes.where(f"landed_ts < '{at('11:00')}'")
+    with stop_after_first_file(), pytest.raises(Stop):
+        work(data.quotes, shared, 0)
+    with ThreadPoolExecutor(4) as pool:
+        for feed in (early, data.quotes):
+            history, *_ = pool.map(work, [feed] * 4, [shared] * 4, range(4))
+    alone = work(data.quotes, data.copy_of_history(), 0, workers=1)
+    assert_same_rows(history.read().drop("shard"), alone.read().drop("shard"))
+    assert not list(Path(shared).glob("_pending*/**/*.parquet"))
+
+
+def test_closed_days_are_merged_once_also_after_a_stop(spark, path):
+    history, days = catalog.history(spark, path("history")), [TUESDAY - timedelta(1), TUESDAY]
+    for worker in range(3):
+        pulls = [(n, at(f"10:{n // 50:02}", day)) for day in [*days, WEDNESDAY] for n in range(250)]
+        stored = [rows.snapshot(n, ts, 1) for n, ts in pulls if n % 3 == worker]
+        history.write(frame(spark, SNAPSHOTS, stored))
+    before = rows_of(history.read())
+    open_day = {file for file in rows.data_files(history.path) if str(WEDNESDAY) in str(file)}
+    with stop_halfway("replace_partitions"), pytest.raises(Stop):
+        upkeep.merge_closed_days(spark, history.path, file_rows=100, day=TUESDAY)
+    report = upkeep.merge_closed_days(spark, history.path, file_rows=100)
+    sizes = [(0, 100, "10:00", "10:01"), (1, 100, "10:02", "10:03"), (2, 50, "10:04", "10:04")]
+    assert rows_of(report) == [
+        (day, number, size, at(first, day), at(last, day), size)
+        for day in days
+        for number, size, first, last in sizes
+    ]
+    merged = rows.data_files(history.path)
+    upkeep.merge_closed_days(spark, history.path, file_rows=100)
+    assert rows.data_files(history.path) == merged >= open_day and rows_of(history.read()) == before
+
+
+def test_analysing_days_singly_or_twice_leaves_the_tables_of_one_run(spark, data, path):
+    def publish(name, day):
+        inputs = data.path("option_snapshots"), data.path("symbol_lists")
+        return analysis.publish_analysis(spark, *inputs, path(name), day)
+
+    days = sorted(partitions_of(data.snapshots))[:2]
+    for day in (days[1], days[0], days[1]):
+        singly = publish("singly", day)
+    whole = publish("whole", None)
+    for name, table in whole.items():
+        assert_same_rows(singly[name].read(), table.read(days))
+    assert_same_rows(whole["heatmap"].read(), activity.activity_heatmap(data.snapshots, data.lists))
+    assert_same_rows(whole["symbols"].read(), activity.daily_report(data.snapshots))
+
+
+def test_a_full_export_has_the_layout_of_a_download_and_replaces_the_last(spark, data, path):
+    intake.export_all_quotes(data.quotes, path("export"))
+    feed = [quote(7, "10:00:00.5", 5), *[quote(9, "10:00", 6, expiration_date=WEDNESDAY)] * 2]
+    intake.export_all_quotes(frame(spark, QUOTES, feed), path("export"))
+    (file,) = Path(path("export")).glob("*.csv")
+    records = csv.DictReader(file.read_text().splitlines())
+    assert [(r[""], r["Volume"], r["Expiration Date"], r["Download DateTime"]) for r in records] == [
+        ("0", "6", "March 6, 2024", "2024-03-05 10:00:00"),
+        ("1", "5", "", "2024-03-05 10:00:00.500000"),
+    ]
+    assert len(records.fieldnames) == 21 and records.fieldnames[1::19] == ["Contract Name", "Option Type"]
+
+
 def test_batch_after_batch_equals_one_rebuild(data, path):
     is_early = F.hour("download_ts") < 11
     collect.append_increments(data.quotes.where(is_early), path("stepwise"))
@@ -92,7 +246,7 @@ def test_the_daily_run_ends_the_same_after_a_stop_at_any_stage(spark, data):
     paths = data.copy_of_lists(), data.copy_of_history()
     with stop_halfway("replace_partitions", "unix_date(list_date) % 2 = 0"), pytest.raises(Stop):
         run(*paths)
-    with stop_halfway(), pytest.raises(Stop):
+    with stop_after_first_file(), pytest.raises(Stop):
         run(*paths)
     assert run(*paths) == run(data.copy_of_lists(), data.copy_of_history())
 
