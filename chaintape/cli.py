@@ -13,17 +13,29 @@ from pyspark.sql.types import StructType
 
 from chaintape import queries, schemas
 from chaintape.operators import activity, quotes
-from chaintape.plans import collect, daily, intake, upkeep
+from chaintape.plans import analysis, collect, daily, intake, upkeep
 from chaintape.session import build_session
 from chaintape.settings import SESSION, SHARD_SIZE, SITE, Site, TradingSession
 from chaintape.sources import catalog, csv_files, scans
 from chaintape.sources.dataset import Dataset
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
+from chaintape.streaming.page_collector import PageCollector
 from chaintape.streaming.runtime import StreamRun, watch_folder
 
 Arguments = argparse.Namespace
 
+VIEWS = {
+    "deltas": deltas.read_volume_deltas,
+    "routes": routing.read_routes,
+    "board": board.read_board,
+    "silence": silence.read_alerts,
+    "buckets": monitors.read_bucket_totals,
+    "failures": monitors.read_failure_rates,
+    "ledger": monitors.read_pull_ledger,
+}
+
 OPTIONS = {
+    "view": {"choices": list(VIEWS), "help": "the stream that keeps the table"},
     "name": {"help": "the query to run; the command 'queries' lists them"},
     "--data": {"required": True, "help": "folder with the input tables as NAME.parquet"},
     "--feed": {"required": True, "help": "Parquet files of cumulative quotes"},
@@ -33,13 +45,18 @@ OPTIONS = {
     "--csv": {"required": True, "help": "folder of CSV files"},
     "--lists": {"required": True, "help": "the symbol list table"},
     "--history": {"required": True, "help": "the history table"},
-    "--table": {"required": True, "help": "the table to write"},
+    "--table": {"required": True, "help": "the job's own table"},
     "--rejected": {"required": True, "help": "the quarantine table"},
     "--versions": {"required": True, "help": "the log of all delivered quotes"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
     "--every": {"help": "run on at this interval, e.g. '30 seconds'; else stop when caught up"},
     "--max-files": {"type": int, "default": 1000, "help": "most files in one batch"},
-    "--lanes": {"type": int, "default": deltas.LANES, "help": "groups to hash contracts into"},
+    "--finish": {"action": "store_true", "help": "store the open pulls too when the stream ends"},
+    "--folder": {"required": True, "help": "where the tables of the analysis are kept"},
+    "--worker": {"type": int, "default": 0, "help": "this worker's number, from 0"},
+    "--workers": {"type": int, "default": 1, "help": "how many workers share the list"},
+    "--file-rows": {"type": int, "default": upkeep.FILE_ROWS, "help": "rows in a merged file"},
+    "--all": {"action": "store_true", "help": "every quote, in the layout of a download"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--day": {"type": date.fromisoformat, "help": "only this day, as YYYY-MM-DD"},
     "--symbols": {"nargs": "+", "help": "only these symbols"},
@@ -151,6 +168,13 @@ def _collect(spark: SparkSession, args: Arguments) -> None:
     collect.collect_shards(feed, lists, args.history, args.shard, args.shard_size, _hours(args))
 
 
+@command("--feed --lists --history --day --worker --workers", HOURS)
+def _work(spark: SparkSession, args: Arguments) -> None:
+    """Append one worker's symbols to a history that others append to at the same time."""
+    feed, lists = quotes.select_rows(_feed(spark, args), args.day), _lists(spark, args)
+    collect.collect_as_worker(feed, lists, args.history, args.worker, args.workers, _hours(args))
+
+
 @command("--feed --history")
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Append the increments of every quote in the feed, whatever its time or symbol."""
@@ -178,6 +202,20 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _deliver(activity.daily_report(_history(spark, args)), args)
 
 
+@command("--history --day --symbols --out")
+def _pulls(spark: SparkSession, args: Arguments) -> None:
+    """List each pull's volume and the number of its run between trades."""
+    rows = quotes.select_rows(_history(spark, args), symbols=args.symbols)
+    _deliver(activity.tag_volume_runs(activity.volume_by_pull(rows)), args)
+
+
+@command("--history --lists --folder --day --shard-size")
+def _analyse(spark: SparkSession, args: Arguments) -> None:
+    """Keep pulls, runs, daily figures and the heat map as tables by day."""
+    paths = args.history, args.lists, args.folder
+    analysis.publish_analysis(spark, *paths, args.day, args.shard_size)
+
+
 @command("--feed --table --if-exists")
 def _save_quotes(spark: SparkSession, args: Arguments) -> None:
     """Save the feed as it is to a table."""
@@ -197,10 +235,11 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     intake.merge_delivery(_feed(spark, args), args.table, args.versions)
 
 
-@command("--feed --csv")
+@command("--feed --csv --all")
 def _export_csv(spark: SparkSession, args: Arguments) -> None:
-    """Export the closing chains as CSV, in place of an earlier export."""
-    intake.export_closing_chains(_feed(spark, args), args.csv)
+    """Export the closing chains or all quotes as CSV, in place of an earlier export."""
+    export = intake.export_all_quotes if args.all else intake.export_closing_chains
+    export(_feed(spark, args), args.csv)
 
 
 @command("--csv --table --rejected")
@@ -239,6 +278,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     upkeep.compact_history(_history(spark, args), args.table)
 
 
+@command("--history --day --file-rows --out")
+def _merge_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the history's closed days into large ones in time order."""
+    _deliver(upkeep.merge_closed_days(spark, args.history, args.file_rows, args.day), args)
+
+
 @command("--feed --lists --history", STREAM, HOURS)
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Run the live collector."""
@@ -246,11 +291,27 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     collector.start_collector(feed, args.lists, args.history, run, _hours(args)).awaitTermination()
 
 
-@command("--feed --table --lanes", STREAM)
+@command("--pages --lists --history --max-tries --finish", STREAM, HOURS)
+def _live_pages(spark: SparkSession, args: Arguments) -> None:
+    """Run the live collector on pages as they land."""
+    paths = args.lists, args.history, f"{args.checkpoint}/parsed"
+    pages = PageCollector(spark, *paths, _hours(args), Site(max_tries=args.max_tries))
+    pages.start(_watch(spark, args, args.pages, schemas.PAGE_LOADS), _run(args)).awaitTermination()
+    if args.finish:
+        pages.finish()
+
+
+@command("view --table --out")
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Give the current rows of a table that one of the stream commands keeps."""
+    _deliver(VIEWS[args.view](spark, args.table), args)
+
+
+@command("--feed --table", STREAM)
 def _stream_deltas(spark: SparkSession, args: Arguments) -> None:
-    """Log increments in pull order from a stream of quotes."""
+    """Store increments in pull order from a stream of quotes."""
     feed = _watch(spark, args, args.feed, schemas.QUOTES)
-    deltas.start_volume_deltas(feed, args.table, _run(args), lanes=args.lanes).awaitTermination()
+    deltas.start_volume_deltas(feed, args.table, _run(args)).awaitTermination()
 
 
 @command("--feed --lists --table", STREAM)

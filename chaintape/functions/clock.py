@@ -83,7 +83,7 @@ def from_epoch_micros(value: str) -> Column:
 
 
 def to_event_time(ts: str) -> Column:
-    """A local timestamp read as UTC, because watermarks need a timestamp with a zone."""
+    """A local timestamp read as UTC, so that time windows ignore the session's zone."""
     return F.timestamp_micros(epoch_micros(ts))
 
 

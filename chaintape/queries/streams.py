@@ -4,13 +4,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chaintape.schemas import CONTRACT, PULL, READING
+from chaintape.schemas import PULL, READING
 from chaintape.sources import catalog
 from chaintape.sources.dataset import Dataset
 from chaintape.sources.scratch import new_path
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
+from chaintape.streaming.page_collector import PageCollector
 from chaintape.streaming.replay import replay
 
 
@@ -24,14 +24,23 @@ def live_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return appended.select("quote_id", "download_date", *READING, "volume")
 
 
+def stream_collection_from_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Collect from pages as they land into a copy of the history, and return the appended rows."""
+    data = Dataset(spark, sf_dir)
+    path = data.copy_of_history()
+    pages = PageCollector(spark, data.path("symbol_lists"), path, new_path(spark, "parsed"))
+    replay(pages.start, "download_ts", data.loads)
+    pages.finish()
+    appended = catalog.history(spark, path).read().where("origin IS NOT NULL")
+    return appended.select(*READING, "cum_volume", "volume")
+
+
 def stream_volume_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Increments in pull order of the quotes that arrive within an hour."""
     feed, path = Dataset(spark, sf_dir).quotes, new_path(spark, "increments")
-    (contracts,) = feed.agg(F.approx_count_distinct(F.xxhash64(*CONTRACT))).first()
-    lanes = max(deltas.LANES, contracts // deltas.CONTRACTS_PER_LANE)
     needed = feed.select("quote_id", "landed_ts", "download_date", *READING, "cum_volume")
-    replay(partial(deltas.start_volume_deltas, log_path=path, lanes=lanes), "landed_ts", needed)
-    return deltas.read_volume_deltas(spark, path).drop("download_date")
+    replay(partial(deltas.start_volume_deltas, table_path=path), "landed_ts", needed)
+    return deltas.read_volume_deltas(spark, path).drop("download_date", "cum_volume")
 
 
 def stream_symbol_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,7 +64,7 @@ def stream_latest_board(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The board of every contract's latest quote."""
     feed, path = Dataset(spark, sf_dir).quotes, new_path(spark, "board")
     replay(partial(board.start_board, board_path=path), "landed_ts", feed)
-    return catalog.board(spark, path).read().drop("download_date", "landed_ts", "expiration_month")
+    return board.read_board(spark, path)
 
 
 def stream_silence_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,14 +80,14 @@ def stream_volume_by_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = Dataset(spark, sf_dir).snapshots.select(*PULL, "volume")
     path = new_path(spark, "buckets")
     replay(partial(monitors.start_bucket_totals, table_path=path), "download_ts", rows)
-    return catalog.bucket_totals(spark, path).read()
+    return monitors.read_bucket_totals(spark, path)
 
 
 def stream_page_failure_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of failed loads in the hour that starts at every quarter hour."""
     loads, path = Dataset(spark, sf_dir).loads.drop("html"), new_path(spark, "rates")
     replay(partial(monitors.start_failure_rates, table_path=path), "download_ts", loads)
-    return catalog.failure_rates(spark, path).read().drop("period_date")
+    return monitors.read_failure_rates(spark, path)
 
 
 def stream_pull_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,4 +95,4 @@ def stream_pull_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, path = Dataset(spark, sf_dir), new_path(spark, "ledger")
     start = partial(monitors.start_pull_ledger, table_path=path)
     replay(start, "download_ts", data.loads.drop("html"), data.timings)
-    return catalog.pull_ledger(spark, path).read().drop("download_date")
+    return monitors.read_pull_ledger(spark, path)

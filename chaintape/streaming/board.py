@@ -1,6 +1,6 @@
 """A live board with every contract's most recent quote."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,28 +8,34 @@ from chaintape.functions import contracts
 from chaintape.operators.quotes import NEWEST_VERSION, summarize_per_key
 from chaintape.schemas import CONTRACT
 from chaintape.sources import catalog
-from chaintape.streaming.runtime import StreamRun, cached
+from chaintape.streaming.journal import Journal
+from chaintape.streaming.runtime import StreamRun
 
 
 def start_board(feed: DataFrame, board_path: str, run: StreamRun) -> StreamingQuery:
-    """Upsert each batch into the board.
+    """Upsert each batch into the board, as one more row for every contract in it.
 
-    Board and batch are merged by taking maxima, so neither order nor repetition changes the board,
-    and the board itself is all the state there is.
+    A contract's rows are merged by taking maxima, so neither order nor repetition changes the
+    board, and the board itself is all the state there is.
     """
-    board = catalog.board(feed.sparkSession, board_path)
+    board = _board(feed.sparkSession, board_path)
     entries = feed.withColumns(
         {
             "day_volume": F.expr("greatest(cum_volume, 0)"),
             "expiration_month": contracts.expiration_month(),
         }
     )
+    entries = entries.selectExpr(*board.table.schema.names)
+    return run.each_batch(entries, lambda batch: board.add(_latest_entries(batch)))
 
-    def upsert(batch: DataFrame) -> None:
-        with cached(_latest_entries(batch)) as latest:
-            board.merge(latest, lambda stored, new: _latest_entries(stored.unionByName(new)))
 
-    return run.each_batch(entries.selectExpr(*board.schema.names), upsert)
+def read_board(spark: SparkSession, board_path: str) -> DataFrame:
+    """Every contract's most recent quote, and its highest volume on that day."""
+    return _board(spark, board_path).read().drop("download_date", "landed_ts", "expiration_month")
+
+
+def _board(spark: SparkSession, path: str) -> Journal:
+    return Journal(catalog.board(spark, path), _latest_entries)
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:

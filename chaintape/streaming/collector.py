@@ -1,22 +1,24 @@
 """The live collector: session gate, symbol list, increments, append."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.operators import quotes, symbol_lists
-from chaintape.operators.increments import ARRIVAL_ORDER, volume_deltas
+from chaintape.operators.increments import ARRIVAL_ORDER, stored_marks, volume_deltas
 from chaintape.operators.joins import lookup
-from chaintape.plans.collect import FEED, marks_before
-from chaintape.schemas import CONTRACT_DAY, DATE, LONG, READING, SYMBOL_DAY, TEXT, schema
+from chaintape.plans import collect
+from chaintape.schemas import CONTRACT_DAY, SYMBOL_DAY
 from chaintape.settings import SESSION, TradingSession
 from chaintape.sources import catalog
-from chaintape.sources.scratch import new_path, own_folder, stage
-from chaintape.sources.tables import PullSpan, Table
+from chaintape.sources.scratch import materialize, own_folder, stage
+from chaintape.sources.tables import PullSpan
+from chaintape.streaming.journal import Summary
 from chaintape.streaming.runtime import StreamRun
 
-_MARKS = schema(download_date=DATE, symbol=TEXT, contract_name=TEXT, mark=LONG)
-
 
 def start_collector(
     feed: DataFrame,
@@ -28,46 +30,68 @@ def start_collector(
     """Append the increments of a quote stream to the history, in order of arrival.
 
     A quote is stored once however late or often it comes, and not at all if the history had its
-    reading from another source. The symbol lists are read anew for every batch.
+    reading from another source. A symbol list applies from the batch after it is stored.
     """
-    collector = _Collector(feed.sparkSession, lists_path, history_path)
+    collector = Collector(feed.sparkSession, lists_path, history_path, collect.LIVE, ARRIVAL_ORDER)
     return run.each_batch(quotes.filter_trading_session(feed, session), collector.collect)
 
 
-class _Collector:
-    """Keeps each contract's mark in a small table, so that a batch does not sum the day again.
+class Collector:
+    """Remembers each contract's mark, so that a batch does not sum its day again.
 
     The history stays the only record. A day's marks are taken from it when a run first meets that
-    day, so they need no recovery, and unlike streaming state they set no limit on lateness.
+    day, so they need no recovery, and unlike streaming state they set no limit on lateness. A batch
+    adds only the marks that it raised. No one else may append the same symbols meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, lists_path: str, history_path: str):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        lists_path: str,
+        history_path: str,
+        origin: collect.Origin,
+        order: Sequence[str],
+    ):
+        self._spark, self._origin, self._order = spark, origin, order
         self._lists = catalog.symbol_lists(spark, lists_path)
         self._history = catalog.history(spark, history_path)
-        self._marks = Table(spark, new_path(spark, "marks"), _MARKS)
-        self._marked_days = set()
-        self._history.recover()
+        self._marks = Summary(self._marks_to_keep)
+        self._marked_days: set[date] = set()
+        self._roster = self._roster_source = None
 
-    def collect(self, batch: DataFrame) -> None:
+    def collect(self, readings: DataFrame) -> None:
         """Store one batch. Repeating it, whole or after a stop, stores only what is missing."""
-        span = PullSpan.of(batch)
+        span = PullSpan.of(readings)
         if not span.days:
             return
+        self._history.recover()
+        self._load_marks(span.days)
+        listed = lookup(self._origin.stamp(readings), self._roster_of(span), SYMBOL_DAY, "left_semi")
         with own_folder(self._spark, "batch") as folder:
-            roster = symbol_lists.daily_symbols(span.calendar(self._spark), self._lists.read())
-            listed = lookup(batch, stage(roster, folder), SYMBOL_DAY, "left_semi")
-            known = self._history.read_span(span).where("quote_id IS NULL").select(*READING)
-            kept = stage(lookup(listed, known.distinct(), READING, "left_anti"), folder)
-
-            marks = self._marks.read(span.days)
-            if new_days := set(span.days) - self._marked_days:
-                from_history = marks_before(kept, self._history.read(new_days), FEED, span)
-                marks = marks.unionByName(stage(from_history, folder))
-            rows = FEED.stamp(volume_deltas(kept, marks, ARRIVAL_ORDER))
-            self._history.append_new(rows, FEED.identity, span)
-
-            reached = marks.unionByName(kept.selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
-            highest = reached.groupBy(*CONTRACT_DAY).agg(F.max("mark").alias("mark"))
-            self._marks.replace_partitions(highest)
-            self._marked_days |= new_days
+            fresh = stage(self._origin.unstored(listed, self._history.read_span(span)), folder)
+            contracts = fresh.select(*CONTRACT_DAY).distinct()
+            marks = _highest(self._marks.rows.join(contracts, CONTRACT_DAY, "left_semi"))
+            rows = stage(volume_deltas(fresh, marks, self._order, self._origin.identity), folder)
+            self._history.write(rows)
+            self._marks.add(rows.where("volume > 0").selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
+
+    def _load_marks(self, days: list[date]) -> None:
+        if new_days := set(days) - self._marked_days:
+            # Once a later day begins, the marks of the others go with the next fold.
+            has_moved_on = max(days) > max(self._marked_days, default=date.max)
+            self._marked_days = set(days) if has_moved_on else self._marked_days | new_days
+            self._marks.add(stored_marks(self._history.read(new_days)))
+
+    def _marks_to_keep(self, marks: DataFrame) -> DataFrame:
+        return _highest(marks.where(F.col("download_date").isin(list(self._marked_days))))
+
+    def _roster_of(self, span: PullSpan) -> DataFrame:
+        lists = self._lists.read()
+        if (source := (span.days, sorted(lists.inputFiles()))) != self._roster_source:
+            roster = symbol_lists.daily_symbols(span.calendar(self._spark), lists)
+            self._roster, self._roster_source = materialize(roster), source
+        return self._roster
+
+
+def _highest(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(*CONTRACT_DAY).agg(F.max("mark").alias("mark"))

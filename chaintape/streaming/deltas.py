@@ -1,134 +1,107 @@
 """Increments in pull order from a stream whose quotes can arrive out of order.
 
-A contract's state is its *steps*: the readings that raise its mark, in pull order. A quote is
-answered at once. If it slips in before a step, that step's increment shrinks and is written again.
-An increment can never grow, so the output is a log in which a quote's smallest volume is its true
-one, and no row has to wait for the end of the stream.
+A contract's *steps* are the readings that raise its mark. A new quote is measured among its
+contract's steps and stored at once. If it slips in before a step, that step's increment shrinks and
+a correction is appended. Increments never grow, so a quote's smallest volume is its true one, and
+when its day closes the corrections are folded in, which leaves one row per quote.
 """
 
-import sys
-from collections.abc import Iterator
-from datetime import date, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chaintape.functions import clock
-from chaintape.schemas import CONTRACT, READING
+from chaintape.operators.increments import volume_deltas
+from chaintape.operators.quotes import drop_copies, greatest_per_key
+from chaintape.schemas import CONTRACT_DAY, QUOTE_ID, READING
+from chaintape.sources import catalog
+from chaintape.sources.scratch import own_folder, stage
+from chaintape.sources.tables import PullSpan
+from chaintape.streaming.journal import Journal, Summary
 from chaintape.streaming.routing import LATENESS, is_late
 from chaintape.streaming.runtime import StreamRun
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_QUOTE = ["quote_id", "download_date", *READING, "cum_volume"]
 
-# Contracts are hashed into lanes, so that one vectorised call serves many of them.
-LANES = 16
-CONTRACTS_PER_LANE = 5_000
 
-# How far files may be picked up out of their landing order without rows being dropped.
-LANDING_SLACK = "1 hour"
+def start_volume_deltas(
+    feed: DataFrame, table_path: str, run: StreamRun, lateness: timedelta = LATENESS
+) -> StreamingQuery:
+    """Store the increments of the quotes that landed within ``lateness`` of their pull.
 
-_STEP = ["symbol", "contract_name", "pulled_us", "cum_volume", "quote_id", "volume"]
-_OUTPUT = (
-    "download_date date, symbol string, contract_name string, pulled_us long, quote_id long, "
-    "volume long"
-)
-_LOG = (
-    "quote_id long, symbol string, contract_name string, download_ts timestamp_ntz, volume long, "
-    "download_date date"
-)
+    In whatever order their files are picked up, none of those is lost or measured wrongly.
+    """
+    increments = Increments(feed.sparkSession, table_path, lateness)
+    return run.each_batch(feed.where(~is_late(lateness)).select(*_QUOTE), increments.add)
 
 
-def start_volume_deltas(
-    feed: DataFrame,
-    log_path: str,
-    run: StreamRun,
-    lateness: timedelta = LATENESS,
-    lanes: int = LANES,
-) -> StreamingQuery:
-    """Write the increments of timely quotes to a log; ``read_volume_deltas`` resolves it.
+def read_volume_deltas(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every stored quote once, with its increment as known now."""
+    return _journal(spark, table_path).read()
+
 
-    Choose about one of ``lanes`` per ``CONTRACTS_PER_LANE``, and keep it as long as the checkpoint.
+class Increments:
+    """Keeps at hand the steps of open days: the last hour's, and of earlier ones each contract's last.
+
+    A batch that reaches further back has its days' steps read from the table again.
     """
-    changes = volume_changes(feed, lateness, lanes)
-    return run.writer(changes).partitionBy("download_date").format("parquet").start(log_path)
-
-
-def read_volume_deltas(spark: SparkSession, log_path: str) -> DataFrame:
-    """Every logged quote once, with its increment as known now."""
-    log = spark.read.schema(_LOG).parquet(log_path)
-    return log.groupBy("quote_id", "download_date", *READING).agg(F.min("volume").alias("volume"))
-
-
-def volume_changes(feed: DataFrame, lateness: timedelta, lanes: int) -> DataFrame:
-    """The stream of new and corrected increments."""
-    readings = feed.where(~is_late(lateness)).select(
-        "download_date",
-        *CONTRACT,
-        "quote_id",
-        F.expr("greatest(cum_volume, 0) AS cum_volume"),
-        clock.epoch_micros("download_ts").alias("pulled_us"),
-        clock.epoch_micros("landed_ts").alias("landed_us"),
-    )
-    # A reading that cannot be a step needs no state and may take any lane, which spreads hot keys.
-    lane = f"pmod(if(cum_volume > 0, xxhash64(symbol, contract_name), xxhash64(quote_id)), {lanes})"
-    return (
-        readings.mapInPandas(_zero_local_non_steps, readings.schema)
-        .selectExpr("*", f"{lane} AS lane", "timestamp_micros(landed_us) AS landed")
-        .withWatermark("landed", LANDING_SLACK)
-        .groupBy("download_date", "lane")
-        .applyInPandasWithState(
-            partial(_advance_lane, lateness=lateness),
-            _OUTPUT,
-            "steps binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumn("download_ts", clock.from_epoch_micros("pulled_us"))
-        .drop("pulled_us")
-    )
-
-
-def _zero_local_non_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop copies and clear totals that are no step even in their chunk."""
-    for batch in batches:
-        rows = _with_rises(batch.drop_duplicates("quote_id"), ["download_date", *CONTRACT])
-        yield rows.assign(cum_volume=rows.cum_volume.where(rows.rise > 0, 0)).drop(columns="rise")
-
-
-def _advance_lane(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, lateness: timedelta
-) -> Iterator[pd.DataFrame]:
-    """Merge new readings into a lane's steps, or forget the lane once its day is closed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    day = key[0]
-    steps = pa.deserialize_pandas(state.get[0]) if state.exists else None
-    for chunk in chunks:
-        known = pd.concat([steps, chunk.assign(volume=-1)[_STEP]]).drop_duplicates("quote_id")
-        rows = _with_rises(known, CONTRACT)
-        has_changed = rows.rise != rows.volume
-        rows["volume"] = rows.pop("rise")
-        steps = rows[rows.volume > 0]
-        if has_changed.any():
-            yield rows[has_changed].drop(columns="cum_volume").assign(download_date=day)
-    state.update((pa.serialize_pandas(steps, preserve_index=False).to_pybytes(),))
-    closes_ms = (day - date(1970, 1, 1) + timedelta(days=1) + lateness) // timedelta(milliseconds=1)
-    state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _with_rises(readings: pd.DataFrame, contract: list[str]) -> pd.DataFrame:
-    """Sort readings into pull order and add by how much each one ``rise``s above its mark."""
-    group = readings.groupby(contract, sort=False).ngroup().to_numpy()
-    order = np.lexsort((readings.quote_id, -readings.cum_volume, readings.pulled_us, group))
-    rows, group = readings.iloc[order].reset_index(drop=True), group[order]
-    mark = rows.cum_volume.groupby(group).cummax()
-    return rows.assign(rise=mark - mark.groupby(group).shift(fill_value=0))
+
+    def __init__(self, spark: SparkSession, table_path: str, lateness: timedelta = LATENESS):
+        self._spark, self._lateness = spark, lateness
+        self._journal = _journal(spark, table_path)
+        self.steps = Summary(self._steps_to_keep)
+        self._days: set[date] = set()
+        self._horizon = self._newest = datetime.min
+
+    def add(self, quotes: DataFrame) -> None:
+        """Store one batch of timely quotes. Repeating it changes nothing."""
+        span, table = PullSpan.of(quotes), self._journal.table
+        if not span.days:
+            return
+        table.recover()
+        self._load_steps(span)
+        fresh = drop_copies(quotes).join(table.read_span(span), QUOTE_ID, "left_anti")
+        touched = self.steps.rows.join(quotes.select(*CONTRACT_DAY).distinct(), CONTRACT_DAY, "semi")
+        known = _latest_versions(touched).withColumnRenamed("volume", "stored")
+        measured = volume_deltas(fresh.unionByName(known, allowMissingColumns=True))
+        with own_folder(self._spark, "batch") as folder:
+            changed = stage(measured.where("stored IS NULL OR volume < stored"), folder)
+            if changed.where("stored IS NOT NULL").count():
+                self._journal.add(changed.drop("stored"))
+            else:
+                table.write(changed.drop("stored"))
+            self.steps.add(changed.where("volume > 0 OR stored IS NOT NULL").drop("stored"))
+        self._close_days(span.last)
+
+    def _load_steps(self, span: PullSpan) -> None:
+        at_hand = self._days if span.first >= self._horizon else set()
+        self._horizon = min(self._horizon, span.first)
+        if lacking := set(span.days) - at_hand:
+            self._days |= lacking
+            self.steps.add(self._journal.table.read(lacking).where("volume > 0"))
+
+    def _close_days(self, newest_pull: datetime) -> None:
+        """No timely quote of a pull before the horizon can land any more."""
+        self._newest = max(self._newest, newest_pull)
+        self._horizon = self._newest - self._lateness
+        today = self._horizon.date()
+        self._journal.fold([day for day in self._journal.unfolded if day < today.isoformat()])
+        if min(self._days) < today:
+            self._days = {day for day in self._days if day >= today}
+            self.steps.fold()
+
+    def _steps_to_keep(self, steps: DataFrame) -> DataFrame:
+        current = _latest_versions(steps.where(F.col("download_date").isin(list(self._days))))
+        is_recent = F.col("download_ts") >= clock.local_literal(self._horizon)
+        slots = current.where("volume > 0").withColumn("slot", F.when(is_recent, F.col("quote_id")))
+        return greatest_per_key(slots, [*CONTRACT_DAY, "slot"], ["cum_volume"]).drop("slot")
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_QUOTE).agg(F.min("volume").alias("volume"))
+
+
+def _journal(spark: SparkSession, path: str) -> Journal:
+    return Journal(catalog.increments(spark, path), _latest_versions)

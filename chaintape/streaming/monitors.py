@@ -1,10 +1,13 @@
 """Running totals over streams: volume per bucket, page failures and a ledger of pulls.
 
-Each is a streaming aggregate whose changed rows are upserted into a table. Rows may come in any
-order within a day; the watermark trails by a day and then clears the state.
+Their tables are their memory, so there is no watermark and a row counts however late it comes. A
+batch appends rows only for the keys that it touches; the ``read_`` functions give one row per key.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,69 +15,94 @@ from chaintape.functions import clock
 from chaintape.operators.activity import in_buckets, label_buckets
 from chaintape.operators.crawl import IS_PULL_TIMER, IS_REQUEST, PULL_KEY
 from chaintape.operators.pages import LOADED
-from chaintape.schemas import SYMBOL_DAY
+from chaintape.operators.quotes import drop_copies, greatest_per_key
+from chaintape.schemas import PULL, SYMBOL_DAY
 from chaintape.settings import GRID, BucketGrid
 from chaintape.sources import catalog
-from chaintape.sources.tables import Table
-from chaintape.streaming.runtime import StreamRun, cached
+from chaintape.sources.tables import PullSpan, Table
+from chaintape.streaming.journal import Journal
+from chaintape.streaming.runtime import StreamRun
 
-DISORDER = "1 day"
+_PERIOD = ["period_date", "period_start", "kind"]
 
 
 def start_bucket_totals(
-    snapshots: DataFrame,
-    table_path: str,
-    run: StreamRun,
-    grid: BucketGrid = GRID,
-    disorder: str = DISORDER,
+    snapshots: DataFrame, table_path: str, run: StreamRun, grid: BucketGrid = GRID
 ) -> StreamingQuery:
     """Keep volume and row count per symbol and bucket current while the history grows."""
-    totals = (
-        _with_event_time(in_buckets(snapshots, grid), disorder)
-        .groupBy(F.window("event_time", "1 day"), *SYMBOL_DAY, "bucket")
-        .agg(F.sum("volume").alias("volume"), F.count("*").alias("row_count"))
-        .drop("window")
-    )
-    table = catalog.bucket_totals(snapshots.sparkSession, table_path)
-    return _keep_current(label_buckets(totals, grid), table, [*SYMBOL_DAY, "bucket_start"], run)
+    journal = _bucket_totals(snapshots.sparkSession, table_path)
+
+    def add(batch: DataFrame, name: str) -> None:
+        buckets = in_buckets(batch, grid).groupBy(*SYMBOL_DAY, "bucket")
+        sums = buckets.agg(F.sum("volume").alias("volume"), F.count("*").alias("row_count"))
+        journal.add(label_buckets(sums, grid), name)
+
+    return run.each_named_batch(snapshots.select(*PULL, "volume"), add)
+
+
+def read_bucket_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Volume and row count per symbol, day and bucket."""
+    return _bucket_totals(spark, table_path).read()
 
 
 def start_failure_rates(
     loads: DataFrame,
     table_path: str,
     run: StreamRun,
-    period: str = "60 minutes",
-    every: str = "15 minutes",
-    disorder: str = DISORDER,
+    period: timedelta = timedelta(minutes=60),
+    every: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
     """Keep the share of failed index and chain loads current over a sliding period."""
+    journal = _failure_rates(loads.sparkSession, table_path)
+    lengths = [f"{clock.micros(length)} microseconds" for length in (period, every)]
+
+    def rates_of(requests: DataFrame) -> DataFrame:
+        return (
+            requests.groupBy(F.window(clock.to_event_time("download_ts"), *lengths), "kind")
+            .agg(F.count("*").alias("loads"), F.count_if("has_failed").alias("failed_loads"))
+            .withColumn("period_start", clock.from_event_time("window.start"))
+            .selectExpr(
+                "* EXCEPT (window)",
+                "failed_loads / loads AS failure_rate",
+                "CAST(period_start AS DATE) AS period_date",
+            )
+        )
+
+    def add(batch: DataFrame) -> None:
+        nearby = _record(batch, table_path, ["load_id"], margin=period)
+        journal.add(rates_of(nearby).join(rates_of(batch), _PERIOD, "left_semi"))
+
     requests = loads.where(IS_REQUEST).selectExpr(
         "load_id", "download_ts", "kind", f"NOT {LOADED} AS has_failed"
     )
-    rates = (
-        _with_event_time(requests, disorder)
-        .dropDuplicates(["load_id", "event_time"])
-        .groupBy(F.window("event_time", period, every), "kind")
-        .agg(F.count("*").alias("loads"), F.count_if("has_failed").alias("failed_loads"))
-        .withColumn("period_start", clock.from_event_time("window.start"))
-        .selectExpr(
-            "* EXCEPT (window)",
-            "failed_loads / loads AS failure_rate",
-            "CAST(period_start AS DATE) AS period_date",
-        )
-    )
-    table = catalog.failure_rates(loads.sparkSession, table_path)
-    return _keep_current(rates, table, ["period_start", "kind"], run)
+    return run.each_batch(requests, add)
+
+
+def read_failure_rates(spark: SparkSession, table_path: str) -> DataFrame:
+    """Loads, failed loads and their ratio per period and kind of page."""
+    return _failure_rates(spark, table_path).read().drop("period_date")
 
 
 def start_pull_ledger(
-    loads: DataFrame, timings: DataFrame, table_path: str, run: StreamRun, disorder: str = DISORDER
+    loads: DataFrame, timings: DataFrame, table_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep one record per pull from its loads and its timer; without a timer it has not finished.
 
     The streams are stacked and aggregated, not joined: a pull then shows as soon as either side
-    has it, where an outer join would hold it back until the watermark passes.
+    has it, where an outer join would hold it back.
     """
+    journal = _pull_ledger(loads.sparkSession, table_path)
+
+    def add(batch: DataFrame) -> None:
+        pulls = _record(batch, table_path, ["event_id", "is_load"]).groupBy(*PULL)
+        records = pulls.agg(
+            F.count_if("is_load").alias("loads"),
+            F.count_if("has_failed").alias("failed_loads"),
+            F.sum("elapsed_s").alias("total_s"),
+            F.expr("count(elapsed_s) > 0 AS finished"),
+        )
+        journal.add(records.join(batch.select(*PULL_KEY).distinct(), PULL_KEY, "left_semi"))
+
     load_events = loads.selectExpr(
         *PULL_KEY,
         "true AS is_load",
@@ -84,35 +112,36 @@ def start_pull_ledger(
     timer_events = timings.where(f"{IS_PULL_TIMER} AND symbol IS NOT NULL").selectExpr(
         *PULL_KEY, "false AS is_load", "timing_id AS event_id", "elapsed_s"
     )
-    ledger = (
-        _with_event_time(load_events, disorder)
-        .unionByName(_with_event_time(timer_events, disorder), allowMissingColumns=True)
-        .dropDuplicates(["is_load", "event_id", "event_time"])
-        .groupBy(*PULL_KEY, "event_time")
-        .agg(
-            F.count_if("is_load").alias("loads"),
-            F.count_if("has_failed").alias("failed_loads"),
-            F.sum("elapsed_s").alias("total_s"),
-        )
-        .selectExpr(
-            "* EXCEPT (event_time)",
-            "total_s IS NOT NULL AS finished",
-            "CAST(download_ts AS DATE) AS download_date",
-        )
-    )
-    return _keep_current(ledger, catalog.pull_ledger(loads.sparkSession, table_path), PULL_KEY, run)
+    return run.each_batch(load_events.unionByName(timer_events, allowMissingColumns=True), add)
 
 
-def _with_event_time(stream: DataFrame, disorder: str) -> DataFrame:
-    stamped = stream.withColumn("event_time", clock.to_event_time("download_ts"))
-    return stamped.withWatermark("event_time", disorder)
+def read_pull_ledger(spark: SparkSession, table_path: str) -> DataFrame:
+    """The record of every pull."""
+    return _pull_ledger(spark, table_path).read().drop("download_date")
 
 
-def _keep_current(
-    totals: DataFrame, table: Table, key: list[str], run: StreamRun
-) -> StreamingQuery:
-    def upsert(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            table.upsert(changed, key)
+def _record(
+    events: DataFrame, table_path: str, key: Sequence[str], margin: timedelta = timedelta(0)
+) -> DataFrame:
+    """Store each event once, in a hidden table, and return the stored ones around these."""
+    dated = drop_copies(events, key).withColumn("download_date", F.col("download_ts").cast("date"))
+    seen = Table(events.sparkSession, f"{table_path}/_seen/events", dated.schema)
+    span = PullSpan.of(events, margin)
+    seen.append_new(dated, key, span)
+    return seen.read_span(span)
+
+
+def _bucket_totals(spark: SparkSession, path: str) -> Journal:
+    sums = [F.sum(name).alias(name) for name in ("volume", "row_count")]
+    table = catalog.bucket_totals(spark, path)
+    return Journal(table, lambda parts: parts.groupBy(*SYMBOL_DAY, "bucket_start").agg(*sums))
+
+
+def _failure_rates(spark: SparkSession, path: str) -> Journal:
+    table = catalog.failure_rates(spark, path)
+    return Journal(table, lambda versions: greatest_per_key(versions, _PERIOD, ["loads"]))
+
 
-    return run.each_batch(totals, upsert, mode="update")
+def _pull_ledger(spark: SparkSession, path: str) -> Journal:
+    table = catalog.pull_ledger(spark, path)
+    return Journal(table, lambda versions: greatest_per_key(versions, PULL, ["loads", "total_s"]))

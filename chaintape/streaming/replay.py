@@ -1,8 +1,6 @@
 """Replaying archived tables through a streaming job, to try it out or to rebuild its output."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +13,6 @@ from chaintape.streaming.runtime import StreamRun, watch_folder
 
 DELIVERIES = 3
 
-_STARTING = threading.Lock()
-
 
 def delivery_number(rows: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Column:
     """A column that cuts ``rows`` into runs of whole days, numbered in order from 0."""
@@ -48,9 +44,7 @@ def replay(
             files.make_folder(spark, f"{source}/landed")
             streams.append(watch_folder(spark, f"{source}/landed", rows.schema))
 
-        run = StreamRun(scratch.new_path(spark, "progress"), "0 seconds")
-        with _partitions_fitted_to(tables[0]):
-            query = start(*streams, run=run)
+        query = start(*streams, run=StreamRun(f"{folder.path}/progress", "0 seconds"))
         try:
             for number in range(deliveries):
                 for source in sources:
@@ -61,21 +55,3 @@ def replay(
                 query.processAllAvailable()
         finally:
             query.stop()
-
-
-@contextmanager
-def _partitions_fitted_to(rows: DataFrame) -> Iterator[None]:
-    """Give a stream that starts now at most one shuffle partition per core or input split.
-
-    Adaptive execution cannot merge the partitions of streaming state, and each one writes files in
-    every batch. A stream copies the setting when it starts, so the session's is restored at once.
-    """
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    enough = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    with _STARTING:
-        configured = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(configured), enough))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, configured)

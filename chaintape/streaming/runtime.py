@@ -1,13 +1,16 @@
 """What all streaming jobs share: the file source, the checkpoint and the trigger."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+# By default Spark passes over files that were last changed a week before the newest it has seen.
+_ANY_AGE = "365000d"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
@@ -17,7 +20,7 @@ def watch_folder(
     Folder names are ignored. A ``download_date`` is taken from ``download_ts``, because the files
     of a table that is partitioned by day do not hold it.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(path)
@@ -37,25 +40,23 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer with this run's checkpoint and trigger."""
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        if self.interval is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.interval)
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Start the stream and pass every batch to ``handle``."""
+        return self._start(stream, lambda batch, _number: handle(batch))
 
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
+    def each_named_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Start the stream and pass every batch to ``handle``."""
-        writer = self.writer(stream).outputMode(mode)
-        return writer.foreachBatch(lambda batch, _batch_id: handle(batch)).start()
+        """Pass also a name that a batch shares only with its own repetition after a stop."""
+
+        @cache
+        def stream_id() -> str:
+            metadata = stream.sparkSession.read.json(f"{self.checkpoint}/metadata", "id string")
+            return metadata.first().id
 
+        return self._start(stream, lambda batch, number: handle(batch, f"{stream_id()}-{number}"))
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses several times. Their lineage stays, so they can be rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        when = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**when).foreachBatch(handle).start()

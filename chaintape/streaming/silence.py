@@ -2,7 +2,8 @@
 
 The table holds each symbol's *stretches* of pulls without a silence between them, a handful per
 day. Each row also describes the silence after its stretch. A late pull extends or joins stretches,
-which shortens or withdraws an alert, however late it comes.
+which shortens or withdraws an alert, however late it comes. A batch appends a new ``version`` of the
+rows of just those symbols that it pulled or whose alert it raises.
 """
 
 from datetime import date, datetime, timedelta
@@ -16,7 +17,8 @@ from chaintape.operators.quotes import filter_trading_session
 from chaintape.schemas import SYMBOL_DAY
 from chaintape.settings import SESSION, TradingSession
 from chaintape.sources import catalog
-from chaintape.sources.tables import partitions_of
+from chaintape.sources.scratch import materialize
+from chaintape.streaming.journal import Journal
 from chaintape.streaming.runtime import StreamRun
 
 PATIENCE = timedelta(minutes=45)
@@ -30,7 +32,7 @@ def start_silence_watch(
     patience: timedelta = PATIENCE,
 ) -> StreamingQuery:
     """Keep the alerts current. The latest arrival of any symbol is the clock that raises them."""
-    table = catalog.silence_watch(feed.sparkSession, table_path)
+    journal = _journal(feed.sparkSession, table_path)
     checked_through = date.min
 
     def update(batch: DataFrame) -> None:
@@ -38,15 +40,17 @@ def start_silence_watch(
         now, days = batch.agg(F.max("landed_ts"), F.collect_set("download_date")).first()
         if not days:
             return
-        watched = table.read().where(f"download_date >= DATE '{checked_through}'")
+        journal.table.recover()
+        is_recent = F.expr(f"download_date >= DATE '{checked_through}'")
+        watched = _newest(journal.table.read().where(is_recent | F.col("download_date").isin(days)))
         overdue = watched.where(~F.col("is_raised") & _is_due(now))
         new = _slot_stretches(filter_trading_session(batch, session), patience)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            stretches = _join_stretches(stored.unionByName(new, allowMissingColumns=True), patience)
-            return _with_silences(stretches, now, session, patience)
-
-        table.rewrite({*days, *partitions_of(overdue)}, merged)
+        touched = new.select(*SYMBOL_DAY).union(overdue.select(*SYMBOL_DAY))
+        stored = watched.join(touched, SYMBOL_DAY, "left_semi")
+        stretches = _join_stretches(stored.unionByName(new, allowMissingColumns=True), patience)
+        version = F.coalesce(F.max("version").over(Window.partitionBy(*SYMBOL_DAY)), F.lit(0)) + 1
+        changed = _with_silences(stretches, now, session, patience).withColumn("version", version)
+        journal.add(materialize(changed))
         checked_through = now.date()
 
     return run.each_batch(feed.select(*SYMBOL_DAY, "download_ts", "landed_ts"), update)
@@ -59,10 +63,19 @@ def read_alerts(spark: SparkSession, table_path: str, as_of: datetime | None = N
     that has ended. A silence that still lasts has no ``resumed_ts`` and is measured to the close.
     """
     is_alert = F.col("is_raised") if as_of is None else F.col("is_raised") | _is_due(as_of)
-    alerts = catalog.silence_watch(spark, table_path).read().where(is_alert)
+    alerts = _journal(spark, table_path).read().where(is_alert)
     return alerts.select(*SYMBOL_DAY, "last_pull_ts", "resumed_ts", "silent_s")
 
 
+def _journal(spark: SparkSession, path: str) -> Journal:
+    return Journal(catalog.silence_watch(spark, path), _newest)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*SYMBOL_DAY).orderBy(F.desc("version")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")
+
+
 def _is_due(now: datetime) -> Column:
     return F.col("due_ts") < clock.local_literal(now)
 
@@ -88,6 +101,7 @@ def _join_stretches(stretches: DataFrame, patience: timedelta) -> DataFrame:
             F.min("first_pull_ts").alias("first_pull_ts"),
             F.max("last_pull_ts").alias("last_pull_ts"),
             F.expr("max(struct(last_pull_ts, is_raised)).is_raised AS was_raised"),
+            F.max("version").alias("version"),
         )
     )
 

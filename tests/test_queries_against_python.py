@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from chaintape.queries import audits, collection, lists, pages
+from chaintape.queries import audits, collection, lists, pages, streams
 from tests import plain, rows
 from tests.compare import assert_same_rows, rows_of
 
@@ -166,6 +166,7 @@ def test_live_collection_from_pages(spark, dataset):
     ]
     expected = plain.increments(readings, plain.stored_sums(dataset))
     assert_same_rows(collection.live_collection_from_pages(spark, dataset), expected)
+    assert_same_rows(streams.stream_collection_from_pages(spark, dataset), expected)
 
 
 def test_full_daily_run(spark, dataset):

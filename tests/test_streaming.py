@@ -1,21 +1,29 @@
 """Streams are stopped after every delivery and started again from their checkpoint."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chaintape.operators.increments import volume_deltas
 from chaintape.plans import collect
 from chaintape.schemas import CRAWL_TIMINGS, PAGE_LOADS, QUOTES, SNAPSHOTS, SYMBOL_LISTS
 from chaintape.sources import catalog
-from chaintape.streaming import board, collector, deltas, monitors, routing, silence
+from chaintape.streaming import board, collector, deltas, journal, monitors, routing, silence
+from chaintape.streaming.page_collector import PageCollector
 from chaintape.streaming.replay import replay
 from chaintape.streaming.runtime import StreamRun, watch_folder
 from tests import rows
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import TUESDAY, WEDNESDAY, at, frame, land, quote
-from tests.stops import stop_halfway
+from tests.stops import stop_after_first_file, stop_halfway
+
+NEXT_WEEK = TUESDAY + timedelta(7)
 
 
 @pytest.fixture
@@ -42,20 +50,20 @@ def test_the_collector_resumes_from_the_history(spark, path, deliver, store_list
     store_list(["AAA"])
     steady = [quote(n, f"11:0{n}", 20 + n) for n in range(8)]
     unwanted = [quote(20, "10:00", 90), quote(21, "09:00", 90), quote(22, "11:00", 90, "BBB")]
-    with stop_halfway(), pytest.raises(StreamingQueryException):
-        deliver(start, steady + unwanted)
-    assert 1 < history.read().count() < 9
-
     store_list(["BBB"], WEDNESDAY)
+    with stop_after_first_file(), pytest.raises(StreamingQueryException):
+        deliver(start, [*steady, *unwanted, quote(10, at("09:50", WEDNESDAY), 0, "BBB")])
+    assert 1 < history.read().count() < 10
+
     next_day = [quote(8, at("10:00", WEDNESDAY), 4, "BBB"), quote(23, at("10:00", WEDNESDAY), 4)]
     deliver(start, next_day)
     deliver(start, [steady[7], quote(9, "10:30", 30, minutes_late=20_000)])
     stored = rows_of(history.read(), "quote_id", "volume")
-    assert stored == [(None, 10), *enumerate([10, 1, 1, 1, 1, 1, 1, 1, 4, 3])]
+    assert stored == [(None, 10), *enumerate([10, 1, 1, 1, 1, 1, 1, 1, 4, 3, 0])]
 
 
 def test_a_quote_out_of_order_takes_its_share_from_a_later_one(spark, path, deliver):
-    start = partial(deltas.start_volume_deltas, log_path=path("log"))
+    start = partial(deltas.start_volume_deltas, table_path=path("log"))
 
     def volumes():
         return dict(rows_of(deltas.read_volume_deltas(spark, path("log")), "quote_id", "volume"))
@@ -67,8 +75,102 @@ def test_a_quote_out_of_order_takes_its_share_from_a_later_one(spark, path, deli
     assert volumes() == {1: 10, 2: 5, 3: 15, 5: 0}
     deliver(start, [quote(6, at("10:00", WEDNESDAY), 4)])
     assert volumes() == {1: 10, 2: 5, 3: 15, 5: 0, 6: 4}
-    state = spark.read.format("statestore").load(path("progress"))
-    assert set(rows_of(state, "key.download_date")) == {(WEDNESDAY,)}
+    assert rows_of(spark.read.parquet(path("log")), "quote_id", "volume") == list(volumes().items())
+    deliver(start, [quote(7, "07:00", 8)])
+    assert volumes() == {1: 2, 2: 5, 3: 15, 5: 0, 6: 4, 7: 8}
+
+
+def test_steps_shrink_to_a_mark_and_the_last_hour_and_lose_no_straggler(spark, path, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_EVERY", 2)
+    times = [at("10:00") + timedelta(minutes=10 * n) for n in range(24)]
+    feed = [quote(n, ts, 10 * n + 10) for n, ts in enumerate(times)] + [quote(99, "10:15", 45)]
+    quotes = frame(spark, QUOTES, feed).select(catalog.increments(spark, "").schema.names[:-1])
+    increments = deltas.Increments(spark, path("increments"))
+    for batch in ("quote_id < 20", "quote_id BETWEEN 19 AND 23"):
+        increments.add(quotes.where(batch))
+        increments.steps.fold()
+    assert rows_of(increments.steps.rows, "quote_id") == [(n,) for n in range(16, 24)]
+    increments.add(quotes.where("quote_id = 99"))
+    assert_same_rows(deltas.read_volume_deltas(spark, path("increments")), volume_deltas(quotes))
+
+
+def test_a_running_collector_keeps_its_marks_through_folds_and_days(spark, path, store_list, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_EVERY", 2)
+    store_list(["AAA"])
+    live = collector.Collector(spark, path("lists"), path("history"), collect.LIVE, ["download_ts"])
+    readings = [("10:00", 10), ("10:10", 15), (at("10:00", WEDNESDAY), 4), ("10:05", 18)]
+    for number, reading in enumerate(readings):
+        live.collect(frame(spark, QUOTES, [quote(number, *reading)]))
+    stored = catalog.history(spark, path("history")).read()
+    assert rows_of(stored, "quote_id", "volume") == list(enumerate([10, 5, 4, 3]))
+
+
+def test_a_file_that_was_changed_a_month_ago_is_collected(spark, path, deliver, store_list):
+    store_list(["AAA"])
+    start = partial(collector.start_collector, lists_path=path("lists"), history_path=path("history"))
+    deliver(start, [quote(1, "10:00", 5)])
+    (old_file,) = Path(land(path("landed/old"), QUOTES, [quote(2, "11:00", 7)])).iterdir()
+    os.utime(old_file, (time.time() - 30 * 86_400,) * 2)
+    deliver(start, [])
+    assert rows_of(catalog.history(spark, path("history")).read(), "volume") == [(2,), (5,)]
+
+
+def test_pages_are_collected_as_in_one_batch_though_pulls_span_restarts(spark, path, deliver, store_list):
+    def pages():
+        return PageCollector(spark, path("lists"), path("history"), path("parsed"))
+
+    def load(number, clock, expiry, volume, **others):
+        html = rows.page(rows.table([rows.cells(f"C{expiry}", volume)]))
+        return rows.load(number, html, expiry, download_ts=at(clock), **others)
+
+    store_list(["AAA"])
+    history = catalog.history(spark, path("history"))
+    deliver(pages().start, [load(1, "10:00", 0, 5), load(2, "11:00", 0, 8, final_url=None)], PAGE_LOADS)
+    assert rows_of(history.read(), "volume") == [(5,)]
+    deliver(pages().start, [load(3, "11:00", 1, 2), load(4, "11:00", 0, 9, attempt=2)], PAGE_LOADS)
+    last = [load(5, "12:00", 0, 10), load(6, "12:00", 1, 3, final_url=None), load(7, "12:00", 2, 3)]
+    with stop_after_first_file("history"), pytest.raises(StreamingQueryException):
+        deliver(pages().start, last[:1], PAGE_LOADS)
+    deliver(pages().start, last, PAGE_LOADS)
+    pages().finish()
+    lists = catalog.symbol_lists(spark, path("lists")).read()
+    whole = collect.collect_pages(spark, path("landed"), lists, path("whole"))
+    assert rows_of(history.read(), "cum_volume", "volume") == [(2, 2), (5, 5), (9, 4), (10, 1)]
+    assert_same_rows(history.read(), whole.read())
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "make"),
+    [
+        (board.start_board, QUOTES, quote),
+        (silence.start_silence_watch, QUOTES, quote),
+        (monitors.start_bucket_totals, SNAPSHOTS, rows.snapshot),
+    ],
+)
+def test_a_batch_of_one_row_adds_one_row_until_a_fold(path, deliver, monkeypatch, start, schema, make):
+    def files_after(*delivery):
+        deliver(lambda stream, run: start(stream, path("table"), run), list(delivery), schema)
+        return rows.data_files(path("table"))
+
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(journal, "FOLD_EVERY", 2)
+    first = files_after(*(make(n, "10:05", 5, f"S{n}") for n in range(50)))
+    second = files_after(make(50, "10:06", 6, "S1"))
+    assert second > first and rows_in(second - first) == 1
+    assert rows_in(files_after(make(51, "10:07", 7, "S1"))) == 51
+
+
+def test_bucket_totals_count_a_late_row_and_a_repeated_batch_once(spark, path, deliver):
+    start = partial(monitors.start_bucket_totals, table_path=path("totals"))
+    deliver(start, [rows.snapshot(1, at("10:00", NEXT_WEEK), 1)], SNAPSHOTS)
+    late = [rows.snapshot(2, "10:00", 70), rows.snapshot(3, at("10:00", NEXT_WEEK), 2)]
+    with stop_after_first_file(), pytest.raises(StreamingQueryException):
+        deliver(start, late, SNAPSHOTS)
+    deliver(start, [rows.snapshot(4, "10:00", None)], SNAPSHOTS)
+    totals = monitors.read_bucket_totals(spark, path("totals"))
+    assert rows_of(totals, "download_date", "volume", "row_count") == [(TUESDAY, 70, 2), (NEXT_WEEK, 3, 2)]
 
 
 def test_the_symbol_filter_picks_up_a_new_list_while_it_runs(spark, path, store_list):
@@ -104,10 +206,10 @@ def test_routes_survive_a_stop_between_their_writes(spark, path, deliver):
 def test_an_old_quote_never_replaces_a_newer_one_on_the_board(spark, path, deliver):
     start = partial(board.start_board, board_path=path("board"))
     deliver(start, [quote(1, at("11:00", WEDNESDAY), 3), quote(2, "11:00", 1, name=rows.PUT)])
-    with stop_halfway("replace_partitions", "quote_id = 1"), pytest.raises(StreamingQueryException):
+    with stop_after_first_file(), pytest.raises(StreamingQueryException):
         deliver(start, [quote(3, at("10:00", WEDNESDAY), 8)])
     deliver(start, [quote(4, "15:00", 500, minutes_late=5000)])
-    entries = catalog.board(spark, path("board")).read()
+    entries = board.read_board(spark, path("board"))
     assert rows_of(entries, "quote_id", "day_volume") == [(1, 8), (2, 1)]
 
 
@@ -138,7 +240,7 @@ def test_bucket_totals_follow_a_growing_history(spark, path):
         stream = watch_folder(spark, path("history"), SNAPSHOTS)
         query = monitors.start_bucket_totals(stream, path("totals"), StreamRun(path("progress")))
         query.awaitTermination()
-        return [row[2:] for row in rows_of(catalog.bucket_totals(spark, path("totals")).read())]
+        return [row[2:] for row in rows_of(monitors.read_bucket_totals(spark, path("totals")))]
 
     assert append_and_total(quote(1, "10:00", 5), quote(2, "16:15", 6)) == [
         ("09:45:00", 5, 1),
@@ -147,34 +249,28 @@ def test_bucket_totals_follow_a_growing_history(spark, path):
     assert append_and_total(quote(3, "09:50", 2, name=rows.PUT))[0] == ("09:45:00", 7, 2)
 
 
-def test_failure_rates_count_a_load_once_across_restarts(spark, path, deliver):
+def test_failure_rates_count_a_load_once_across_restarts_however_late(spark, path, deliver):
     start = partial(monitors.start_failure_rates, table_path=path("rates"))
     good, failed = rows.load(1, None), rows.load(2, None, final_url=None)
-    deliver(start, [good, rows.load(3, None, download_ts=at("23:59"))], PAGE_LOADS)
-    with stop_halfway("replace_partitions", "loads = 1"), pytest.raises(StreamingQueryException):
+    deliver(start, [good, rows.load(3, None, download_ts=at("00:10", NEXT_WEEK))], PAGE_LOADS)
+    with stop_after_first_file("_seen"), pytest.raises(StreamingQueryException):
         deliver(start, [good, failed], PAGE_LOADS)
     deliver(start, [failed], PAGE_LOADS)
-    rates = rows_of(
-        catalog.failure_rates(spark, path("rates")).read(), "period_start", "failure_rate"
-    )
-    starts = [
-        [at(first) + timedelta(minutes=15 * n) for n in range(4)] for first in ("09:45", "23:00")
-    ]
+    rates = rows_of(monitors.read_failure_rates(spark, path("rates")), "period_start", "failure_rate")
+    firsts = at("09:45"), at("23:15", NEXT_WEEK - timedelta(1))
+    starts = [[first + timedelta(minutes=15 * n) for n in range(4)] for first in firsts]
     assert rates == [(start, 0.5) for start in starts[0]] + [(start, 0) for start in starts[1]]
 
 
-def test_a_replay_lands_whole_days_in_order_and_leaves_the_session_as_it_was(spark, path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 200)
+def test_a_replay_lands_whole_days_in_order(spark, path):
     feed = [quote(n, at("10:00", TUESDAY + timedelta(n // 2)), 1) for n in range(6)]
     batches = []
 
     def start(stream, run):
         return run.each_batch(stream, lambda batch: batches.append(rows_of(batch, "quote_id")))
 
-    replay(start, "landed_ts", session.read.parquet(land(path("feed"), QUOTES, feed[::-1])))
+    replay(start, "landed_ts", spark.read.parquet(land(path("feed"), QUOTES, feed[::-1])))
     assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,), (5,)]]
-    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
 def test_the_ledger_shows_a_pull_before_its_other_side_arrives(spark, path):
@@ -186,15 +282,13 @@ def test_the_ledger_shows_a_pull_before_its_other_side_arrives(spark, path):
         progress = StreamRun(path("progress"))
         query = monitors.start_pull_ledger(load_stream, timer_stream, path("ledger"), progress)
         query.awaitTermination()
-        return rows_of(
-            catalog.pull_ledger(spark, path("ledger")).read(), "symbol", "loads", "finished"
-        )
+        return rows_of(monitors.read_pull_ledger(spark, path("ledger")), "symbol", "loads", "finished")
 
     def timer(timing_id, symbol):
         pull = {"symbol": symbol, "download_ts": at("10:30")}
         return pull | {"timing_id": timing_id, "stage": "Total Time", "elapsed_s": 2.0}
 
     assert run([rows.load(1, None)], [timer(1, "BBB")]) == [("AAA", 1, False), ("BBB", 0, True)]
-    assert run([rows.load(2, None, symbol="BBB")], [timer(2, "AAA")]) == [
-        ("AAA", 1, True), ("BBB", 1, True)
-    ]
+    run([rows.load(3, None, symbol="CCC", download_ts=at("10:00", NEXT_WEEK))], [])
+    late = run([rows.load(2, None, symbol="BBB")] * 2, [timer(2, "AAA")])
+    assert late == [("AAA", 1, True), ("BBB", 1, True), ("CCC", 1, False)]
