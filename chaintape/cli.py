@@ -18,6 +18,7 @@ from chaintape.session import build_session
 from chaintape.settings import SESSION, SHARD_SIZE, SITE, Site, TradingSession
 from chaintape.sources import catalog, csv_files, scans
 from chaintape.sources.dataset import Dataset
+from chaintape.sources.scratch import own_folder
 from chaintape.streaming import board, collector, deltas, monitors, routing, silence
 from chaintape.streaming.page_collector import PageCollector
 from chaintape.streaming.runtime import StreamRun, watch_folder
@@ -117,13 +118,18 @@ def _queries(_spark: SparkSession, _args: Arguments) -> None:
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-@command("name --data --out")
+@command("name --data --day --out")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a dataset, which stays unchanged."""
     known = ready_made_queries()
     if args.name not in known:
         raise SystemExit(f"there is no query {args.name!r}; the command 'queries' lists them")
-    _deliver(known[args.name](spark, args.data), args)
+    if args.day is None:
+        _deliver(known[args.name](spark, args.data), args)
+        return
+    with own_folder(spark, "day") as folder:
+        Dataset(spark, args.data).copy_of_day(args.day, folder.path)
+        _deliver(known[args.name](spark, folder.path), args)
 
 
 @command("--data --lists --history")

@@ -61,7 +61,8 @@ def menu_options(page: str, element_id: str) -> Column:
 def has_row_after_menu(page: str, element_id: str) -> Column:
     """Whether the first ``section`` after the menu inside an element holds a data row."""
     is_inside = f"{_from_first(_content('anchor'), 'select')} IS NOT NULL"
-    rest = _from_anchor(page, element_id, f"if({is_inside}, {_from_first('anchor', 'select')}, NULL)")
+    from_menu = f"if({is_inside}, {_from_first('anchor', 'select')}, NULL)"
+    rest = _from_anchor(page, element_id, from_menu)
     reaches_cell = sql_text(r"(?i)^(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td")
     return F.expr(f"({_from_first(rest, 'section')} RLIKE {reaches_cell}) IS TRUE")
 
@@ -91,7 +92,10 @@ def _up_to_attribute(name: str) -> str:
 
 
 def _from_anchor(page: str, element_id: str, wanted: str) -> str:
-    """SQL for the first ``wanted`` that is not null, of ``anchor``: the page from such an element."""
+    """SQL for the first ``wanted`` that is not null.
+
+    It is evaluated for each ``anchor``, the markup from an element with that id up to the next.
+    """
     name = f"(?-i:{re.escape(element_id)})"
     value = rf"""\s*=\s*(?:"{name}"|'{name}'|{name}[\s>])"""
     start = rf"<[a-z][^\s/>]*+\s{_up_to_attribute('id')}{value}"
@@ -123,14 +127,16 @@ def _nesting_runs(name: str) -> str:
 def _content(element: str) -> str:
     """SQL for what is inside the element with which some markup starts, up to its own end tag."""
     pattern = f"replace({sql_text(_nesting_runs('@'))}, '@', regexp_extract(markup, {_TAG_NAME}))"
-    inside = """aggregate(
+    depth = "scan.depth + if(run LIKE '</%', -1, 1)"
+    before_end_tag = "greatest(scan.length - if(scan.depth = 0, 1, 0), 0)"
+    inside = f"""aggregate(
         runs,
         named_struct('depth', 0, 'length', 0),
         (scan, run) -> if(
             scan.depth = 0 AND scan.length > 0,
             scan,
-            named_struct('depth', scan.depth + if(run LIKE '</%', -1, 1), 'length', scan.length + 1)),
-        scan -> array_join(slice(runs, 1, greatest(scan.length - if(scan.depth = 0, 1, 0), 0)), ''))"""
+            named_struct('depth', {depth}, 'length', scan.length + 1)),
+        scan -> array_join(slice(runs, 1, {before_end_tag}), ''))"""
     outer = let("runs", f"regexp_extract_all(markup, {pattern})", inside)
     is_empty = f"markup RLIKE {sql_text(f'^{ANY_TAG}(?<=/>)')}"
     content = f"if({is_empty}, '', regexp_replace({outer}, {sql_text(f'^{ANY_TAG}')}, ''))"

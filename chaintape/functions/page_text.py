@@ -40,8 +40,9 @@ def _decoded(text: str) -> str:
     """Cut the text before each "&" and replace each part's start once: "&amp;lt;" gives "&lt;"."""
     references = ", ".join(f"regexp_extract(part, {sql_text(form)})" for form in _REFERENCES)
     named = f"try_element_at(from_json({sql_text(_NAMED)}, 'MAP<STRING, STRING>'), name)"
-    character = f"CASE WHEN name LIKE '#%' THEN {_numbered('name')} WHEN name != '' THEN {named} END"
-    readings = f"transform(array({references}), name -> {character} || substr(part, length(name) + 2))"
+    character = f"if(name LIKE '#%', {_numbered('name')}, {named})"
+    reading = f"if(name = '', NULL, {character} || substr(part, length(name) + 2))"
+    readings = f"transform(array({references}), name -> {reading})"
     replaced = f"coalesce(get(array_compact({readings}), 0), part)"
     return f"array_join(transform(split({text}, '(?=&)'), part -> {replaced}), '')"
 

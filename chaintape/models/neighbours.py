@@ -34,9 +34,10 @@ _MATCHES = "symbol string, target string, similarity double"
 def nearest_neighbours(
     profiles: DataFrame, count: int = 5, probes: int = PROBES, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """For each ``symbol``, the ``count`` others found whose ``profile`` has the greatest dot product.
+    """For each ``symbol``, the ``count`` others found with the most similar ``profile``.
 
-    A symbol meets at most ``probes`` times ``cell_size`` others. Similarities are exact.
+    A symbol meets at most ``probes`` times ``cell_size`` others. Similarities are exact dot
+    products.
     """
     return search_cells(*assign_cells(profiles, count, probes, cell_size), count)
 

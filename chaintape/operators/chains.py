@@ -1,6 +1,6 @@
 """From the chain pages of a pull to typed, stamped quote rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock, contracts, markup, urls, values
@@ -43,10 +43,15 @@ def settle_expirations(loads: DataFrame, site: Site = SITE, with_tables: bool =
     return with_faults(first_good_pages(parse_chain_pages(loads, site, with_tables)))
 
 
+def page_facts(site: Site = SITE) -> dict[str, Column]:
+    """What decides whether a chain ``page`` is usable."""
+    has_calls = markup.has_row_after_menu("page", site.menu_id)
+    return pages.header_columns(site) | {"has_calls": has_calls}
+
+
 def parse_chain_pages(loads: DataFrame, site: Site = SITE, with_tables: bool = False) -> DataFrame:
-    """Each chain load's ``content`` and its ``precedence``, which is null unless the load is good."""
-    facts = pages.header_columns(site)
-    facts["has_calls"] = markup.has_row_after_menu("page", site.menu_id)
+    """Each chain load's ``content`` and its ``precedence``, which is null unless it is good."""
+    facts = page_facts(site)
     if with_tables:
         facts["tables"] = markup.tables("page")
     return (
@@ -73,7 +78,7 @@ def with_faults(chosen: DataFrame) -> DataFrame:
     """Unpack the chosen pages and add their ``fault``."""
     fault = """CASE WHEN requested_url IS NULL THEN 'not_found'
                     WHEN price_text IS NULL OR source_time IS NULL THEN 'no_data' END"""
-    return chosen.select(*_EXPIRATION, "content.*").withColumn("fault", F.expr(fault))
+    return chosen.select("*", "content.*").drop("content").withColumn("fault", F.expr(fault))
 
 
 def mark_reached(expirations: DataFrame) -> DataFrame:

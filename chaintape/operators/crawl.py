@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintape.functions import urls
+from chaintape.functions import markup, urls
+from chaintape.functions.expressions import once
 from chaintape.operators import chains, pages, symbol_lists
 from chaintape.operators.pages import LOADED
 from chaintape.settings import SITE, Site
@@ -36,32 +37,44 @@ def settle_attempts(loads: DataFrame, site: Site = SITE) -> DataFrame:
 
 def pull_outcomes(loads: DataFrame, site: Site = SITE) -> DataFrame:
     """How each pull ended (``ok``, ``not_found``, ``no_data``) and the pages it kept or skipped."""
-    in_budget = loads.withColumn("in_budget", site.within_budget())
-    openings = (
-        pages.with_menu(in_budget, site)
-        .groupBy(*PULL_KEY)
-        .agg(
-            F.expr("bool_or(in_budget AND has_options) AS is_offered"),
-            F.expr(f"bool_or(in_budget AND kind = 'index' AND {LOADED}) AS has_index"),
-            F.expr("bool_or(kind = 'lookup' AND contains(final_url, 'quote')) AS is_renamed"),
-        )
+    counts = F.expr(LOADED) & site.within_budget()
+    is_index = counts & F.expr("kind = 'index'")
+    is_chain = F.expr("kind = 'chain' AND expiry_idx IS NOT NULL")
+    content = F.struct("requested_url", *(v.alias(k) for k, v in chains.page_facts(site).items()))
+    options = markup.menu_options("page", site.menu_id)
+    judged = loads.withColumn("page", once(F.when(counts, markup.visible("html")))).select(
+        *PULL_KEY,
+        F.when(is_chain, F.col("expiry_idx")).alias("expiry_idx"),
+        F.when(is_chain & counts, F.struct("attempt", "load_id")).alias("precedence"),
+        F.when(is_chain & counts, content).alias("content"),
+        F.when(is_index, F.size(options) > 0).alias("is_offered"),
+        is_index.alias("has_index"),
+        F.expr("kind = 'lookup' AND contains(final_url, 'quote') AS is_renamed"),
+    )
+    flags = [F.bool_or(name).alias(name) for name in ("is_offered", "has_index", "is_renamed")]
+    # All of a pull's other loads form one group without an expiration, which has no fault.
+    chosen = judged.groupBy(*PULL_KEY, "expiry_idx").agg(
+        F.min_by("content", "precedence").alias("content"), *flags
     )
-    endings = (
-        chains.mark_reached(chains.settle_expirations(loads, site))
+    pulls = (
+        chains.with_faults(chosen)
+        .withColumn("fault", F.expr("if(expiry_idx IS NULL, NULL, fault)"))
+        .transform(chains.mark_reached)
         .groupBy(*PULL_KEY)
         .agg(
             F.expr("min_by(fault, if(fault IS NULL, NULL, expiry_idx)) AS fault"),
             F.expr("count_if(is_reached AND has_calls) AS kept"),
             F.expr("count_if(is_reached AND NOT has_calls) AS skipped"),
+            *flags,
         )
     )
-    return openings.join(endings, PULL_KEY, "left").selectExpr(
+    return pulls.selectExpr(
         *PULL_KEY,
         """CASE WHEN is_offered THEN coalesce(fault, 'ok')
                 WHEN has_index AND is_renamed THEN 'no_data'
                 ELSE 'not_found' END AS outcome""",
-        "if(is_offered, coalesce(kept, 0), 0) AS pages_ok",
-        "if(is_offered, coalesce(skipped, 0), 0) AS pages_skipped",
+        "if(is_offered, kept, 0) AS pages_ok",
+        "if(is_offered, skipped, 0) AS pages_skipped",
     )
 
 

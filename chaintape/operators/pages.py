@@ -1,7 +1,7 @@
 """What single pages hold: tables, the expiration menu, the price and the market notice.
 
-Everything is extracted before the first shuffle, so whole pages never cross the network. A load
-that was delivered more than once counts once.
+Everything is extracted before pages are grouped. Whole pages cross the network only if a scan is
+too small to keep the cores busy. A load that was delivered more than once counts once.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -34,7 +34,8 @@ def publish_analysis(
             "symbols": activity.daily_report(pulls),
             "heatmap": activity.activity_heatmap(pulls, lists, shard_size=shard_size, grid=grid),
         }
-        tables = {name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in results.items()}
-        for name, table in tables.items():
-            table.replace_partitions(results[name])
+        tables = {}
+        for name, rows in results.items():
+            tables[name] = Table(spark, f"{folder}/{name}", rows.schema)
+            tables[name].replace_partitions(rows)
     return tables

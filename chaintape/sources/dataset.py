@@ -1,11 +1,13 @@
 """The collector's input tables, kept side by side in one folder as ``<name>.parquet``."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintape import schemas
-from chaintape.sources import catalog
+from chaintape.functions import clock
+from chaintape.sources import catalog, files
 from chaintape.sources.scans import scan_page_loads, spread
 from chaintape.sources.scratch import new_path
 
@@ -81,6 +83,15 @@ class Dataset:
         """The lines of the end-of-day CSV downloads, spread over the cores for parsing."""
         return spread(self.read("export_lines"))
 
+    def copy_of_day(self, day: date, folder: str) -> None:
+        """Write a dataset with only the pulls of ``day``, and all lists, listings and lookups."""
+        for name in TABLES:
+            if files.exists(self.spark, self.path(name)):
+                rows = self.read(name)
+                if "download_ts" in rows.columns:
+                    rows = rows.where(clock.falls_on("download_ts", day))
+                rows.write.parquet(Dataset(self.spark, folder).path(name))
+
     def copy_of_history(self, path: str | None = None) -> str:
         """Create a history table from the snapshots, by default in scratch; return its path."""
         copy = catalog.history(self.spark, path or new_path(self.spark, "history"))

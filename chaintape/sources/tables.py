@@ -63,7 +63,8 @@ class PullSpan:
         """A filter that covers the ranges. The last stands alone, so no straggler widens it."""
         times = F.lit(False)
         for part in map(PullSpan, filter(None, (self.ranges[:-1], self.ranges[-1:]))):
-            times |= F.col("download_ts").between(*map(clock.local_literal, (part.first, part.last)))
+            first, last = map(clock.local_literal, (part.first, part.last))
+            times |= F.col("download_ts").between(first, last)
         return times
 
     def calendar(self, spark: SparkSession) -> DataFrame:
@@ -139,7 +140,7 @@ class Table:
         cut short, the next ``recover`` of any writer moves in the rest.
         """
         writer = self._writer(rows, "static")
-        pending = self._prepare(lambda folder: writer.parquet(f"{folder}/files"), "appending", prefix)
+        pending = self._prepare(writer, "files", "appending", prefix)
         folders = files.matching(self.spark, f"{pending.path}/files/*=*")
         self._finish_append(pending.path)
         pending.remove()
@@ -174,8 +175,7 @@ class Table:
         if not self._folders_of(partitions):
             self.replace_partitions(changed)
             return
-        writer = self._conform(changed).write
-        pending = self._prepare(lambda folder: writer.parquet(f"{folder}/rows"), "ready")
+        pending = self._prepare(self._conform(changed).write, "rows", "ready")
         self._publish(pending.path)
         pending.remove()
 
@@ -209,11 +209,13 @@ class Table:
         folders = (f"{self.path}/{self.partition_by}={value}" for value in partitions)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _prepare(self, save: Callable[[str], None], marker: str, tag: str = "") -> files.OwnFolder:
-        """A hidden folder that ``save`` has filled, marked as complete."""
-        pending = files.OwnFolder(self.spark, self.path, f"_pending-{tag}")
+    def _prepare(
+        self, writer: DataFrameWriter, content: str, marker: str, prefix: str = ""
+    ) -> files.OwnFolder:
+        """A hidden folder with the written ``content``, and a ``marker`` once that is complete."""
+        pending = files.OwnFolder(self.spark, self.path, f"_pending-{prefix}")
         try:
-            save(pending.path)
+            writer.parquet(f"{pending.path}/{content}")
         except BaseException:
             pending.remove()
             raise

@@ -66,14 +66,16 @@ class Collector:
             return
         self._history.recover()
         self._load_marks(span.days)
-        listed = lookup(self._origin.stamp(readings), self._roster_of(span), SYMBOL_DAY, "left_semi")
+        stamped = self._origin.stamp(readings)
+        listed = lookup(stamped, self._roster_of(span), SYMBOL_DAY, "left_semi")
         with own_folder(self._spark, "batch") as folder:
             fresh = stage(self._origin.unstored(listed, self._history.read_span(span)), folder)
             contracts = fresh.select(*CONTRACT_DAY).distinct()
             marks = _highest(self._marks.rows.join(contracts, CONTRACT_DAY, "left_semi"))
             rows = stage(volume_deltas(fresh, marks, self._order, self._origin.identity), folder)
             self._history.write(rows)
-            self._marks.add(rows.where("volume > 0").selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
+            rises = rows.where("volume > 0")
+            self._marks.add(rises.selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
 
     def _load_marks(self, days: list[date]) -> None:
         if new_days := set(days) - self._marked_days:

@@ -43,7 +43,7 @@ def read_volume_deltas(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 class Increments:
-    """Keeps at hand the steps of open days: the last hour's, and of earlier ones each contract's last.
+    """Keeps at hand, for the open days, each contract's steps of the last hour and the one before.
 
     A batch that reaches further back has its days' steps read from the table again.
     """
@@ -63,7 +63,8 @@ class Increments:
         table.recover()
         self._load_steps(span)
         fresh = drop_copies(quotes).join(table.read_span(span), QUOTE_ID, "left_anti")
-        touched = self.steps.rows.join(quotes.select(*CONTRACT_DAY).distinct(), CONTRACT_DAY, "semi")
+        contracts = quotes.select(*CONTRACT_DAY).distinct()
+        touched = self.steps.rows.join(contracts, CONTRACT_DAY, "left_semi")
         known = _latest_versions(touched).withColumnRenamed("volume", "stored")
         measured = volume_deltas(fresh.unionByName(known, allowMissingColumns=True))
         with own_folder(self._spark, "batch") as folder:

@@ -1,4 +1,4 @@
-"""Two ways for a batch to pay only for what it changes: add rows now, and fold them now and then."""
+"""Two ways for a batch to pay only for what it changes: add rows now and fold them later."""
 
 import uuid
 from collections import defaultdict

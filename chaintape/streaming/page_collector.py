@@ -83,6 +83,7 @@ class PageCollector:
         return pages.withColumn("download_date", F.col("download_ts").cast("date"))
 
     def _collect(self, parsed: DataFrame) -> None:
-        rows = chains.quotes_on_pages(chains.with_faults(chains.first_good_pages(parsed)), self._site)
+        expirations = chains.with_faults(chains.first_good_pages(parsed))
+        rows = chains.quotes_on_pages(expirations, self._site)
         with own_folder(self._spark, "readings") as folder:
             self._collector.collect(stage(quotes.highest_readings(rows, chains.ROW_PLACE), folder))

@@ -57,6 +57,6 @@ class StreamRun:
         return self._start(stream, lambda batch, number: handle(batch, f"{stream_id()}-{number}"))
 
     def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        when = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(**when).foreachBatch(handle).start()

@@ -2,8 +2,8 @@
 
 The table holds each symbol's *stretches* of pulls without a silence between them, a handful per
 day. Each row also describes the silence after its stretch. A late pull extends or joins stretches,
-which shortens or withdraws an alert, however late it comes. A batch appends a new ``version`` of the
-rows of just those symbols that it pulled or whose alert it raises.
+which shortens or withdraws an alert, however late it comes. A batch appends a new ``version`` of
+the rows of just those symbols that it pulled or whose alert it raises.
 """
 
 from datetime import date, datetime, timedelta

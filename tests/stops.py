@@ -22,7 +22,7 @@ def stop_halfway(method: str = "write", written: str = "hash(download_ts) % 2 =
 
 
 def stop_after_first_file(below: str = ""):
-    """A context in which an append fails once it has moved one file to a path with ``below`` in it."""
+    """A context in which an append fails after moving one file to a path that holds ``below``."""
     original = files.move_once
 
     def move_and_stop(spark, source, target):

@@ -216,7 +216,7 @@ def test_neighbours_when_a_third_of_the_profiles_are_the_same(spark, monkeypatch
     profiles = {f"S{n}": np.sqrt(share) for n, share in enumerate(shares)}
     monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 800)
     for probes, least in {1000: 1, 16: 0.95}.items():
-        found = neighbours.nearest_neighbours(profile_frame(spark, profiles), 5, probes, cell_size=64)
+        found = neighbours.nearest_neighbours(profile_frame(spark, profiles), 5, probes, 64)
         assert recall(found, profiles) >= least
 
 

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from chaintape.operators import activity, increments, sketches
 from chaintape.plans import analysis, collect, daily, intake, upkeep
-from chaintape.schemas import EXPORT_LINES, PAGE_LOADS, QUOTES, SNAPSHOTS, SYMBOL_LISTS, SchemaMismatch
+from chaintape.schemas import (
+    EXPORT_LINES,
+    PAGE_LOADS,
+    QUOTES,
+    SNAPSHOTS,
+    SYMBOL_LISTS,
+    SchemaMismatch,
+)
 from chaintape.sources import catalog
 from chaintape.sources.dataset import Dataset
 from chaintape.sources.tables import partitions_of
@@ -190,11 +197,13 @@ def test_a_full_export_has_the_layout_of_a_download_and_replaces_the_last(spark,
     intake.export_all_quotes(frame(spark, QUOTES, feed), path("export"))
     (file,) = Path(path("export")).glob("*.csv")
     records = csv.DictReader(file.read_text().splitlines())
-    assert [(r[""], r["Volume"], r["Expiration Date"], r["Download DateTime"]) for r in records] == [
+    shown = "", "Volume", "Expiration Date", "Download DateTime"
+    assert [tuple(map(record.get, shown)) for record in records] == [
         ("0", "6", "March 6, 2024", "2024-03-05 10:00:00"),
         ("1", "5", "", "2024-03-05 10:00:00.500000"),
     ]
-    assert len(records.fieldnames) == 21 and records.fieldnames[1::19] == ["Contract Name", "Option Type"]
+    assert len(records.fieldnames) == 21
+    assert records.fieldnames[1::19] == ["Contract Name", "Option Type"]
 
 
 def test_batch_after_batch_equals_one_rebuild(data, path):

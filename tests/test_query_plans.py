@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chaintape.operators import activity, chains, increments, market, quotes
+from chaintape.operators import activity, chains, crawl, increments, market, quotes
 from chaintape.operators.joins import lookup
 from chaintape.sources import catalog, scans
 from chaintape.sources.dataset import Dataset
@@ -45,8 +45,11 @@ def test_bucket_totals_read_four_columns_and_shuffle_once(data, plan_of):
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "partial_sum" in plan
 
 
-def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(data, plan_of):
-    plan = plan_of(chains.build_chain_quotes(data.loads))
+@pytest.mark.parametrize("job", [chains.build_chain_quotes, crawl.pull_outcomes])
+def test_pages_that_fill_the_cores_are_parsed_once_and_never_shuffled(data, plan_of, job):
+    session = data.spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    plan = plan_of(job(Dataset(session, data.folder).pages))
     assert "Python" not in plan and plan.count("regexp_replace(html") == 1
     assert not any("html" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan))
 

@@ -94,7 +94,7 @@ def test_steps_shrink_to_a_mark_and_the_last_hour_and_lose_no_straggler(spark, p
     assert_same_rows(deltas.read_volume_deltas(spark, path("increments")), volume_deltas(quotes))
 
 
-def test_a_running_collector_keeps_its_marks_through_folds_and_days(spark, path, store_list, monkeypatch):
+def test_marks_hold_through_folds_and_days(spark, path, store_list, monkeypatch):
     monkeypatch.setattr(journal, "FOLD_EVERY", 2)
     store_list(["AAA"])
     live = collector.Collector(spark, path("lists"), path("history"), collect.LIVE, ["download_ts"])
@@ -107,15 +107,16 @@ def test_a_running_collector_keeps_its_marks_through_folds_and_days(spark, path,
 
 def test_a_file_that_was_changed_a_month_ago_is_collected(spark, path, deliver, store_list):
     store_list(["AAA"])
-    start = partial(collector.start_collector, lists_path=path("lists"), history_path=path("history"))
+    history = catalog.history(spark, path("history"))
+    start = partial(collector.start_collector, lists_path=path("lists"), history_path=history.path)
     deliver(start, [quote(1, "10:00", 5)])
     (old_file,) = Path(land(path("landed/old"), QUOTES, [quote(2, "11:00", 7)])).iterdir()
     os.utime(old_file, (time.time() - 30 * 86_400,) * 2)
     deliver(start, [])
-    assert rows_of(catalog.history(spark, path("history")).read(), "volume") == [(2,), (5,)]
+    assert rows_of(history.read(), "volume") == [(2,), (5,)]
 
 
-def test_pages_are_collected_as_in_one_batch_though_pulls_span_restarts(spark, path, deliver, store_list):
+def test_pages_of_a_pull_may_span_restarts(spark, path, deliver, store_list):
     def pages():
         return PageCollector(spark, path("lists"), path("history"), path("parsed"))
 
@@ -125,7 +126,8 @@ def test_pages_are_collected_as_in_one_batch_though_pulls_span_restarts(spark, p
 
     store_list(["AAA"])
     history = catalog.history(spark, path("history"))
-    deliver(pages().start, [load(1, "10:00", 0, 5), load(2, "11:00", 0, 8, final_url=None)], PAGE_LOADS)
+    first = [load(1, "10:00", 0, 5), load(2, "11:00", 0, 8, final_url=None)]
+    deliver(pages().start, first, PAGE_LOADS)
     assert rows_of(history.read(), "volume") == [(5,)]
     deliver(pages().start, [load(3, "11:00", 1, 2), load(4, "11:00", 0, 9, attempt=2)], PAGE_LOADS)
     last = [load(5, "12:00", 0, 10), load(6, "12:00", 1, 3, final_url=None), load(7, "12:00", 2, 3)]
@@ -147,7 +149,7 @@ def test_pages_are_collected_as_in_one_batch_though_pulls_span_restarts(spark, p
         (monitors.start_bucket_totals, SNAPSHOTS, rows.snapshot),
     ],
 )
-def test_a_batch_of_one_row_adds_one_row_until_a_fold(path, deliver, monkeypatch, start, schema, make):
+def test_one_row_adds_one_row_until_a_fold(path, deliver, monkeypatch, start, schema, make):
     def files_after(*delivery):
         deliver(lambda stream, run: start(stream, path("table"), run), list(delivery), schema)
         return rows.data_files(path("table"))
@@ -169,8 +171,8 @@ def test_bucket_totals_count_a_late_row_and_a_repeated_batch_once(spark, path, d
     with stop_after_first_file(), pytest.raises(StreamingQueryException):
         deliver(start, late, SNAPSHOTS)
     deliver(start, [rows.snapshot(4, "10:00", None)], SNAPSHOTS)
-    totals = monitors.read_bucket_totals(spark, path("totals"))
-    assert rows_of(totals, "download_date", "volume", "row_count") == [(TUESDAY, 70, 2), (NEXT_WEEK, 3, 2)]
+    totals = monitors.read_bucket_totals(spark, path("totals")).drop("symbol", "bucket_start")
+    assert rows_of(totals) == [(TUESDAY, 70, 2), (NEXT_WEEK, 3, 2)]
 
 
 def test_the_symbol_filter_picks_up_a_new_list_while_it_runs(spark, path, store_list):
@@ -256,7 +258,8 @@ def test_failure_rates_count_a_load_once_across_restarts_however_late(spark, pat
     with stop_after_first_file("_seen"), pytest.raises(StreamingQueryException):
         deliver(start, [good, failed], PAGE_LOADS)
     deliver(start, [failed], PAGE_LOADS)
-    rates = rows_of(monitors.read_failure_rates(spark, path("rates")), "period_start", "failure_rate")
+    table = monitors.read_failure_rates(spark, path("rates"))
+    rates = rows_of(table, "period_start", "failure_rate")
     firsts = at("09:45"), at("23:15", NEXT_WEEK - timedelta(1))
     starts = [[first + timedelta(minutes=15 * n) for n in range(4)] for first in firsts]
     assert rates == [(start, 0.5) for start in starts[0]] + [(start, 0) for start in starts[1]]
@@ -282,7 +285,8 @@ def test_the_ledger_shows_a_pull_before_its_other_side_arrives(spark, path):
         progress = StreamRun(path("progress"))
         query = monitors.start_pull_ledger(load_stream, timer_stream, path("ledger"), progress)
         query.awaitTermination()
-        return rows_of(monitors.read_pull_ledger(spark, path("ledger")), "symbol", "loads", "finished")
+        ledger = monitors.read_pull_ledger(spark, path("ledger"))
+        return rows_of(ledger, "symbol", "loads", "finished")
 
     def timer(timing_id, symbol):
         pull = {"symbol": symbol, "download_ts": at("10:30")}

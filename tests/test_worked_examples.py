@@ -30,7 +30,8 @@ def run(spark, path):
 
 def test_a_shard_is_alive_in_the_bucket_that_its_pull_closes(run):
     pulls = [("09:45", "S0"), ("10:00", "S0"), ("09:50", "S0"), ("10:00", "S7"), ("16:15", "S8")]
-    stored = [snapshot(n, ts, None, symbol) for n, (ts, symbol) in enumerate([*pulls, ("12:00", "X")])]
+    pulls.append(("12:00", "UNLISTED"))
+    stored = [snapshot(n, ts, None, symbol) for n, (ts, symbol) in enumerate(pulls)]
     found = run(lists.shard_liveness, option_snapshots=stored, symbol_lists=TWO_SHARDS)
     alive = rows_of(found.where("NOT is_dead"), "shard", "bucket_start", "symbols_seen")
     assert alive == [(0, "09:45:00", 2), (1, "16:00:00", 1)] and found.count() == 52
@@ -47,7 +48,8 @@ def test_an_outage_is_longer_than_a_quarter_hour(run):
 
 
 def test_only_the_latest_lookup_counts_and_only_for_one_hop(run):
-    results = [("A", "quote?p=X"), ("A", "quote?q=1&p=B#top"), ("B", "quote?p=Y"), ("B", "lookup?p=Z")]
+    results = [("A", "quote?p=X"), ("A", "quote?q=1&p=B#top")]
+    results += [("B", "quote?p=Y"), ("B", "lookup?p=Z")]
     lookups = [
         {"lookup_id": n, "symbol": symbol, "lookup_ts": at("10:00"), "result_url": url}
         for n, (symbol, url) in enumerate(results)
@@ -58,25 +60,29 @@ def test_only_the_latest_lookup_counts_and_only_for_one_hop(run):
 
 
 def test_a_fall_is_measured_against_strictly_earlier_pulls(run):
-    totals = [("10:00", 25), ("10:00", 9), ("10:10", 20), ("10:20", None), ("10:30", 25), ("10:40", -1)]
+    totals = [("10:00", 25), ("10:00", 9), ("10:10", 20), ("10:20", None)]
+    totals += [("10:30", 25), ("10:40", -1)]
     feed = [quote(n, *reading) for n, reading in enumerate(totals)] * 2
     found = run(audits.volume_corrections, option_quotes=feed)
-    assert rows_of(found, "quote_id", "shortfall", "recovered_ts") == [(2, 5, at("10:30")), (5, 26, None)]
+    expected = [(2, 5, at("10:30")), (5, 26, None)]
+    assert rows_of(found, "quote_id", "shortfall", "recovered_ts") == expected
 
 
 def test_the_lower_of_two_equally_near_strikes_is_at_the_money(run):
     def row(row_id, ts, name, strike, volatility):
-        terms = {"strike": Decimal(strike), "underlying_price": Decimal(11), "expiration_date": MARCH}
+        terms = dict(strike=Decimal(strike), underlying_price=Decimal(11), expiration_date=MARCH)
         return snapshot(row_id, ts, 0, name=name, implied_volatility=volatility, **terms)
 
-    stored = [row(1, "10:00", PUT, 11, 50), row(2, "11:00", PUT, 12, 40), row(3, "11:00", CALL, 10, 30)]
-    stored += [row(4, "11:00", CALL, 10, 20), row(5, "12:00", PUT, 11, 0)]
+    stored = [row(1, "10:00", PUT, 11, 50), row(2, "11:00", PUT, 12, 40)]
+    stored += [row(3, "11:00", CALL, 10, 30), row(4, "11:00", CALL, 10, 20)]
+    stored += [row(5, "12:00", PUT, 11, 0)]
     found = run(market.atm_term_structure, option_snapshots=stored)
     assert rows_of(found) == [(TUESDAY, "AAA", MARCH, at("11:00"), 11, 10, 30, None)]
 
 
 def test_a_grid_time_sees_the_last_row_up_to_itself_even_if_that_is_null(run):
-    readings = [("15:45", None, Decimal(1)), ("16:01", 2, Decimal(2)), ("16:01", 3, None), ("16:16", 9, None)]
+    readings = [("15:45", None, Decimal(1)), ("16:01", 2, Decimal(2))]
+    readings += [("16:01", 3, None), ("16:16", 9, None)]
     stored = [snapshot(n, ts, volume, bid=bid) for n, (ts, volume, bid) in enumerate(readings)]
     found = run(market.chain_as_of_buckets, option_snapshots=stored)
     expected = [(at("15:45"), 1, 0), (at("16:00"), 1, 0), (at("16:15"), None, 5)]
@@ -85,13 +91,13 @@ def test_a_grid_time_sees_the_last_row_up_to_itself_even_if_that_is_null(run):
 
 def test_a_correlation_needs_three_pairs(run):
     # Imbalances 1, 0, -1 against returns 0.1, -0.1, 0.
-    stored = []
-    for symbol, calls, puts, closes in [("A", 4, 0, [11, 12]), ("B", 2, 2, [9, 9]), ("C", 0, 4, [10])]:
+    stored, symbols = [], [("A", 4, 0, [11, 12]), ("B", 2, 2, [9, 9]), ("C", 0, 4, [10])]
+    for symbol, calls, puts, closes in symbols:
         days = [(0, CALL, calls, 10), (0, PUT, puts, 10)]
         days += [(later, CALL, 0, close) for later, close in enumerate(closes, start=1)]
         for later, name, volume, close in days:
-            ts = at("12:00", TUESDAY + timedelta(later))
-            stored.append(snapshot(len(stored), ts, volume, symbol, name, underlying_price=Decimal(close)))
+            ts, price = at("12:00", TUESDAY + timedelta(later)), Decimal(close)
+            stored.append(snapshot(len(stored), ts, volume, symbol, name, underlying_price=price))
     found = run(market.flow_return_correlation, option_snapshots=stored)
     assert_same_rows(found, [(TUESDAY, 1, 3, 0.5), (TUESDAY, 2, 2, None)])
 
@@ -124,7 +130,8 @@ def test_a_spell_lasts_over_a_quarter_hour_and_any_other_notice_ends_it(run):
 
 def test_a_pull_is_truncated_only_if_it_lacks_the_last_expirations(run):
     pulls = {at("10:00"): [MARCH, MARCH], at("11:00"): [APRIL, MAY], at("12:00"): [None]}
-    pages = [(ts, day) for ts, days in pulls.items() for day in days] + [(at("10:00", WEDNESDAY), MAY)]
+    pages = [(ts, day) for ts, days in pulls.items() for day in days]
+    pages.append((at("10:00", WEDNESDAY), MAY))
     stored = [snapshot(n, ts, 0, expiration_date=day) for n, (ts, day) in enumerate(pages)]
     assert [row[2:] for row in rows_of(run(audits.incomplete_pulls, option_snapshots=stored))] == [
         (at("10:00"), 3, [APRIL, MAY], True),
