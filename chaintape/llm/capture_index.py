@@ -79,7 +79,7 @@ def build_index(spark: SparkSession, folder: str, block_lines: int = 1000) -> No
 
 
 def lookup_urls(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
-    """The captures whose key is that of one of ``urls``, each once, as ``fetch_records`` takes them.
+    """The captures whose key is that of one of ``urls``, each once, for ``fetch_records``.
 
     A null or empty URL finds the pages that had none, and an unknown one finds nothing.
     """

@@ -40,9 +40,8 @@ def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     positions appends. Null ids and inserts are empty. ``ids`` must come from this tokenizer.
     """
     _require_lossless(tokenizer)
-    edit = F.struct(
-        F.coalesce("ids", F.array()).alias("ids"), "start", "stop", text_of("insert").alias("insert")
-    )
+    ids = F.array_compact(F.coalesce("ids", F.array())).alias("ids")
+    edit = F.struct(ids, "start", "stop", text_of("insert").alias("insert"))
     return with_computed(edits, edit, _edit_all, tokenizer, "ids array<int>")
 
 

@@ -8,7 +8,6 @@ the bits needed to describe the text by that language, and the language that nee
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintape.llm.batches import flat_bytes, offsets_of, ranges, text_of, with_computed
+from chaintape.llm.batches import flat_bytes, offsets_of, text_of, with_computed
 
 UNDETERMINED = "und"
 
-_PASSAGE_BYTES = 256
+_PASSAGE = 256
 _LANE_BYTES, _RUN_UP_BYTES = 256, 48
 
 
@@ -38,7 +37,7 @@ class LanguageModel:
         if self.samples and known.any():
             lanes = Lanes(normalize(texts.filter(known)))
             phrases = np.array([automaton.count_phrases(lanes) for automaton in self._automata])
-            phrase_bits = np.log2([[len(sample)] for sample in self.samples.values()])
+            phrase_bits = np.log2([[len(sample) + 1] for sample in self.samples.values()])
             bits = phrases * phrase_bits
             fewest = bits.min(axis=0)
             languages[known] = np.array(list(self.samples), object)[bits.argmin(axis=0)]
@@ -63,38 +62,38 @@ def fit_languages(
 ) -> LanguageModel:
     """Gather at most ``sample_bytes`` of each language from at most ``sample_docs`` of its texts.
 
-    Texts are drawn by their hash, so copies count once and row order does not matter. Rows without
-    a label or a letter are ignored. An automaton takes about 250 bytes per byte of its sample in
-    every Python worker, so lower ``sample_bytes`` for dozens of languages. More than
-    ``max_languages`` labels are refused.
+    Texts are drawn by their hash, so copies count once and row order does not matter. They give
+    passages in turn, so no long one fills a sample alone. Rows without a label or a letter are
+    ignored, and more than ``max_languages`` labels are refused. An automaton takes about 250 bytes
+    per byte of its sample in every Python worker, so lower ``sample_bytes`` for many languages.
     """
     text = text_of(text_col)
     texts = labelled.select(
         F.col(label_col).cast("string").alias("label"),
         text.alias("text"),
         F.xxhash64(text).alias("draw"),
-    ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ).where(F.col("label").isNotNull() & has_letter("text"))
     place = F.dense_rank().over(Window.partitionBy("label").orderBy("draw"))
     draws = texts.select("label", "draw").distinct().withColumn("place", place)
     drawn = draws.where(F.col("place") <= sample_docs).take(max_languages * sample_docs + 1)
     if len({row.label for row in drawn}) > max_languages:
         raise ValueError(f"{label_col} holds more than {max_languages} languages")
     wanted = F.broadcast(labelled.sparkSession.createDataFrame(drawn, draws.schema))
-    usable = F.left("text", F.lit(sample_bytes)).alias("text")
-    chosen = texts.join(wanted, ["label", "draw"]).select("label", "place", usable).distinct()
+    chosen = texts.join(wanted, ["label", "draw"]).distinct()
     by_language = defaultdict(list)
-    for label, _, sampled in sorted(chosen.collect()):
-        by_language[label].append(sampled)
-    return LanguageModel(
-        {label: _interleave(found)[:sample_bytes] for label, found in by_language.items()}
-    )
+    # Twice as many as could fill a sample, since some are short and normalising shortens all.
+    for label, _, passage in sorted(_passages(chosen, 2 * sample_bytes // _PASSAGE + 1).collect()):
+        by_language[label].append(passage)
+    normalized = normalize(pa.array(map(" ".join, by_language.values()), pa.string()))
+    samples = (sample[:sample_bytes] for sample in normalized.cast(pa.binary()).to_pylist())
+    return LanguageModel(dict(zip(by_language, samples, strict=True)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``entropy`` in bits per byte.
 
     The score is the winner's share if every further phrase makes a language e times less likely.
-    It falls to 0 as phrases shrink from two bytes to one, as they do in a script that no sample has.
+    It falls to 0 as phrases shrink from two bytes to one, as in a script that no sample has.
     Ties go to the first name. A text that is null or has no letter, and every text if the model is
     empty, gets ``und`` and zeros. Rows are scored one by one, with no shuffle; columns named like
     the results are replaced.
@@ -103,19 +102,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return with_computed(docs, text_of(text_col), LanguageModel.predict, model, columns)
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text can be given a language at all."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def normalize(texts: pa.Array) -> pa.Array:
     """Lower-case words, each between single spaces."""
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     return pc.replace_substring_regex(padded, r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
 
 
-def _interleave(texts: list[str]) -> bytes:
-    """Passages from each text in turn, so that no long text fills a sample alone."""
-    passages = [
-        [text[at : at + _PASSAGE_BYTES] for at in range(0, len(text), _PASSAGE_BYTES)]
-        for text in normalize(pa.array(texts)).cast(pa.binary()).to_pylist()
-    ]
-    return b" " + b"".join(map(b"".join, zip_longest(*passages, fillvalue=b"")))
+def _passages(texts: DataFrame, count: int) -> DataFrame:
+    """Each label's first ``count`` passages, taken round the texts from a random place in each."""
+    parts, turn = F.ceil(F.length("text") / _PASSAGE), F.col("turn")
+    turns = texts.withColumn("parts", parts).withColumn(
+        "turn", F.explode(F.sequence(F.lit(0), F.least("parts", F.lit(count)) - 1))
+    )
+    start = (F.pmod("draw", "parts") + turn) % F.col("parts") * _PASSAGE + 1
+    passage = F.substr("text", start.cast("int"), F.lit(_PASSAGE))
+    cut = turns.select("label", turn, "place", passage.alias("passage"))
+    number = F.row_number().over(Window.partitionBy("label").orderBy(turn, "place"))
+    taken = cut.withColumn("number", number).where(F.col("number") <= count)
+    return taken.select("label", "number", "passage")
 
 
 class Lanes:
@@ -129,9 +138,11 @@ class Lanes:
         bounds = offsets_of(-(-self.text_sizes // _LANE_BYTES))
         self.first = bounds[:-1]
         self.continuing = np.delete(np.arange(bounds[-1]), self.first)
-        cells = np.full(bounds[-1] * _LANE_BYTES, self.PADDING, np.int16)
-        cells[ranges(self.first * _LANE_BYTES, self.text_sizes)] = data
-        self.steps = np.ascontiguousarray(cells.reshape(-1, _LANE_BYTES).T)
+        used = np.full(bounds[-1], _LANE_BYTES)
+        used[bounds[1:] - 1] = (self.text_sizes - 1) % _LANE_BYTES + 1
+        cells = np.full((len(used), _LANE_BYTES), self.PADDING, np.int16)
+        cells[np.arange(_LANE_BYTES) < used[:, None]] = data
+        self.steps = np.ascontiguousarray(cells.T)
 
 
 class SuffixAutomaton:
@@ -143,7 +154,7 @@ class SuffixAutomaton:
     def __init__(self, sample: bytes):
         alphabet, symbols = np.unique(np.frombuffer(sample, np.uint8), return_inverse=True)
         unseen, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-        self._symbol_of = np.full(Lanes.PADDING + 1, unseen, np.int32)
+        self._symbol_of = np.full(Lanes.PADDING + 1, unseen, np.int16)
         self._symbol_of[alphabet], self._symbol_of[Lanes.PADDING] = range(unseen), padding
         moves = _substring_moves(symbols.tolist(), width)
         # The root stands for "no phrase is open", so every move out of it starts one.

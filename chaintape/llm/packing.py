@@ -1,6 +1,7 @@
 """Packing documents into training sequences of a fixed length by bounded-space online best-fit."""
 
 import math
+import re
 from functools import partial
 
 import numpy as np
@@ -66,8 +67,9 @@ def pack_pieces(
     if min(shards, capacity, open_bins) < 1:
         raise ValueError("shards, capacity and open_bins must be positive")
     rows = pieces.drop("sequence_id", "offset")
+    values = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     # Until the packer fills them in, the two result columns carry the shard and the tie-breaker.
-    dealt = rows.select("*", F.xxhash64("*").alias("offset"))
+    dealt = rows.select("*", F.xxhash64(*values).alias("offset"))
     dealt = dealt.withColumn("sequence_id", F.pmod("offset", F.lit(shards)))
     ordered = dealt.repartitionById(shards, F.col("sequence_id").cast("int")).sortWithinPartitions(
         "sequence_id", F.desc("length"), "offset"

@@ -6,6 +6,7 @@ its word pairs recur. Weights are square roots of shares, so they need no corpus
 
 import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ _CHARACTER_CLASSES = [
     b".,",
     b"!?;:'\"()-",
 ]
-_CLASS_OF = np.array(
-    [sum(n for n, group in enumerate(_CHARACTER_CLASSES, 1) if byte in group) for byte in range(256)]
-)
+_CLASS_OF = sum(
+    number * np.isin(range(256), list(members))
+    for number, members in enumerate(_CHARACTER_CLASSES, start=1)
+).astype(np.uint16)
 _SHAPE_TERMS, _WORD_TERMS, _RECURRENCE_TERMS = 512, 480, 32
 TERMS = _SHAPE_TERMS + _WORD_TERMS + _RECURRENCE_TERMS
 
@@ -128,9 +130,9 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     codes = words.indices.to_numpy().astype(np.int64)
     hashes = np.fromiter(map(zlib.crc32, words.dictionary.to_numpy(False)), np.int64)
     kinds = [
-        _shares(*_shape_trigrams(texts), len(texts), _SHAPE_TERMS),
-        _shares(owners, (hashes % _WORD_TERMS)[codes], len(texts), _WORD_TERMS) / 4,
-        _shares(owners, _recurrences(owners, codes), len(texts), _RECURRENCE_TERMS),
+        _shares(_shape_counts(texts)),
+        _shares(_counts(owners, (hashes % _WORD_TERMS)[codes], len(texts), _WORD_TERMS)) / 4,
+        _shares(_counts(owners, _recurrences(owners, codes), len(texts), _RECURRENCE_TERMS)),
     ]
     has_words = kinds[-1].any(axis=1, keepdims=True)
     return np.sqrt(np.hstack(kinds) * has_words).astype(np.float32)
@@ -143,12 +145,12 @@ def project(terms: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.round(latent / np.maximum(lengths, 1e-9) / _GRID) * _GRID
 
 
-def _shape_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shape_counts(texts: pa.Array) -> np.ndarray:
     data, offsets = flat_bytes(texts)
-    owners, classes = np.repeat(np.arange(len(texts)), np.diff(offsets)), _CLASS_OF[data]
+    classes = _CLASS_OF[data]
     trigrams = classes[:-2] << 6 | classes[1:-1] << 3 | classes[2:]
-    within = owners[:-2] == owners[2:]
-    return owners[2:][within], trigrams[within]
+    each = (trigrams[start : max(start, stop - 2)] for start, stop in pairwise(offsets))
+    return np.array([np.bincount(own, minlength=_SHAPE_TERMS) for own in each])
 
 
 def _recurrences(owners: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -166,8 +168,11 @@ def _recurrences(owners: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.frexp(distances)[1]
 
 
-def _shares(owners: np.ndarray, terms: np.ndarray, texts: int, width: int) -> np.ndarray:
-    counts = np.bincount(owners * width + terms, minlength=texts * width).reshape(texts, width)
+def _counts(owners: np.ndarray, terms: np.ndarray, texts: int, width: int) -> np.ndarray:
+    return np.bincount(owners * width + terms, minlength=texts * width).reshape(texts, width)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 

@@ -52,7 +52,7 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's SimHash, and the smallest id that it reaches by steps of up to three bits."""
+    """Every document's SimHash, and the smallest id that it reaches in steps of up to 3 bits."""
     groups = simhash.group_near_duplicates(_texts(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -45,8 +45,8 @@ def group_near_duplicates(
     """Each row's id, its ``fingerprint`` and ``component_id``, the smallest id that it reaches.
 
     Rows link if their fingerprints differ in at most ``max_distance`` bits. Texts without a word
-    link like any other. Repeated rows all stay. Rows with a null id link too, but name no component.
-    Only distinct fingerprints are searched, so a text's copies cost no comparisons.
+    link like any other. Repeated rows all stay. Rows with a null id link too, but name no
+    component. Only distinct fingerprints are searched, so a text's copies cost no comparisons.
     """
     spark = docs.sparkSession
     marked = add_fingerprints(docs, shingle_words, text_col)

@@ -1,7 +1,7 @@
 """Public byte-level BPE tokenizers, read from their files and applied to slices of texts.
 
 A slice is cut into *words*, stretches whose tokens do not depend on their surroundings, and each
-distinct word is encoded once. The tokenizer's pattern splits a word into the *pieces* that BPE sees.
+distinct word is encoded once. A pattern splits a word into the *pieces* that BPE sees.
 """
 
 import base64

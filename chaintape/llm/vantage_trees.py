@@ -66,8 +66,8 @@ def nearest_neighbours(
 class VantageTree(Points):
     """A complete binary tree in which node ``n`` has the children ``2n`` and ``2n + 1``.
 
-    The first child holds the half of the points that is nearer to ``vantages[n]``. ``shells[n]`` are
-    the least and greatest distance of a node's points from its parent's vantage point, and
+    The first child holds the half of the points that is nearer to ``vantages[n]``. ``shells[n]``
+    are the least and greatest distance of a node's points from its parent's vantage point, and
     ``spans[n]`` their places in ``vectors``.
     """
 

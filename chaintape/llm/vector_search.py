@@ -60,7 +60,7 @@ class Points:
         return self.vectors[order], ids, offsets_of(sizes)
 
     def ids_of(self, points: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The smallest ``most`` ids of each of ``points``, and for each id its place in that list."""
+        """The smallest ``most`` ids of each of ``points``, each with its point's place."""
         sizes = np.diff(self.id_starts)[points].clip(max=most)
         return self.ids[ranges(self.id_starts[points], sizes)], np.arange(len(points)).repeat(sizes)
 

@@ -12,6 +12,6 @@ CLASHING = """score predicted lang_pred entropy ids decoded n_tokens n_bytes ove
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Odd texts, a repeated row, a repeated id and a null id, among columns with clashing names."""
-    rows = [*enumerate(ODD_TEXTS), (4, "word"), (5, "Another text, same id"), (None, "No id at all")]
+    rows = [*enumerate(ODD_TEXTS), (4, "word"), (5, "Another text, same id"), (None, "No id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     return docs.withColumns({name: F.lit("theirs") for name in CLASHING})

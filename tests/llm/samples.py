@@ -2,6 +2,7 @@
 
 import base64
 import random
+import unicodedata
 from functools import cache
 from pathlib import Path
 
@@ -24,8 +25,9 @@ SYLLABLES = {
 _ATOMS = [
     *"ae \t\n'.,!1=sΣİßé",
     *["  ", "\r\n", "re", "ll", "23", "the", "THE", "ing", "日本", "한", "कि", "😀", "</w>"],
-    *["<|endoftext|>", "<|startoftext|>", "<|", "é", "한"],
-    *"\x00\x1c\x85\xa0̸̣՘؀াে  ‍　",
+    *["<|endoftext|>", "<|startoftext|>", "<|", unicodedata.normalize("NFD", "é한")],
+    *map(chr, [0, 0x1C, 0x85, 0xA0, 0x323, 0x338, 0x558, 0x600, 0x9BE, 0x9C7, 0x1680, 0x2000]),
+    *map(chr, [0x200D, 0x3000]),
 ]
 TRICKY_TEXTS = st.lists(st.sampled_from(_ATOMS), max_size=14).map("".join) | st.text(max_size=20)
 
@@ -83,5 +85,7 @@ def library_encoder(name: str):
         return lambda text: library.encode(text or "", add_special_tokens=False).ids
     lines = map(bytes.split, Path(tokenizer_path(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPACED_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=SPACED_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: library.encode_ordinary(text or "")

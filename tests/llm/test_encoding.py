@@ -83,7 +83,8 @@ def test_nulls_and_unknown_ids_spell_nothing(spark):
 
 def test_an_edit_gives_the_ids_of_the_edited_text(spark):
     encode, text = library_encoder(RANKED_BPE), "It's  done,  naïve 日本\n\n they'll go. "
-    edits = [(None, None, None, "new"), (encode(text), None, None, "on"), (encode(text), -3, 99, None)]
+    edits = [(None, None, None, "new"), (encode(text), None, None, "on")]
+    edits.append((encode(text), -3, 99, None))
     expected = ["new", f"{text}on", ""]
     for start in range(len(text) + 1):
         for stop, insert in [(start, " "), (start, "re"), (start + 1, ""), (start + 4, "é'")]:

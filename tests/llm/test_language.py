@@ -41,7 +41,8 @@ def model(labelled):
 @example("ab" * 400, [("ab", 1000)])
 def test_phrases_are_those_of_a_greedy_parse_of_the_whole_text(sample, repeats):
     texts = [unit * times for unit, times in repeats]
-    counts = language.SuffixAutomaton(sample.encode()).count_phrases(language.Lanes(pa.array(texts)))
+    automaton = language.SuffixAutomaton(sample.encode())
+    counts = automaton.count_phrases(language.Lanes(pa.array(texts)))
     assert list(counts) == [phrases_by_searching(text.encode(), sample.encode()) for text in texts]
 
 
@@ -70,7 +71,7 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(odd_docs, model):
 
 def test_the_sample_is_bounded_and_ignores_copies_and_order(labelled):
     small = language.fit_languages(labelled, sample_docs=5, sample_bytes=600)
-    assert {name: len(sample) for name, sample in small.samples.items()} == dict.fromkeys(LANGUAGES, 600)
+    assert list(small.samples) == LANGUAGES and set(map(len, small.samples.values())) == {600}
     assert small == language.fit_languages(labelled.distinct(), sample_docs=5, sample_bytes=600)
     with pytest.raises(ValueError, match="languages"):
         language.fit_languages(labelled, max_languages=2)
@@ -81,4 +82,5 @@ def test_ties_go_to_the_first_name_and_no_labels_give_no_language(spark, odd_doc
     tied = language.identify_languages(documents(spark, ["Same words"]), twins).first()
     assert (tied.lang_pred, tied.score) == ("aa", 0.5)
     empty = language.fit_languages(odd_docs.withColumn("lang", F.lit(None)))
-    assert {row.lang_pred for row in language.identify_languages(odd_docs, empty).collect()} == {"und"}
+    found = language.identify_languages(odd_docs, empty).collect()
+    assert {row.lang_pred for row in found} == {"und"}

@@ -62,7 +62,8 @@ def test_neighbouring_and_repeated_notices_each_count_but_scattered_words_do_not
 def test_odd_rows_are_scanned_to_their_end_without_python(odd_docs, capsys):
     ending = F.concat("text", F.lit(" All rights reserved"))
     found = licenses.scan_licenses(odd_docs.unionByName(odd_docs.withColumn("text", ending)))
-    assert_same_rows(found.select("doc_id"), odd_docs.dropna(subset="text").distinct().select("doc_id"))
+    with_text = odd_docs.dropna(subset="text").distinct()
+    assert_same_rows(found.select("doc_id"), with_text.select("doc_id"))
     found.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 

@@ -56,7 +56,8 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(odd_docs):
     assert_same_rows([row[:5] for row in placed], expected)
     assert_gapless([(row[5], row[6], row[3]) for row in placed], 10)
     sequences = dict(rows_of(packing.assemble_sequences(packed), "sequence_id", "ids"))
-    assert all(sequences[number][4 * offset :].startswith(ids) for *_, ids, number, offset in placed)
+    for *_, ids, number, offset in placed:
+        assert sequences[number][4 * offset :].startswith(ids)
 
 
 def test_packing_is_tight_and_ignores_the_order_of_its_input(spark):
@@ -70,7 +71,8 @@ def test_packing_is_tight_and_ignores_the_order_of_its_input(spark):
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
     lengths = [(None, "x"), (0, "x"), (4, "x"), (4, "x"), (9, "x")]
     pieces = spark.createDataFrame(lengths, "length int, offset string")
-    assert rows_of(packing.pack_pieces(pieces, 1, capacity=8)) == [
+    tagged = pieces.selectExpr("*", "map('a', 1) AS tags", "2 AS `with.dot`")
+    assert rows_of(packing.pack_pieces(tagged, 1, capacity=8).drop("tags", "with.dot")) == [
         (None, None, None),
         (0, None, None),
         (4, 0, 0),

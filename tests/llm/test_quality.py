@@ -34,7 +34,8 @@ def test_a_score_is_the_weighted_vote_of_the_nearest(spark, model):
         cosines = model.voters @ latent / np.linalg.norm(latent)
         nearest = np.argsort(-cosines)[: model.neighbours]
         expected = np.average(model.labels[nearest], weights=cosines[nearest] ** model.sharpness)
-        assert row.score == pytest.approx(expected, abs=1e-6) and row.predicted == (row.score >= 0.3)
+        assert row.score == pytest.approx(expected, abs=1e-6)
+        assert row.predicted == (row.score >= 0.3)
     assert any(0.1 < row.score < 0.9 for row in scored)
 
 

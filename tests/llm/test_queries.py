@@ -4,13 +4,14 @@ import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chaintape.llm import queries
+from chaintape.llm import queries, sql
 from chaintape.llm.license_notices import NOTICES
 from chaintape.sources.scratch import stage
 from tests import rows
@@ -106,31 +107,53 @@ def test_token_counts_and_digests(results, column):
 
 def test_packed_pieces_hold_all_ids_in_few_sequences(results, column):
     encode, pieces = library_encoder(BYTE_BPE), results[queries.pack_sequences][1]
-    ids = {n: np.array([*encode(text), 2], "<u4") for n, text in column("documents", "text").items()}
+    texts = column("documents", "text").items()
+    ids = {n: np.array([*encode(text), 2], "<u4") for n, text in texts}
     assert all(zlib.crc32(ids[n][at : at + size]) == crc for n, _, at, size, crc, *_ in pieces)
     total = sum(piece[3] for piece in pieces)
     assert total == sum(map(len, ids.values()))
     assert len({piece[5] for piece in pieces}) <= 1.03 * total / 1024
 
 
-def test_searches(results, column):
+def test_recall_of_the_nearest_neighbours(results, column):
     vectors = column("embeddings", "embedding")
     exact = plain.top_scores(vectors, [n for n in vectors if n % 20 == 0], 20)
     found = {(row[0], *row[2:]) for row in results[queries.find_nearest_neighbours][1]}
-    assert np.mean([(row[0], *row[2:]) in found for row in exact]) >= 0.9 and len(found) == len(exact)
-    floors = {n: np.floor(256 * np.array(vector)).astype(int) for n, vector in vectors.items()}
-    expected = plain.top_scores(floors, [n for n in floors if n % 50 == 0], 5)
-    assert results[queries.find_top_scores][1] == expected
+    assert np.mean([(row[0], *row[2:]) in found for row in exact]) >= 0.9
+    assert len(found) == len(exact)
 
 
-def test_notices_and_archived_pages(results, column):
+def test_every_notice_is_reported(results, column):
     texts = column("documents", "text").items()
-    notices = [(n, name) for n, text in texts for name, line in NOTICES for _ in range(text.count(line))]
-    assert_same_rows([row[:2] for row in results[queries.scan_licenses][1]], notices)
-    assert results[queries.archive_pages][1] == [
-        (n, len(html.encode()), sha256(html), "response", None)
-        for n, html in column("pages", "html").items()
+    notices = [
+        (n, name) for n, text in texts for name, line in NOTICES for _ in range(text.count(line))
     ]
+    assert_same_rows([row[:2] for row in results[queries.scan_licenses][1]], notices)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement", "table", "key"),
+    [
+        (queries.archive_pages, sql.ARCHIVED_PAGES, "pages", "page_id"),
+        (queries.find_top_scores, sql.TOP_INTEGER_SCORES, "embeddings", "vec_id"),
+    ],
+    ids=["archive_pages", "find_top_scores"],
+)
+def test_results_match_their_sql(spark, data_root, tmp_path, query, statement, table, key):
+    database = duckdb.connect()
+    database.read_parquet(f"{data_root}/sf0.001/{table}.parquet").create_view("given")
+    copies = f"SELECT * REPLACE (-{key} - 1 AS {key}) FROM given WHERE {key} % 3 = 0"
+    nulls = f"SELECT unnest([9000, 9001]) AS {key}"
+    extended = database.sql(f"FROM given UNION ALL {copies} UNION ALL BY NAME {nulls}")
+    extended.create_view(table).write_parquet(f"{tmp_path}/{table}.parquet")
+    found, expected = query(spark, str(tmp_path)), database.sql(statement)
+    assert found.columns == expected.columns
+    assert_same_rows(found, expected.fetchall())
+
+
+def test_without_any_language_label_texts_with_a_letter_stay(spark, odd_docs):
+    kept = corpus_pipeline.keep_known_languages(spark, odd_docs.withColumn("lang", F.lit(None)), "")
+    assert kept.count() == odd_docs.count() - 4
 
 
 def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(spark, tmp_path):
@@ -139,9 +162,11 @@ def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(spark, tmp_path):
     spoilt = [(100 + n, junk(n), "aa") for n in range(40)] + [(150, None, "aa"), (151, "", None)]
     foreign = [(200, prose(60, 300, "cc"), None)]
     copies = [clean[1], (300, clean[2][1], "aa"), (301, f"{clean[-1][1]} more", "aa")]
-    labels = [(n, int(n < 100)) for n in [*range(30), *range(100, 130)]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    docs = spark.createDataFrame(clean + spoilt + foreign + copies, "doc_id long, text string, lang string")
+    marks = [(n, int(n < 100)) for n in [*range(30), *range(100, 130)]]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    everything = clean + spoilt + foreign + copies
+    docs = spark.createDataFrame(everything, "doc_id long, text string, lang string")
     docs = docs.withColumns({name: F.lit("x") for name in ("score", "predicted", "row", "id")})
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, keep), extra in zip(filters, [foreign + copies, copies, []], strict=True):

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, folder):
 
 def test_components_are_joined_across_tasks(spark, folder):
     path = random.Random(1).sample(range(40), 40)
-    edges = [*zip(path, path[1:], strict=False), *((300, n) for n in range(100, 130)), (7, 7), (500, 500)]
+    edges = [*pairwise(path), *((300, n) for n in range(100, 130)), (7, 7), (500, 500)]
     found = connected_components(spark.createDataFrame(edges * 2, EDGES), folder, edges_per_task=30)
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in [*range(101, 130), 300]]
     assert rows_of(found) == expected

@@ -58,7 +58,8 @@ def test_archives_are_plain_gzip_and_hold_a_payload_once_per_response(spark, fol
     archives = sorted(Path(folder, "archives").iterdir())
     content = b"".join(gzip.decompress(archive.read_bytes()) for archive in archives)
     types = re.findall(rb"\r\nWARC-Type: (\w+)", content)
-    assert len(types) == len(PAGES) + len(archives) and types.count(b"warcinfo") == len(archives) > 4
+    assert len(types) == len(PAGES) + len(archives)
+    assert types.count(b"warcinfo") == len(archives) > 4
     assert content.count(COPY.encode()) == 2
     (original,) = set(re.findall(rb"WARC-Refers-To: (\S+)", content))
     assert b"WARC-Type: response\r\nWARC-Record-ID: " + original in content
