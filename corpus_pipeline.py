@@ -27,9 +27,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those for which no language of the corpus stands out.
 
-    Languages are learnt from ``lang``, where it is not null; if it always is, nothing stays.
+    Languages are learnt from ``lang``, where it is not null; if it always is, a letter suffices.
     """
-    judged = language.identify_languages(_boxed(docs), language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if not model.samples:
+        return docs.where(language.has_letter("text"))
+    judged = language.identify_languages(_boxed(docs), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
