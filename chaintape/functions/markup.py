@@ -25,12 +25,19 @@ _UNNESTED = (
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 
 _ATTRIBUTE_VALUE = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-_TAG_NAME = sql_text(r"^<([a-zA-Z][a-zA-Z0-9:_-]*)")
+_SELF_CLOSED = sql_text(f"^{ANY_TAG}(?<=/>)")
+_NAME = "[a-zA-Z][a-zA-Z0-9:_-]*+"
+_TAG_NAME = sql_text(f"^<?({_NAME})")
 
 
 def visible(html: str) -> Column:
-    """The page without comments, scripts and styles."""
-    return F.regexp_replace(html, _HIDDEN, "")
+    """The page without comments, scripts and styles, and with no "<" inside any tag."""
+    shown = f"regexp_replace({html}, {sql_text(_HIDDEN)}, '')"
+    is_in_quotes = sql_text(r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<""")
+    parts = f"regexp_extract_all(shown, {sql_text(f'[^<]+|{ANY_TAG}|<')}, 0)"
+    escape = "part -> left(part, 1) || replace(substr(part, 2), '<', '&lt;')"
+    escaped = f"array_join(transform({parts}, {escape}), '')"
+    return F.expr(let("shown", shown, f"if(shown RLIKE {is_in_quotes}, {escaped}, shown)"))
 
 
 def tables(page: str) -> Column:
@@ -45,7 +52,7 @@ def table_shapes(page: str) -> Column:
 
 def menu_options(page: str, element_id: str) -> Column:
     """``url_value`` and ``label`` of the options with text in the first menu inside an element."""
-    menu = _from_anchor(page, element_id, _content(_from_first(_content("anchor"), "select")))
+    menu = _content(_from_anchor(page, element_id, _from_descendant("select")))
     option = sql_text(rf"(?is)<option{TAG_REST}.*?(?=</?option[\s/>]|\z)")
     value_pattern = sql_text(f"(?i)^<option{_up_to_attribute('value')}{_ATTRIBUTE_VALUE}")
     value = f"get(regexp_extract_all(option, {value_pattern}), 0)"
@@ -60,16 +67,14 @@ def menu_options(page: str, element_id: str) -> Column:
 
 def has_row_after_menu(page: str, element_id: str) -> Column:
     """Whether the first ``section`` after the menu inside an element holds a data row."""
-    is_inside = f"{_from_first(_content('anchor'), 'select')} IS NOT NULL"
-    from_menu = f"if({is_inside}, {_from_first('anchor', 'select')}, NULL)"
-    rest = _from_anchor(page, element_id, from_menu)
-    reaches_cell = sql_text(r"(?i)^(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td")
-    return F.expr(f"({_from_first(rest, 'section')} RLIKE {reaches_cell}) IS TRUE")
+    from_menu = _from_anchor(page, element_id, _from_descendant("select"))
+    reaches_cell = r"(?is)^(?>.*?<section[\s/>])(?:[^<]+|<(?!/section[\s>]|td[\s/>]))*+<td"
+    return F.expr(f"({from_menu} RLIKE {sql_text(reaches_cell)}) IS TRUE")
 
 
 def text_inside(page: str, element_id: str, tag: str) -> Column:
     """The text of the first ``tag`` inside an element; null if there is none."""
-    return _element_text(page, element_id, _from_first(_content("anchor"), tag))
+    return _element_text(page, element_id, _from_descendant(tag))
 
 
 def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]]) -> Column:
@@ -81,7 +86,7 @@ def text_at(page: str, element_id: str, path: Sequence[tuple[str, int | None]])
 
 
 def _element_text(page: str, element_id: str, element: str) -> Column:
-    content = _from_anchor(page, element_id, _content(element))
+    content = _content(_from_anchor(page, element_id, element))
     return F.expr(let("content", content, text_of("content")))
 
 
@@ -94,53 +99,61 @@ def _up_to_attribute(name: str) -> str:
 def _from_anchor(page: str, element_id: str, wanted: str) -> str:
     """SQL for the first ``wanted`` that is not null.
 
-    It is evaluated for each ``anchor``, the markup from an element with that id up to the next.
+    It is evaluated for each ``anchor``, the page from an element with that id on. Only the tags
+    around the id's plain text are examined, which is far quicker than matching every tag.
     """
-    name = f"(?-i:{re.escape(element_id)})"
+    name, text = f"(?-i:{re.escape(element_id)})", sql_text(element_id)
     value = rf"""\s*=\s*(?:"{name}"|'{name}'|{name}[\s>])"""
-    start = rf"<[a-z][^\s/>]*+\s{_up_to_attribute('id')}{value}"
-    anchors = f"regexp_extract_all({page}, {sql_text(_runs(start))})"
-    return f"get(array_compact(transform({anchors}, anchor -> {wanted})), 0)"
-
+    has_id = sql_text(rf"(?i)^<[a-z][^\s/>]*+\s{_up_to_attribute('id')}{value}")
+    tag_so_far = f"substring_index(array_join(slice(pieces, 1, n), {text}), '<', -1)"
+    rest = f"array_join(slice(pieces, n + 1, array_size(pieces)), {text})"
+    examined = let(
+        "anchor",
+        f"concat('<', {tag_so_far}, {text}, {rest})",
+        f"if(anchor RLIKE {has_id}, {wanted}, NULL)",
+    )
+    first = f"""aggregate(
+        sequence(1, array_size(pieces)),
+        CAST(NULL AS STRING),
+        (found, n) -> if(found IS NULL AND n < array_size(pieces), {examined}, found))"""
+    return let("pieces", f"split({page}, {sql_text(re.escape(element_id))})", first)
 
-def _from_first(markup: str, tag: str) -> str:
-    """SQL for the markup from its first start ``tag`` on; null if it has none."""
-    pattern = sql_text(rf"(?is)^{_until(rf'<{tag}[\s/>]')}(.+)")
-    return f"get(regexp_extract_all({markup}, {pattern}), 0)"
 
+def _from_descendant(tag: str) -> str:
+    """SQL for ``anchor`` from its first start ``tag`` on; null if that is outside its element."""
+    halves = f"split(anchor, {sql_text(rf'<(?i)(?={tag}[\s/>])')}, 2)"
+    is_still_open = _scan("halves[0]", "scan.depth > 0")
+    return let("halves", halves, f"if({is_still_open}, '<' || get(halves, 1), NULL)")
 
-def _until(tag_start: str) -> str:
-    """Pattern of the text and the whole tags that come before a tag that starts so."""
-    return f"(?:[^<]+|(?!{tag_start})(?:{ANY_TAG}|<))*+"
 
+def _runs(markup: str, name: str) -> str:
+    """SQL for the markup after each "<" of a start or end tag whose name fits the SQL ``name``."""
+    pattern = f"concat('<(?i)(?=/?', {name}, {sql_text(f'{TAG_REST}(?<!/>))')})"
+    return f"filter(split({markup}, {pattern}), (run, place) -> place > 0)"
 
-def _runs(tag_start: str) -> str:
-    """Pattern whose matches give each tag that starts so, with all that precedes the next one."""
-    return rf"(?i)\G{_until(tag_start)}({ANY_TAG}{_until(tag_start)})"
 
+def _scan(element: str, result: str) -> str:
+    """SQL for a ``result`` of following the element with which some markup starts.
 
-def _nesting_runs(name: str) -> str:
-    """``_runs`` of the start and end tags with such a name that change the depth."""
-    return _runs(f"</?{name}{TAG_REST}(?<!/>)")
+    ``scan.length`` of its ``runs`` come before its end tag, and ``scan.depth`` is 0 if that came.
+    """
+    depth = "scan.depth + if(run LIKE '/%', -1, 1)"
+    scan = f"""aggregate(
+        slice(runs, 2, array_size(runs)),
+        named_struct('depth', if({element} RLIKE {_SELF_CLOSED}, 0, 1), 'length', 1),
+        (scan, run) -> if(
+            scan.depth = 0,
+            scan,
+            named_struct('depth', {depth}, 'length', scan.length + least({depth}, 1))),
+        scan -> {result})"""
+    return let("runs", _runs(element, f"regexp_extract({element}, {_TAG_NAME})"), scan)
 
 
 def _content(element: str) -> str:
     """SQL for what is inside the element with which some markup starts, up to its own end tag."""
-    pattern = f"replace({sql_text(_nesting_runs('@'))}, '@', regexp_extract(markup, {_TAG_NAME}))"
-    depth = "scan.depth + if(run LIKE '</%', -1, 1)"
-    before_end_tag = "greatest(scan.length - if(scan.depth = 0, 1, 0), 0)"
-    inside = f"""aggregate(
-        runs,
-        named_struct('depth', 0, 'length', 0),
-        (scan, run) -> if(
-            scan.depth = 0 AND scan.length > 0,
-            scan,
-            named_struct('depth', {depth}, 'length', scan.length + 1)),
-        scan -> array_join(slice(runs, 1, {before_end_tag}), ''))"""
-    outer = let("runs", f"regexp_extract_all(markup, {pattern})", inside)
-    is_empty = f"markup RLIKE {sql_text(f'^{ANY_TAG}(?<=/>)')}"
-    content = f"if({is_empty}, '', regexp_replace({outer}, {sql_text(f'^{ANY_TAG}')}, ''))"
-    return let("markup", element, content)
+    unclosed = _scan("markup", "'<' || array_join(slice(runs, 1, scan.length), '<')")
+    content = f"regexp_replace({unclosed}, {sql_text(f'^{ANY_TAG}')}, '')"
+    return let("markup", element, f"if(markup RLIKE {_SELF_CLOSED}, '', {content})")
 
 
 def _along_path(content: str, path: Sequence[tuple[str, int | None]]) -> str:
@@ -149,19 +162,20 @@ def _along_path(content: str, path: Sequence[tuple[str, int | None]]) -> str:
     ``seen`` has an entry for the start and for each open element on the path, which counts its
     children so far that have the next step's tag.
     """
-    pattern = sql_text(_nesting_runs(rf"(?!(?:{_UNNESTED})[\s/>])[a-z][^\s/>]*+"))
+    nesting_name = sql_text(rf"(?!(?:{_UNNESTED})[\s/>]){_NAME}")
     tags = ", ".join(sql_text(tag) for tag, _ in path)
     places = ", ".join(str(place or 0) for _, place in path)
     count = "element_at(walk.seen, -1) + 1"
     entered = f"if(get(array({places}), walk.depth) IN (0, {count}), array(0), array())"
     seen = f"""CASE
-        WHEN run LIKE '</%' THEN slice(walk.seen, 1, greatest(walk.depth, 1))
+        WHEN run LIKE '/%' THEN slice(walk.seen, 1, greatest(walk.depth, 1))
         WHEN size(walk.seen) = walk.depth + 1
             AND lower(regexp_extract(run, {_TAG_NAME})) = get(array({tags}), walk.depth)
         THEN concat(slice(walk.seen, 1, walk.depth), array({count}), {entered})
         ELSE walk.seen END"""
-    depth = "greatest(walk.depth + if(run LIKE '</%', -1, 1), 0)"
+    depth = "greatest(walk.depth + if(run LIKE '/%', -1, 1), 0)"
     has_arrived = f"size(walk.seen) > {len(path)}"
+    rest = "'<' || array_join(slice(steps, walk.place, size(steps)), '<')"
     reached = f"""aggregate(
         steps,
         named_struct('depth', 0, 'seen', array(0), 'place', 0),
@@ -169,8 +183,8 @@ def _along_path(content: str, path: Sequence[tuple[str, int | None]]) -> str:
             {has_arrived},
             walk,
             named_struct('depth', {depth}, 'seen', {seen}, 'place', walk.place + 1)),
-        walk -> if({has_arrived}, array_join(slice(steps, walk.place, size(steps)), ''), NULL))"""
-    return let("steps", f"regexp_extract_all({content}, {pattern})", reached)
+        walk -> if({has_arrived}, {rest}, NULL))"""
+    return let("steps", _runs(content, nesting_name), reached)
 
 
 def _contents(markup: str, tag: str) -> str:

@@ -4,7 +4,6 @@ Character references are decoded as HTML 5 prescribes and as Python's ``html.une
 """
 
 import html
-import json
 from html.entities import html5
 
 from chaintape.functions.expressions import let, sql_text
@@ -18,8 +17,9 @@ ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{TAG_REST}"
 _SPACE = r"\p{IsWhite_Space}"
 _PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
-# Spark searches a map from its start, so the names of the commonest characters come first.
-_NAMED = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
+# One text is far quicker to plan with than a map. It is searched from its end, so the names of the
+# commonest characters come last.
+_NAMED = "".join(f" {name}={html5[name]}" for name in sorted(html5, key=html5.get, reverse=True))
 # The oldest names need no semicolon. Of those, the longest that fits counts.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
 _REFERENCES = [r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;)", f"^&({_BARE_NAMES})"]
@@ -39,7 +39,8 @@ def text_of(markup: str) -> str:
 def _decoded(text: str) -> str:
     """Cut the text before each "&" and replace each part's start once: "&amp;lt;" gives "&lt;"."""
     references = ", ".join(f"regexp_extract(part, {sql_text(form)})" for form in _REFERENCES)
-    named = f"try_element_at(from_json({sql_text(_NAMED)}, 'MAP<STRING, STRING>'), name)"
+    entry = f"substring_index({sql_text(_NAMED)}, concat(' ', name, '='), -1)"
+    named = let("found", f"substring_index({entry}, ' ', 1)", "nullif(found, '')")
     character = f"if(name LIKE '#%', {_numbered('name')}, {named})"
     reading = f"if(name = '', NULL, {character} || substr(part, length(name) + 2))"
     readings = f"transform(array({references}), name -> {reading})"

@@ -139,7 +139,7 @@ def test_character_references_are_decoded_as_by_python(check):
     check(markup.tables("x")[0]["rows"][0][0], pages)
 
 
-def test_elements_are_found_at_any_depth_and_after_any_attributes(check):
+def test_elements_are_found_at_any_depth_and_after_any_attributes(spark):
     def with_attributes(text):
         return rows.page().replace(" id=", f" {text} id=")
 
@@ -160,7 +160,9 @@ def test_elements_are_found_at_any_depth_and_after_any_attributes(check):
         F.size(markup.menu_options("x", SITE.menu_id)),
         markup.has_row_after_menu("x", SITE.menu_id),
     )
-    check(facts, dict.fromkeys(pages, ("1,010.25", "market open", 1, True)))
+    loaded = rows.frame(spark, schema(html=TEXT), [{"html": page} for page in pages])
+    found = loaded.select(markup.visible("html").alias("x")).select(facts).collect()
+    assert [row[0] for row in found] == [("1,010.25", "market open", 1, True)] * len(pages)
 
 
 def test_a_long_page_is_read_to_its_end(check):
