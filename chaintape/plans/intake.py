@@ -89,11 +89,12 @@ def backfill_from_exports(lines: DataFrame, history_path: str, site: Site = SITE
         "source_symbol": F.coalesce("source_symbol", "symbol"),
     }
     history = catalog.history(lines.sparkSession, history_path)
-    history.recover()
     with own_folder(lines.sparkSession, "readings") as folder:
         readings = quotes.highest_readings(exports.export_readings(lines, folder), exports.LINE)
         readings = stage(readings.withColumns(defaults), folder)
-        stored = history.read(partitions_of(readings))
+        days = partitions_of(readings)
+        history.recover(days)
+        stored = history.read(days)
         collected = stored.where(~F.col("origin").eqNullSafe(collect.EXPORTS.name))
         held = stage(collected.select(*SYMBOL_DAY).distinct(), folder)
         lacking = lookup(readings, held, SYMBOL_DAY, "left_anti")

@@ -6,7 +6,7 @@ to it at once. Replacing rows takes one writer at a time for the partitions conc
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -151,7 +151,7 @@ class Table:
 
         With the ``span`` of ``rows``, only that part of the table is searched for their keys.
         """
-        self.recover()
+        self.recover(span and span.days)
         stored = self.read() if span is None else self.read_span(span)
         self.write(rows.join(stored.select(*key), list(key), "left_anti"))
 
@@ -175,17 +175,22 @@ class Table:
         if not self._folders_of(partitions):
             self.replace_partitions(changed)
             return
-        pending = self._prepare(self._conform(changed).write, "rows", "ready")
+        writer = self._conform(changed).write.partitionBy(self.partition_by)
+        pending = self._prepare(writer, "rows", "ready")
         self._publish(pending.path)
         pending.remove()
 
-    def recover(self) -> None:
-        """Finish the appends and the ``rewrite`` that were stopped while they changed the table."""
+    def recover(self, partitions: Collection | None = None) -> None:
+        """Finish the appends and rewrites that were stopped while they changed the table.
+
+        Given ``partitions``, rewrites of others are left alone, as their writer may be at work.
+        """
         for pending in files.matching(self.spark, f"{self.path}/_pending-*"):
-            if files.exists(self.spark, f"{pending}/ready"):
-                self._publish(pending)
-            elif files.exists(self.spark, f"{pending}/appending"):
+            if files.exists(self.spark, f"{pending}/appending"):
                 self._finish_append(pending)
+            elif files.exists(self.spark, f"{pending}/ready"):
+                if partitions is None or self._saved_in(pending)._folders_of(partitions):
+                    self._publish(pending)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -238,8 +243,11 @@ class Table:
             if files.exists(self.spark, f"{pending}/appending"):
                 raise
 
+    def _saved_in(self, pending: str) -> "Table":
+        return replace(self, path=f"{pending}/rows")
+
     def _publish(self, pending: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{pending}/rows"))
+        self.replace_partitions(self._saved_in(pending).read())
         files.move(self.spark, f"{pending}/ready", f"{pending}/published")
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

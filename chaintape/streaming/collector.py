@@ -64,7 +64,7 @@ class Collector:
         span = PullSpan.of(readings)
         if not span.days:
             return
-        self._history.recover()
+        self._history.recover(span.days)
         self._load_marks(span.days)
         stamped = self._origin.stamp(readings)
         listed = lookup(stamped, self._roster_of(span), SYMBOL_DAY, "left_semi")

@@ -58,7 +58,8 @@ class PageCollector:
     @cached_property
     def _newest(self) -> datetime | None:
         self._parsed.recover()
-        return self._parsed.read().agg(F.max("download_ts")).first()[0]
+        last_day = self._parsed.read(self._parsed.partitions()[-1:])
+        return last_day.agg(F.max("download_ts")).first()[0]
 
     @property
     def _open(self) -> PullSpan:
