@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -55,27 +56,29 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, shards: int, capacity: int = 1024, open_bins: int = 8192
+    pieces: DataFrame, shards: int, capacity: int = 1024, open_bins: int = 256, lookahead: int = 256
 ) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` in that sequence to rows that have a ``length``.
 
-    Rows are dealt to ``shards`` packers by a hash of their values and stream through them longest
-    first, so the result depends neither on the input's order nor on retries. Each packer holds at
-    most ``open_bins`` sequences. Repeated rows are each placed. A row whose length is null or not
-    from 1 to ``capacity`` gets nulls. Columns named like the results are replaced.
+    Rows are dealt to ``shards`` packers and stream through them in the order of a hash of their
+    values, so the result depends neither on the input's order nor on retries. A packer holds at
+    most ``open_bins`` sequences. It takes in ``lookahead`` rows at a time and places the longest
+    first, which leaves about a third of the waste of taking them one by one.
+
+    Repeated rows are each placed. A row whose length is null or not from 1 to ``capacity`` gets
+    nulls. Columns named like the results are replaced.
     """
-    if min(shards, capacity, open_bins) < 1:
-        raise ValueError("shards, capacity and open_bins must be positive")
+    if min(shards, capacity, open_bins, lookahead) < 1:
+        raise ValueError("shards, capacity, open_bins and lookahead must be positive")
     rows = pieces.drop("sequence_id", "offset")
     values = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    # Until the packer fills them in, the two result columns carry the shard and the tie-breaker.
-    dealt = rows.select("*", F.xxhash64(*values).alias("offset"))
-    dealt = dealt.withColumn("sequence_id", F.pmod("offset", F.lit(shards)))
-    ordered = dealt.repartitionById(shards, F.col("sequence_id").cast("int")).sortWithinPartitions(
-        "sequence_id", F.desc("length"), "offset"
-    )
-    schema = StructType(list(rows.schema)).add("sequence_id", "long").add("offset", "long")
-    return map_batches(ordered, partial(_pack, capacity=capacity, open_bins=open_bins), schema)
+    draw = F.xxhash64(*values).alias("draw")
+    shard = F.pmod(draw, F.lit(shards)).cast("int").alias("shard")
+    dealt = rows.select(F.struct("*").alias("row"), shard, draw).repartitionById(shards, "shard")
+    schema = StructType().add("row", rows.schema).add("sequence_id", "long").add("offset", "long")
+    pack = partial(_pack, capacity=capacity, open_bins=open_bins, lookahead=lookahead)
+    packed = map_batches(dealt.sortWithinPartitions("draw"), pack, schema)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -139,18 +142,28 @@ def _encode_with_end(encoder: Encoder, texts: pa.Array, end_id: int) -> list[pa.
     return [cut_bytes(ids.view(np.uint8), ends, pa.large_binary())]
 
 
-def _pack(batches, capacity: int, open_bins: int):
-    packer, packing_shard = None, None
+def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int, lookahead: int):
+    """Pack one shard, which is all that a partition holds."""
+    packer = BestFit(capacity, open_bins)
+    for rows in _rebatched(batches, lookahead):
+        first_id = rows["shard"][0].as_py() << _SHARD_SHIFT
+        lengths = rows["row"].field("length").to_pylist()
+        sequences, offsets = [None] * len(rows), [None] * len(rows)
+        fitting = [at for at, length in enumerate(lengths) if 1 <= (length or 0) <= capacity]
+        for at in sorted(fitting, key=lengths.__getitem__, reverse=True):
+            number, offsets[at] = packer.place(lengths[at])
+            sequences[at] = first_id + number
+        places = [pa.array(numbers, pa.int64()) for numbers in (sequences, offsets)]
+        yield pa.record_batch([rows["row"], *places], names=["row", "sequence_id", "offset"])
+
+
+def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, wherever Spark happened to cut them."""
+    rest = None
     for batch in batches:
-        sequences, offsets = [], []
-        shards, lengths = batch["sequence_id"].to_pylist(), batch["length"].to_pylist()
-        for shard, length in zip(shards, lengths, strict=True):
-            if shard != packing_shard:
-                packer, packing_shard = BestFit(capacity, open_bins), shard
-            fits = length is not None and 1 <= length <= capacity
-            number, offset = packer.place(length) if fits else (None, None)
-            sequences.append(shard << _SHARD_SHIFT | number if fits else None)
-            offsets.append(offset)
-        rows = batch.drop_columns(["sequence_id", "offset"])
-        rows = rows.append_column("sequence_id", pa.array(sequences, pa.int64()))
-        yield rows.append_column("offset", pa.array(offsets, pa.int64()))
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        while len(rest) >= size:
+            yield rest[:size]
+            rest = rest[size:]
+    if rest:
+        yield rest

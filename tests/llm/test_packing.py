@@ -68,6 +68,16 @@ def test_packing_is_tight_and_ignores_the_order_of_its_input(spark):
     assert len({row[2] for row in packed}) <= 1.005 * sum(lengths) / 1024
 
 
+def test_packing_ignores_how_rows_are_batched(spark):
+    def packed(batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        pieces = session.range(500).selectExpr("id", "id * id % 997 + 1 AS length")
+        return rows_of(packing.pack_pieces(pieces, shards=1, open_bins=4, lookahead=16))
+
+    assert packed(7) == packed(10_000)
+
+
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
     lengths = [(None, "x"), (0, "x"), (4, "x"), (4, "x"), (9, "x")]
     pieces = spark.createDataFrame(lengths, "length int, offset string")
