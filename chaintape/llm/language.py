@@ -60,7 +60,7 @@ def fit_languages(
     text_col: str = "text",
     label_col: str = "lang",
 ) -> LanguageModel:
-    """Gather at most ``sample_bytes`` of each language from at most ``sample_docs`` of its texts.
+    """Gather at most ``sample_bytes`` of each language from about ``sample_docs`` of its texts.
 
     Texts are drawn by their hash, so copies count once and row order does not matter. They give
     passages in turn, so no long one fills a sample alone. Rows without a label or a letter are
@@ -73,16 +73,18 @@ def fit_languages(
         text.alias("text"),
         F.xxhash64(text).alias("draw"),
     ).where(F.col("label").isNotNull() & has_letter("text"))
-    place = F.dense_rank().over(Window.partitionBy("label").orderBy("draw"))
-    draws = texts.select("label", "draw").distinct().withColumn("place", place)
-    drawn = draws.where(F.col("place") <= sample_docs).take(max_languages * sample_docs + 1)
-    if len({row.label for row in drawn}) > max_languages:
+    sizes = texts.groupBy("label").agg(F.approx_count_distinct("draw").alias("size"))
+    languages = sizes.take(max_languages + 1)
+    if len(languages) > max_languages:
         raise ValueError(f"{label_col} holds more than {max_languages} languages")
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(drawn, draws.schema))
-    chosen = texts.join(wanted, ["label", "draw"]).distinct()
-    by_language = defaultdict(list)
+    size_of = F.create_map([F.lit(value) for row in languages for value in row])
+    sized = texts.withColumn("size", size_of.cast("map<string, long>")[F.col("label")])
+    chosen = sized.where(F.pmod("draw", "size") < sample_docs).distinct()
     # Twice as many as could fill a sample, since some are short and normalising shortens all.
-    for label, _, passage in sorted(_passages(chosen, 2 * sample_bytes // _PASSAGE + 1).collect()):
+    count = 2 * sample_bytes // _PASSAGE + 1
+    per_text = F.ceil(4 * count / F.least("size", F.lit(sample_docs)))
+    by_language = defaultdict(list)
+    for label, _, passage in sorted(_passages(chosen, count, per_text).collect()):
         by_language[label].append(passage)
     normalized = normalize(pa.array(map(" ".join, by_language.values()), pa.string()))
     samples = (sample[:sample_bytes] for sample in normalized.cast(pa.binary()).to_pylist())
@@ -113,16 +115,16 @@ def normalize(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(padded, r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
 
 
-def _passages(texts: DataFrame, count: int) -> DataFrame:
+def _passages(texts: DataFrame, count: int, per_text: Column) -> DataFrame:
     """Each label's first ``count`` passages, taken round the texts from a random place in each."""
     parts, turn = F.ceil(F.length("text") / _PASSAGE), F.col("turn")
     turns = texts.withColumn("parts", parts).withColumn(
-        "turn", F.explode(F.sequence(F.lit(0), F.least("parts", F.lit(count)) - 1))
+        "turn", F.explode(F.sequence(F.lit(0), F.least("parts", per_text) - 1))
     )
-    start = (F.pmod("draw", "parts") + turn) % F.col("parts") * _PASSAGE + 1
+    start = (F.pmod(F.xxhash64("draw"), "parts") + turn) % F.col("parts") * _PASSAGE + 1
     passage = F.substr("text", start.cast("int"), F.lit(_PASSAGE))
-    cut = turns.select("label", turn, "place", passage.alias("passage"))
-    number = F.row_number().over(Window.partitionBy("label").orderBy(turn, "place"))
+    cut = turns.select("label", turn, "draw", passage.alias("passage"))
+    number = F.row_number().over(Window.partitionBy("label").orderBy(turn, "draw"))
     taken = cut.withColumn("number", number).where(F.col("number") <= count)
     return taken.select("label", "number", "passage")
 
