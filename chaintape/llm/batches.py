@@ -21,11 +21,23 @@ from chaintape.sources.scratch import own_folder
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code in its Python workers.
+
+    Unless the session says otherwise, Arrow batches are limited to a few slices. At Spark's default
+    size, their copies on both sides take hundreds of megabytes per core outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it already came as an archive."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
@@ -58,7 +70,7 @@ def with_computed(
     ``compute`` returns one array per column. Only ``source`` leaves the JVM, columns of the same
     names are replaced, and ``model`` is broadcast, so the caller must bound its size.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
     result_type = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(result_type))
@@ -70,6 +82,7 @@ def with_computed(
                 results = zip(compute(shared.value, part), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     result = computed(source)
     return rows.withColumns({name: result[name] for name in result_type.names})
@@ -81,7 +94,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for work that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintape.llm.batches import map_batches, offsets_of, ranges, ship_package
+from chaintape.llm.batches import map_batches, offsets_of, prepare_workers, ranges
 
 _MAX_TASKS = 100_000
 # Matrix products are trusted to this share of the vectors' lengths; closer calls are recomputed.
@@ -136,7 +136,7 @@ def pack_shards(
 
     Vectors of integers stay integers, and take part only if their scores are sure to fit a long.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     is_whole = dict(rows.select(vector_col).dtypes)[vector_col].endswith("int>")
     kind, limit = ("long", 2.0**63) if is_whole else ("double", math.inf)
     vectors = rows.select(
