@@ -2,7 +2,8 @@
 
 Words are runs of letters and digits, in lower case, and a shingle is two words. Templates are cut
 into segments so short that every copy of one lies wholly in some window of the text. A window that
-shares a band with a segment points at a place, where the whole template is then looked for exactly.
+shares a band with a segment, and proves to contain it, points at a place where the whole template
+is then looked for exactly.
 """
 
 import json
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chaintape.functions.expressions import once
 from chaintape.llm.license_notices import NOTICES
 
 WINDOW, SEGMENT = 8, 4
@@ -32,10 +34,10 @@ def scan_licenses(
     """One row per notice: the id, ``license``, ``containment``, ``start_word`` and ``stop_word``.
 
     ``templates`` are pairs of a licence and a wording. A notice is a stretch, at most a quarter
-    longer than a template, that holds at least ``threshold`` of its distinct shingles. Where notices
-    overlap, the best stays; ties go to the longer template and then to the earlier one. Words count
-    from 0, and ``stop_word`` is the first after the notice. Null and empty texts give no row, rows
-    with the same id and text count once, and a null id is kept like any other.
+    longer than a template, that holds at least ``threshold`` of its distinct shingles. Where
+    notices overlap, the best stays; ties go to the longer template and then to the earlier one.
+    Words count from 0, and ``stop_word`` is the first after the notice. Null and empty texts give
+    no row, rows with the same id and text count once, and a null id is kept like any other.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -48,7 +50,7 @@ def scan_licenses(
     texts = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text).alias("content"), _words(text).alias("words")
     )
-    places = _candidate_places(texts, catalog, bands)
+    places = _candidate_places(texts, catalog, bands, threshold)
     notices = _best_of_overlapping(_verified(places, catalog, threshold))
     return notices.select(
         F.col("id").alias(id_col), "license", "containment", "start_word", "stop_word"
@@ -92,6 +94,7 @@ def _catalog(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataF
         "template",
         F.col("entry")[0].alias("license"),
         words.alias("words"),
+        _shingles(words).alias("shingles"),
         length.alias("length"),
         F.floor(length * 1.25).cast("int").alias("reach"),
     )
@@ -115,48 +118,63 @@ def _min_hashes(runs: DataFrame, width: int, bands: int) -> DataFrame:
     return banded.withColumn("key", F.least(*map(F.xxhash64, salted)))
 
 
-def _candidate_places(texts: DataFrame, catalog: DataFrame, bands: int) -> DataFrame:
-    """The words around every window that collides with a template. Only these are shuffled."""
+def _candidate_places(
+    texts: DataFrame, catalog: DataFrame, bands: int, threshold: float
+) -> DataFrame:
+    """The words around each window that collides with a segment and holds enough of it.
+
+    Only these are shuffled. They are cut on a grid, so the windows of one notice share few places.
+    """
     parts = F.ceil(F.col("length") / SEGMENT).cast("int")
     cut, next_cut = (((F.col("part") + n) * F.col("length") / parts).cast("int") for n in (0, 1))
     segments = catalog.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     segments = segments.withColumns({"at": cut, "size": next_cut - cut})
-    index = _min_hashes(segments, SEGMENT, bands).select("key", "template", "reach").distinct()
+    # A shingle that a template repeats is owed only by the first segment that has it.
+    own = F.slice("shingles", F.col("at") + 1, F.col("size"))
+    owed = F.array_except(own, F.slice("shingles", 1, F.col("at")))
+    segments = segments.withColumn("needed", F.size(owed) * threshold).where("needed > 0")
+    index = _min_hashes(segments, SEGMENT, bands).select(
+        "key", "template", "reach", "needed", F.col("hashes").alias("segment")
+    )
 
     last = F.size("words") - 2
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRIDE)))
     windows = texts.withColumn("at", F.explode(starts))
     windows = windows.withColumn("size", F.least(F.lit(WINDOW), last + 1 - F.col("at")))
-    hits = _min_hashes(windows, WINDOW, bands).join(F.broadcast(index), "key")
-    origin = F.greatest(F.col("at") - F.col("reach"), F.lit(0))
-    around = F.array_join(F.slice("words", origin + 1, 2 * F.col("reach") + WINDOW), " ")
+    collisions = _min_hashes(windows, WINDOW, bands).join(F.broadcast(index), "key")
+    shared = sum(F.array_contains("segment", F.get("hashes", n)).cast("int") for n in range(WINDOW))
+    reach = F.col("reach")
+    origin = F.greatest(F.col("at") - F.col("at") % reach - reach, F.lit(0))
+    around = F.array_join(F.slice("words", origin + 1, 3 * reach + WINDOW), " ")
+    hits = collisions.where(shared >= F.col("needed"))
     return hits.select(
         "id", "content", "template", origin.alias("origin"), around.alias("around")
     ).distinct()
 
 
 def _verified(places: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
-    """Every stretch that starts with a shingle of its template and holds enough of the others."""
-    wanted = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
+    """The stretches that start with a shingle of their template and hold enough of the others."""
+    wanted = F.array_distinct("shingles").alias("wanted")
     sought = F.broadcast(catalog.select("template", "license", "length", "reach", wanted))
     near = places.join(sought, "template").withColumn("near", _shingles(F.split("around", " ")))
 
-    def share_in(shingles: str) -> Column:
-        return F.size(F.array_intersect("wanted", shingles)) / F.size("wanted")
+    def stretch(at: Column) -> Column:
+        return F.slice("near", at + 1, F.col("reach"))
 
-    promising = F.when(share_in("near") >= threshold, F.col("near"))
-    starts = near.select("*", F.posexplode(promising).alias("at", "first"))
-    stretches = starts.where(F.array_contains("wanted", F.col("first"))).withColumn(
-        "stretch", F.slice("near", F.col("at") + 1, F.col("reach"))
-    )
-    start = F.col("origin") + F.col("at")
-    used = F.array_max(F.transform("wanted", lambda shingle: F.array_position("stretch", shingle)))
-    return stretches.select(
-        *("id", "content", "template", "license", "length"),
-        share_in("stretch").alias("containment"),
+    def share_from(first: Column, at: Column) -> Column:
+        share = F.size(F.array_intersect(stretch(at), "wanted")) / F.size("wanted")
+        return F.when(F.array_contains("wanted", first), share)
+
+    scored = near.withColumn("shares", once(F.transform("near", share_from)))
+    at, starts = F.col("at"), scored.select("*", F.posexplode("shares").alias("at", "containment"))
+    least = F.greatest(F.get("shares", at - 1), F.lit(threshold))
+    last_new = F.element_at(F.array_intersect(stretch(at), "wanted"), -1)
+    start = F.col("origin") + at
+    return starts.where(F.col("containment") >= least).select(
+        *("id", "content", "template", "license", "length", "containment"),
         start.alias("start_word"),
-        (start + used + 1).cast("int").alias("stop_word"),
-    ).where(F.col("containment") >= threshold)
+        (start + F.array_position(stretch(at), last_new) + 1).cast("int").alias("stop_word"),
+    )
 
 
 def _best_of_overlapping(stretches: DataFrame) -> DataFrame:
