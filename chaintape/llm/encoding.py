@@ -39,7 +39,7 @@ def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Positions count from 0 and are clipped to the text; a null one is its end, so an edit without
     positions appends. Null ids and inserts are empty. ``ids`` must come from this tokenizer.
     """
-    _require_lossless(tokenizer)
+    _require_plain(tokenizer)
     ids = F.array_compact(F.coalesce("ids", F.array())).alias("ids")
     edit = F.struct(ids, "start", "stop", text_of("insert").alias("insert"))
     return with_computed(edits, edit, _edit_all, tokenizer, "ids array<int>")
@@ -53,7 +53,7 @@ class GrowingText:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        _require_lossless(tokenizer)
+        _require_plain(tokenizer)
         self._tokenizer = tokenizer
         self._settled: list[int] = []
         self._open: list[tuple[str, list[int]]] = []
@@ -79,9 +79,9 @@ class GrowingText:
         return [token for table in tables for token in self._tokenizer.encode_piece(*table)]
 
 
-def _require_lossless(tokenizer: Tokenizer) -> None:
-    if tokenizer.specials or tokenizer.vocabulary.has_word_ends:
-        raise ValueError("editing needs a tokenizer without special tokens or word ends")
+def _require_plain(tokenizer: Tokenizer) -> None:
+    if not tokenizer.is_plain:
+        raise ValueError("editing needs a lossless tokenizer without special tokens")
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:

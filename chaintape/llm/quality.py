@@ -85,7 +85,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the latent space on at most ``sample_size`` labelled documents, which become the voters.
 
-    They are drawn by a hash of their id, and bound both the driver's work and the broadcast. Labels
+    They are drawn by a hash of their id, and bound both the fitting and the broadcast. Labels
     other than 0 and 1, null ids and texts without a word are ignored. A repeated id votes once,
     with its mean label and its smallest text.
     """

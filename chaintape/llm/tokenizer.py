@@ -29,6 +29,7 @@ UNSPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 WORDS_KEPT = 600_000
 
+_MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip")
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 # The last byte but one of every white-space character beyond ASCII.
@@ -131,7 +132,12 @@ class Tokenizer(Encoder):
         spec = json.loads(Path(path).read_bytes())
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         *splits, byte_level = splitter.get("pretokenizers", [splitter])
-        if model["type"] != "BPE" or byte_level.get("add_prefix_space", True) or len(splits) > 1:
+        unsupported = [
+            model["type"] != "BPE" or len(splits) > 1 or byte_level.get("add_prefix_space", True),
+            *(model.get(option) for option in ("dropout", "continuing_subword_prefix")),
+            *(token[option] for token in spec["added_tokens"] for option in _MATCHING_OPTIONS),
+        ]
+        if any(unsupported):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         suffix, alphabet = model["end_of_word_suffix"] or "", _printable_alphabet()
 
@@ -149,6 +155,12 @@ class Tokenizer(Encoder):
             model.get("ignore_merges", False),
         )
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether ids spell exactly their text, and no string has a special meaning."""
+        changes_text = self._normalizer or self._pattern.pattern == UNSPACED_PATTERN
+        return not (changes_text or self.specials or self.vocabulary.has_word_ends)
+
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
         return map(self.encode_word, words)
 

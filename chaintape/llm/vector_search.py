@@ -76,8 +76,8 @@ class Leaders:
         self._points = np.full(self._scores.shape, -1)
         self._first_ids = data.ids[data.id_starts[:-1]]
         self._slack = ROUNDING * lengths(queries.vectors) * lengths(data.vectors).max()
+        # For each query, a score below which no point can enter or tie.
         self.floors = np.full(len(queries.vectors), -np.inf)
-        """For each query, a score below which no point can enter or tie."""
 
     def offer(self, queries: np.ndarray, points: np.ndarray, estimates: np.ndarray) -> None:
         """Consider a block of pairs, each at most once ever. An estimate of -inf skips a pair."""
