@@ -22,7 +22,7 @@ from chaintape.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SIZE = 512
-PROBES = 48
+PROBES = 128
 VISITORS_PER_TASK = 50_000
 
 _FAN_OUT, _SAMPLE_PER_CENTRE, _KMEANS_ROUNDS = 1024, 64, 8
@@ -39,7 +39,8 @@ def nearest_neighbours(
     A symbol meets at most ``probes`` times ``cell_size`` others. Similarities are exact dot
     products.
     """
-    return search_cells(*assign_cells(profiles, count, probes, cell_size), count)
+    profiles = materialize(profiles.select("symbol", "profile"))
+    return search_cells(*assign_cells(profiles, profiles, count, probes, cell_size), count)
 
 
 def search_cells(members: DataFrame, visits: DataFrame, count: int = 5) -> DataFrame:
@@ -50,20 +51,24 @@ def search_cells(members: DataFrame, visits: DataFrame, count: int = 5) -> DataF
 
 
 def assign_cells(
-    profiles: DataFrame, count: int = 5, probes: int = PROBES, cell_size: int = CELL_SIZE
+    candidates: DataFrame,
+    searchers: DataFrame,
+    count: int = 5,
+    probes: int = PROBES,
+    cell_size: int = CELL_SIZE,
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``cell`` of which each candidate is a member, and the cells that each symbol visits."""
+    """The ``cell`` of which each candidate is a member, and the cells that each searcher visits."""
     if not 0 < count < min(cell_size, probes):
         raise ValueError("count must be positive and less than probes and cell_size")
-    profiles = materialize(profiles.select("symbol", "profile"))
-    visits = profiles.selectExpr("*", "'' AS cell", "1D AS similarity")
+    at_root = ["symbol", "profile", "'' AS cell", "1D AS similarity"]
     # Of symbols with the same profile, one more than ``count`` are all that anyone can need.
     same_profile = F.transform("profile", lambda share: F.floor(share * 1e6))
-    members = materialize(_first(visits, count + 1, same_profile, "symbol"))
+    members = materialize(_first(candidates, count + 1, same_profile, "symbol").selectExpr(at_root))
+    visits = searchers.selectExpr(at_root)
     while not (centres := materialize(_new_centres(members, cell_size))).isEmpty():
-        members = materialize(_descend(members, centres, 1).join(profiles, "symbol"))
+        members = materialize(_descend(members, centres, 1).join(candidates, "symbol"))
         nearest = _first(_descend(visits, centres, probes), probes, "symbol", F.desc("similarity"))
-        visits = materialize(nearest.join(profiles, "symbol"))
+        visits = materialize(nearest).join(searchers, "symbol")
     return members, visits
 
 

@@ -199,12 +199,6 @@ class Table:
         touched = partitions_of(changes, self.partition_by)
         self.rewrite(touched, lambda stored: combine(stored, changes))
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert new keys and replace stored ones. A key must always fall in one partition."""
-        self.merge(
-            changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new)
-        )
-
     def _is_unpartitioned(self) -> bool:
         return files.is_file(self.spark, self.path) or bool(
             files.matching(self.spark, f"{self.path}/*.parquet")

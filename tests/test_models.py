@@ -222,15 +222,15 @@ def test_neighbours_when_a_third_of_the_profiles_are_the_same(spark, monkeypatch
 
 def test_recall_holds_and_work_per_symbol_stays_level_as_symbols_grow(spark):
     comparisons = []
-    for symbols in (10_000, 30_000):
+    for symbols in (25_000, 75_000):
         matrix = np.sqrt(np.random.default_rng(1).dirichlet(np.ones(26), symbols))
         profiles = profile_frame(spark, {str(n): profile for n, profile in enumerate(matrix)})
-        members, visits = neighbours.assign_cells(profiles)
+        members, visits = neighbours.assign_cells(profiles, profiles.where("int(symbol) < 300"))
         met = visits.join(members.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0]
-        comparisons.append(met / symbols)
-        found = rows_of(neighbours.search_cells(members, visits.where("length(symbol) <= 3")))
-        fifth = np.partition(matrix[:1000] @ matrix.T, -6, axis=1)[:, -6]
-        assert sum(score >= fifth[int(name)] - 1e-9 for name, _, score in found) >= 0.9 * 5000
+        comparisons.append(met / 300)
+        found = rows_of(neighbours.search_cells(members, visits))
+        fifth = np.partition(matrix[:300] @ matrix.T, -6, axis=1)[:, -6]
+        assert sum(score >= fifth[int(name)] - 1e-9 for name, _, score in found) >= 0.9 * 1500
     assert comparisons[1] < 1.15 * comparisons[0]
 
 
