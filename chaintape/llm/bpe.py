@@ -79,52 +79,49 @@ class Vocabulary:
     def encode(self, piece: str, last: Sequence[int] | None = None) -> list[int]:
         """The ids of ``piece``, read backwards from its table or that of a longer piece."""
         last, sizes = last or self.last_tokens(piece), self._sizes
-        table = self._final_tokens(piece, last) if self.has_word_ends else last
         ids, end = [], len(piece)
         while end:
-            ids.append(token := table[end])
+            ids.append(token := last[end] if ids else self._final_token(piece, last, end))
             end -= sizes[token]
-            table = last
         return ids[::-1]
 
-    def prefix_counts(self, piece: str) -> list[int]:
-        """The number of tokens of every prefix of ``piece``, taken as a piece of its own."""
+    def prefix_counts(self, piece: str, shortest: int = 0) -> list[int]:
+        """The number of tokens of each prefix from ``shortest`` on, taken as a piece of its own."""
         last, sizes, counts = self.last_tokens(piece), self._sizes, [0]
         for token in last[1:]:
             counts.append(counts[-sizes[token]] + 1)
         if not self.has_word_ends:
-            return counts
-        final = self._final_tokens(piece, last)
-        return [0, *[counts[end - sizes[final[end]]] + 1 for end in range(1, len(final))]]
-
-    def _final_tokens(self, piece: str, last: Sequence[int]) -> list[int]:
-        """The last token of every prefix if the word ended there."""
-        final, may_follow, settled = [START], self._may_follow, 0
-        for end, (token, size, key) in self._ending_tokens.iter(piece):
-            if end == settled and may_follow[key + last[end + 1 - size]]:
-                final.append(token)
-                settled += 1
-        return final
+            return counts[shortest:]
+        return [
+            end and counts[end - sizes[self._final_token(piece, last, end)]] + 1
+            for end in range(shortest, len(last))
+        ]
+
+    def _final_token(self, piece: str, last: Sequence[int], end: int) -> int:
+        """The last token of a prefix if the word ended there."""
+        if not self.has_word_ends:
+            return last[end]
+        for start in range(max(end - self.longest, 0), end):
+            token = self._ending_ids.get(piece[start:end])
+            if token is not None and self._may_follow[token * self._width - START + last[start]]:
+                return token
+        raise AssertionError("every prefix has an encoding")
 
     @cached_property
     def _sizes(self) -> list[int]:
         return [len(token.removesuffix(WORD_END)) for token in self.spellings]
 
     @cached_property
-    def _inner_tokens(self) -> ahocorasick.Automaton:
-        return self._matcher(ends_word=False)
+    def _ending_ids(self) -> dict[str, int]:
+        return {token[:-1]: n for token, n in self.ids.items() if token.endswith(WORD_END)}
 
     @cached_property
-    def _ending_tokens(self) -> ahocorasick.Automaton:
-        return self._matcher(ends_word=True)
-
-    def _matcher(self, ends_word: bool) -> ahocorasick.Automaton:
+    def _inner_tokens(self) -> ahocorasick.Automaton:
         """Finds all tokens in a piece. Adding the id before a token to its key names the pair."""
         matcher = ahocorasick.Automaton()
         for token, token_id in self.ids.items():
-            if token and token.endswith(WORD_END) == ends_word:
-                entry = (token_id, self._sizes[token_id], token_id * self._width - START)
-                matcher.add_word(token.removesuffix(WORD_END), entry)
+            if token and not token.endswith(WORD_END):
+                matcher.add_word(token, (token_id, len(token), token_id * self._width - START))
         matcher.make_automaton()
         return matcher
 

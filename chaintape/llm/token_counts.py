@@ -9,7 +9,7 @@ rows stay as they are, and columns named like the results are replaced.
 
 from bisect import bisect_left
 from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -88,18 +88,21 @@ class _Counter:
         counts = within.flatten().to_numpy() + np.repeat(before, within.value_lengths())
         return [pa.ListArray.from_arrays(within.offsets.take(words.first), counts.astype(np.int32))]
 
-    def piece_counts(self, match: str) -> list[int]:
-        """The count at every byte of one match of the split pattern."""
+    def piece_counts(self, match: str, whole_only: bool = False) -> list[int]:
+        """The count at every byte of one match of the split pattern, or just at its last."""
         piece, vocabulary = match.encode().decode("latin-1"), self.tokenizer.vocabulary
-        counts = vocabulary.prefix_counts(piece)
+        shortest = len(piece) if whole_only else 0
+        counts = vocabulary.prefix_counts(piece, shortest)
         if self.tokenizer.whole_pieces:
-            for end in range(1, min(len(piece), vocabulary.longest) + 1):
-                counts[end] = 1 if piece[:end] in vocabulary.ids else counts[end]
+            for end in range(shortest, min(len(piece), vocabulary.longest) + 1):
+                if piece[:end] in vocabulary.ids:
+                    counts[end - shortest] = 1
         return counts
 
     def total(self, normalized: str) -> int:
         """The count of plain text that is already normalised."""
-        return sum([self.piece_counts(match)[-1] for match in self.tokenizer.split(normalized)])
+        matches = self.tokenizer.split(normalized)
+        return sum([self.piece_counts(match, whole_only=True)[0] for match in matches])
 
     def _running_totals(self, words: Words) -> np.ndarray:
         totals = np.fromiter(map(self._word_totals.__getitem__, words.distinct), np.int64)
@@ -128,8 +131,8 @@ class _Counter:
             table = _PrefixTable(self, plain + special[:-1])
             stop = start + len(plain) + len(special)
             after = before + table.count(len(plain)) + bool(special)
-            reached = ends[len(counts) : bisect_left(ends, stop + 1)]
-            counts += [before + table.count(end - start) if end < stop else after for end in reached]
+            for end in ends[len(counts) : bisect_left(ends, stop + 1)]:
+                counts.append(before + table.count(end - start) if end < stop else after)
             start, before = stop, after
         return counts
 
