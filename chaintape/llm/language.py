@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's sample, which a suffix
-automaton finds in one step per byte. Phrases times the logarithm of the sample's length estimate
-the bits needed to describe the text by that language, and the language that needs fewest wins.
+automaton finds in one step per byte. A phrase is named by its place in the sample or as one of the
+256 bytes, so it costs the logarithm of their sum in bits, and the language that needs fewest wins.
 """
 
 from collections import defaultdict
@@ -37,7 +37,7 @@ class LanguageModel:
         if self.samples and known.any():
             lanes = Lanes(normalize(texts.filter(known)))
             phrases = np.array([automaton.count_phrases(lanes) for automaton in self._automata])
-            phrase_bits = np.log2([[len(sample) + 1] for sample in self.samples.values()])
+            phrase_bits = np.log2([[len(sample) + 256] for sample in self.samples.values()])
             bits = phrases * phrase_bits
             fewest = bits.min(axis=0)
             languages[known] = np.array(list(self.samples), object)[bits.argmin(axis=0)]
@@ -56,6 +56,7 @@ def fit_languages(
     labelled: DataFrame,
     sample_docs: int = 512,
     sample_bytes: int = 65_536,
+    model_bytes: int = 1 << 20,
     max_languages: int = 200,
     text_col: str = "text",
     label_col: str = "lang",
@@ -65,7 +66,8 @@ def fit_languages(
     Texts are drawn by their hash, so copies count once and row order does not matter. They give
     passages in turn, so no long one fills a sample alone. Rows without a label or a letter are
     ignored, and more than ``max_languages`` labels are refused. An automaton takes about 250 bytes
-    per byte of its sample in every Python worker, so lower ``sample_bytes`` for many languages.
+    per byte of its sample in every Python worker, so no language gets more than an equal share of
+    ``model_bytes``.
     """
     text = text_of(text_col)
     texts = labelled.select(
@@ -77,6 +79,7 @@ def fit_languages(
     languages = sizes.take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"{label_col} holds more than {max_languages} languages")
+    sample_bytes = min(sample_bytes, model_bytes // max(len(languages), 1))
     size_of = F.create_map([F.lit(value) for row in languages for value in row])
     sized = texts.withColumn("size", size_of.cast("map<string, long>")[F.col("label")])
     chosen = sized.where(F.pmod("draw", "size") < sample_docs).distinct()

@@ -84,3 +84,15 @@ def test_ties_go_to_the_first_name_and_no_labels_give_no_language(spark, odd_doc
     empty = language.fit_languages(odd_docs.withColumn("lang", F.lit(None)))
     found = language.identify_languages(odd_docs, empty).collect()
     assert {row.lang_pred for row in found} == {"und"}
+
+
+def test_languages_share_the_bound_of_the_whole_model(labelled):
+    shared = language.fit_languages(labelled, model_bytes=1500)
+    assert list(map(len, shared.samples.values())) == [500, 500, 500]
+
+
+@pytest.mark.parametrize("sample", [" a ", " ok ", " ther oning ble "])
+def test_a_label_with_hardly_any_text_takes_no_text_from_the_others(model, sample):
+    texts = pa.array([prose(100 + n, 60, LANGUAGES[n % 3]) for n in range(30)])
+    with_rare_label = language.LanguageModel(model.samples | {"xx": sample.encode()})
+    assert list(with_rare_label.predict(texts)[0]) == LANGUAGES * 10
