@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintape.llm.batches import offsets_of, text_of, with_computed
-from chaintape.llm.bpe import Memo
-from chaintape.llm.tokenizer import WORDS_KEPT, Tokenizer, Words
+from chaintape.llm.tokenizer import Tokenizer, WordMemo, Words
 
 _GRAPHEME = regex.compile(r"\X")
 
@@ -105,12 +104,12 @@ class _Counter:
         return sum([self.piece_counts(match, whole_only=True)[0] for match in matches])
 
     def _running_totals(self, words: Words) -> np.ndarray:
-        totals = np.fromiter(map(self._word_totals.__getitem__, words.distinct), np.int64)
+        totals = np.array(self._word_totals.look_up(words.distinct), np.int64)
         return offsets_of(totals[words.codes])
 
     @cached_property
-    def _word_totals(self) -> Memo:
-        return Memo(self._word_total, WORDS_KEPT)
+    def _word_totals(self) -> WordMemo:
+        return WordMemo(partial(map, self._word_total))
 
     def _word_total(self, word: str) -> int:
         count = 0

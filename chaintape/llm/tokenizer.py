@@ -10,7 +10,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import batched, filterfalse
 from pathlib import Path
@@ -27,7 +27,7 @@ from chaintape.llm.bpe import WORD_END, Vocabulary
 SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 UNSPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-WORDS_KEPT = 600_000
+WORDS_KEPT, CHARACTERS_KEPT = 600_000, 10_000_000
 
 _MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip")
 _BYTES = np.arange(256)
@@ -73,8 +73,27 @@ class Words:
         self.distinct: list[str] = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
+class WordMemo:
+    """Remembers what ``compute`` gives for each of a list of words, and starts afresh when full.
+
+    Characters count too, because in a script without spaces a word is a whole paragraph.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable]):
+        self._compute, self._known, self._characters = compute, {}, 0
+
+    def look_up(self, words: list[str]) -> list:
+        """The value of each of some distinct words."""
+        if len(self._known) >= WORDS_KEPT or self._characters >= CHARACTERS_KEPT:
+            self._known, self._characters = {}, 0
+        new = list(filterfalse(self._known.__contains__, words))
+        self._known.update(zip(new, self._compute(new), strict=True))
+        self._characters += sum(map(len, new))
+        return list(map(self._known.get, words))
+
+
 class Encoder(ABC):
-    """Encodes slices of texts word by word, and remembers up to ``WORDS_KEPT`` words."""
+    """Encodes slices of texts word by word, and each word only once while it is remembered."""
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
@@ -82,19 +101,17 @@ class Encoder(ABC):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
-        words, known = Words(texts), self._packed_ids
-        if len(known) >= WORDS_KEPT:
-            known.clear()
-        new = list(filterfalse(known.__contains__, words.distinct))
-        for word, ids in zip(new, self.encode_words(new), strict=True):
-            known[word] = array("i", ids).tobytes()
-        packed = pa.array(list(map(known.get, words.distinct)), pa.large_binary())
+        words = Words(texts)
+        packed = pa.array(self._packed_ids.look_up(words.distinct), pa.large_binary())
         data, offsets = flat_bytes(packed.take(words.codes))
         return pa.ListArray.from_arrays(offsets[words.first] // 4, data.view(np.int32))
 
     @cached_property
-    def _packed_ids(self) -> dict[str, bytes]:
-        return {}
+    def _packed_ids(self) -> WordMemo:
+        return WordMemo(self._pack_words)
+
+    def _pack_words(self, words: list[str]) -> Iterator[bytes]:
+        return (array("i", ids).tobytes() for ids in self.encode_words(words))
 
 
 class Tokenizer(Encoder):

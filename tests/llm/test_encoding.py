@@ -102,3 +102,17 @@ def test_what_cannot_be_exact_is_refused():
         tokenizer.Tokenizer(own_tokenizer(RANKED_BPE).vocabulary, r"\S+\s*")
     with pytest.raises(ValueError, match="editing"):
         encoding.GrowingText(own_tokenizer(WORD_BPE))
+
+
+def test_a_few_long_words_fill_the_memo_as_many_short_ones_do(monkeypatch):
+    monkeypatch.setattr(tokenizer, "CHARACTERS_KEPT", 1000)
+    computed, paragraph = [], "日本語" * 400
+
+    def sizes(words):
+        computed.extend(words)
+        return map(len, words)
+
+    memo = tokenizer.WordMemo(sizes)
+    found = [memo.look_up(words) for words in (["one"], ["one", paragraph], ["one"], ["one"])]
+    assert found == [[3], [3, 1200], [3], [3]]
+    assert computed == ["one", paragraph, "one"]
