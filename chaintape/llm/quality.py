@@ -5,6 +5,7 @@ its word pairs recur. Weights are square roots of shares, so they need no corpus
 """
 
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,6 +34,8 @@ _CLASS_OF = sum(
 _SHAPE_TERMS, _WORD_TERMS, _RECURRENCE_TERMS = 512, 480, 32
 TERMS = _SHAPE_TERMS + _WORD_TERMS + _RECURRENCE_TERMS
 
+POWERS = (1, 2, 4, 8, 16, 32, 64, 128)
+
 _BLOCK_ROWS = 256
 # Coordinates are whole multiples of this, so that every cosine is exact in whatever order it is
 # summed, and equal texts tie exactly.
@@ -59,17 +62,28 @@ class QualityModel:
         return [np.concatenate([self._vote(term_vectors(block)) for block in blocks])]
 
     def _vote(self, terms: np.ndarray) -> np.ndarray:
-        scores = np.where(terms.any(axis=1), 0.5, 0.0)
-        if len(self.labels):
-            cosines = project(terms, self.axes) @ self.voters.T
-            place = max(len(self.labels) - self.neighbours, 0)
-            least = np.partition(cosines, place, axis=1)[:, [place]]
-            text, voter = np.nonzero(cosines >= np.maximum(least, _GRID))
-            weights = cosines[text, voter] ** self.sharpness
-            total = np.bincount(text, weights, len(terms))
-            in_favour = np.bincount(text, weights * self.labels[voter], len(terms))
-            np.divide(in_favour, total, out=scores, where=total > 0)
-        return scores
+        cosines = project(terms, self.axes) @ self.voters.T
+        scores = _Poll(cosines, self.labels, self.neighbours).scores(self.sharpness)
+        return np.where(terms.any(axis=1), scores, 0.0)
+
+
+class _Poll:
+    """For each row of cosines, the labels of the nearest voters that resemble its text at all."""
+
+    def __init__(self, cosines: np.ndarray, labels: np.ndarray, neighbours: int):
+        least = _GRID
+        if len(labels) > neighbours:
+            least = np.partition(cosines, -neighbours, axis=1)[:, [-neighbours]].clip(_GRID)
+        self._texts, (self._text, voter) = len(cosines), np.nonzero(cosines >= least)
+        self._labels = labels[voter]
+        # As shares of the greatest, cosines can be raised to any power without all vanishing.
+        self._nearness = cosines[self._text, voter] / cosines.max(axis=1, initial=0)[self._text]
+
+    def scores(self, sharpness: float) -> np.ndarray:
+        weights = self._nearness**sharpness
+        total = np.bincount(self._text, weights, self._texts)
+        in_favour = np.bincount(self._text, weights * self._labels, self._texts)
+        return np.divide(in_favour, total, out=np.full(self._texts, 0.5), where=total > 0)
 
 
 def fit_quality(
@@ -78,7 +92,7 @@ def fit_quality(
     sample_size: int = 8192,
     dimensions: int = 64,
     neighbours: int = 9,
-    sharpness: float = 32.0,
+    powers: Sequence[float] = POWERS,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -87,7 +101,7 @@ def fit_quality(
 
     They are drawn by a hash of their id, and bound both the fitting and the broadcast. Labels
     other than 0 and 1, null ids and texts without a word are ignored. A repeated id votes once,
-    with its mean label and its smallest text.
+    with its mean label and its smallest text. The same voters choose the sharpness from ``powers``.
     """
     valid = labels.where(F.col(label_col).cast("double").isin(0, 1))
     marks = valid.groupBy(F.col(id_col).alias("id")).agg(
@@ -104,8 +118,26 @@ def fit_quality(
     terms = terms[has_words]
     strengths, axes = np.linalg.eigh((terms.T @ terms).astype(np.float64))
     axes = np.ascontiguousarray(axes[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:])
-    votes = table["label"].to_numpy()[has_words]
-    return QualityModel(axes, project(terms, axes), votes, neighbours, sharpness)
+    voters, votes = project(terms, axes), table["label"].to_numpy()[has_words]
+    sharpness = choose_sharpness(voters, votes, neighbours, powers)
+    return QualityModel(axes, voters, votes, neighbours, sharpness)
+
+
+def choose_sharpness(
+    voters: np.ndarray, labels: np.ndarray, neighbours: int, powers: Sequence[float] = POWERS
+) -> float:
+    """The power with the least squared error when each voter is scored by all the others.
+
+    Ties go to the greatest, which best protects a kind of text that has only one voter.
+    """
+    powers, errors = sorted(powers, reverse=True), np.zeros(len(powers))
+    for at in range(0, len(voters), _BLOCK_ROWS):
+        block = slice(at, at + _BLOCK_ROWS)
+        cosines = voters[block] @ voters.T
+        np.fill_diagonal(cosines[:, block], 0)
+        poll = _Poll(cosines, labels, neighbours)
+        errors += [np.square(poll.scores(power) - labels[block]).sum() for power in powers]
+    return powers[errors.argmin()]
 
 
 def score_quality(

@@ -53,3 +53,25 @@ def test_without_labels_every_text_with_a_word_passes(spark, odd_docs):
     fitted = quality.fit_quality(odd_docs, labels_of(spark, []))
     for row in quality.score_quality(odd_docs, fitted).collect():
         assert (row.score, row.predicted) == ((0.5, 1) if (row.text or "").strip() else (0, 0))
+
+
+def test_the_sharpness_is_the_one_that_best_predicts_each_voter_from_the_others():
+    chance = np.random.default_rng(1)
+    angles = np.concatenate([chance.uniform(0, 0.8, 300), [1.0, 1.01, 1.02]])
+    voters = np.column_stack([np.cos(angles), np.sin(angles)])
+    rare_kind = (angles < 1).astype(float)
+    assert quality.choose_sharpness(voters, rare_kind, neighbours=9) == max(quality.POWERS)
+
+    voters = chance.random((300, 12))
+    voters /= np.linalg.norm(voters, axis=1, keepdims=True)
+    noisy = (voters[:, 0] + chance.normal(0, 0.1, 300) > 0.25).astype(float)
+
+    def error(power):
+        total = 0
+        for own, cosines in enumerate(voters @ voters.T):
+            others = np.argsort(-cosines)[1:10]
+            total += (np.average(noisy[others], weights=cosines[others] ** power) - noisy[own]) ** 2
+        return total
+
+    best = min(quality.POWERS, key=error)
+    assert quality.choose_sharpness(voters, noisy, neighbours=9) == best < max(quality.POWERS)
