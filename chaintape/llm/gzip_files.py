@@ -66,17 +66,20 @@ class MemberReader(AbstractContextManager):
         return zlib.decompress(self._file.read_at(length, offset), _GZIP)
 
 
-def scan_members(folder: str, name: str) -> Iterator[bytes]:
-    """The content of each member of a file, with one member in memory at a time."""
+def scan_members(folder: str, name: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each member of a file, with one in memory at a time."""
     system, path = FileSystem.from_uri(folder)
     inflater, parts = zlib.decompressobj(_GZIP), []
+    offset = bytes_read = 0
     with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
         while chunk := stream.read(_CHUNK_BYTES):
+            bytes_read += len(chunk)
             while chunk:
                 parts.append(inflater.decompress(chunk))
                 chunk = inflater.unused_data
                 if inflater.eof:
-                    yield b"".join(parts)
-                    inflater, parts = zlib.decompressobj(_GZIP), []
+                    end = bytes_read - len(chunk)
+                    yield offset, end - offset, b"".join(parts)
+                    inflater, parts, offset = zlib.decompressobj(_GZIP), [], end
     if parts:
         raise ValueError(f"{name} ends within a member")

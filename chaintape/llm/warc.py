@@ -1,9 +1,12 @@
 """Writing web pages as WARC 1.1 archives, with repeated payloads as revisits, and reading them.
 
-Every record is a gzip member of its own, so it can be read by its offset and length alone.
+Every record is a gzip member of its own, so it can be read by its offset and length alone. Archives
+that another crawler wrote in that way can be catalogued, and then read like these.
 """
 
+import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -28,6 +31,7 @@ CAPTURES = (
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PAGE_TYPES = ("response", "resource", "revisit")
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS_PER_FILE = 100_000
@@ -63,7 +67,7 @@ def write_archives(
     originals = copies.agg(first.alias("original"), F.count("*").alias("copies"))
     write = partial(
         _write_records,
-        folder=f"{files.qualified(spark, folder)}/archives",
+        folder=_archives_folder(spark, folder),
         date=(captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         file_bytes=file_bytes,
     )
@@ -74,6 +78,19 @@ def write_archives(
     return read_captures(spark, folder)
 
 
+def catalog_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Note where the pages lie in the ``.warc.gz`` files that were put into ``folder/archives``.
+
+    Returns ``read_captures``. Files are streamed in tasks and stay as they are. Requests and
+    metadata are passed over, pages of other crawlers have no id, and a damaged file is an error.
+    """
+    found = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = found.select(F.substring_index("path", "/", -1).alias("file"))
+    scan = partial(_scan, folder=_archives_folder(spark, folder))
+    map_records(names, scan, CAPTURES).write.parquet(f"{folder}/captures")
+    return read_captures(spark, folder)
+
+
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Where each record lies. A file that is not named here was left by a failed task."""
     return spark.read.schema(CAPTURES).parquet(f"{folder}/captures")
@@ -87,16 +104,17 @@ def target_url(column: str) -> Column:
 def fetch_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the records that a lookup in the capture index found, each by a range read.
 
-    A revisit gets the payload of its response. A payload that fails its digest raises an error.
+    A revisit gets the payload of its response, or null if no archive here holds that. A payload
+    that fails its digest raises an error.
     """
-    archives = f"{files.qualified(captures.sparkSession, folder)}/archives"
+    archives = _archives_folder(captures.sparkSession, folder)
     return map_records(captures, partial(_fetch, folder=archives), RECORDS)
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record as it is stored, revisits without payload. Files are streamed, one per task."""
+    """Every page as it is stored, revisits without payload. Files are streamed, one per task."""
     names = read_captures(spark, folder).select("file").distinct()
-    scan = partial(_scan, folder=f"{files.qualified(spark, folder)}/archives")
+    scan = partial(_scan, folder=_archives_folder(spark, folder))
     return map_records(names.repartition(max(names.count(), 1)), scan, RECORDS)
 
 
@@ -108,14 +126,28 @@ def format_record(headers: dict[str, object], block: bytes) -> bytes:
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers of a WARC record, and the payload behind the HTTP headers of its block."""
+    """A WARC record's headers by their lower-case names, and its block without HTTP headers."""
     head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    headers = {name: value.strip() for name, value in (line.split(":", 1) for line in lines)}
-    length = int(headers["Content-Length"])
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    headers = {name.lower(): value.strip() for name, _, value in fields}
+    length = int(headers.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("not a whole WARC record")
-    return headers, rest[:length].partition(_BLANK_LINE)[2]
+        raise ValueError("not one whole WARC record")
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    return headers, rest[:length].partition(_BLANK_LINE)[2] if is_http else rest[:length]
+
+
+def matches_digest(payload: bytes, labelled: str) -> bool:
+    """Whether a payload has a digest such as ``sha1:...``, given in hexadecimal or base 32."""
+    algorithm, _, value = labelled.lower().partition(":")
+    digest = hashlib.new(algorithm.replace("-", ""), payload).digest()
+    forms = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in forms
+
+
+def _archives_folder(spark: SparkSession, folder: str) -> str:
+    return f"{files.qualified(spark, folder)}/archives"
 
 
 def _write_records(pages: Iterator[dict], folder: str, date: str, file_bytes: int):
@@ -177,11 +209,13 @@ def _page_record(page: dict, date: str) -> tuple[str, bytes]:
 
 
 def _as_row(headers: dict[str, str], payload: bytes) -> dict:
-    page_id, refers_to = headers.get("Page-ID"), headers.get("Refers-To-Page-ID")
+    page_id, refers_to = headers.get("page-id"), headers.get("refers-to-page-id")
     return {
         "page_id": page_id and int(page_id),
-        "url": headers["WARC-Target-URI"],
-        "record_type": headers["WARC-Type"],
+        # Some writers of WARC 1.0 put the URL between angle brackets.
+        "url": re.sub(r"^<(.*)>$", r"\1", headers.get("warc-target-uri") or _NO_URL),
+        "record_type": headers["warc-type"],
+        "digest": headers.get("warc-payload-digest", "").partition(":")[2] or None,
         "refers_to": refers_to and int(refers_to),
         "payload": payload,
     }
@@ -193,16 +227,18 @@ def _fetch(captures: Iterator[dict], folder: str):
         for batch in batched(captures, _READS_AT_ONCE):
             for capture in sorted(batch, key=place):
                 headers, payload = parse_record(records.read(*place(capture)))
-                if headers["WARC-Type"] == "revisit":
-                    _, payload = parse_record(responses.read(*place(capture["response"])))
-                digest = hashlib.sha256(payload).hexdigest()
-                if headers["WARC-Payload-Digest"] != f"sha256:{digest}":
+                if headers["warc-type"] == "revisit":
+                    response = capture["response"]
+                    payload = response and parse_record(responses.read(*place(response)))[1]
+                digest = headers.get("warc-payload-digest")
+                if digest and payload is not None and not matches_digest(payload, digest):
                     raise ValueError(f"the record at {place(capture)} fails its digest")
                 yield _as_row(headers, payload)
 
 
 def _scan(names: Iterator[dict], folder: str):
-    for name in names:
-        for headers, payload in map(parse_record, scan_members(folder, name["file"])):
-            if headers["WARC-Type"] != "warcinfo":
-                yield _as_row(headers, payload)
+    for name in map(itemgetter("file"), names):
+        for offset, length, record in scan_members(folder, name):
+            headers, payload = parse_record(record)
+            if headers.get("warc-type") in _PAGE_TYPES:
+                yield _as_row(headers, payload) | dict(file=name, offset=offset, length=length)

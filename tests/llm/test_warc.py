@@ -1,7 +1,11 @@
 """All pages and addresses here are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
+import random
 import re
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -93,12 +97,11 @@ def test_keys_start_with_the_reversed_host(spark):
 def test_a_retried_write_gives_the_same_file_and_a_failed_one_none(tmp_path):
     for _ in range(2):
         with MemberWriter(tmp_path.as_uri(), ".gz") as writer:
-            writer.add(b"one")
-            writer.add(b"two")
+            added = [(*writer.add(content), content) for content in (b"one", b"two")]
     with pytest.raises(KeyboardInterrupt), MemberWriter(tmp_path.as_uri(), ".gz"):
         raise KeyboardInterrupt
     assert [file.name for file in tmp_path.iterdir()] == [writer.name]
-    assert list(scan_members(tmp_path.as_uri(), writer.name)) == [b"one", b"two"]
+    assert list(scan_members(tmp_path.as_uri(), writer.name)) == added
 
 
 def test_damage_and_overwriting_are_refused(pages, folder, tmp_path):
@@ -110,3 +113,46 @@ def test_damage_and_overwriting_are_refused(pages, folder, tmp_path):
         warc.parse_record(warc.format_record({}, b"block")[:-5])
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, folder)
+
+
+def test_a_catalog_of_bare_archives_is_the_one_that_writing_them_gave(spark, folder, tmp_path):
+    shutil.copytree(Path(folder, "archives"), tmp_path / "archives")
+    found, written = warc.catalog_archives(spark, str(tmp_path)), warc.read_captures(spark, folder)
+    assert_same_rows(found.drop("url"), written.drop("url"))
+
+
+def test_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    def member(kind: str, url: str, block: bytes, *headers: str) -> bytes:
+        lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Target-URI:\r\n <{url}>", *headers]
+        head = "\r\n".join([*lines, f"Content-Length: {len(block)}"])
+        return gzip.compress(b"%s\r\n\r\n%s\r\n\r\n" % (head.encode(), block))
+
+    body, status = random.Random(1).randbytes(200_000), b"HTTP/1.1 200 OK\r\n\r\n"
+    sha1 = f"sha1:{base64.b32encode(hashlib.sha1(body).digest()).decode()}"
+    http, digest = "Content-Type: application/http", f"WARC-Payload-Digest: {sha1}"
+    archives = {
+        "day 1.warc.gz": [
+            member("request", "http://a.example/1", b"GET /1 HTTP/1.1\r\n\r\n", http),
+            member("response", "http://a.example/1", status + body, http, digest),
+            member("resource", "http://a.example/2", b"no\r\n\r\nheaders"),
+        ],
+        "day 2.warc.gz": [
+            member("revisit", "http://a.example/3", status, http, digest),
+            member("revisit", "http://a.example/4", status, http, "WARC-Payload-Digest: sha1:AA"),
+        ],
+        "notes.txt": [b"not an archive"],
+    }
+    (tmp_path / "archives").mkdir()
+    for name, members in archives.items():
+        (tmp_path / "archives" / name).write_bytes(b"".join(members))
+    folder = str(tmp_path)
+    captures = warc.catalog_archives(spark, folder)
+    capture_index.build_index(spark, folder)
+    records = warc.fetch_records(capture_index.lookup_urls(captures, folder), folder)
+    assert rows_of(records, "url", "record_type", "payload") == [
+        ("http://a.example/1", "response", body),
+        ("http://a.example/2", "resource", b"no\r\n\r\nheaders"),
+        ("http://a.example/3", "revisit", body),
+        ("http://a.example/4", "revisit", None),
+    ]
+    assert not warc.matches_digest(body[1:], sha1)
