@@ -21,14 +21,14 @@ from chaintape.llm.batches import map_records
 from chaintape.llm.gzip_files import MemberReader, MemberWriter
 from chaintape.llm.warc import CAPTURES, read_captures, target_url
 from chaintape.sources import files
-from chaintape.sources.scratch import own_folder, stage
+from chaintape.sources.scratch import materialize, own_folder, stage
 
 ENTRIES = f"{CAPTURES}, response struct<file: string, offset: long, length: long>"
 MAX_INDEX_FILES = 200_000
 
 _EXTENTS = "first_key string, last_key string, file string, offset long, length long"
 _URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*)([^#]*)"
-_BLOCKS_PER_FILE = 16_384
+_BLOCKS_PER_FILE, _BLOCKS_PER_TASK = 16_384, 16
 _AFTER_ALL = "\U0010ffff"
 
 
@@ -108,12 +108,18 @@ def _lookup(spans: DataFrame, folder: str) -> DataFrame:
     wanted = spans.distinct().repartitionByRange("low").sortWithinPartitions("low")
     route = partial(_route, folder=blocks, index_files=index_files)
     columns = "file string, offset long, length long, low string, high string"
-    reads = map_records(wanted, route, columns, batch_rows=4096).repartition("file", "offset")
-    reads = reads.sortWithinPartitions("file", "offset", "low")
+    reads = _dealt_by_block(materialize(map_records(wanted, route, columns, batch_rows=4096)))
     lines = map_records(reads, partial(_read_blocks, folder=blocks), "line string", batch_rows=4096)
     return lines.select(F.from_json("line", ENTRIES).alias("entry")).select("entry.*")
 
 
+def _dealt_by_block(reads: DataFrame) -> DataFrame:
+    """Spark would size tasks by these tiny rows, and leave all the pages behind them to one."""
+    blocks = reads.select("file", "offset").distinct().count()
+    tasks = max(reads.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK)
+    return reads.repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset", "low")
+
+
 def _blocks_folder(spark: SparkSession, folder: str) -> str:
     return f"{files.qualified(spark, folder)}/index/blocks"
 

@@ -83,6 +83,12 @@ def test_lookups_find_each_capture_of_their_keys_once(spark, folder):
     assert len(list(Path(folder, "index", "blocks").iterdir())) > 1
 
 
+def test_the_captures_of_one_wide_prefix_are_shared_among_tasks(spark, folder):
+    found = capture_index.lookup_prefixes(spark.sql("SELECT 'example,' AS prefix"), folder)
+    tasks = [task for (task,) in found.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == len(PAGES) - 2 and len(set(tasks)) > 1
+
+
 def test_keys_start_with_the_reversed_host(spark):
     keys = {
         "https://user@www.Shop.example.com/A?b=1#c": "com,example,shop)/a?b=1",
