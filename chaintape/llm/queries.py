@@ -79,7 +79,7 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 20 nearest vectors found for every embedding whose id is divisible by 20."""
+    """The exact 20 nearest vectors for every embedding whose id is divisible by 20."""
     vectors = read_table(spark, sf_dir, "embeddings")
     index = vantage_trees.build_index(vectors)
     return vantage_trees.nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), k=20)

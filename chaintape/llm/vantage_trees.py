@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
+"""Nearest neighbours by inner product, exact or approximate, with a vantage-point tree per shard.
 
 One more coordinate lifts a shard's vectors onto the unit sphere, where a larger inner product with
 a query is a smaller distance from it (Bachrach et al., 2014), so the triangle inequality applies.
@@ -42,7 +42,7 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    factor: float = 2.0,
+    factor: float = 1.0,
     block_size: int = 8192,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -50,8 +50,9 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` best other ids found.
 
     A subtree is skipped unless it could hold a vector ``factor`` times closer than the query's
-    ``k``-th so far. Factor 1 is an exact search, and larger ones trade recall for time. Ties go to
-    the smaller id.
+    ``k``-th so far. Factor 1 is an exact search, and larger ones trade recall for time. They can
+    lose most neighbours if lengths differ, because one long vector leaves all others of its shard
+    about equally far from a query. Ties go to the smaller id.
     """
     if factor < 1:
         raise ValueError("factor must be at least 1")
