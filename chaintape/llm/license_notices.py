@@ -1,6 +1,32 @@
-"""The customary one-line notices of common licences, by SPDX identifier."""
+"""One-line notices, standard headers, passages and SPDX tags of common licences, by identifier.
+
+Headers and passages leave out the words that projects fill in, such as their own names.
+"""
 
 _GNU = "This work is licensed under the GNU {} Public License, version {}."
+_GNU_HEADERS = [
+    "under the terms of the GNU {} Public License as published by the Free Software Foundation; "
+    "either version {}",
+    "under the terms of the GNU {} Public License version {} as published by the Free Software "
+    "Foundation",
+]
+# Without wordings of their own, GPL-1.0 and LGPL-2.0 would be taken for GPL-2.0.
+_GNU_EDITIONS = [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.0", "Lesser General", "2", "June 1991"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+_BSD_THIRD_CLAUSES = [
+    "3. Neither the name of",
+    "Neither the name of",
+    "3. The name of the",
+    "The names of",
+]
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -10,7 +36,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-NOTICES = [
+_LINES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -39,3 +65,117 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
+
+# The headers of Apache, MPL and the CC BY family open with one of the lines above.
+_HEADERS = [
+    *(
+        (name, header.format(kind, version))
+        for name, kind, version, _ in _GNU_EDITIONS
+        for header in _GNU_HEADERS
+    ),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    (
+        "CC0-1.0",
+        "dedicated all copyright and related and neighboring rights to this software to the public "
+        "domain worldwide.",
+    ),
+]
+
+_TITLES = [
+    *(
+        (name, f"GNU {kind} Public License Version {version}, {date}")
+        for name, kind, version, date in _GNU_EDITIONS
+    ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    # With its ".0", any other "Public License Version 2.0" would hold four fifths of this title.
+    ("MPL-2.0", "Mozilla Public License Version 2"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+]
+
+_PASSAGES = [
+    (
+        "Apache-2.0",
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as '
+        "defined by Sections 1 through 9 of this document.",
+    ),
+    # The BSD texts share their first two clauses, and are told apart by what follows these.
+    (
+        "BSD-2-Clause",
+        "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS "
+        "PROVIDED",
+    ),
+    *(
+        ("BSD-3-Clause", f"materials provided with the distribution. {opening}")
+        for opening in _BSD_THIRD_CLAUSES
+    ),
+    (
+        "MPL-2.0",
+        '"Covered Software" means Source Code Form to which the initial Contributor has attached '
+        "the notice in Exhibit A",
+    ),
+    (
+        "GPL-1.0",
+        "The General Public License applies to the Free Software Foundation's software and to any "
+        "other program whose authors commit to using it.",
+    ),
+    (
+        "GPL-2.0",
+        "This General Public License applies to most of the Free Software Foundation's software "
+        "and to any other program whose authors commit to using it.",
+    ),
+    (
+        "GPL-3.0",
+        "The GNU General Public License is a free, copyleft license for software and other kinds "
+        "of works.",
+    ),
+    (
+        "LGPL-2.0",
+        "This license, the Library General Public License, applies to some specially designated "
+        "Free Software Foundation software, and to any other libraries whose authors decide to use "
+        "it.",
+    ),
+    (
+        "LGPL-2.1",
+        "This license, the Lesser General Public License, applies to some specially designated "
+        "software packages--typically libraries--of the Free Software Foundation and other authors "
+        "who decide to use it.",
+    ),
+    (
+        "LGPL-3.0",
+        "incorporates the terms and conditions of version 3 of the GNU General Public License, "
+        "supplemented by the additional permissions listed below.",
+    ),
+    (
+        "AGPL-3.0",
+        "The GNU Affero General Public License is a free, copyleft license for software and other "
+        "kinds of works, specifically designed to ensure cooperation with the community in the "
+        "case of network server software.",
+    ),
+    *(
+        (
+            f"CC-{terms}-4.0",
+            "You accept and agree to be bound by the terms and conditions of this Creative Commons "
+            f"{name} 4.0 International Public License",
+        )
+        for terms, name in _CREATIVE_COMMONS.items()
+    ),
+    (
+        "CC0-1.0",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+    ),
+    (
+        "Unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary",
+    ),
+]
+
+_WORDINGS = [*_LINES, *_HEADERS, *_TITLES, *_PASSAGES]
+_TAGS = [
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in dict(_WORDINGS)
+    if not name.startswith("LicenseRef-")
+]
+
+NOTICES = [*_WORDINGS, *_TAGS]

@@ -51,7 +51,10 @@ def scan_licenses(
         F.col(id_col).alias("id"), F.xxhash64(text).alias("content"), _words(text).alias("words")
     )
     places = _candidate_places(texts, catalog, bands, threshold)
-    notices = _best_of_overlapping(_verified(places, catalog, threshold))
+    # The end of one notice and the start of the next can add up to the first one's template again.
+    # Settling each template by itself drops that stretch before it can displace the second notice.
+    stretches = _best_of_overlapping(_verified(places, catalog, threshold), "template")
+    notices = _best_of_overlapping(stretches)
     return notices.select(
         F.col("id").alias(id_col), "license", "containment", "start_word", "stop_word"
     )
@@ -177,11 +180,12 @@ def _verified(places: DataFrame, catalog: DataFrame, threshold: float) -> DataFr
     )
 
 
-def _best_of_overlapping(stretches: DataFrame) -> DataFrame:
-    """Keep the stretches that are the best at every one of their words."""
+def _best_of_overlapping(stretches: DataFrame, *within: str) -> DataFrame:
+    """Keep the stretches that are the best at all their words, among those alike in ``within``."""
     start, stop = F.col("start_word"), F.col("stop_word")
     claims = stretches.distinct().withColumn("word", F.explode(F.sequence(start, stop - 1)))
     merit = [F.desc("containment"), F.desc("length"), stop - start, "template", start]
-    rivals = Window.partitionBy("id", "content", "word").orderBy(*merit)
+    rivals = Window.partitionBy("id", "content", "word", *within).orderBy(*merit)
     won = claims.withColumn("place", F.row_number().over(rivals)).where("place = 1")
-    return won.groupBy(stretches.columns).count().where(F.col("count") == stop - start)
+    counted = won.groupBy(stretches.columns).count()
+    return counted.where(F.col("count") == stop - start).drop("count")

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaintape.llm import licenses
 from chaintape.llm.license_notices import NOTICES
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.license_texts import EXCERPTS, LOOKALIKES
 from tests.llm.samples import documents, prose
 
 
@@ -31,6 +32,25 @@ def test_every_notice_is_found_at_every_offset_and_none_of_its_relatives(spark):
     assert rows_of(licenses.scan_licenses(documents(spark, texts))) == expected
 
 
+def test_headers_and_licence_texts_are_found_under_their_own_licence_only(spark):
+    texts = [*(text for _, text in EXCERPTS), *LOOKALIKES]
+    docs = documents(spark, [f"{prose(1)}\n{text}\n{prose(2)}" for text in texts])
+    expected = [(doc_id, name) for doc_id, (name, _) in enumerate(EXCERPTS)]
+    assert rows_of(licenses.scan_licenses(docs), "doc_id", "license") == expected
+
+
+def test_spdx_tags_are_found_alone_and_on_consecutive_lines(spark):
+    names = ["MIT", "Unlicense", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"]
+    names += ["CC0-1.0", "CC-BY-4.0", "CC-BY-NC-SA-4.0", "GPL-2.0", "LGPL-2.1"]
+    tags = {name: name for name in names}
+    tags |= {"GPL-3.0-or-later": "GPL-3.0", "AGPL-3.0-only": "AGPL-3.0", "LGPL-3.0+": "LGPL-3.0"}
+    cases = [*product(tags), *product(tags, tags)]
+    texts = ["".join(f"// SPDX-License-Identifier: {tag}\n" for tag in case) for case in cases]
+    expected = [(doc_id, tags[tag]) for doc_id, case in enumerate(cases) for tag in case]
+    found = licenses.scan_licenses(documents(spark, texts))
+    assert_same_rows(found.select("doc_id", "license"), expected)
+
+
 def test_altered_notices_are_found_as_by_trying_every_stretch(spark):
     # A made-up licence, with words changed, dropped and added at random.
     chance, template = random.Random(1), " ".join(f"term{n}" for n in range(31))
