@@ -69,7 +69,7 @@ def compact_unchanged_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_closed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history as three workers would, merge its closed days and list their files."""
     snapshots = Dataset(spark, sf_dir).snapshots
-    history = catalog.history(spark, new_path(spark, "history"))
+    history = catalog.history(spark, new_path(spark, "history")).unsorted()
     for worker in range(3):
         history.write(snapshots.where(F.pmod(F.hash("symbol"), F.lit(3)) == worker))
     return upkeep.merge_closed_days(spark, history.path)
