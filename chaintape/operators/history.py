@@ -12,6 +12,9 @@ from chaintape.sources.scratch import stage
 # A row says something new if it traded or differs from the row before in one of these.
 QUOTED_VALUES = ["last_price", "bid", "ask", "open_interest", "implied_volatility"]
 
+# A contract with more rows than this in one day is shared among tasks.
+BUSY_ROWS = 100_000
+
 _STORED_ORDER = ["download_ts", "row_id"]
 
 
@@ -32,19 +35,33 @@ def repeated_snapshots(snapshots: DataFrame, folder: OwnFolder) -> DataFrame:
     return surplus.select("row_id", *READING, "volume", "kept_row_id")
 
 
-def compact_snapshots(snapshots: DataFrame) -> DataFrame:
+def compact_snapshots(snapshots: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Fold every row that says nothing new into the row before it.
 
     A kept row gains ``last_seen_ts`` and ``row_count`` for the rows that it stands for. Rows that
     have them already can be compacted again.
 
-    Rows are folded within evenly sized slices of their order, so a busy contract is split, and then
-    across the slices' edges. Only a slice's first run can continue a run of another slice, and only
-    that slice's last. The runs between are final, so in the second pass each is a group of its own.
+    Rows are shuffled once, in ranges of contracts, where those of a pull stay close and compress
+    well. Only a contract's day of more than ``busy_rows`` rows takes further passes, to be split.
     """
     runs = snapshots
     if "row_count" not in snapshots.columns:
         runs = snapshots.selectExpr("*", "download_ts AS last_seen_ts", "1L AS row_count")
+    digest = F.xxhash64(*CONTRACT_DAY)
+    sizes = runs.groupBy(digest).count()
+    busy = [row[0] for row in sizes.where(F.col("count") > busy_rows).collect()]
+    ordinary = runs.where(~digest.isin(busy)).repartitionByRange(*CONTRACT_DAY)
+    folded = _fold(ordinary, CONTRACT_DAY, F.lit(True))
+    return folded.unionByName(_fold_in_slices(runs.where(digest.isin(busy)))) if busy else folded
+
+
+def _fold_in_slices(runs: DataFrame) -> DataFrame:
+    """Fold contracts that are too busy for one task.
+
+    Rows are folded within evenly sized slices of their order, so a busy contract is split, and then
+    across the slices' edges. Only a slice's first run can continue a run of another slice, and only
+    that slice's last. The runs between are final, so in the second pass each is a group of its own.
+    """
     sliced = runs.repartitionByRange(*CONTRACT_DAY, *_STORED_ORDER)
     in_slice = [*CONTRACT_DAY, "_slice"]
     folded = _fold(sliced.withColumn("_slice", F.spark_partition_id()), in_slice, F.lit(True))

@@ -63,3 +63,24 @@ def test_files_are_cut_exactly_within_pulls_and_among_repeated_rows(spark, path,
     keys = sorted((row["download_ts"], row["row_id"]) for row in stored)
     days = keys[: 50 * copies], keys[50 * copies :]
     assert sorted(found) == [day[n : n + 7] for day in days for n in range(0, len(day), 7)]
+
+
+def test_compacting_shuffles_the_rows_once(plans_of):
+    assert row_shuffles(plans_of(history_queries.compact_unchanged_snapshots)) == 1
+
+
+@pytest.mark.parametrize("run_length", [1, 7, 150, 1000])
+def test_busy_and_ordinary_contracts_are_compacted_alike(spark, awkward_dir, run_length):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 23)
+    busy = [
+        snapshot(2_000_000 + n, "10:00", 5 * (n % 333 == 1), bid=Decimal(n // run_length % 2))
+        for n in range(3000)
+    ]
+    snapshots = Dataset(session, awkward_dir).snapshots.unionByName(frame(session, SNAPSHOTS, busy))
+    database = duckdb.connect().register("option_snapshots", snapshots.toArrow())
+    whole = database.execute(sql.statements()["compact_unchanged_snapshots"])
+    columns = [column[0] for column in whole.description]
+    compacted = history.compact_snapshots(snapshots, busy_rows=1000)
+    assert_same_rows(compacted.select(columns), whole.fetchall())
