@@ -84,3 +84,9 @@ def test_busy_and_ordinary_contracts_are_compacted_alike(spark, awkward_dir, run
     columns = [column[0] for column in whole.description]
     compacted = history.compact_snapshots(snapshots, busy_rows=1000)
     assert_same_rows(compacted.select(columns), whole.fetchall())
+
+
+def test_workers_pick_their_quotes_without_shuffling_the_feed(plans_of):
+    plans = "".join(plans_of(collection.concurrent_collection)).split("== Physical Plan ==")
+    reading_feed = [plan for plan in plans if "option_quotes" in plan]
+    assert reading_feed and row_shuffles(reading_feed) == 0
