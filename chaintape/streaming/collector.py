@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.operators import quotes, symbol_lists
 from chaintape.operators.increments import ARRIVAL_ORDER, stored_marks, volume_deltas
-from chaintape.operators.joins import lookup
+from chaintape.operators.joins import broadcast_if_few, lookup
 from chaintape.plans import collect
 from chaintape.schemas import CONTRACT_DAY, SYMBOL_DAY
 from chaintape.settings import SESSION, TradingSession
@@ -91,7 +91,7 @@ class Collector:
         lists = self._lists.read()
         if (source := (span.days, sorted(lists.inputFiles()))) != self._roster_source:
             roster = symbol_lists.daily_symbols(span.calendar(self._spark), lists)
-            self._roster, self._roster_source = materialize(roster), source
+            self._roster, self._roster_source = broadcast_if_few(materialize(roster)), source
         return self._roster
 
 

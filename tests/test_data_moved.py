@@ -90,3 +90,9 @@ def test_workers_pick_their_quotes_without_shuffling_the_feed(plans_of):
     plans = "".join(plans_of(collection.concurrent_collection)).split("== Physical Plan ==")
     reading_feed = [plan for plan in plans if "option_quotes" in plan]
     assert reading_feed and row_shuffles(reading_feed) == 0
+
+
+def test_live_quotes_are_not_shuffled_to_meet_the_symbol_list(plans_of):
+    plans = "".join(plans_of(streams.live_collection))
+    by_day_and_symbol = r"hashpartitioning\(_digest#\d+L, download_date#\d+, symbol#\d+, \d"
+    assert "BroadcastHashJoin" in plans and not re.search(by_day_and_symbol, plans)
