@@ -1,13 +1,15 @@
 """End-of-day CSV downloads: their layout, reading each by its header, and checking against them."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintape.functions import clock, csv_text
 from chaintape.functions.expressions import once
 from chaintape.operators.chains import type_quote_cells
 from chaintape.operators.joins import lookup
-from chaintape.operators.numbering import number_rows
+from chaintape.operators.numbering import cut_stretches
 from chaintape.operators.quotes import drop_copies
 from chaintape.schemas import CHAIN_ROW, CONTRACT_DAY, EXPORT_HEADERS, SYMBOL_DAY
 from chaintape.sources.files import OwnFolder
@@ -16,6 +18,11 @@ from chaintape.sources.tables import partitions_of
 
 LINE = ["file_name", "line_no"]
 
+# The rows that one task sorts and numbers.
+STRETCH_ROWS = 250_000
+
+_DOWNLOAD_ORDER = ["download_ts", "symbol", "quote_id"]
+
 _STATUS = """CASE WHEN line_text = '' THEN 'blank'
                   WHEN line_text = header_text THEN 'header'
                   WHEN is_whole IS NOT TRUE THEN 'malformed'
@@ -24,12 +31,12 @@ _STATUS = """CASE WHEN line_text = '' THEN 'blank'
                   ELSE 'ok' END"""
 
 
-def as_download(quotes: DataFrame) -> DataFrame:
+def as_download(quotes: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Each quote once, with the columns and date formats of a download, in order of ``row_index``.
 
     That counts from 0 by pull time, symbol and id.
     """
-    numbered = number_rows(drop_copies(quotes), [], ["download_ts", "symbol", "quote_id"])
+    numbered = _indexed(quotes, stretch_rows)
     printed = {
         "expiration_date": F.date_format("expiration_date", "MMMM d, yyyy"),
         "download_ts": F.concat_ws(
@@ -38,8 +45,28 @@ def as_download(quotes: DataFrame) -> DataFrame:
             F.replace(clock.time_text("download_ts"), F.lit(".000000")),
         ),
     }
-    rows = numbered.withColumns(printed).selectExpr("position AS row_index", *CHAIN_ROW.names)
-    return rows.orderBy("row_index")
+    return numbered.withColumns(printed).select("row_index", *CHAIN_ROW.names)
+
+
+def _indexed(quotes: DataFrame, stretch_rows: int) -> DataFrame:
+    """Drop copies, sort and add ``row_index``, all in one shuffle: sorted copies are neighbours."""
+    cut, count = cut_stretches(quotes, [], _DOWNLOAD_ORDER, stretch_rows)
+    keys = cut.select("stretch", *_DOWNLOAD_ORDER).distinct()
+    sizes = dict(keys.groupBy("stretch").count().collect())
+    if sum(sizes.values()) > quotes.select("quote_id").distinct().count():
+        # Some id stands in several pulls, where sorting does not bring its rows together.
+        return _indexed(materialize(drop_copies(quotes)), stretch_rows)
+    firsts = accumulate((sizes.get(number, 0) for number in range(count)), initial=0)
+    first_index = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[stretch]")
+    in_order = Window.partitionBy("stretch").orderBy(*_DOWNLOAD_ORDER)
+    key = F.struct(*_DOWNLOAD_ORDER)
+    return (
+        cut.repartitionById(count, "stretch")
+        .withColumn("_is_copy", key.eqNullSafe(F.lag(key).over(in_order)))
+        .where("NOT _is_copy")
+        .withColumn("row_index", first_index + F.row_number().over(in_order) - 1)
+        .sortWithinPartitions("stretch", *_DOWNLOAD_ORDER)
+    )
 
 
 def parse_export_lines(lines: DataFrame, folder: OwnFolder) -> DataFrame:

@@ -96,3 +96,21 @@ def test_live_quotes_are_not_shuffled_to_meet_the_symbol_list(plans_of):
     plans = "".join(plans_of(streams.live_collection))
     by_day_and_symbol = r"hashpartitioning\(_digest#\d+L, download_date#\d+, symbol#\d+, \d"
     assert "BroadcastHashJoin" in plans and not re.search(by_day_and_symbol, plans)
+
+
+def test_a_full_export_shuffles_the_quotes_once(plans_of):
+    plans = plans_of(collection.export_all_quotes)
+    assert row_shuffles(plans) == 1 and "ExistingRDD" not in "".join(plans)
+
+
+def test_the_row_index_runs_on_across_stretches_and_skips_copies(spark):
+    feed = [quote(n, f"10:0{n % 3}", n, symbol=["B", "Ä", "a", '"'][n % 4]) for n in range(60)]
+    download = exports.as_download(frame(spark, QUOTES, feed + feed[::2] + feed[:1] * 30), 7)
+    feed.sort(key=lambda row: (row["download_ts"], row["symbol"], row["quote_id"]))
+    found = [(row.row_index, row.cum_volume) for row in download.collect()]
+    assert found == list(enumerate(row["cum_volume"] for row in feed))
+
+
+def test_an_id_that_stands_in_two_pulls_is_exported_once(spark):
+    feed = [quote(number, time, 5) for number in (None, 1) for time in ("10:00", "11:00")]
+    assert rows_of(exports.as_download(frame(spark, QUOTES, feed)), "row_index") == [(0,), (1,)]
