@@ -137,7 +137,7 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     """Create the list and history tables from those of a dataset."""
     data = Dataset(spark, args.data)
     data.copy_of_lists(args.lists)
-    data.copy_of_history(args.history)
+    data.copy_of_history(args.history, sort=True)
 
 
 @command("--listings --lists")

@@ -114,3 +114,8 @@ def test_the_row_index_runs_on_across_stretches_and_skips_copies(spark):
 def test_an_id_that_stands_in_two_pulls_is_exported_once(spark):
     feed = [quote(number, time, 5) for number in (None, 1) for time in ("10:00", "11:00")]
     assert rows_of(exports.as_download(frame(spark, QUOTES, feed)), "row_index") == [(0,), (1,)]
+
+
+def test_an_append_copies_the_history_without_a_shuffle(plans_of):
+    copy, *_ = plans_of(collection.append_volume_increments)
+    assert "option_snapshots" in copy and row_shuffles([copy]) == 0
