@@ -119,3 +119,9 @@ def test_an_id_that_stands_in_two_pulls_is_exported_once(spark):
 def test_an_append_copies_the_history_without_a_shuffle(plans_of):
     copy, *_ = plans_of(collection.append_volume_increments)
     assert "option_snapshots" in copy and row_shuffles([copy]) == 0
+
+
+def test_the_daily_run_shuffles_neither_the_history_nor_the_unlisted_feed(plans_of):
+    plans = plans_of(collection.full_daily_run)
+    reading_inputs = [plan for plan in plans if re.search("option_(quotes|snapshots)", plan)]
+    assert reading_inputs and row_shuffles(reading_inputs) == 0
