@@ -67,6 +67,11 @@ def parse_chain_pages(loads: DataFrame, site: Site = SITE, with_tables: bool = F
     )
 
 
+def deal_pages(loads: DataFrame) -> DataFrame:
+    """Share loads evenly among the cores for parsing, with the tries of a page in one task."""
+    return loads.repartition(2 * loads.sparkSession.sparkContext.defaultParallelism, *_EXPIRATION)
+
+
 def first_good_pages(parsed: DataFrame) -> DataFrame:
     """Keep one parsed page per pull and expiration. This can be applied to its own results."""
     return parsed.groupBy(*_EXPIRATION).agg(

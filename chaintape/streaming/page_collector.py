@@ -67,7 +67,8 @@ class PageCollector:
 
     def _take_in(self, loads: DataFrame) -> None:
         with own_folder(self._spark, "pages") as folder:
-            parsed = stage(self._parse(loads), folder)
+            # Markup compresses so well that a few landed files can hold nearly all of the work.
+            parsed = stage(self._parse(chains.deal_pages(loads)), folder)
             landed = PullSpan.of(parsed)
             if not landed.days:
                 return

@@ -65,6 +65,15 @@ def test_files_are_cut_exactly_within_pulls_and_among_repeated_rows(spark, path,
     assert sorted(found) == [day[n : n + 7] for day in days for n in range(0, len(day), 7)]
 
 
+def test_landed_pages_are_dealt_out_before_they_are_parsed(plans_of):
+    copy, *plans = plans_of(streams.stream_collection_from_pages)
+    parsing = [plan for plan in plans if "regexp_replace(html" in plan]
+    assert parsing and row_shuffles([copy]) == 0
+    for plan in parsing:
+        (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+        assert "html" in shuffled
+
+
 def test_compacting_shuffles_the_rows_once(plans_of):
     assert row_shuffles(plans_of(history_queries.compact_unchanged_snapshots)) == 1
 
