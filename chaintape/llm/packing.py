@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chaintape.llm.batches import cut_bytes, map_batches, text_of, with_computed
+from chaintape.llm.batches import cut_bytes, prepare_workers, text_of, with_computed
 from chaintape.llm.tokenizer import Encoder
 
 ID_BYTES = 4
@@ -63,7 +62,8 @@ def pack_pieces(
     Rows are dealt to ``shards`` packers and stream through them in the order of a hash of their
     values, so the result depends neither on the input's order nor on retries. A packer holds at
     most ``open_bins`` sequences. It takes in ``lookahead`` rows at a time and places the longest
-    first, which leaves about a third of the waste of taking them one by one.
+    first, which leaves about a third of the waste of taking them one by one. Only the lengths go
+    to Python; the rest of each row, such as its token ids, stays in the JVM.
 
     Repeated rows are each placed. A row whose length is null or not from 1 to ``capacity`` gets
     nulls. Columns named like the results are replaced.
@@ -75,9 +75,16 @@ def pack_pieces(
     draw = F.xxhash64(*values).alias("draw")
     shard = F.pmod(draw, F.lit(shards)).cast("int").alias("shard")
     dealt = rows.select(F.struct("*").alias("row"), shard, draw).repartitionById(shards, "shard")
-    schema = StructType().add("row", rows.schema).add("sequence_id", "long").add("offset", "long")
-    pack = partial(_pack, capacity=capacity, open_bins=open_bins, lookahead=lookahead)
-    packed = map_batches(dealt.sortWithinPartitions("draw"), pack, schema)
+    prepare_workers(pieces.sparkSession)
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _pack(map(pa.RecordBatch.from_struct_array, batches), capacity, open_bins, lookahead)
+
+    # A place depends on the other rows. Spark moves no later filter ahead of a nondeterministic
+    # function, and no limit ahead of a generator.
+    place = pack.asNondeterministic()(F.struct("shard", F.col("row.length").alias("length")))
+    packed = dealt.sortWithinPartitions("draw").select("row", F.inline(F.array(place)))
     return packed.select("row.*", "sequence_id", "offset")
 
 
@@ -147,14 +154,14 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int, look
     packer = BestFit(capacity, open_bins)
     for rows in _rebatched(batches, lookahead):
         first_id = rows["shard"][0].as_py() << _SHARD_SHIFT
-        lengths = rows["row"].field("length").to_pylist()
+        lengths = rows["length"].to_pylist()
         sequences, offsets = [None] * len(rows), [None] * len(rows)
         fitting = [at for at, length in enumerate(lengths) if 1 <= (length or 0) <= capacity]
         for at in sorted(fitting, key=lengths.__getitem__, reverse=True):
             number, offsets[at] = packer.place(lengths[at])
             sequences[at] = first_id + number
         places = [pa.array(numbers, pa.int64()) for numbers in (sequences, offsets)]
-        yield pa.record_batch([rows["row"], *places], names=["row", "sequence_id", "offset"])
+        yield pa.StructArray.from_arrays(places, names=["sequence_id", "offset"])
 
 
 def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -89,3 +90,20 @@ def test_pieces_that_cannot_be_placed_get_nulls(spark):
         (4, 0, 4),
         (9, None, None),
     ]
+
+
+def test_token_ids_are_not_sent_to_the_packers(spark, capsys):
+    pieces = spark.createDataFrame([(1, 1, b"\2\0\0\0")], "doc_id long, length long, ids binary")
+    packing.pack_pieces(pieces, shards=2).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan
+    (sent,) = re.findall(r"ArrowEvalPython \[pack\(struct\((.*?)\)\)", plan)
+    assert sent.split(", ")[::2] == ["shard", "length"]
+
+
+def test_a_later_filter_or_limit_moves_no_piece(spark):
+    pieces = spark.range(500).selectExpr("id", "id * id % 997 + 1 AS length")
+    packed = packing.pack_pieces(pieces, shards=2)
+    whole = rows_of(packed)
+    assert rows_of(packed.where("id < 50")) == whole[:50]
+    assert set(rows_of(packed.limit(20))) < set(whole)
