@@ -21,7 +21,8 @@ def rebuild_history(feed: DataFrame, history_path: str) -> Table:
     """Compute the feed's days afresh from cumulative quotes and replace those days only."""
     table = catalog.history(feed.sparkSession, history_path)
     table.recover()
-    table.replace_partitions(collect.FEED.stamp(increments.volume_deltas(feed)))
+    rows = increments.volume_deltas(collect.FEED.stamp(feed), sort_by=table.order)
+    table.unsorted().replace_partitions(rows)
     return table
 
 

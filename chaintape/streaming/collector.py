@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintape.operators import quotes, symbol_lists
-from chaintape.operators.increments import ARRIVAL_ORDER, stored_marks, volume_deltas
+from chaintape.operators.increments import ARRIVAL_ORDER, raised_marks, stored_marks, volume_deltas
 from chaintape.operators.joins import broadcast_if_few, lookup
 from chaintape.plans import collect
 from chaintape.schemas import CONTRACT_DAY, SYMBOL_DAY
@@ -72,10 +72,10 @@ class Collector:
             fresh = stage(self._origin.unstored(listed, self._history.read_span(span)), folder)
             contracts = fresh.select(*CONTRACT_DAY).distinct()
             marks = _highest(self._marks.rows.join(contracts, CONTRACT_DAY, "left_semi"))
-            rows = stage(volume_deltas(fresh, marks, self._order, self._origin.identity), folder)
-            self._history.write(rows)
-            rises = rows.where("volume > 0")
-            self._marks.add(rises.selectExpr(*CONTRACT_DAY, "cum_volume AS mark"))
+            identity = self._origin.identity
+            rows = volume_deltas(fresh, marks, self._order, identity, self._history.order)
+            self._history.unsorted().write(rows)
+            self._marks.add(raised_marks(fresh.dropna(subset=identity), marks))
 
     def _load_marks(self, days: list[date]) -> None:
         if new_days := set(days) - self._marked_days:

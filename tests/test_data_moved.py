@@ -2,13 +2,15 @@
 
 import re
 from decimal import Decimal
+from itertools import chain
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from chaintape.operators import exports, history
+from chaintape.operators import exports, history, increments, numbering
+from chaintape.plans import collect
 from chaintape.queries import collection, sql, streams
 from chaintape.queries import history as history_queries
 from chaintape.schemas import QUOTES, SNAPSHOTS
@@ -134,3 +136,58 @@ def test_the_daily_run_shuffles_neither_the_history_nor_the_unlisted_feed(plans_
     plans = plans_of(collection.full_daily_run)
     reading_inputs = [plan for plan in plans if re.search("option_(quotes|snapshots)", plan)]
     assert reading_inputs and row_shuffles(reading_inputs) == 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [collection.full_daily_run, history_queries.rebuild_volume_history, streams.live_collection],
+)
+def test_quotes_become_sorted_increments_in_one_shuffle_and_one_sort(plans_of, query):
+    storing = [plan for plan in plans_of(query) if "rangepartitioning(download_date" in plan]
+    assert storing
+    for plan in storing:
+        sorted_columns = re.findall(r"\) Sort\nInput (.*)\nArguments: (?!\[_digest)", plan)
+        assert sum("source_name" in columns for columns in sorted_columns) == 1
+        assert "reached" in plan and "hashpartitioning(quote_id" not in plan
+
+
+def test_a_larger_append_is_sorted_in_more_ranges(spark, path, monkeypatch):
+    monkeypatch.setattr(numbering, "RANGE_ROWS", 200, raising=False)
+    feed = [quote(n, f"11:{n % 60:02}", n, name=f"C{n % 50}") for n in range(2000)]
+    collect.append_increments(frame(spark, QUOTES, feed), path("history"))
+    tables = (pq.read_table(file).to_pydict() for file in data_files(path("history")))
+    found = [list(zip(table["download_ts"], table["quote_id"], strict=True)) for table in tables]
+    assert len(found) == 10 and max(map(len, found)) < 400
+    keys = sorted((row["download_ts"], row["quote_id"]) for row in feed)
+    assert list(chain(*sorted(found))) == keys
+
+
+ODD_QUOTES = {
+    "ties": [quote(number, "10:30", 99) for number in (-1, 700, 1 << 62)],
+    "many copies": [quote(700, "10:30", 99)] * 1500,
+    "no id": [quote(None, "10:30", 99)] * 2,
+    "no contract": [quote(700, "10:30", 99, name=None)] * 2,
+    "an id in two pulls": [quote(700, "10:30", 99), quote(700, "10:40", 99)],
+    "an id with two totals": [quote(700, "10:30", 99), quote(700, "10:30", 98, name="C0")],
+}
+
+
+@pytest.mark.parametrize("odd", ODD_QUOTES)
+def test_sorting_changes_no_increment(spark, odd):
+    totals = [None, -1, *range(35)]
+    feed = [quote(n, f"10:0{n % 7}", totals[n * 11 % 37], name=f"C{n % 5}") for n in range(200)]
+    quotes = collect.FEED.stamp(frame(spark, QUOTES, feed + feed[::3] + ODD_QUOTES[odd]))
+    marks = increments.stored_marks(frame(spark, SNAPSHOTS, [snapshot(1, "09:50", 9, name="C1")]))
+    in_order = increments.volume_deltas(quotes, marks, sort_by=["download_ts", "row_id"])
+    unsorted = increments.volume_deltas(quotes, marks)
+    assert in_order.dtypes == unsorted.dtypes
+    assert rows_of(in_order, "quote_id", "volume") == rows_of(unsorted, "quote_id", "volume")
+
+
+def test_only_totals_beyond_the_mark_raise_it(spark):
+    totals = [("A", 5), ("A", 12), ("B", 9), ("C", 3), ("D", 0), ("E", None)]
+    feed = [quote(n, "10:00", total, name=name) for n, (name, total) in enumerate(totals)]
+    stored = [snapshot(n, "09:50", 9, name=name) for n, name in enumerate("AB")]
+    marks = increments.stored_marks(frame(spark, SNAPSHOTS, stored))
+    raised = increments.raised_marks(frame(spark, QUOTES, feed), marks)
+    assert rows_of(raised, "contract_name", "mark") == [("A", 12), ("C", 3)]
